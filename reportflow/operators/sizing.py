@@ -1,0 +1,55 @@
+"""Size checks that choose between the plan for small data and the plan for large data.
+
+They all follow ``spark.sql.autoBroadcastJoinThreshold``. Setting it to -1 selects the plans for
+large data everywhere; the results are the same either way.
+"""
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+from reportflow.sources.scratch import materialize
+
+# Spark compares its threshold with compressed files; their rows take about this many times more.
+_ROW_BYTES_PER_FILE_BYTE = 8
+_WORD_BYTES = 8
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every input of ``rows`` is one that Spark would broadcast whole. Runs no job."""
+    threshold = _broadcast_threshold(rows.sparkSession)
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return all(inputs.apply(i).stats().sizeInBytes() <= threshold for i in range(inputs.size()))
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare ``rows`` for being read several times: stored if large, else simply recomputed."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def check_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Return ``rows``, and whether they are few enough to send to every executor.
+
+    Rows that come from large inputs are stored and measured on the way, since an aggregate of a huge
+    table may be tiny or huge itself. The stored copy is returned, so nothing is computed twice.
+    """
+    limit = _broadcast_threshold(rows.sparkSession) * _ROW_BYTES_PER_FILE_BYTE
+    if limit < 0:
+        return rows, False
+    if is_small(rows):
+        return rows, True
+    measured = Observation()
+    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_WORD_BYTES))
+    stored = materialize(rows.observe(measured, F.sum(row_bytes).alias("bytes")))
+    return stored, (measured.get["bytes"] or 0) <= limit
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _field_bytes(field: StructField) -> Column:
+    if not isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+        return F.lit(_WORD_BYTES)
+    length = F.octet_length(F.col(field.name).cast("string")).cast("long")
+    return F.coalesce(length, F.lit(0)) + _WORD_BYTES

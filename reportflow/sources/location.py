@@ -1,0 +1,37 @@
+"""Questions about paths, answered by the file system that Spark itself uses for them."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on any file system that the session is configured for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The full address, which means the same on every machine of the cluster."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+
+    def size_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def create_temporary_folder(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)

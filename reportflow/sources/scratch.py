@@ -1,0 +1,50 @@
+"""Working space in the folder that all machines share, named by ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reportflow.sources.location import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scratch_roots: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a local session falls back to a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reportflow-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its outputs: ``output_dir``, or else a new folder in the shared one."""
+    return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
+
+    The result has no lineage, so losing an executor repeats neither the work nor its side effects.
+    """
+    spark = rows.sparkSession
+    path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = f"{shared}/scratch-{uuid.uuid4().hex}"
+        Location(spark, root).create_temporary_folder()
+        _scratch_roots[shared] = root
+    return _scratch_roots[shared]
