@@ -1,0 +1,81 @@
+"""Typed values rendered as the XML of worksheet rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from reportflow.functions.cells import SERIAL_EPOCH
+from reportflow.sources.xlsx import DATE_STYLE, TIMESTAMP_STYLE
+
+# Stands for the row's number until the rows are in order. Cell text never holds it, as it is escaped.
+ROW_NUMBER = "\x01"
+
+# Characters that XML cannot hold or would alter, and an underscore that would be read as an escape.
+_NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
+_SECONDS_PER_DAY = 86_400
+
+
+def row_xml(values: Sequence[tuple[Column, DataType]]) -> Column:
+    """A row of cells from column A on. Nulls stay empty, and an array fills one cell per element."""
+    cells, start = [], F.lit(0)
+    for value, kind in values:
+        if isinstance(kind, ArrayType):
+            cells.append(_cells_xml(value, kind.elementType, start))
+            start = start + F.coalesce(F.array_size(value), F.lit(0))
+        else:
+            cells.append(_cell_xml(value, kind, start))
+            start = start + 1
+    return F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *cells, F.lit("</row>"))
+
+
+def _cells_xml(values: Column, kind: DataType, start: Column) -> Column:
+    return F.transform(values, lambda value, offset: _cell_xml(value, kind, start + offset))
+
+
+def _cell_xml(value: Column, kind: DataType, position: Column) -> Column:
+    days = F.datediff(value, F.lit(SERIAL_EPOCH))
+    opening, closing = "><v>", "</v></c>"
+    if isinstance(kind, BooleanType):
+        opening, content = ' t="b"><v>', value.cast("int")
+    elif isinstance(kind, NumericType):
+        content = F.when(F.abs(value.cast("double")) < float("inf"), value)
+    elif isinstance(kind, DateType):
+        opening, content = f' s="{DATE_STYLE}"><v>', days
+    elif isinstance(kind, (TimestampType, TimestampNTZType)):
+        seconds = F.hour(value) * 3600 + F.minute(value) * 60 + F.date_part(F.lit("second"), value)
+        opening, content = f' s="{TIMESTAMP_STYLE}"><v>', days + seconds.cast("double") / _SECONDS_PER_DAY
+    else:
+        opening, closing = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+        content = _escape(value.cast("string"))
+    pieces = F.lit('<c r="'), _column_letters(position), F.lit(f'{ROW_NUMBER}"{opening}')
+    return F.when(value.isNotNull(), F.concat(*pieces, content.cast("string"), F.lit(closing)))
+
+
+def _column_letters(position: Column) -> Column:
+    """``A`` for 0, ``AA`` for 26 and ``AAA`` for 702."""
+
+    def letter(first: int, step: int) -> Column:
+        return F.when(position >= first, F.char(F.floor((position - first) / step) % 26 + ord("A")))
+
+    return F.concat_ws("", letter(702, 676), letter(26, 26), letter(0, 1))
+
+
+def _escape(text: Column) -> Column:
+    def hex_escaped(piece: Column) -> Column:
+        escaped = F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))
+        return F.when(piece.rlike(rf"\A(?:{_NEEDS_ESCAPE})"), escaped).otherwise(piece)
+
+    safe = F.array_join(F.transform(F.split(text, f"(?={_NEEDS_ESCAPE})"), hex_escaped), "")
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        safe = F.replace(safe, F.lit(character), F.lit(entity))
+    return F.when(text.rlike(r"[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]"), safe).otherwise(text)

@@ -43,7 +43,7 @@ def lookup_join(
     hot_keys = _hot_keys(facts if sample_from is None else sample_from, keys)
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = _salted(facts, keys, hot_keys, F.pmod(F.xxhash64(*hashable), pieces))
+    dealt = _salted(facts, keys, hot_keys, F.when(pieces > 1, F.pmod(F.xxhash64(*hashable), pieces)).otherwise(0))
     copied = _salted(dimension, keys, hot_keys, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 

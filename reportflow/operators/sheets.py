@@ -25,8 +25,10 @@ def headers(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
 
 def headers_of_all_sheets(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """The ``header`` of every sheet; empty where the header row is missing."""
-    found = rows.select(*SHEET).distinct().join(headers(rows, header_row).hint("merge"), list(SHEET), "left")
-    return found.withColumn("header", F.coalesce("header", no_cells()))
+    found = headers(rows, header_row)
+    has_header = F.bool_or(F.col("row_idx") == header_row).alias("has_header")
+    headless = rows.groupBy(*SHEET).agg(has_header).where(~F.col("has_header"))
+    return found.unionByName(headless.select(*SHEET, no_cells().alias("header")))
 
 
 def from_row(row_idx: int, value: Column) -> Column:
@@ -34,10 +36,14 @@ def from_row(row_idx: int, value: Column) -> Column:
     return F.first(F.when(F.col("row_idx") == row_idx, value), ignorenulls=True)
 
 
-def first_blank_row(header_row: int = HEADER_ROW) -> Column:
-    """Aggregate a sheet to its ``blank_row``: the first one below the header, where the data ends."""
-    row_idx = F.col("row_idx")
-    return F.min(F.when((row_idx > header_row) & is_blank(F.col("cells")), row_idx)).alias("blank_row")
+def layouts(rows: DataFrame, *aggregates: Column, header_row: int = HEADER_ROW) -> DataFrame:
+    """Per sheet, its ``blank_row`` and further ``aggregates`` of the rows down to its header.
+
+    ``blank_row`` is the first blank row below the header, where the data ends; null if there is none.
+    """
+    is_body = F.col("row_idx") > header_row
+    landmarks = rows.where(~is_body | is_blank(F.col("cells")))
+    return landmarks.groupBy(*SHEET).agg(F.min(F.when(is_body, F.col("row_idx"))).alias("blank_row"), *aggregates)
 
 
 def is_data_row() -> Column:
@@ -51,9 +57,9 @@ def survives_footer_cut() -> Column:
 
 
 def with_layout(rows: DataFrame, *aggregates: Column, header_row: int = HEADER_ROW) -> DataFrame:
-    """The rows below the header, each with its sheet's ``blank_row`` and further ``aggregates``."""
-    layouts = rows.groupBy(*SHEET).agg(first_blank_row(header_row), *aggregates)
-    return lookup_join(rows.where(F.col("row_idx") > header_row), layouts, SHEET)
+    """The rows below the header, each with the columns of its sheet's layout."""
+    body = rows.where(F.col("row_idx") > header_row)
+    return lookup_join(body, layouts(rows, *aggregates, header_row=header_row), SHEET)
 
 
 def cut_footer(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
@@ -66,14 +72,13 @@ def named_cells(
 ) -> DataFrame:
     """``with_layout``, plus ``values``: each row's cells under ``names``, wherever its sheet has them.
 
-    The leftmost column of a name counts, and a missing one gives null. The layout holds plain integer
-    positions, which keeps it small and lets Spark aggregate it without sorting the rows.
+    The leftmost column of a name counts, and a missing one gives null. Names are searched once per
+    sheet; the rows only receive their positions.
     """
-    positions = {f"_position_{i}": F.array_position("cells", name) for i, name in enumerate(names)}
-    located = [from_row(header_row, position.cast("int")).alias(p) for p, position in positions.items()]
-    values = F.array(*[cell_at(F.col("cells"), F.col(position)) for position in positions])
-    placed = with_layout(rows, *located, *aggregates, header_row=header_row)
-    return placed.withColumn("values", values).drop(*positions)
+    positions = from_row(header_row, positions_of(F.col("cells"), names)).alias("_positions")
+    values = F.array(*[cell_at(F.col("cells"), F.get("_positions", i)) for i in range(len(names))])
+    placed = with_layout(rows, positions, *aggregates, header_row=header_row)
+    return placed.withColumn("values", values).drop("_positions")
 
 
 def data_rows(rows: DataFrame, header_row: int = HEADER_ROW, **columns: str) -> DataFrame:

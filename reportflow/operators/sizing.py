@@ -17,6 +17,8 @@ _WORD_BYTES = 8
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every input of ``rows`` is one that Spark would broadcast whole. Runs no job."""
+    if rows.isStreaming:
+        return False
     threshold = _broadcast_threshold(rows.sparkSession)
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return all(inputs.apply(i).stats().sizeInBytes() <= threshold for i in range(inputs.size()))

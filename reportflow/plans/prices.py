@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from reportflow.operators.batches import consecutive_batches
 from reportflow.operators.benchmark import BENCHMARK, with_benchmark_as_of
 from reportflow.operators.outliers import flag_outliers
-from reportflow.operators.returns import closing_prices, daily_returns, is_valid_price, symbol_history
+from reportflow.operators.returns import (
+    closing_prices,
+    daily_returns,
+    is_valid_price,
+    latest_fetches,
+    symbol_history,
+)
 from reportflow.sources.scratch import output_folder
 from reportflow.sources.stored import KeyedTable
 from reportflow.sources.tables import SCHEMAS, read_table
@@ -25,7 +31,7 @@ class PriceStore:
     def refresh(self, fetch: DataFrame) -> None:
         """Merge one fetch. It may correct days of any age, and applying it again changes nothing."""
         self.quarantine.upsert(fetch.where(~is_valid_price()).distinct())
-        self.prices.upsert(fetch.where(is_valid_price()))
+        self.prices.upsert(latest_fetches(fetch))
 
 
 def daily_price_refresh(

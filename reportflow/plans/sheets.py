@@ -13,10 +13,10 @@ from reportflow.operators.sheets import (
     SHEET,
     cut_footer,
     data_rows,
-    first_blank_row,
     from_row,
     is_data_row,
     keep_wanted_columns,
+    layouts,
     named_cells,
     row_window,
     survives_footer_cut,
@@ -130,14 +130,10 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, "sheet_rows").where(F.col("row_idx") >= HEADER_ROW)
     is_header = F.col("row_idx") == HEADER_ROW
-    layouts = (
-        rows.where(is_header | is_blank(F.col("cells")))
-        .groupBy(*SHEET)
-        .agg(first_blank_row(), from_row(HEADER_ROW, first_occurrences(F.col("cells"))).alias("header_name"))
-    )
+    names = from_row(HEADER_ROW, first_occurrences(F.col("cells"))).alias("header_name")
     value = F.when(~is_header, F.col("cells"))
     return (
-        lookup_join(rows, layouts, SHEET)
+        lookup_join(rows, layouts(rows, names), SHEET)
         .where(is_data_row())
         .select("row_idx", F.inline(F.arrays_zip("header_name", "cells")))
         .where(F.col("header_name").isNotNull())

@@ -28,6 +28,7 @@ from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 
 __all__ = [
+    "approx_return_percentiles",
     "calendar_returns_table",
     "cumulative_returns",
     "daily_stock_report",
@@ -167,6 +168,21 @@ def monthly_top_performers(
     return top_k_with_ties(contenders, ["month_start", "side"], "score", top, "return_rank").drop("score")
 
 
+def approx_return_percentiles(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
+    """For each date, about the 5th, 50th and 95th percentile of all symbols' 21-trading-day returns.
+
+    Each is one of the date's returns, within 0.1% of the exact rank. The benchmark is left out.
+    """
+    returns = trading_day_returns(_prices(spark, data_dir).where(F.col("symbol") != benchmark), [1])
+    levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    percentiles = F.percentile_approx("return_1m", list(levels.values()), accuracy=1000)
+    return (
+        returns.where(F.col("return_1m").isNotNull())
+        .groupBy("trade_date")
+        .agg(F.count("*").alias("symbol_count"), *[percentiles[i].alias(name) for i, name in enumerate(levels)])
+    )
+
+
 def stock_formula_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a stock overview sheet for every symbol, as of its last trading day.
 

@@ -1 +1,8 @@
 """Readers and writers: input tables, stored results, folders of files and workbooks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few helpers that run in Python workers travel with their tasks, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportflow.operators.joins import lookup_join
-from reportflow.operators.latest import latest_row, latest_version
+from reportflow.operators.latest import latest_row
 from reportflow.sources.location import Location
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|changes)")
@@ -42,9 +42,9 @@ class StoredTable:
         full, changes = self._current()
         return bool(full or changes)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Leave the table with these rows and none of its earlier ones."""
-        self._write(rows if self.schema is None else rows.select(*self.schema.names), "full")
+    def replace(self, rows: DataFrame, **options: str | int) -> None:
+        """Leave the table with these rows and none of its earlier ones. ``options`` go to Spark's writer."""
+        self._write(rows if self.schema is None else rows.select(*self.schema.names), "full", **options)
 
     def clear(self) -> None:
         """Leave the table empty."""
@@ -80,10 +80,11 @@ class StoredTable:
                 changes.insert(0, folder)
         return None, changes
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, **options: str | int) -> None:
         taken = [int(_FOLDER_NAME.match(folder.rpartition("/")[2])[1]) for folder in self._folders()]
         folder = f"{self.path}/{max(taken, default=0) + 1:08d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder)
 
     def _scan(self, folder: str | None) -> DataFrame:
         if self.schema is None:
@@ -100,8 +101,8 @@ class KeyedTable(StoredTable):
     has changed go through that merge. Once the changes add up, they are folded into a full write.
 
     The highest ``version`` of a key wins, and among equal versions the later batch. Late and repeated
-    batches are therefore harmless. With ``many_rows``, a version is all the rows that its batch holds
-    for it, such as the lines of one upload; otherwise a key has one row.
+    batches are therefore harmless. ``pick`` finds the winners: ``latest_row`` leaves one row per key,
+    ``latest_version`` all the rows that the winning batch holds for it, such as the lines of one upload.
     """
 
     COMPACT_AFTER_BATCHES = 16
@@ -116,19 +117,16 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         version: Sequence[str] = (),
         *,
-        many_rows: bool = False,
+        pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = latest_row,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.version = list(version)
-        self._latest = latest_version if many_rows else latest_row
+        self.pick = pick
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add new keys and replace known ones. Without a ``version``, the batch may hold a key only once."""
-        rows = rows.select(*self.schema.names)
-        if self.version:
-            rows = self._latest(rows, self.keys, self.version)
-        self._change(rows.withColumn("_deleted", F.lit(False)))
+        """Add new keys, and replace known ones unless their stored version is higher."""
+        self._change(rows.select(*self.schema.names, F.lit(False).alias("_deleted")))
 
     def delete(self, rows: DataFrame) -> None:
         """Remove all stored rows with the keys of ``rows``, up to their ``version`` if there is one."""
@@ -158,7 +156,7 @@ class KeyedTable(StoredTable):
         return untouched.unionByName(self._merge(changes))
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        winners = self._latest(changes, self.keys, [*self.version, "_batch"])
+        winners = self.pick(changes, self.keys, [*self.version, "_batch"])
         return winners.where(~F.col("_deleted")).select(*self.schema.names)
 
     def _change(self, rows: DataFrame) -> None:

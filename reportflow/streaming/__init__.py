@@ -1 +1,6 @@
-"""Incremental jobs on Structured Streaming."""
+"""Incremental jobs on Structured Streaming.
+
+Each run takes what has arrived since the last run with the same ``output_dir``, updates a stored table
+after every batch, and stops. No job has a watermark, so a row counts however late it comes. A batch
+that is delivered again after a crash leaves the table as it was.
+"""
