@@ -16,6 +16,7 @@ from reportflow.sources.workbook_reader import inspect_workbooks, read_workbooks
 from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, Settings
 
 __all__ = [
+    "ingest_folder",
     "workbook_header_log",
     "workbook_ingest",
     "workbook_sheet_rows",

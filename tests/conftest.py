@@ -5,7 +5,9 @@ import os
 import pytest
 
 from reportflow.session import build_session
-from tests.support import setting
+from reportflow.sources.tables import SCHEMAS
+from tests import awkward
+from tests.support import setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +28,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     """The folder of the medium-sized sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Run a test on the sample tables, on small awkward ones and on tables without rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def large_plans(spark):
     """Make every size check fail, so that the plans meant for large data run."""

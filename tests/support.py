@@ -60,6 +60,10 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def records(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     """Compare two bags of rows, allowing floats to differ in their last digits."""
     actual = _in_order(actual.collect() if isinstance(actual, DataFrame) else actual)
