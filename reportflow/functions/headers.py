@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reportflow.functions.literals import array_of
+
 
 def clean_name(name: Column, patterns: Sequence[str], *, literal: bool = False) -> Column:
     """Replace each match of ``patterns`` with a space, then leave one space for every four begun.
@@ -46,7 +48,7 @@ def first_occurrences(header: Column) -> Column:
 
 def positions_of(header: Column, names: Sequence[str]) -> Column:
     """For each of ``names``, its leftmost position in the header, counted from 1; 0 if absent."""
-    return F.array(*[F.array_position(header, name).cast("int") for name in names])
+    return F.transform(array_of(names), lambda name: F.array_position(header, name).cast("int"))
 
 
 def width_status(column_count: Column, expected: int) -> Column:
@@ -74,4 +76,4 @@ def nearest_name(name: Column, candidates: Sequence[str], max_distance: int) ->
             F.struct(distance.alias("distance"), order.alias("order"), candidate.alias("suggestion")),
         )
 
-    return F.array_min(F.transform(F.lit(list(candidates)), scored))
+    return F.array_min(F.transform(array_of(candidates), scored))

@@ -22,6 +22,7 @@ ROW_NUMBER = "\x01"
 
 # Characters that XML cannot hold or would alter, and an underscore that would be read as an escape.
 _NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
+_PLAIN_TEXT = r"\A(?! )[^&<>_\x00-\x1F\x{FFFE}\x{FFFF}]*+(?<! )\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -43,34 +44,40 @@ def _cells_xml(values: Column, kind: DataType, start: Column) -> Column:
 
 
 def _cell_xml(value: Column, kind: DataType, position: Column) -> Column:
-    days = F.datediff(value, F.lit(SERIAL_EPOCH))
     opening, closing = "><v>", "</v></c>"
     if isinstance(kind, BooleanType):
         opening, content = ' t="b"><v>', value.cast("int")
     elif isinstance(kind, NumericType):
         content = F.when(F.abs(value.cast("double")) < float("inf"), value)
     elif isinstance(kind, DateType):
-        opening, content = f' s="{DATE_STYLE}"><v>', days
+        opening, content = f' s="{DATE_STYLE}"><v>', _day_serial(value)
     elif isinstance(kind, (TimestampType, TimestampNTZType)):
         seconds = F.hour(value) * 3600 + F.minute(value) * 60 + F.date_part(F.lit("second"), value)
-        opening, content = f' s="{TIMESTAMP_STYLE}"><v>', days + seconds.cast("double") / _SECONDS_PER_DAY
+        opening = f' s="{TIMESTAMP_STYLE}"><v>'
+        content = _day_serial(value) + seconds.cast("double") / _SECONDS_PER_DAY
     else:
-        opening, closing = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
-        content = _escape(value.cast("string"))
+        opening, content, closing = ' t="inlineStr"><is>', _text_xml(value.cast("string")), "</is></c>"
     pieces = F.lit('<c r="'), _column_letters(position), F.lit(f'{ROW_NUMBER}"{opening}')
     return F.when(value.isNotNull(), F.concat(*pieces, content.cast("string"), F.lit(closing)))
 
 
+def _day_serial(value: Column) -> Column:
+    return F.datediff(value, F.lit(SERIAL_EPOCH.isoformat()))
+
+
 def _column_letters(position: Column) -> Column:
     """``A`` for 0, ``AA`` for 26 and ``AAA`` for 702."""
 
     def letter(first: int, step: int) -> Column:
         return F.when(position >= first, F.char(F.floor((position - first) / step) % 26 + ord("A")))
 
-    return F.concat_ws("", letter(702, 676), letter(26, 26), letter(0, 1))
+    last = F.char(position % 26 + ord("A"))
+    return F.when(position < 26, last).otherwise(F.concat_ws("", letter(702, 676), letter(26, 26), last))
+
 
+def _text_xml(text: Column) -> Column:
+    """A ``<t>`` element that reads back as exactly ``text``. Most text needs no care, which one test shows."""
 
-def _escape(text: Column) -> Column:
     def hex_escaped(piece: Column) -> Column:
         escaped = F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))
         return F.when(piece.rlike(rf"\A(?:{_NEEDS_ESCAPE})"), escaped).otherwise(piece)
@@ -78,4 +85,5 @@ def _escape(text: Column) -> Column:
     safe = F.array_join(F.transform(F.split(text, f"(?={_NEEDS_ESCAPE})"), hex_escaped), "")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         safe = F.replace(safe, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(r"[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]"), safe).otherwise(text)
+    careful = F.concat(F.lit('<t xml:space="preserve">'), safe, F.lit("</t>"))
+    return F.when(text.rlike(_PLAIN_TEXT), F.concat(F.lit("<t>"), text, F.lit("</t>"))).otherwise(careful)

@@ -2,15 +2,19 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def consecutive_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Split ``rows`` into ``count`` frames that cover equal spans of a non-null integer ``position``."""
+def consecutive_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Split ``rows`` into ``count`` frames that cover equal spans of a non-null integer, date or time.
+
+    The spans are plain range filters, so each batch skips the row groups of the others.
+    """
+    position, kind = F.col(column), rows.schema[column].dataType
     low, high = rows.agg(F.min(position), F.max(position)).first()
     if low is None:
         return [rows]
-    bounds = [low + (high - low) * step // count for step in range(count)]
+    bounds = [F.lit(str(low + (high - low) * step // count)).cast(kind) for step in range(count)]
     batches = [rows.where((position >= start) & (position < end)) for start, end in pairwise(bounds)]
     return [*batches, rows.where(position >= bounds[-1])]

@@ -1,6 +1,5 @@
 """K-means over numeric profiles, with every group in use and distances to the groups' true means."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -8,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportflow.functions.literals import array_of
 from reportflow.sources.scratch import materialize
 
 # The groups count as settled once at most this share of the rows lies nearer to another group's mean.
@@ -72,4 +72,4 @@ def _squared_distances(centres: Centres) -> Column:
         squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), to_centre)
+    return F.transform(array_of(centres, "array<double>"), to_centre)

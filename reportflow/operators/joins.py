@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.sizing import check_broadcast
+from reportflow.operators.sizing import check_broadcast, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-# A key is cut into pieces of at most a quarter of an even shuffle partition.
-_PIECES_PER_PARTITION = 4
+# A hot key is cut into pieces much smaller than a shuffle partition, since they land in tasks at random.
+_PIECES_PER_PARTITION = 16
 _REPEAT_CHUNK = 65_536
 
 
@@ -40,11 +40,19 @@ def lookup_join(
     if fits:
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match=nulls_match)
 
-    hot_keys = _hot_keys(facts if sample_from is None else sample_from, keys)
+    # Equal keys must hash alike on both sides, even if one is, say, an int and the other a bigint.
+    common = facts.select(*keys).union(dimension.select(*keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]).alias("_key_hash")
+    hot_keys = _hot_keys((facts if sample_from is None else sample_from).select(key_hash))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = _salted(facts, keys, hot_keys, F.when(pieces > 1, F.pmod(F.xxhash64(*hashable), pieces)).otherwise(0))
-    copied = _salted(dimension, keys, hot_keys, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt = salted(facts, F.when(pieces > 1, F.pmod(F.xxhash64(*hashable), pieces)).otherwise(0))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
@@ -92,25 +100,16 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(chunk)).drop("_remaining", "_copy")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("_key_hash")
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(hashes: DataFrame) -> DataFrame:
     """Hashes of the keys too frequent for one piece, with their numbers of pieces.
 
     Each such key holds over ``1 / slots`` of the sample, so there are fewer than ``slots`` of them.
     """
-    spark = facts.sparkSession
-    slots = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.select(_key_hash(keys)).sample(_SAMPLE_FRACTION, seed=0).rollup("_key_hash").count()
+    spark = hashes.sparkSession
+    slots = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    counts = hashes.sample(_SAMPLE_FRACTION, seed=0).rollup("_key_hash").count()
     frequent = dict(counts.orderBy(F.desc("count")).take(slots + 1))
     sampled = frequent.pop(None, 0)
     pieces = {key: math.ceil(n * slots / sampled) for key, n in frequent.items() if n * slots > sampled}
     columns = {"_key_hash": list(pieces), "_pieces": list(pieces.values())}
     return spark.createDataFrame(pa.table({name: pa.array(v, pa.int64()) for name, v in columns.items()}))
-
-
-def _salted(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
-    marked = rows.select("*", _key_hash(keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
-    return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")

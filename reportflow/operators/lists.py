@@ -11,14 +11,16 @@ SEPARATOR = ", "
 def distinct_list(rows: DataFrame, keys: Sequence[str], value: str, separator: str = SEPARATOR) -> DataFrame:
     """Per group, ``value_count`` and ``value_list``: its distinct values, counted and joined in order.
 
-    Null counts as a value but is not listed. Repeats are removed across all tasks first, so a task
-    gathers no more than the text it returns. Works on streams too.
+    Null counts as a value but is not listed. A task gathers no more than the text that it returns: a
+    table's repeats are first removed across all tasks, and a stream's within each task. (On a stream,
+    ``distinct`` would shuffle every repeat and keep a second copy of the state.)
     """
+    entries = rows.select(*keys, value)
+    count = F.size(F.collect_set(value)) + F.bool_or(F.col(value).isNull()).cast("long")
     return (
-        rows.select(*keys, value)
-        .distinct()
+        (entries if rows.isStreaming else entries.distinct())
         .groupBy(*keys)
-        .agg(F.count("*").alias("value_count"), _sorted_list(F.col(value), separator).alias("value_list"))
+        .agg(count.alias("value_count"), _sorted_list(F.col(value), separator).alias("value_list"))
     )
 
 
@@ -37,7 +39,8 @@ def day_to_day_changes(rows: DataFrame, day: str, value: str, separator: str = S
         ),
     )
     compared = (
-        seen.join(F.broadcast(_neighbouring_days(seen, day)), day)
+        seen.distinct()
+        .join(F.broadcast(_neighbouring_days(seen, day)), day)
         .select(value, F.inline(entries))
         .where(F.col(day).isNotNull())
         .groupBy(day, "previous_date", value)
@@ -52,7 +55,7 @@ def day_to_day_changes(rows: DataFrame, day: str, value: str, separator: str = S
 
 
 def _sorted_list(value: Column, separator: str) -> Column:
-    values = F.sort_array(F.collect_list(value))
+    values = F.sort_array(F.collect_set(value))
     return F.when(F.count(value) > 0, F.array_join(values, separator))
 
 

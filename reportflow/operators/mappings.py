@@ -4,12 +4,12 @@ A mapping has one row per entry, with its position ``row_idx``, a key column and
 are compared in their normalised form, and of several entries for a code the first counts.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.functions.codes import is_unfilled, normalize_code
 from reportflow.operators.joins import lookup_join
-from reportflow.sources.scratch import materialize
+from reportflow.sources.scratch import materialize_and_measure
 
 # Successor lookups per stored pass. Each pass multiplies the length of the walks by one more than this.
 _LOOKUPS_PER_PASS = 3
@@ -79,12 +79,10 @@ def follow_successors(mapping: DataFrame, successor: str = "replaced_by", key: s
     )
     ended_before = 0
     while True:
-        progress = Observation()
-        counts = F.count_if("ended").alias("ended"), F.count("*").alias("all")
-        walks = materialize(_extend_walks(walks).observe(progress, *counts))
-        if progress.get["ended"] in (ended_before, progress.get["all"]):
+        walks, counts = materialize_and_measure(_extend(walks), ended=F.count_if("ended"), all=F.count("*"))
+        if counts["ended"] in (ended_before, counts["all"]):
             break
-        ended_before = progress.get["ended"]
+        ended_before = counts["ended"]
     ended = F.col("ended")
     return walks.select(
         "code",
@@ -94,7 +92,7 @@ def follow_successors(mapping: DataFrame, successor: str = "replaced_by", key: s
     )
 
 
-def _extend_walks(walks: DataFrame) -> DataFrame:
+def _extend(walks: DataFrame) -> DataFrame:
     onward = walks.select(F.col("code").alias("reached"), F.struct("reached", "hops", "ended").alias("onward"))
     extended = walks
     for _ in range(_LOOKUPS_PER_PASS):

@@ -1,7 +1,7 @@
 """Iterative screening of daily returns for jumps that are more likely errors than market moves."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,30 +16,17 @@ def flag_outliers(returns: DataFrame, deviations: float = 5.0) -> DataFrame:
     of one Spark job each.
     """
 
-    def passes(values: np.ndarray) -> np.ndarray:
+    def screen(history: pa.Table) -> pa.Table:
+        values = history["daily_return"].to_numpy()
         caught_in = np.zeros(len(values), dtype=np.int64)
-        while True:
-            remaining = values[caught_in == 0]
-            if len(remaining) < 2 or remaining.min() == remaining.max():
-                return caught_in
+        while len(remaining := values[caught_in == 0]) > 1 and remaining.min() < remaining.max():
             is_far = np.abs(values - remaining.mean()) > deviations * remaining.std(ddof=1)
             caught = is_far & (caught_in == 0)
             if not caught.any():
-                return caught_in
+                break
             caught_in[caught] = caught_in.max() + 1
+        return history.append_column("flagged_round", pa.array(caught_in)).filter(caught_in > 0)
 
-    @F.pandas_udf("array<bigint>")
-    def screen(histories: pd.Series) -> pd.Series:
-        return histories.map(passes)
-
-    histories = (
-        returns.where(F.col("daily_return").isNotNull())
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "daily_return"))).alias("day"))
-        .withColumn("flagged_round", screen("day.daily_return"))
-    )
-    return (
-        histories.select("symbol", F.inline(F.arrays_zip("day", "flagged_round")))
-        .where(F.col("flagged_round") > 0)
-        .select("symbol", "day.trade_date", "day.daily_return", "flagged_round")
-    )
+    known = returns.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "daily_return")
+    flagged = "symbol string, trade_date date, daily_return double, flagged_round bigint"
+    return known.groupBy("symbol").applyInArrow(screen, flagged)

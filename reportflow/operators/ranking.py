@@ -2,6 +2,7 @@
 
 Only a group's distinct values are ranked, and the ranks are then looked up for the rows. Neither a
 huge group nor a huge tie therefore ends up in one task. Null is a value below every other.
+The rows are read twice, so pass them through ``reusable`` if they are costly to compute.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import lookup_join
-from reportflow.operators.sizing import reusable
 from reportflow.operators.windows import RunningSum, over_groups
 
 
 def dense_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: str = "rank") -> DataFrame:
     """Add ``rank``: 1 plus the number of distinct higher values in the row's group."""
-    rows = reusable(rows)
     levels = rows.select(*keys, value).distinct()
     ranked = over_groups(levels, keys, [value], descending=True, **{rank: RunningSum(F.lit(1))})
     return lookup_join(rows, ranked, [*keys, value], nulls_match=True)
@@ -29,7 +28,6 @@ def top_k_with_ties(
 
     Each task passes on only its own best ``k`` values of a group before they are ranked.
     """
-    rows = reusable(rows)
     best_first = Window.partitionBy(*keys).orderBy(F.desc(value))
     top_levels = (
         rows.select(*keys, value)

@@ -2,7 +2,7 @@
 
 Drivers, clients and cities are far too many to be coefficients. Each is instead described by its record:
 the log-odds of its own cancellations, shrunk towards the overall rate. A logistic regression then weighs
-the three records and the weekday. The records stay distributed tables; only the coefficients are local.
+the three records and the weekday. The records stay a distributed table; only a few numbers are local.
 """
 
 import math
@@ -10,28 +10,73 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import lookup_join
-from reportflow.sources.scratch import materialize
+from reportflow.sources.scratch import materialize, materialize_and_measure
 
 FACTORS = ("driver_id", "client_id", "city_id")
-# A record starts out as this many trips at the overall rate, so a few trips cannot swing it far.
-PRIOR_TRIPS = 20
 FOLDS = 5
-# Records are rounded to this step for fitting, which bounds the regression's input at any volume.
-_GRID_STEP = 0.1
+# Trips whose log-odds agree to this step are fitted as one weighted example, which bounds the
+# regression's input at any volume.
+_GRID_STEP = 0.25
+# In judging how much ids differ, none weighs more than this many trips, so a huge one cannot decide it.
+_MAX_WEIGHT = 30
+
+
+@dataclass(frozen=True)
+class Records:
+    """Each id's tallies of trips and cancellations, and how far to trust them.
+
+    An id starts out with its factor's ``prior_trips`` at the ``base_rate``. That number is estimated by
+    the method of moments: few trips where ids differ sharply, and many where they are all alike.
+    """
+
+    table: DataFrame
+    base_rate: float
+    prior_trips: dict[str, float]
+
+    @classmethod
+    def of(cls, training: DataFrame, base_rate: float) -> "Records":
+        def tally(among: Column) -> Column:
+            cancelled = F.count_if(among & F.col("cancelled"))
+            return F.struct(F.count_if(among).alias("trips"), cancelled.alias("cancelled"))
+
+        # Tally n leaves fold n out. The last names no fold, and so covers all trips.
+        tallies = F.array(*[tally(F.col("fold") != fold) for fold in range(FOLDS + 1)])
+        by_id = training.unpivot(["fold", "cancelled"], list(FACTORS), "factor", "id").dropna()
+        table, variances = materialize_and_measure(
+            by_id.groupBy("factor", "id").agg(tallies.alias("tallies")),
+            **{factor: _variance_between_ids(factor, base_rate) for factor in FACTORS},
+        )
+        explained = {f: (variance or 0) / (base_rate * (1 - base_rate)) for f, variance in variances.items()}
+        prior_trips = {factor: 1 / min(max(share, 1e-4), 0.999) - 1 for factor, share in explained.items()}
+        return cls(table, base_rate, prior_trips)
+
+    def describe(self, trips: DataFrame, left_out: Column, sample_from: DataFrame) -> DataFrame:
+        """Add ``<factor>_odds``: how far the id's log-odds, without the fold ``left_out``, exceed the usual."""
+        usual = math.log(self.base_rate / (1 - self.base_rate))
+        tally = F.get("tallies", left_out)
+        for factor, prior in self.prior_trips.items():
+            own = self.table.where(F.col("factor") == factor).select(F.col("id").alias(factor), "tallies")
+            rate = (tally["cancelled"] + prior * self.base_rate) / (tally["trips"] + prior)
+            trips = (
+                lookup_join(trips, own, [factor], sample_from=sample_from)
+                .withColumn(f"{factor}_odds", F.coalesce(F.log(rate / (1 - rate)) - usual, F.lit(0.0)))
+                .drop("tallies")
+            )
+        return trips
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """The fitted model. ``records`` has, per factor, each id's trips and cancellations by fold."""
+    """The fitted model. It has no ``records`` if all training trips ended alike."""
 
     base_rate: float
-    records: dict[str, DataFrame]
-    intercept: float
-    weights: tuple[float, ...]
+    records: Records | None = None
+    intercept: float = 0.0
+    weights: tuple[float, ...] = ()
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "CancellationModel":
@@ -40,66 +85,53 @@ class CancellationModel:
         A training trip sees only records made from the other folds. With its own outcome in them, the
         regression would trust records far more than they deserve on new trips.
         """
-        totals = Observation()
         fold = F.pmod(F.xxhash64("trip_id"), F.lit(FOLDS)).cast("int").alias("fold")
-        counts = F.count("*").alias("trips"), F.count_if("cancelled").alias("cancelled")
-        training = materialize(trips.select(*FACTORS, "request_at", "cancelled", fold).observe(totals, *counts))
-        cancelled, total = totals.get["cancelled"], totals.get["trips"]
-        if cancelled in (0, total):
-            return cls(cancelled / max(total, 1), {}, 0.0, ())
-
-        base_rate = cancelled / total
-        records = {factor: _record_table(training, factor) for factor in FACTORS}
-        on_grid = [F.round(_log_odds(f, base_rate, F.col("fold")) / _GRID_STEP).alias(f) for f in FACTORS]
-        examples = (
-            _with_records(training, records)
-            .groupBy(*on_grid, F.weekday("request_at").alias("weekday"), "cancelled")
-            .count()
-            .select(
-                array_to_vector(
-                    F.array(*[F.col(factor) * _GRID_STEP for factor in FACTORS], *_one_hot(F.col("weekday")))
-                ).alias("features"),
-                F.col("cancelled").cast("double").alias("label"),
-                "count",
-            )
+        training, counts = materialize_and_measure(
+            trips.select(*FACTORS, "request_at", "cancelled", fold),
+            trips=F.count("*"),
+            cancelled=F.count_if("cancelled"),
         )
-        fitted = LogisticRegression(weightCol="count", regParam=1 / total, tol=1e-4).fit(materialize(examples))
-        return cls(base_rate, records, fitted.intercept, tuple(map(float, fitted.coefficients.toArray())))
+        base_rate = counts["cancelled"] / max(counts["trips"], 1)
+        if base_rate in (0, 1):
+            return cls(base_rate)
+        records = Records.of(training, base_rate)
+        examples = materialize(_weighted_examples(records.describe(training, F.col("fold"), training)))
+        fitted = LogisticRegression(weightCol="trips", regParam=1 / counts["trips"], tol=1e-4).fit(examples)
+        return cls(base_rate, records, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     def score(self, trips: DataFrame, *, sample_from: DataFrame | None = None) -> DataFrame:
         """Add ``cancel_probability``. A null or unseen id has an average record."""
-        if not self.weights:
+        if self.records is None:
             return trips.withColumn("cancel_probability", F.lit(self.base_rate))
-        no_fold = F.lit(None).cast("int")
-        features = [*(_log_odds(f, self.base_rate, no_fold) for f in FACTORS), *_one_hot(F.weekday("request_at"))]
-        margin = sum((x * weight for x, weight in zip(features, self.weights, strict=True)), F.lit(self.intercept))
-        described = _with_records(trips, self.records, sample_from)
+        described = self.records.describe(trips, F.lit(FOLDS), trips if sample_from is None else sample_from)
+        features = [*_odds(), *_one_hot(F.weekday("request_at"))]
+        margin = self.intercept + sum(x * weight for x, weight in zip(features, self.weights, strict=True))
         return described.select(*trips.columns, (1 / (1 + F.exp(-margin))).alias("cancel_probability"))
 
 
-def _record_table(training: DataFrame, factor: str) -> DataFrame:
-    def tally(among: Column) -> Column:
-        return F.struct(F.count_if(among).alias("trips"), F.count_if(among & F.col("cancelled")).alias("cancelled"))
-
-    # Entry n leaves fold n out. The last entry names no fold, and so covers all trips.
-    tallies = F.array(*[tally(F.col("fold") != fold) for fold in range(FOLDS + 1)])
-    return training.groupBy(factor).agg(tallies.alias(f"{factor}_record"))
+def _variance_between_ids(factor: str, base_rate: float) -> Column:
+    """Aggregate to the variance of the ids' true rates, net of the chance in each id's own few trips."""
+    overall = F.get("tallies", FOLDS)
+    trips, rate = overall["trips"], overall["cancelled"] / overall["trips"]
+    squared_gap = (rate - base_rate) ** 2 - F.try_divide(rate * (1 - rate), trips - 1)
+    weight = F.when(F.col("factor") == factor, F.least(trips - 1, F.lit(_MAX_WEIGHT)))
+    return F.try_divide(F.sum(weight * squared_gap), F.sum(weight))
 
 
-def _with_records(
-    trips: DataFrame, records: dict[str, DataFrame], sample_from: DataFrame | None = None
-) -> DataFrame:
-    sample_from = trips if sample_from is None else sample_from
-    for factor, record in records.items():
-        trips = lookup_join(trips, record, [factor], sample_from=sample_from)
-    return trips
+def _weighted_examples(trips: DataFrame) -> DataFrame:
+    """Similar trips as one example with their mean features."""
+    cell = [F.floor(odds / _GRID_STEP) for odds in _odds()]
+    features = array_to_vector(F.array(*map(F.avg, _odds()), *_one_hot(F.col("weekday"))))
+    return (
+        trips.withColumn("weekday", F.weekday("request_at"))
+        .groupBy(*cell, "weekday", F.col("cancelled").cast("double").alias("label"))
+        .agg(features.alias("features"), F.count("*").alias("trips"))
+        .select("features", "label", "trips")
+    )
 
 
-def _log_odds(factor: str, base_rate: float, own_fold: Column) -> Column:
-    """How far a factor's shrunk log-odds lie from the overall ones."""
-    tally = F.get(f"{factor}_record", F.coalesce(own_fold, F.lit(FOLDS)))
-    rate = (tally["cancelled"] + PRIOR_TRIPS * base_rate) / (tally["trips"] + PRIOR_TRIPS)
-    return F.coalesce(F.log(rate / (1 - rate)) - math.log(base_rate / (1 - base_rate)), F.lit(0.0))
+def _odds() -> list[Column]:
+    return [F.col(f"{factor}_odds") for factor in FACTORS]
 
 
 def _one_hot(weekday: Column) -> list[Column]:

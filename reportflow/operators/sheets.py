@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.cells import cell_at, fit_width, is_blank, no_cells
 from reportflow.functions.headers import clean_header, label_columns, positions_of
+from reportflow.functions.literals import array_of
 from reportflow.operators.joins import lookup_join
 from reportflow.statement import HEADER_ROW
 
@@ -76,7 +77,7 @@ def named_cells(
     sheet; the rows only receive their positions.
     """
     positions = from_row(header_row, positions_of(F.col("cells"), names)).alias("_positions")
-    values = F.array(*[cell_at(F.col("cells"), F.get("_positions", i)) for i in range(len(names))])
+    values = F.array(*[F.expr(f"get(cells, _positions[{i}] - 1)") for i in range(len(names))])
     placed = with_layout(rows, positions, *aggregates, header_row=header_row)
     return placed.withColumn("values", values).drop("_positions")
 
@@ -115,7 +116,7 @@ def keep_wanted_columns(
         .withColumn("header", clean_header(F.col("header"), patterns))
         .select(*SHEET, positions_of(F.col("header"), wanted).alias("positions"))
     )
-    names = F.filter(F.lit(list(wanted)), lambda _, i: position[i] > 0)
+    names = F.filter(array_of(wanted), lambda _, i: position[i] > 0)
     values = F.transform(F.array_remove(position, 0), lambda p: cell_at(F.col("cells"), p))
     return lookup_join(rows.where(F.col("row_idx") > header_row), found, SHEET).select(
         *SHEET,

@@ -4,11 +4,11 @@ They all follow ``spark.sql.autoBroadcastJoinThreshold``. Setting it to -1 selec
 large data everywhere; the results are the same either way.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from reportflow.sources.scratch import materialize
+from reportflow.sources.scratch import materialize, materialize_and_measure
 
 # Spark compares its threshold with compressed files; their rows take about this many times more.
 _ROW_BYTES_PER_FILE_BYTE = 8
@@ -16,12 +16,10 @@ _WORD_BYTES = 8
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every input of ``rows`` is one that Spark would broadcast whole. Runs no job."""
-    if rows.isStreaming:
-        return False
+    """Whether all inputs of ``rows`` together are within Spark's threshold for a broadcast. Runs no job."""
     threshold = _broadcast_threshold(rows.sparkSession)
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() <= threshold for i in range(inputs.size()))
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= threshold
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -40,10 +38,14 @@ def check_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
         return rows, False
     if is_small(rows):
         return rows, True
-    measured = Observation()
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_WORD_BYTES))
-    stored = materialize(rows.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return stored, (measured.get["bytes"] or 0) <= limit
+    stored, measured = materialize_and_measure(rows, size=F.sum(row_bytes))
+    return stored, (measured["size"] or 0) <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

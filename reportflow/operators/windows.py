@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import join_on
-from reportflow.operators.sizing import is_small
+from reportflow.operators.sizing import is_small, shuffle_partitions
 from reportflow.sources.scratch import materialize
 
 
@@ -33,6 +33,22 @@ class RunningSum:
         return so_far + F.coalesce(carry, F.lit(0))
 
 
+@dataclass(frozen=True)
+class Total:
+    """The sum of a non-null ``value`` over the whole group."""
+
+    value: Column
+
+    def summary(self, position: Column, descending: bool) -> Column:
+        return F.sum(self.value)
+
+    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.sum(summary).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def result(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.coalesce(carry, self.carry(self.value, rows))
+
+
 @dataclass(frozen=True)
 class Previous:
     """``value`` in the row before the current one; null in the group's first row."""
@@ -71,7 +87,7 @@ def over_groups(
     order: Sequence[str],
     *,
     descending: bool = False,
-    **measures: RunningSum | Previous | Next,
+    **measures: RunningSum | Total | Previous | Next,
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each group of ``keys``.
 
@@ -98,6 +114,7 @@ def over_groups(
     )
     # Only the first and the last group of a block can be cut: at most two carries per shuffle partition.
     joined = join_on(blocked, F.broadcast(carries), [*keys, "_block"], "left", nulls_match=True)
+    joined = joined.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
     block = Window.partitionBy(*keys, "_block").orderBy(*ordering)
     results = {name: m.result(block, F.col(f"_carry_{name}")) for name, m in measures.items()}
     return joined.withColumns(results).drop("_block", *carried)

@@ -50,7 +50,7 @@ def file_store_upsert(
 ) -> DataFrame:
     """Put the uploads into the file store in order, and return the size and digest of each stored file."""
     files = file_store(spark, output_folder(spark, output_dir))
-    for uploads in consecutive_batches(read_table(spark, data_dir, "library_files"), F.col("upload_id"), batches):
+    for uploads in consecutive_batches(read_table(spark, data_dir, "library_files"), "upload_id", batches):
         files.upsert(uploads)
     return fingerprint(files.read())
 

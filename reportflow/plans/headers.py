@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.headers import clean_header, nearest_name, width_status
+from reportflow.functions.literals import array_of
 from reportflow.operators.sheets import SHEET, from_row, headers, headers_of_all_sheets
 from reportflow.sources.tables import read_table
 from reportflow.statement import EXPECTED_COLUMNS, HEADER_ROW, SPECIAL_CHARACTERS, TITLE_ROW, item_number
@@ -34,7 +35,7 @@ def column_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A sheet of the right width can still lack expected columns. No sheet is rejected.
     """
     column_count = F.size("header").cast("long")
-    selected = F.array_intersect("header", F.lit(list(EXPECTED_COLUMNS)))
+    selected = F.array_intersect("header", array_of(EXPECTED_COLUMNS))
     return headers_of_all_sheets(read_table(spark, data_dir, "sheet_rows")).select(
         *SHEET,
         column_count.alias("column_count"),
@@ -48,7 +49,7 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``reordered`` tells whether the expected columns that it has are out of their usual order.
     """
-    header, expected = F.col("header"), F.lit(list(EXPECTED_COLUMNS))
+    header, expected = F.col("header"), array_of(EXPECTED_COLUMNS)
     names = F.array_compact(header)
     repeats = F.filter(header, lambda name, position: F.array_position(header, name) <= position)
     return (
@@ -92,7 +93,7 @@ def header_name_suggestions(spark: SparkSession, data_dir: str, *, max_distance:
     name = F.col("header_name")
     return (
         headers(read_table(spark, data_dir, "sheet_rows"))
-        .select(F.explode(F.array_except("header", F.lit(list(EXPECTED_COLUMNS)))).alias("header_name"))
+        .select(F.explode(F.array_except("header", array_of(EXPECTED_COLUMNS))).alias("header_name"))
         .where(name.isNotNull())
         .groupBy(name)
         .agg(F.count("*").alias("sheet_count"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.functions.literals import array_of
 from reportflow.operators.benchmark import BENCHMARK
 from reportflow.operators.clustering import cluster_profiles
 from reportflow.operators.returns import is_valid_price, monthly_returns
@@ -43,7 +44,7 @@ def symbol_return_clusters(
     limited = F.greatest(F.least("monthly_return", F.lit(RETURN_LIMIT)), F.lit(-RETURN_LIMIT))
     by_month = F.map_from_entries(F.collect_list(F.struct("month_start", limited))).alias("by_month")
     profile = F.transform(
-        F.lit(months).cast("array<date>"), lambda month: F.coalesce(F.try_element_at("by_month", month), F.lit(0.0))
+        array_of(months, "date"), lambda month: F.coalesce(F.try_element_at("by_month", month), F.lit(0.0))
     )
     profiles = monthly_returns(fetches).groupBy("symbol").agg(by_month).select("symbol", profile.alias("profile"))
     return cluster_profiles(profiles, groups)

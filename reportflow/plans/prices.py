@@ -42,8 +42,7 @@ def daily_price_refresh(
     Missing, infinite and non-positive prices go to quarantine and never replace a stored one.
     """
     price_store = PriceStore(spark, output_folder(spark, output_dir))
-    fetch_day = F.unix_date(F.to_date("fetched_at"))
-    for fetch in consecutive_batches(read_table(spark, data_dir, "daily_prices"), fetch_day, batches):
+    for fetch in consecutive_batches(read_table(spark, data_dir, "daily_prices"), "fetched_at", batches):
         price_store.refresh(fetch)
     return price_store.prices.read()
 

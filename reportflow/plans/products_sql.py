@@ -41,3 +41,16 @@ SELECT *, dense_rank() OVER (PARTITION BY month_start ORDER BY units DESC) AS un
 FROM monthly
 QUALIFY units_rank <= 3
 """
+
+# The exact counts that approx_distinct_products estimates.
+EXACT_DISTINCT_PRODUCTS = f"""
+WITH {_SALES},
+periods (grain, period_start, product) AS (
+    SELECT 'day', sell_date, product FROM sales
+    UNION ALL SELECT 'month', date_trunc('month', sell_date)::DATE, product FROM sales
+    UNION ALL SELECT 'all', NULL, product FROM sales
+)
+SELECT grain, period_start, count(*) AS units, count(DISTINCT product) AS approx_products
+FROM periods
+GROUP BY grain, period_start
+"""

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.cells import serial_to_date
+from reportflow.functions.literals import array_of
 from reportflow.operators.benchmark import BENCHMARK, return_spreads
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.returns import closing_prices, monthly_returns
 from reportflow.operators.sheets import from_row
 from reportflow.operators.sizing import reusable
 from reportflow.operators.statements import conform
-from reportflow.sources.files import read_files, require_written, unwritten, written
+from reportflow.sources.files import require_written, unwritten, written
 from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
-from reportflow.sources.workbook_reader import read_workbooks, sheet_rows
+from reportflow.sources.workbook_reader import load_workbooks, sheet_rows
 from reportflow.sources.workbook_writer import Block, write_workbooks
 from reportflow.statement import (
     DEFAULT_SETTINGS,
@@ -45,7 +46,7 @@ def publish_statements(statements: DataFrame, rows: DataFrame, target: str) -> D
     second the original header and the third the row count.
     """
     data, original, summary = TARGET_SHEETS
-    statements = statements.withColumn("expected", F.lit(list(EXPECTED_COLUMNS)))
+    statements = statements.withColumn("expected", array_of(EXPECTED_COLUMNS))
     blocks = [
         Block(statements, data, ["title"], header=False),
         Block(statements, data, ["expected"], TABLE_ROW, header=False),
@@ -57,9 +58,9 @@ def publish_statements(statements: DataFrame, rows: DataFrame, target: str) -> D
 
 
 def with_row_count(statements: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add each statement's number of conformed ``rows`` as ``row_count``."""
+    """Add each statement's number of conformed ``rows`` as ``row_count``, and any statement known by rows alone."""
     counts = rows.groupBy("file_name").agg(F.count("*").alias("row_count"))
-    return statements.join(counts, "file_name", "left").fillna({"row_count": 0})
+    return statements.join(counts, "file_name", "full").fillna({"row_count": 0})
 
 
 def workbook_publish(
@@ -71,12 +72,9 @@ def workbook_publish(
     """
     source = read_table(spark, data_dir, "sheet_rows").where(F.col("sheet_name") == settings.data_sheet)
     rows = reusable(conform(source))
-    leading = F.when(F.col("row_idx") <= HEADER_ROW, F.col("cells"))
-    heads = (
-        source.select("file_name", "row_idx", leading.alias("cells"))
-        .groupBy("file_name")
-        .agg(from_row(TITLE_ROW, F.get("cells", 0)).alias("title"), from_row(HEADER_ROW, F.col("cells")).alias("header"))
-    )
+    title, header = from_row(TITLE_ROW, F.get("cells", 0)), from_row(HEADER_ROW, F.col("cells"))
+    leading_rows = source.where(F.col("row_idx") <= HEADER_ROW)
+    heads = leading_rows.groupBy("file_name").agg(title.alias("title"), header.alias("header"))
     folder = output_folder(spark, output_dir)
     target = f"{folder}/{settings.target_folder}"
     receipts = publish_statements(materialize(with_row_count(heads, rows)), rows, target)
@@ -147,7 +145,7 @@ def _report_failures(receipts: DataFrame, path: str) -> None:
 
 def _read_back(receipts: DataFrame, target: str) -> DataFrame:
     """The rows of the written files. One that cannot be read again fails the job rather than go missing."""
-    decoded = read_workbooks(read_files(written(receipts), target))
+    decoded = load_workbooks(written(receipts), target)
     fault = F.raise_error(F.format_string("%s cannot be read back. %s", "file_name", "detail"))
     checked = F.when(F.col("detail").isNotNull(), fault).otherwise(F.col("row_idx"))
     return sheet_rows(decoded.withColumn("row_idx", checked))

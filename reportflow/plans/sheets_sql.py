@@ -82,3 +82,18 @@ SELECT file_name, sheet_name, row_idx, entry_date, quantity, amount,
              IF name IS NOT NULL] AS bad_columns
 FROM typed
 """
+
+# The exact counts that approx_column_profile estimates.
+EXACT_COLUMN_PROFILE = f"""
+WITH {SHEET_BODIES},
+names AS (SELECT DISTINCT file_name, sheet_name, unnest(header) AS header_name FROM headers),
+entries AS (
+    SELECT *, cells[list_position(header, header_name)] AS cell
+    FROM names LEFT JOIN data_rows USING (file_name, sheet_name)
+    WHERE header_name IS NOT NULL
+)
+SELECT header_name, count(DISTINCT (file_name, sheet_name)) AS sheet_count, count(row_idx) AS row_count,
+       count(cell) AS filled_count, max(length(cell)) AS max_length, count(DISTINCT cell) AS approx_values
+FROM entries
+GROUP BY header_name
+"""

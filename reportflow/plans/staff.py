@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import full_lookup_join, lookup_join
+from reportflow.operators.joins import full_lookup_join
 from reportflow.operators.ranking import dense_rank, top_k_with_ties
 from reportflow.operators.sizing import reusable
-from reportflow.operators.windows import RunningSum, over_groups
+from reportflow.operators.windows import RunningSum, Total, over_groups
 from reportflow.sources.tables import read_table
 
 __all__ = ["department_pay_summary", "department_salary_ranks", "department_top_salaries"]
@@ -22,14 +22,14 @@ def department_top_salaries(spark: SparkSession, data_dir: str, *, top: int = 3)
     label for a missing department is applied after ranking, so a department really so named stays apart.
     """
     staff = _staff(spark, data_dir).select("department_name", "employee_name", "salary")
-    best_paid = top_k_with_ties(staff, ["department_name"], "salary", top)
+    best_paid = top_k_with_ties(reusable(staff), ["department_name"], "salary", top)
     return best_paid.select(_department_label(), F.col("employee_name").alias("employee"), "salary")
 
 
 def department_salary_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee and every empty department, with the salary's dense rank under that department name."""
     staff = _staff(spark, data_dir).drop("employee_name")
-    ranked = dense_rank(staff, ["department_name"], "salary", "salary_rank")
+    ranked = dense_rank(reusable(staff), ["department_name"], "salary", "salary_rank")
     return ranked.select("department_id", "employee_id", _department_label(), "salary", "salary_rank")
 
 
@@ -40,12 +40,11 @@ def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct salaries, so no department's salaries are ever gathered in one place.
     """
     salary, earners = F.col("salary"), F.col("earners")
-    levels = reusable(
+    levels = (
         _staff(spark, data_dir)
         .groupBy("department_id", "department_name", "salary")
         .agg(F.count("employee_id").alias("staff"), F.count("salary").alias("earners"))
     )
-    totals = levels.groupBy("department_id").agg(F.sum(earners).alias("paid_count"))
     ranked = over_groups(
         levels,
         ["department_id"],
@@ -53,22 +52,19 @@ def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         descending=True,
         salary_rank=RunningSum(F.lit(1)),
         earners_so_far=RunningSum(earners),
+        all_earners=Total(earners),
     )
     # One salary covers the halfway point of the earners, or two meet exactly there.
     so_far = F.col("earners_so_far")
-    is_middle = F.col("paid_count").between(2 * (so_far - earners), 2 * so_far)
+    is_middle = F.col("all_earners").between(2 * (so_far - earners), 2 * so_far)
     exact_salary = salary.cast("decimal(19,0)")
-    return (
-        lookup_join(ranked, totals, ["department_id"], nulls_match=True, sample_from=levels)
-        .groupBy("department_id", _department_label())
-        .agg(
-            F.sum("staff").alias("headcount"),
-            F.sum(earners).alias("paid_count"),
-            F.sum(exact_salary * earners).alias("payroll"),
-            F.avg(F.when(is_middle, exact_salary)).cast("double").alias("median_salary"),
-            F.max(salary).alias("top_salary"),
-            F.min(F.when(F.col("salary_rank") <= 3, salary)).alias("top_three_floor"),
-        )
+    return ranked.groupBy("department_id", _department_label()).agg(
+        F.sum("staff").alias("headcount"),
+        F.sum(earners).alias("paid_count"),
+        F.sum(exact_salary * earners).alias("payroll"),
+        F.avg(F.when(is_middle, exact_salary)).cast("double").alias("median_salary"),
+        F.max(salary).alias("top_salary"),
+        F.min(F.when(F.col("salary_rank") <= 3, salary)).alias("top_three_floor"),
     )
 
 

@@ -23,6 +23,7 @@ from reportflow.operators.returns import (
     symbol_history,
     trading_day_returns,
 )
+from reportflow.operators.sizing import reusable
 from reportflow.sources.scratch import output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
@@ -159,7 +160,7 @@ def monthly_top_performers(
     Both sides are ranked in one pass, the worst by their negated returns.
     """
     value = F.col("monthly_return")
-    contenders = (
+    contenders = reusable(
         _months(spark, data_dir)
         .where(F.col("symbol") != benchmark)
         .select("month_start", F.explode(F.lit(["best", "worst"])).alias("side"), "symbol", value)

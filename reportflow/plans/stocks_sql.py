@@ -132,3 +132,11 @@ WINDOW history AS (PARTITION BY symbol ORDER BY trade_date),
        last_year AS (PARTITION BY symbol ORDER BY trade_date RANGE INTERVAL 363 DAYS PRECEDING)
 QUALIFY lead(trade_date) OVER history IS NULL
 """
+
+# The sorted values whose percentiles approx_return_percentiles estimates.
+RETURNS_BY_DATE = f"""
+SELECT trade_date, list(return_1m ORDER BY return_1m) AS sorted_returns
+FROM ({DAILY_STOCK_REPORT})
+WHERE symbol <> '^BENCH' AND return_1m IS NOT NULL
+GROUP BY trade_date
+"""

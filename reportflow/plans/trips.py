@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reportflow.functions.arithmetic import approx_distinct, rounded_ratio
 from reportflow.operators.joins import repeat_rows
 from reportflow.operators.ranking import top_k_with_ties
+from reportflow.operators.sizing import reusable
 from reportflow.operators.trips import (
     cancellation_counts,
     eligible_trips,
@@ -158,7 +159,8 @@ def top_cancelling_drivers(
         .agg(*cancellation_counts(F.col("cancelled")))
         .where(F.col("rated_trips") >= min_trips)
     )
-    return top_k_with_ties(with_cancellation_rate(counts), ["city_id"], "cancellation_rate", top, "rate_rank")
+    rates = reusable(with_cancellation_rate(counts))
+    return top_k_with_ties(rates, ["city_id"], "cancellation_rate", top, "rate_rank")
 
 
 def approx_cancelling_clients(spark: SparkSession, data_dir: str) -> DataFrame:

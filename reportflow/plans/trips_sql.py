@@ -93,3 +93,13 @@ SELECT *, dense_rank() OVER (PARTITION BY city_id ORDER BY cancellation_rate DES
 FROM rates
 QUALIFY rate_rank <= 3
 """
+
+# The exact counts that approx_cancelling_clients estimates.
+EXACT_CANCELLING_CLIENTS = """
+SELECT city_id, date_trunc('month', request_at)::DATE AS month_start,
+       count(DISTINCT client_id) AS approx_clients,
+       count(DISTINCT client_id) FILTER (contains(status, 'cancelled')) AS approx_cancelled_clients
+FROM trips
+WHERE client_id IS NOT NULL AND request_at IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -8,11 +8,17 @@ from reportflow.operators.joins import lookup_join
 from reportflow.operators.library import FILE, current_sources
 from reportflow.operators.statements import HEAD_ROWS, accepted, conform, head_row, header_log, rejected
 from reportflow.operators.windows import Next, Previous, over_groups
-from reportflow.sources.files import list_folder, read_files, require_written, write_files, written
+from reportflow.sources.files import list_folder, require_written, write_files, written
 from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
-from reportflow.sources.workbook_reader import inspect_workbooks, read_workbooks, sheet_rows, summaries
+from reportflow.sources.workbook_reader import (
+    inspect_workbooks,
+    load_workbooks,
+    read_workbooks,
+    sheet_rows,
+    summaries,
+)
 from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, Settings
 
 __all__ = [
@@ -83,31 +89,32 @@ def workbook_ingest(
     """
     folder = output_folder(spark, output_dir)
     sources = current_sources(read_table(spark, data_dir, "library_files"), settings)
-    receipts = write_files(sources.withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b""))), f"{folder}/downloads")
+    downloads = f"{folder}/downloads"
+    receipts = write_files(sources.withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b""))), downloads)
     require_written(receipts)
-    return ingest_files(read_files(written(receipts), f"{folder}/downloads"), folder, settings.data_sheet)
+    return ingest_files(written(receipts), downloads, folder, settings.data_sheet)
 
 
 def ingest_folder(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Load the workbooks that lie in a folder and have the wanted text in their name, as ``ingest_files`` does."""
-    files = read_files(list_folder(spark, source_dir, settings.name_text), source_dir)
-    return ingest_files(files, output_folder(spark, output_dir), settings.data_sheet)
+    names = list_folder(spark, source_dir, settings.name_text)
+    return ingest_files(names, source_dir, output_folder(spark, output_dir), settings.data_sheet)
 
 
-def ingest_files(files: DataFrame, folder: str, sheet: str) -> DataFrame:
-    """Load statement workbooks into one table with the expected columns, each cut off after its totals row.
+def ingest_files(names: DataFrame, source_dir: str, folder: str, sheet: str) -> DataFrame:
+    """Load the named statements into one table with the expected columns, each cut after its totals row.
 
     Three tables in ``folder`` are replaced: ``statement_rows``, which is returned; ``ingest_quarantine``,
     the files that are unreadable or lack ``sheet``; and ``width_warnings``, the files that were loaded
     although they have too few or too many columns.
     """
-    decoded = materialize(read_workbooks(files.select("file_name", "file_bytes"), sheet, HEAD_ROWS))
+    decoded = materialize(load_workbooks(names, source_dir, sheet, HEAD_ROWS))
     store(rejected(summaries(decoded)), f"{folder}/ingest_quarantine")
     store(header_log(summaries(decoded)).where(F.col("width_status") != "ok"), f"{folder}/width_warnings")
-    columns = [F.col("cells")[i].alias(name.lower()) for i, name in enumerate(EXPECTED_COLUMNS)]
-    rows = conform(sheet_rows(decoded)).select("file_name", "row_idx", "item_number", *columns)
+    columns = [f"cells[{i}] AS {name.lower()}" for i, name in enumerate(EXPECTED_COLUMNS)]
+    rows = conform(sheet_rows(decoded)).selectExpr("file_name", "row_idx", "item_number", *columns)
     return store(rows, f"{folder}/statement_rows")
 
 

@@ -18,11 +18,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.operators.sizing import is_small
 from reportflow.sources.location import Location
 from reportflow.sources.scratch import materialize
 
 _PARTIAL_PREFIX = ".partial-"
 _MAX_NAME_BYTES = 255
+_FILES_PER_TASK = 20_000
 _BATCH_FILES = 4096
 _BATCH_BYTES = 32 << 20
 
@@ -80,7 +82,8 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
                     contents, size = [], 0
 
     # Names are tiny beside the files that they stand for, so Spark would give them far too few tasks.
-    spread = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    tasks = max(spark.sparkContext.defaultParallelism, 0 if is_small(names) else names.count() // _FILES_PER_TASK)
+    spread = names.repartition(tasks, "file_name")
     return spread.mapInArrow(fetch, names.withColumn("file_bytes", F.lit(None).cast("binary")).schema)
 
 

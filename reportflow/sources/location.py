@@ -1,8 +1,15 @@
 """Questions about paths, answered by the file system that Spark itself uses for them."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` as Spark's readers must be given it, since they take brackets, braces and stars for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on any file system that the session is configured for."""
 

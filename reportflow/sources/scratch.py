@@ -4,9 +4,9 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from reportflow.sources.location import Location
+from reportflow.sources.location import Location, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, and compute ``aggregates`` over all of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.latest import latest_row
-from reportflow.sources.location import Location
+from reportflow.sources.location import Location, literal_path
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|changes)")
 
@@ -86,29 +86,58 @@ class StoredTable:
         writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder)
 
-    def _scan(self, folder: str | None) -> DataFrame:
-        if self.schema is None:
-            if folder is None:
-                raise FileNotFoundError(f"No table has been written at {self.path}.")
-            return self.spark.read.parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(*([folder] if folder else []))
+    def _scan(self, *folders: str | None) -> DataFrame:
+        paths = [literal_path(folder) for folder in folders if folder]
+        if self.schema is not None:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        if not paths:
+            raise FileNotFoundError(f"No table has been written at {self.path}.")
+        return self.spark.read.parquet(*paths)
 
 
-class KeyedTable(StoredTable):
-    """A table that takes upserts and deletes by key, at a cost that depends on the batch alone.
+class GrowingTable(StoredTable):
+    """A table that takes batches, at a cost that depends on the batch alone.
 
-    A batch is written beside the stored rows and merged when the table is read; only rows whose key
-    has changed go through that merge. Once the changes add up, they are folded into a full write.
-
-    The highest ``version`` of a key wins, and among equal versions the later batch. Late and repeated
-    batches are therefore harmless. ``pick`` finds the winners: ``latest_row`` leaves one row per key,
-    ``latest_version`` all the rows that the winning batch holds for it, such as the lines of one upload.
+    Each batch is written beside the stored rows. Once the batches add up, they are folded into a full write.
     """
 
     COMPACT_AFTER_BATCHES = 16
     COMPACT_AT_SHARE = 0.25
     MAX_PENDING_BATCHES = 128
 
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "changes")
+        if self._needs_compaction():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending batches into one plain Parquet folder."""
+        self.replace(self.read())
+
+    def read(self) -> DataFrame:
+        full, batches = self._current()
+        return self._scan(full, *batches)
+
+    def _needs_compaction(self) -> bool:
+        """Rewriting a large table pays off only once the batches are a fair share of it, or very many."""
+        full, batches = self._current()
+        if len(batches) < self.COMPACT_AFTER_BATCHES:
+            return False
+        if full is None or len(batches) >= self.MAX_PENDING_BATCHES:
+            return True
+        pending_bytes = sum(Location(self.spark, folder).size_bytes() for folder in batches)
+        return pending_bytes >= self.COMPACT_AT_SHARE * Location(self.spark, full).size_bytes()
+
+
+class KeyedTable(GrowingTable):
+    """A table whose batches are upserts and deletes by key.
+
+    They are merged when the table is read, and only rows whose key has changed go through that merge.
+    The highest ``version`` of a key wins, and among equal versions the later batch. Late and repeated
+    batches are therefore harmless. ``pick`` finds the winners: ``latest_row`` leaves one row per key,
+    ``latest_version`` all the rows that the winning batch holds for it, such as the lines of one upload.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
@@ -126,50 +155,32 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new keys, and replace known ones unless their stored version is higher."""
-        self._change(rows.select(*self.schema.names, F.lit(False).alias("_deleted")))
+        self.append(rows.select(*self.schema.names))
 
     def delete(self, rows: DataFrame) -> None:
         """Remove all stored rows with the keys of ``rows``, up to their ``version`` if there is one."""
-        doomed = rows.select(*self.keys, *self.version).distinct().withColumn("_deleted", F.lit(True))
-        self._change(doomed)
-
-    def compact(self) -> None:
-        """Fold the pending changes into one plain Parquet folder."""
-        self.replace(self.read())
+        self.append(rows.select(*self.keys, *self.version).distinct().withColumn("_deleted", F.lit(True)))
 
     def read(self) -> DataFrame:
         full, folders = self._current()
-        stored = self._scan(full)
         if not folders:
-            return stored
+            return self._scan(full)
         reader = self.spark.read.schema(StructType(list(self.schema)).add("_deleted", "boolean"))
-        batches = [reader.parquet(folder).withColumn("_batch", F.lit(n)) for n, folder in enumerate(folders)]
+        batches = [
+            reader.parquet(literal_path(folder)).withColumn("_batch", F.lit(number))
+            for number, folder in enumerate(folders)
+        ]
         changes = reduce(DataFrame.unionByName, batches)
         if full is None:
             return self._merge(changes)
 
-        changed_keys = changes.select(*self.keys).distinct()
+        stored, changed_keys = self._scan(full), changes.select(*self.keys).distinct()
         if self.version:
             rivals = lookup_join(stored, changed_keys, self.keys, "left_semi", nulls_match=True)
-            changes = changes.unionByName(rivals.withColumns({"_deleted": F.lit(False), "_batch": F.lit(-1)}))
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
         untouched = lookup_join(stored, changed_keys, self.keys, "left_anti", nulls_match=True)
         return untouched.unionByName(self._merge(changes))
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         winners = self.pick(changes, self.keys, [*self.version, "_batch"])
-        return winners.where(~F.col("_deleted")).select(*self.schema.names)
-
-    def _change(self, rows: DataFrame) -> None:
-        self._write(rows, "changes")
-        if self._needs_compaction():
-            self.compact()
-
-    def _needs_compaction(self) -> bool:
-        """Rewriting a large table pays off only once the changes are a fair share of it, or very many."""
-        full, changes = self._current()
-        if len(changes) < self.COMPACT_AFTER_BATCHES:
-            return False
-        if full is None or len(changes) >= self.MAX_PENDING_BATCHES:
-            return True
-        changed_bytes = sum(Location(self.spark, folder).size_bytes() for folder in changes)
-        return changed_bytes >= self.COMPACT_AT_SHARE * Location(self.spark, full).size_bytes()
+        return winners.where(F.col("_deleted").isNull()).select(*self.schema.names)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reportflow.sources.location import literal_path
+
 SCHEMAS = {
     "departments": "department_id bigint, department_name string",
     "employees": "employee_id bigint, employee_name string, salary bigint, department_id bigint",
@@ -38,4 +40,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, so no file is opened before a job needs it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))

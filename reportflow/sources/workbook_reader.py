@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from reportflow.operators.sizing import is_small
+from reportflow.sources.files import read_files
 from reportflow.sources.xlsx import MAX_ROWS, read_sheets
 
 _CELLS = pa.list_(pa.string())
@@ -31,7 +32,7 @@ def inspect_workbooks(files: DataFrame, sheet: str, head_rows: int = 0) -> DataF
     - ``sheet_names``: all sheets in tab order; null if the file is no workbook.
     - ``head``: up to ``head_rows`` leading rows of ``sheet``. Later rows are not decoded.
     """
-    return summaries(_decode(files, sheet, head_rows, with_rows=False))
+    return summaries(_decode(_spread(files), sheet, head_rows, with_rows=False))
 
 
 def read_workbooks(files: DataFrame, sheet: str | None = None, head_rows: int = 0) -> DataFrame:
@@ -39,7 +40,12 @@ def read_workbooks(files: DataFrame, sheet: str | None = None, head_rows: int =
 
     Both come out of one pass. A job that needs both should ``materialize`` the result first.
     """
-    return _decode(files, sheet, head_rows, with_rows=True)
+    return _decode(_spread(files), sheet, head_rows, with_rows=True)
+
+
+def load_workbooks(names: DataFrame, folder: str, sheet: str | None = None, head_rows: int = 0) -> DataFrame:
+    """``read_workbooks`` for the files of a folder. Each is decoded by the task that fetches it."""
+    return _decode(read_files(names, folder), sheet, head_rows, with_rows=True)
 
 
 def summaries(decoded: DataFrame) -> DataFrame:
@@ -56,6 +62,13 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("row_idx").isNotNull()).drop(*_SUMMARY)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Decoding costs far more per byte than scanning, so a small input or batch is dealt to all cores."""
+    if files.isStreaming or is_small(files):
+        return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return files
+
+
 def _decode(files: DataFrame, sheet: str | None, head_rows: int, *, with_rows: bool) -> DataFrame:
     def records(content: bytes | None) -> Iterator[dict]:
         if not content:
@@ -91,10 +104,8 @@ def _decode(files: DataFrame, sheet: str | None, head_rows: int, *, with_rows: b
             if pending:
                 yield _beside(batch, origins, pending)
 
-    if is_small(files):
-        # Decoding costs far more per byte than scanning, so even one input split is worth spreading.
-        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return files.mapInArrow(decode, StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_DECODED)]))
+    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_DECODED)])
+    return files.mapInArrow(decode, schema)
 
 
 def _beside(files: pa.RecordBatch, origins: list[int], records: list[dict]) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from reportflow.functions.literals import array_of
 from reportflow.functions.sheet_xml import ROW_NUMBER, row_xml
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.sizing import is_small
@@ -72,6 +73,13 @@ def _render(block: Block, number: int) -> DataFrame:
     return block.rows.select("file_name", F.lit(number).alias("block"), row_xml(values).alias("xml"), *order)
 
 
+def _render_header(block: Block) -> str:
+    if not block.header:
+        return ""
+    names = row_xml([(array_of(block.columns), ArrayType(StringType()))])
+    return block.rows.sparkSession.sql("VALUES (0)").select(names).first()[0]
+
+
 def _too_long(block: Block) -> DataFrame:
     room = MAX_ROWS - block.start_row - block.header
     return block.rows.groupBy("file_name").count().where(F.col("count") > room).select("file_name")
@@ -80,9 +88,7 @@ def _too_long(block: Block) -> DataFrame:
 def _write_lines(
     lines: DataFrame, blocks: Sequence[Block], folder: str, widths: tuple[int, float] | None
 ) -> DataFrame:
-    names = [row_xml([(F.lit(list(block.columns)), ArrayType(StringType()))]) for block in blocks]
-    headers = lines.sparkSession.sql("VALUES (0)").select(*names).first()
-    layout = [(b.sheet, b.start_row, xml if b.header else None) for b, xml in zip(blocks, headers, strict=True)]
+    layout = [(block.sheet, block.start_row, _render_header(block)) for block in blocks]
 
     def workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[PendingFile]:
         rows = (row for batch in batches for row in zip(*(c.to_numpy(False) for c in batch.columns), strict=True))
@@ -106,7 +112,7 @@ def _numbered(layout: list[tuple], rows: Iterator[tuple]) -> Iterator[tuple[str,
         if number < last_rows.get(sheet, 0):
             raise FileContentError(f"two blocks overlap in row {number} of {sheet}")
         number += bool(header)
-        yield sheet, (header or "").replace(ROW_NUMBER, str(number))
+        yield sheet, header.replace(ROW_NUMBER, str(number))
         while pending and pending[1] == block and number <= MAX_ROWS:
             number += 1
             yield sheet, pending[2].replace(ROW_NUMBER, str(number))

@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -32,10 +33,24 @@ _STYLES = (
 )
 
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_CHUNK_BYTES = 4096
 
 Cells = list[str | None]
 
 
+class _ColumnPositions(dict):
+    """The position of each column by its letters, worked out on first use."""
+
+    def __missing__(self, letters: str) -> int:
+        number = reduce(lambda total, letter: total * 26 + ord(letter) % 32, letters, 0)
+        if not 1 <= number <= MAX_COLUMNS:
+            raise ValueError(f"column {letters} lies outside a worksheet")
+        return self.setdefault(letters, number - 1)
+
+
+_COLUMNS = _ColumnPositions()
+
+
 def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_ROWS) -> dict[str, list[Cells]]:
     """The rows of each sheet in tab order, through the last one with a value. Raises on a damaged file.
 
@@ -50,7 +65,7 @@ def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_RO
         related = _relationships(archive, book_part)
         strings = []
         if strings_part := dict(related.values()).get("sharedStrings"):
-            strings = [_rich_text(item, ns) for item in _elements(archive, strings_part, ns + "si")]
+            strings = [_rich_text(item, ns + "t", ns + "r") for item in _children(archive, strings_part, "*")]
 
         sheets = {}
         for tab in book.iterfind(f"{ns}sheets/{ns}sheet"):
@@ -58,9 +73,9 @@ def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_RO
             ((_, part),) = [related[value] for key, value in tab.items() if key.endswith("}id")]
             limit = row_limit if only in (None, name) else 0
             if limit < MAX_ROWS:
-                with archive.open(part) as stream:
-                    expat.ParserCreate().ParseFile(stream)
-            sheets[name] = _rows(_elements(archive, part, ns + "row"), ns, strings, limit) if limit else []
+                _check_xml(archive, part)
+            rows = _children(archive, part, f"*/{ns}sheetData")
+            sheets[name] = _rows(rows, ns, strings, limit) if limit else []
         return sheets
 
 
@@ -106,62 +121,76 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _check_xml(archive: zipfile.ZipFile, part: str) -> None:
+    parser = expat.ParserCreate()
+    with archive.open(part) as stream:
+        while chunk := stream.read(1 << 20):
+            parser.Parse(chunk)
+    parser.Parse(b"", True)
+
+
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The children of the element at path ``parent``, each let go as soon as it has been parsed."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser, container = ElementTree.XMLParser(target=builder), None
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while True:
+            if chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+            else:
+                parser.close()
+            container = document.find(parent) if container is None else container
+            if container is not None:
+                complete = slice(-1 if chunk else None)
+                yield from container[complete]
+                del container[complete]
+            if not chunk:
+                return
 
 
 def _rows(elements: Iterable[ElementTree.Element], ns: str, strings: list[str], limit: int) -> list[Cells]:
     rows, number = {}, 0
+    cell_tag, value_tag, inline_tag, text_tag, run_tag = (ns + tag for tag in ("c", "v", "is", "t", "r"))
     for row in elements:
         number = int(row.get("r", number + 1))
         if not 1 <= number <= MAX_ROWS:
             raise ValueError(f"row {number} lies outside a worksheet")
         if number > limit:
             break
-        values, column = {}, 0
-        for cell in row.findall(ns + "c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            if value := _value(cell, ns, strings):
+        values, column = {}, -1
+        for cell in row.findall(cell_tag):
+            address, kind = cell.get("r"), cell.get("t")
+            column = _COLUMNS[address.rstrip("0123456789")] if address else column + 1
+            if kind == "inlineStr":
+                value = _rich_text(cell.find(inline_tag), text_tag, run_tag)
+            elif (value := cell.findtext(value_tag)) and kind:
+                value = strings[int(value)] if kind == "s" else _other_value(kind, value)
+            if value:
                 values[column] = value
         if values:
-            rows[number] = list(map(values.get, range(1, max(values) + 1)))
+            rows[number] = list(map(values.get, range(max(values) + 1)))
     return [rows.get(number, []) for number in range(1, max(rows, default=0) + 1)]
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) % 32
-    if number > MAX_COLUMNS:
-        raise ValueError(f"cell {address} lies outside a worksheet")
-    return number
-
-
-def _value(cell: ElementTree.Element, ns: str, strings: list[str]) -> str | None:
-    kind, stored = cell.get("t"), cell.findtext(ns + "v")
-    if kind == "inlineStr":
-        inline = cell.find(ns + "is")
-        return None if inline is None else _rich_text(inline, ns)
-    if not stored or kind == "e":
-        return None
-    if kind == "s":
-        return strings[int(stored)]
+def _other_value(kind: str, stored: str) -> str | None:
     if kind == "b":
         return "true" if stored in ("1", "true") else "false"
-    return _unescape(stored) if kind == "str" else stored
+    return None if kind == "e" else _unescape(stored)
 
 
-def _rich_text(item: ElementTree.Element, ns: str) -> str:
+def _rich_text(item: ElementTree.Element | None, text_tag: str, run_tag: str) -> str:
     """A text with its formatted runs joined and its pronunciation hints left out."""
-    return "".join([_unescape(piece.findtext(ns + "t", "")) for piece in (item, *item.findall(ns + "r"))])
+    if item is None:
+        return ""
+    text = item.findtext(text_tag, "")
+    for run in item.findall(run_tag):
+        text += run.findtext(text_tag, "")
+    return _unescape(text) if "_x" in text else text
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
 def _relationships_xml(parts: list[tuple[str, str]]) -> str:

@@ -3,51 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.operators.trips import (
-    cancellation_counts,
-    is_cancelled,
-    with_cancellation_rate,
-    with_unbanned_parties,
-)
+from reportflow.operators.trips import cancellation_counts, eligible_trips, is_cancelled, with_cancellation_rate
 from reportflow.plans.products import products_per_day
-from reportflow.sources.stored import KeyedTable, StoredTable
+from reportflow.sources.stored import GrowingTable, KeyedTable
 from reportflow.sources.tables import SCHEMAS, read_table
-from reportflow.streaming.runner import IncrementalJob, cached
+from reportflow.streaming.runner import IncrementalJob
 
 __all__ = ["stream_cancellation_rate", "stream_customers_without_orders", "stream_daily_products"]
 
-_DAILY_RATES = "day date, rated_trips bigint, cancelled_trips bigint, cancellation_rate double, batch bigint"
+_COUNTED_TRIPS = "trip_id bigint, day date, cancelled boolean"
+_DAILY_RATES = "day date, rated_trips bigint, cancelled_trips bigint, cancellation_rate double"
 
 
 def stream_cancellation_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_cancellations`` current as trips arrive, late or for a second time.
 
-    The stream's state remembers the trip ids seen. Users are joined to each batch of new trips rather
-    than to the stream, where a client with very many trips could not be spread over tasks.
+    ``daily_cancellations_trips`` remembers the trips counted so far. A batch adds its new trips to it
+    and recounts the days that it spans, reading no others. Unlike ``dropDuplicates`` on the stream,
+    this collapses copies before the shuffle and lets a client with very many trips be spread out.
     """
     job = IncrementalJob(spark, output_dir, "daily_cancellations")
-    report = StoredTable(spark, job.table, _DAILY_RATES)
+    counted = GrowingTable(spark, f"{job.table}_trips", _COUNTED_TRIPS)
+    report = KeyedTable(spark, job.table, _DAILY_RATES, ["day"])
     users = read_table(spark, data_dir, "trip_users")
-    new_trips = (
-        job.arrivals(data_dir, "trips")
-        .where("request_at IS NOT NULL AND client_id IS NOT NULL AND driver_id IS NOT NULL")
-        .select("trip_id", "client_id", "driver_id", "request_at", is_cancelled().alias("cancelled"))
-        .dropDuplicates(["trip_id"])
-    )
 
-    def add_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            by_day = with_unbanned_parties(batch, users).groupBy(F.col("request_at").alias("day"))
-            report.replace(_add_once(report.read(), by_day.agg(*cancellation_counts(F.col("cancelled"))), number))
+    def add(batch: DataFrame) -> None:
+        in_span = F.col("day").between(*batch.agg(F.min("day"), F.max("day")).first())
+        trips = eligible_trips(batch, users, "day", "cancelled").select(*counted.schema.names)
+        counted.append(trips.join(counted.read().where(in_span), "trip_id", "left_anti"))
+        counts = counted.read().where(in_span).groupBy("day").agg(*cancellation_counts(F.col("cancelled")))
+        report.upsert(with_cancellation_rate(counts))
 
-    job.for_each_numbered_batch(new_trips, add_batch)
-    return report.read().drop("batch")
+    arrivals = job.arrivals(data_dir, "trips").select(
+        "trip_id", "client_id", "driver_id", F.col("request_at").alias("day"), is_cancelled().alias("cancelled")
+    )
+    job.for_each_batch(arrivals.where(F.col("day").isNotNull()), add)
+    return report.read()
 
 
 def stream_daily_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each date's count and sorted list of products current in the table ``daily_products``.
 
-    A date is written again only when it gains a product.
+    The stream's state is each date's set of products. Only the dates that a batch touches are written.
     """
     job = IncrementalJob(spark, output_dir, "daily_products")
     changed_days = products_per_day(job.arrivals(data_dir, "activities"))
@@ -67,16 +64,3 @@ def stream_customers_without_orders(
     buyers = job.arrivals(data_dir, "shop_orders").select("customer_id").dropna()
     job.for_each_batch(buyers, customers.delete)
     return customers.read()
-
-
-def _add_once(report: DataFrame, counts: DataFrame, batch: int) -> DataFrame:
-    """Add a batch's counts to the report, unless a day's ``batch`` shows that they are in it already."""
-    merged = counts.alias("new").join(report.alias("stored"), "day", "full")
-    is_due = F.coalesce(F.col("stored.batch") < batch, F.lit(True))
-
-    def total(name: str):
-        added = F.when(is_due, F.col(f"new.{name}"))
-        return (F.coalesce(f"stored.{name}", F.lit(0)) + F.coalesce(added, F.lit(0))).alias(name)
-
-    last_batch = F.greatest("stored.batch", F.lit(batch)).alias("batch")
-    return with_cancellation_rate(merged.select("day", total("rated_trips"), total("cancelled_trips"), last_batch))

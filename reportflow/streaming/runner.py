@@ -1,69 +1,106 @@
 """Reading an input table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reportflow.sources.location import Location
+from reportflow.operators.sizing import is_small, shuffle_partitions
+from reportflow.session import temporary_settings
+from reportflow.sources.location import Location, literal_path
 from reportflow.sources.scratch import output_folder
 from reportflow.sources.stored import StoredTable
 from reportflow.sources.tables import SCHEMAS, read_table, table_path
 
-# A backlog is worked off in about this many batches, so that a restart repeats only part of it.
+# A backlog is worked off in at least this many batches, so that a restart repeats only part of it.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# Without a watermark the state only grows, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted file system, Spark's default way to rename a checkpoint file starts several processes.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class IncrementalJob:
-    """The places that belong to one incremental job: its ``table``, its checkpoint and its arrivals."""
+    """One incremental job: the path of its ``table``, its checkpoint and the settings of its stream.
+
+    The settings apply to that stream alone, and only where the session has made no choice of its own.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
+        folder = output_folder(spark, output_dir)
         self.spark = spark
-        self.folder = output_folder(spark, output_dir)
-        self.table = f"{self.folder}/{name}"
-        self._state = f"{self.folder}/streams/{name}"
+        self.table = f"{folder}/{name}"
+        self._state = f"{folder}/streams/{name}"
+        is_mounted = Location(spark, folder).uri().startswith("file:")
+        self._checkpoint_settings = _MOUNTED_CHECKPOINTS if is_mounted else {}
+        self._state_settings = _STATE_ON_DISK
+        self._partitions = shuffle_partitions(spark)
 
     def arrivals(self, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream with its declared schema.
 
         A table that is a folder is watched in place: each new file in it is an arrival. A table that is
-        a single file is a finished history, which is cut once into several files to be replayed.
+        a single file is a finished history, which is replayed.
         """
         source, rows = table_path(data_dir, name), read_table(self.spark, data_dir, name)
         if Location(self.spark, source).is_file():
-            replay = StoredTable(self.spark, f"{self._state}/replay", SCHEMAS[name])
-            if not replay.exists():
-                replay.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
-            source, rows = replay.current_folder(), replay.read()
-        per_batch = min(max(len(rows.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(source)
+            source, rows = self._replay(rows)
+        per_batch = _files_per_batch(len(rows.inputFiles()))
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+        # By default Spark passes over a file that is dated a week before the newest one it has seen.
+        return reader.option("maxFileAge", "36500d").parquet(literal_path(source))
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-        """Hand ``apply`` the new rows of each batch or, for an aggregate, the groups that the batch changed."""
+        """Hand ``apply`` each batch's new rows or, for an aggregate, the groups that the batch changed."""
         self._catch_up(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))
 
-    def for_each_numbered_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """``for_each_batch`` with the batch's number, which is the same if it is delivered again."""
-        self._catch_up(stream.writeStream.outputMode("update").foreachBatch(apply))
-
     def append(self, stream: DataFrame) -> DataFrame:
         """Append the stream's rows to the job's table exactly once, and return the whole table."""
         self._catch_up(stream.writeStream.format("parquet").option("path", self.table))
-        return self.spark.read.schema(stream.schema).parquet(self.table)
+        return self.spark.read.schema(stream.schema).parquet(literal_path(self.table))
+
+    def _replay(self, history: DataFrame) -> tuple[str, DataFrame]:
+        """Cut a history, once, into files that can arrive in turn. Returns their folder and their rows."""
+        pieces = StoredTable(self.spark, f"{self._state}/replay", history.schema)
+        cores, is_short = self.spark.sparkContext.defaultParallelism, is_small(history)
+        if not pieces.exists():
+            files = BACKLOG_BATCHES * (1 if is_short else cores)
+            pieces.replace(history, maxRecordsPerFile=math.ceil(history.count() / files))
+        rows = pieces.read()
+        # A finished history cannot grow, so its state is sized to it. Each partition costs files per batch.
+        self._partitions = min(self._partitions, max(len(rows.inputFiles()), cores))
+        if is_short:
+            self._state_settings = {}
+        return pieces.current_folder(), rows
 
     def _catch_up(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self._state}/checkpoint").trigger(availableNow=True)
-        writer.start().awaitTermination()
+        defaults = {**self._checkpoint_settings, **self._state_settings}
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        settings["spark.sql.shuffle.partitions"] = str(self._partitions)
+        # A stream takes its own copy of the session's settings when it starts.
+        with temporary_settings(self.spark, settings):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for several uses. Each would otherwise run the stream's stateful steps again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def _files_per_batch(files: int) -> int:
+    """An even share of the backlog, or less if the last of its batches would otherwise stay empty."""
+    even_share, leaves_one = math.ceil(files / BACKLOG_BATCHES), (files - 1) // (BACKLOG_BATCHES - 1)
+    return max(min(even_share, leaves_one, MAX_FILES_PER_BATCH), 1)

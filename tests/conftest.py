@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from reportflow.session import build_session
+from reportflow.session import build_session, temporary_settings
 from reportflow.sources.tables import SCHEMAS
 from tests import awkward
-from tests.support import setting, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +52,7 @@ def data_dir(request):
 @pytest.fixture
 def large_plans(spark):
     """Make every size check fail, so that the plans meant for large data run."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

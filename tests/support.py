@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,16 +14,6 @@ from pyspark.sql.types import StructType
 from reportflow.sources.tables import SCHEMAS, table_path
 
 
-@contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def arrow_table(rows, schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
