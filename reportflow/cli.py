@@ -56,8 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     options = {name: _option_value(arguments, name, default) for name, default in _defaults(job).items()}
     spark = build_session(arguments.master)
-    if "output_dir" in inspect.signature(job).parameters:
+    if _stores_output(job):
         result = job(spark, arguments.input, arguments.output, **options)
+        if arguments.snapshot:
+            result = store(result, f"{arguments.output}/{arguments.job}_snapshot")
     else:
         result = store(job(spark, arguments.input, **options), f"{arguments.output}/{arguments.job}")
     if arguments.show:
@@ -79,11 +81,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
+        if _stores_output(job):
+            command.add_argument("--snapshot", action="store_true", help="also store the result as plain Parquet")
         for option, default in _defaults(job).items():
             _add_option(command, option, default)
     return parser
 
 
+def _stores_output(job: Callable[..., DataFrame]) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
     return inspect.getfullargspec(job).kwonlydefaults or {}
 

@@ -28,6 +28,12 @@ def fit_width(cells: Column, width: Column) -> Column:
     return F.concat(F.slice(cells, 1, width), padding)
 
 
+def without_trailing_nulls(cells: Column) -> Column:
+    """The row through its last value."""
+    ends = F.transform(cells, lambda cell, position: F.when(cell.isNotNull(), position + 1))
+    return F.slice(cells, 1, F.coalesce(F.array_max(ends), F.lit(0)))
+
+
 def no_cells() -> Column:
     return F.array().cast("array<string>")
 

@@ -1,17 +1,28 @@
-"""Header cleaning for an ordinary DataFrame, whose column names are its schema rather than data."""
+"""One sheet as an ordinary DataFrame, whose column names are its schema rather than data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.functions.headers import clean_header
+from reportflow.functions.headers import clean_header, label_columns
+from reportflow.functions.literals import array_of
+from reportflow.operators.sheets import headers, row_window
+
+
+def sheet_as_frame(rows: DataFrame, skip_rows: int = 0, keep_rows: int | None = None) -> DataFrame:
+    """The ``row_window`` of a single sheet, as ``row_idx`` and one text column for each of its labels."""
+    found = headers(rows, skip_rows).select(label_columns(F.col("header"))).take(2)
+    if len(found) != 1:
+        raise ValueError(f"Expected one sheet with a header in row {skip_rows}, not {'several' if found else 'none'}.")
+    columns = [F.col("cells")[position].alias(label) for position, label in enumerate(found[0][0])]
+    return row_window(rows, skip_rows, keep_rows).select("row_idx", *columns)
 
 
 def clean_column_names(frame: DataFrame, patterns: Sequence[str], *, literal: bool = False) -> DataFrame:
     """Rename the columns by the very expression that cleans sheet headers, so the two always agree."""
-    cleaned = clean_header(F.lit(frame.columns).cast("array<string>"), patterns, literal=literal)
-    return frame.toDF(*frame.sparkSession.range(1).select(cleaned).first()[0])
+    cleaned = clean_header(array_of(frame.columns), patterns, literal=literal)
+    return frame.toDF(*frame.sparkSession.sql("VALUES (0)").select(cleaned).first()[0])
 
 
 def select_existing(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:

@@ -1,13 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.sizing import check_broadcast, shuffle_partitions
+from reportflow.sources.scratch import materialize_and_measure
 
 _SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces much smaller than a shuffle partition, since they land in tasks at random.
@@ -28,8 +27,7 @@ def lookup_join(
 
     A dimension that passes the size check is broadcast. Otherwise the hot keys, found in a sample,
     are salted: their facts are dealt out over several tasks, each with a copy of the key's dimension
-    rows. The sample only steers where rows go, never which rows come out. Exact copies of one fact
-    share a salt; adaptive execution can split those, as both sides get a shuffle of their own.
+    rows. The sample only steers where rows go, never which rows come out.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``sample_from`` is a frame with
     about the same keys as ``facts`` that is cheaper to scan, such as the table they come from.
@@ -40,25 +38,24 @@ def lookup_join(
     if fits:
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match=nulls_match)
 
-    # Equal keys must hash alike on both sides, even if one is, say, an int and the other a bigint.
+    # Both sides must agree on what one key is, even if they hold it in different types.
     common = facts.select(*keys).union(dimension.select(*keys)).schema
-    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common]).alias("_key_hash")
-    hot_keys = _hot_keys((facts if sample_from is None else sample_from).select(key_hash))
+    key = F.struct(*[F.col(part.name).cast(part.dataType).alias(part.name) for part in common]).alias("_key")
+    hot_keys = _hot_keys((facts if sample_from is None else sample_from).select(key))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+        marked = rows.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 
-    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    # The task's number parts even exact copies and, unlike a random number, is the same on a retry.
+    lot = F.xxhash64(F.spark_partition_id(), *[name for name, kind in facts.dtypes if "map<" not in kind])
     pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = salted(facts, F.when(pieces > 1, F.pmod(F.xxhash64(*hashable), pieces)).otherwise(0))
+    dealt = salted(facts, F.when(pieces > 1, F.pmod(lot, pieces)).otherwise(0))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
-def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool
-) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool) -> DataFrame:
     """Join on columns of the same name and keep the left side's, optionally with null equal to null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [
@@ -100,16 +97,14 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(chunk)).drop("_remaining", "_copy")
 
 
-def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """Hashes of the keys too frequent for one piece, with their numbers of pieces.
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """Each ``_key`` too frequent for one piece, with its number of ``_pieces``.
 
-    Each such key holds over ``1 / slots`` of the sample, so there are fewer than ``slots`` of them.
+    Such a key holds over ``1 / slots`` of the sample, so there are fewer than ``slots`` of them at any
+    volume. They are stored, because both sides of the join must see the same ones.
     """
-    spark = hashes.sparkSession
-    slots = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-    counts = hashes.sample(_SAMPLE_FRACTION, seed=0).rollup("_key_hash").count()
-    frequent = dict(counts.orderBy(F.desc("count")).take(slots + 1))
-    sampled = frequent.pop(None, 0)
-    pieces = {key: math.ceil(n * slots / sampled) for key, n in frequent.items() if n * slots > sampled}
-    columns = {"_key_hash": list(pieces), "_pieces": list(pieces.values())}
-    return spark.createDataFrame(pa.table({name: pa.array(v, pa.int64()) for name, v in columns.items()}))
+    slots = _PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    counts = keys.sample(_SAMPLE_FRACTION, seed=0).rollup("_key").count()
+    frequent, highest = materialize_and_measure(counts.orderBy(F.desc("count")).limit(slots), total=F.max("count"))
+    pieces = F.ceil(F.col("count") * slots / F.lit(highest["total"]))
+    return frequent.select("_key", pieces.alias("_pieces")).where("_key IS NOT NULL AND _pieces > 1")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.metadata import patch_body
+from reportflow.operators.joins import lookup_join
 from reportflow.operators.library import FILE, current_sources
 from reportflow.operators.mappings import look_up
 from reportflow.operators.statements import accepted, head_row
@@ -14,7 +15,13 @@ from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import inspect_workbooks
 from reportflow.statement import DEFAULT_SETTINGS, TITLE_ROW, Settings, item_number
 
-__all__ = ["file_metadata_update", "metadata_code_audit", "metadata_field_history", "metadata_patch_bodies"]
+__all__ = [
+    "file_metadata_update",
+    "metadata_code_audit",
+    "metadata_field_history",
+    "metadata_patch_bodies",
+    "metadata_update_failures",
+]
 
 
 def file_metadata_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +36,21 @@ def file_metadata_update(spark: SparkSession, data_dir: str, output_dir: str | N
     return manifest.fields()
 
 
+def metadata_update_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that requests name but the library lacks, with how often and when they were asked for.
+
+    ``found_in`` is the first other folder that has a file of that name, which hints at a wrong address.
+    """
+    files = read_table(spark, data_dir, "library_files").select(*FILE).distinct()
+    unknown = (
+        read_table(spark, data_dir, "metadata_updates")
+        .groupBy(*FILE)
+        .agg(F.count_distinct("update_id").alias("requests"), F.max("sent_at").alias("last_sent_at"))
+        .join(files, list(FILE), "left_anti")
+    )
+    return lookup_join(unknown, files.groupBy("file_name").agg(F.min("folder").alias("found_in")), ["file_name"])
+
+
 def metadata_patch_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request once, as the JSON body that would set its field. Nothing is sent anywhere."""
     body = patch_body(F.col("field_name"), F.col("field_value"))

@@ -25,6 +25,13 @@ SELECT folder, file_name, field_name,
 FROM uploaded FULL JOIN requested USING (folder, file_name, field_name)
 """
 
+METADATA_UPDATE_FAILURES = """
+SELECT folder, file_name, count(DISTINCT update_id) AS requests, max(sent_at) AS last_sent_at,
+       (SELECT min(f.folder) FROM library_files f WHERE f.file_name = u.file_name) AS found_in
+FROM metadata_updates u ANTI JOIN library_files USING (folder, file_name)
+GROUP BY folder, file_name
+"""
+
 METADATA_FIELD_HISTORY = """
 WITH changes AS (
     SELECT * FROM (SELECT DISTINCT * FROM metadata_updates)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reportflow.functions.arithmetic import simple_return
 from reportflow.operators.batches import consecutive_batches
 from reportflow.operators.benchmark import BENCHMARK, with_benchmark_as_of
 from reportflow.operators.outliers import flag_outliers
@@ -17,7 +18,7 @@ from reportflow.sources.scratch import output_folder
 from reportflow.sources.stored import KeyedTable
 from reportflow.sources.tables import SCHEMAS, read_table
 
-__all__ = ["daily_price_refresh", "price_outlier_screen", "price_quality_audit"]
+__all__ = ["daily_price_refresh", "price_corrections", "price_outlier_screen", "price_quality_audit"]
 
 
 class PriceStore:
@@ -79,6 +80,28 @@ def price_quality_audit(spark: SparkSession, data_dir: str, *, benchmark: str =
     )
 
 
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing prices that a later fetch changed: from what, to what and how many days later.
+
+    These are the rows in which today's reports differ from those that were sent out at the time.
+    """
+    # Of several prices in the first fetch, the highest is the one that counted.
+    original = -F.min(F.struct("fetched_at", (-F.col("price")).alias("negated")))["negated"]
+    current = F.max(F.struct("fetched_at", "price"))["price"]
+    return (
+        read_table(spark, data_dir, "daily_prices")
+        .where(is_valid_price())
+        .groupBy("symbol", "trade_date")
+        .agg(
+            original.alias("original_price"),
+            current.alias("price"),
+            simple_return(current, original).alias("relative_change"),
+            F.datediff(F.max("fetched_at"), F.min("fetched_at")).cast("long").alias("days_later"),
+        )
+        .where(F.col("price") != F.col("original_price"))
+    )
+
+
 def price_outlier_screen(spark: SparkSession, data_dir: str, *, deviations: float = 5.0) -> DataFrame:
     """The daily returns that lie suspiciously far from their symbol's mean, screened until none is left."""
     prices = closing_prices(read_table(spark, data_dir, "daily_prices"))

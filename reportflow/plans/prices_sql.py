@@ -33,6 +33,20 @@ SELECT symbol, row_count, invalid_rows, coalesce(traded, 0) AS trading_days,
 FROM fetches LEFT JOIN spans USING (symbol) LEFT JOIN absences USING (symbol)
 """
 
+PRICE_CORRECTIONS = """
+WITH days AS (
+    SELECT symbol, trade_date, first(price ORDER BY fetched_at, price DESC) AS original_price,
+           first(price ORDER BY fetched_at DESC, price DESC) AS final_price,
+           max(fetched_at)::DATE - min(fetched_at)::DATE AS days_later
+    FROM daily_prices WHERE isfinite(price) AND price > 0
+    GROUP BY symbol, trade_date
+)
+SELECT symbol, trade_date, original_price, final_price AS price,
+       final_price / original_price - 1 AS relative_change, days_later
+FROM days
+WHERE final_price <> original_price
+"""
+
 PRICE_OUTLIER_SCREEN = f"""
 WITH RECURSIVE {CLOSING_PRICES},
 screened AS (

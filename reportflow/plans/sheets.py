@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.arithmetic import approx_distinct
-from reportflow.functions.cells import is_blank, parse_amount, parse_date, parse_quantity
+from reportflow.functions.cells import is_blank, parse_amount, parse_date, parse_quantity, without_trailing_nulls
 from reportflow.functions.headers import first_occurrences
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.sheets import (
@@ -30,6 +30,7 @@ from reportflow.statement import AMOUNT_COLUMN, DATE_COLUMN, HEADER_ROW, QUANTIT
 __all__ = [
     "approx_column_profile",
     "footer_total_check",
+    "repeated_statement_lines",
     "select_wanted_columns",
     "sheet_footer_cut",
     "sheet_row_window",
@@ -98,6 +99,26 @@ def footer_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines that stand more than once in a sheet, and how much their repeats add to its total.
+
+    The loads keep such lines, since two equal sales are possible; this report is for asking the sender.
+    Empty cells at the end of a line make no difference.
+    """
+    lines = data_rows(read_table(spark, data_dir, "sheet_rows"), amount=AMOUNT_COLUMN)
+    copies = F.count("*")
+    return (
+        lines.groupBy(*SHEET, without_trailing_nulls(F.col("cells")).alias("cells"))
+        .agg(
+            F.min("row_idx").alias("first_row_idx"),
+            F.max("row_idx").alias("last_row_idx"),
+            copies.alias("copies"),
+            (F.max(parse_amount(F.col("amount"))) * (copies - 1)).alias("repeated_amount"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def typed_rows_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the data rows' dates, quantities and amounts their types, and return all rows as stored.
 

@@ -61,6 +61,20 @@ FROM (SELECT DISTINCT file_name, sheet_name FROM sheet_rows) LEFT JOIN amounts U
 GROUP BY file_name, sheet_name
 """
 
+REPEATED_STATEMENT_LINES = f"""
+WITH {SHEET_BODIES},
+lines AS (
+    SELECT *, {_AMOUNT},
+           cells[:list_max([i FOR i IN generate_series(1, len(cells)) IF cells[i] IS NOT NULL])] AS line
+    FROM data_rows
+)
+SELECT file_name, sheet_name, line AS cells, min(row_idx) AS first_row_idx, max(row_idx) AS last_row_idx,
+       count(*) AS copies, sum(amount) - max(amount) AS repeated_amount
+FROM lines
+GROUP BY file_name, sheet_name, line
+HAVING copies > 1
+"""
+
 QUANTITY = """
 trim(cells[list_position(header, 'Column3')], ' ') AS quantity_text,
 CASE WHEN regexp_full_match(quantity_text, '-?[0-9]{1,9}')

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportflow.sources.location import literal_path
+from reportflow.sources.location import Location, literal_path
 
 SCHEMAS = {
     "departments": "department_id bigint, department_name string",
@@ -41,3 +41,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, so no file is opened before a job needs it."""
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make the tables that the folder holds available to ``spark.sql``, and return their names."""
+    present = [name for name in SCHEMAS if Location(spark, table_path(data_dir, name)).exists()]
+    for name in present:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return present

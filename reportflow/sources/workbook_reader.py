@@ -1,20 +1,22 @@
 """Reading the workbooks in a ``file_bytes`` column as rows of cells.
 
 Cells are read as the text that the file stores: numbers and date serials as they stand, booleans as
-``true`` or ``false`` and formulas as their cached result. Empty and error cells are null. A bad file
-never fails the job; it is described in its summary.
+``true`` or ``false`` and formulas as their cached result. Empty and error cells are null. Among many
+files, a bad one never fails the job; it is described in its summary.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from reportflow.operators.frames import sheet_as_frame
 from reportflow.operators.sizing import is_small
 from reportflow.sources.files import read_files
+from reportflow.sources.scratch import materialize
 from reportflow.sources.xlsx import MAX_ROWS, read_sheets
 
 _CELLS = pa.list_(pa.string())
@@ -48,6 +50,17 @@ def load_workbooks(names: DataFrame, folder: str, sheet: str | None = None, head
     return _decode(read_files(names, folder), sheet, head_rows, with_rows=True)
 
 
+def load_sheet(
+    spark: SparkSession, folder: str, file_name: str, sheet: str, skip_rows: int = 0, keep_rows: int | None = None
+) -> DataFrame:
+    """One sheet of one file, such as a mapping, as a frame with named columns. Raises if it cannot be read."""
+    name = spark.range(1).select(F.lit(file_name).alias("file_name"))
+    decoded = materialize(load_workbooks(name, folder, sheet))
+    if fault := summaries(decoded).first().detail:
+        raise ValueError(f"{file_name}: {fault}")
+    return sheet_as_frame(sheet_rows(decoded), skip_rows, keep_rows)
+
+
 def summaries(decoded: DataFrame) -> DataFrame:
     """The files' summaries, as described for ``inspect_workbooks``."""
     return decoded.where(F.col("row_idx").isNull()).drop(*_ROW)

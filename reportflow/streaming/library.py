@@ -49,7 +49,8 @@ def stream_header_alerts(
     """Append to ``header_alerts`` each arriving source that is unreadable or has the wrong number of columns."""
     job = IncrementalJob(spark, output_dir, "header_alerts")
     uploads = job.arrivals(data_dir, "library_files").where(is_source(settings))
-    inspected = inspect_workbooks(uploads.select("upload_id", "file_name", "file_bytes"), settings.data_sheet, HEAD_ROWS)
+    files = uploads.select("upload_id", "file_name", "file_bytes")
+    inspected = inspect_workbooks(files, settings.data_sheet, HEAD_ROWS)
     status = F.col("status")
     column_count = F.when(status == "ok", F.size(head_row(HEADER_ROW)).cast("long"))
     alert = (

@@ -120,6 +120,8 @@ def _sheets(pick):
         ("../up/and away.xlsx", "Data", 1, ["Column1"]),
         ("../up/and away.xlsx", "Data", 5, ["\x00\x01\r\n\t _x0041_ ￾"]),
         ("_[1] 100%25 é.xlsx", "Data", 0, ["Only a title"]),
+        ("twice.xlsx", "Data", 1, ["Column4", "Column1"]),
+        *[("twice.xlsx", "Data", 2 + n, ["1.25", "7", *[None] * n]) for n in range(3)],
         ("headless.xlsx", "Data", 4, ["stray"]),
         ("notes.xlsx", "Notes", 0, ["no data sheet"]),
     ]

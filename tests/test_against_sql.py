@@ -7,6 +7,8 @@ import pytest
 
 import reportflow
 from reportflow.cli import JOBS
+from reportflow.plans.staff_sql import DEPARTMENT_TOP_SALARIES
+from reportflow.sources.tables import register_views
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -49,3 +51,8 @@ def test_job_matches_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_large_data_matches_sql(spark, awkward_dir, large_plans, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+def test_the_tables_can_be_queried_with_spark_sql(spark, awkward_dir):
+    assert "employees" in register_views(spark, awkward_dir)
+    assert_matches_sql(spark.sql(DEPARTMENT_TOP_SALARIES), awkward_dir, DEPARTMENT_TOP_SALARIES)

@@ -30,3 +30,9 @@ def test_settings_reach_the_job(spark, awkward_dir, tmp_path, capsys):
     main(["stage_source_files", "--input", awkward_dir, "--output", str(tmp_path), "--name-text", "[", "--show", "1"])
     assert_rows(StoredTable(spark, tmp_path / "staging").read().select("file_name"), [("_Report [v2] 5%.XLSX",)])
     assert "sha256" in capsys.readouterr().out
+
+
+def test_a_snapshot_makes_a_streamed_table_readable_by_any_tool(spark, awkward_dir, tmp_path):
+    main(["stream_daily_products", "--input", awkward_dir, "--output", str(tmp_path), "--snapshot"])
+    folder = StoredTable(spark, tmp_path / "stream_daily_products_snapshot").current_folder()
+    assert_rows(spark.read.parquet(folder), JOBS["daily_distinct_products"](spark, awkward_dir).collect())

@@ -56,6 +56,12 @@ def test_lookup_join_across_key_types(spark, large_plans, key_type):
     assert lookup_join(frame(spark, FACTS, "id int, key int"), dimension, ["key"], "inner").count() == 3000
 
 
+def test_lookup_join_follows_a_case_insensitive_collation(spark, either_plan):
+    facts = spark.range(9000).selectExpr("id", "collate(if(id % 2 = 0, 'HOT', 'Hot'), 'UTF8_LCASE') AS key")
+    dimension = spark.range(1).selectExpr("collate('hot', 'UTF8_LCASE') AS key")
+    assert lookup_join(facts, dimension, ["key"], "inner").count() == 9000
+
+
 def test_lookup_join_refuses_joins_that_salting_would_distort(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

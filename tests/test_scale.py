@@ -22,7 +22,9 @@ NEED_PYTHON = {"metadata_code_audit", "price_outlier_screen", "workbook_sheet_ro
 # The jobs that run Spark jobs of their own before they return a plan.
 ITERATIVE = {"cancellation_risk_model", "resolve_replaced_codes", "symbol_return_clusters"}
 PURE_QUERIES = [
-    name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters and name not in ITERATIVE
+    name
+    for name, job in JOBS.items()
+    if "output_dir" not in inspect.signature(job).parameters and name not in ITERATIVE
 ]
 
 
@@ -81,17 +83,9 @@ def test_lookup_join_spreads_a_hot_key(skewed):
     assert largest_task_share(lookup_join(skewed, skewed.groupBy("key").count(), ["key"])) < 0.25
 
 
-def test_lookup_join_lets_spark_split_exact_copies(spark, skewed):
-    copies = skewed.select("key", F.lit(1).alias("one"))
-    tiny_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with temporary_settings(spark, tiny_thresholds):
-        joined = lookup_join(copies.where("key < 100"), copies.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == ROWS // 2 + 50
-    assert "skew=true" in plan(joined)
+def test_lookup_join_spreads_exact_copies(skewed):
+    copies = skewed.repartition(64).select("key")
+    assert largest_task_share(lookup_join(copies, skewed.groupBy("key").count(), ["key"])) < 0.25
 
 
 def test_windows_spread_a_hot_group(skewed):

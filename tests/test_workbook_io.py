@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reportflow.operators.mappings import look_up
 from reportflow.plans.workbooks import ingest_folder
 from reportflow.sources import xlsx
 from reportflow.sources.files import list_folder, read_files, require_written, stored_name, write_files, written
-from reportflow.sources.workbook_reader import inspect_workbooks, read_workbooks, sheet_rows
+from reportflow.sources.workbook_reader import inspect_workbooks, load_sheet, read_workbooks, sheet_rows
 from reportflow.sources.workbook_writer import Block, write_workbooks
 from tests import handmade
 from tests.support import assert_rows, frame
@@ -185,3 +186,14 @@ def test_ingest_from_a_folder(spark, tmp_path):
         (source / name).write_bytes(content)
     loaded = ingest_folder(spark, source, tmp_path / "out").where("item_number = '1234567'")
     assert_rows(loaded.select("row_idx", "column1", "column2"), [(2, "a", "b"), (3, None, None), (4, None, "sum")])
+
+
+def test_one_sheet_loads_with_named_columns_and_serves_as_a_mapping(spark, tmp_path):
+    lines = [["Mapping"], ["Code", "Name", None, "Name"], ["7", "seven"], ["07", "again"], ["8", "beyond the limit"]]
+    (tmp_path / "map.xlsx").write_bytes(handmade.workbook(Codes=lines))
+    mapping = load_sheet(spark, tmp_path, "map.xlsx", "Codes", skip_rows=1, keep_rows=2)
+    assert mapping.columns == ["row_idx", "Code", "Name", "Unnamed: 2", "Name.1"]
+    found = look_up(spark.range(7, 9), "id", mapping, "Name", "Code")
+    assert_rows(found, [(7, "seven", "matched"), (8, "8", "unmatched")])
+    with pytest.raises(ValueError, match="no sheet named 'Data'"):
+        load_sheet(spark, tmp_path, "map.xlsx", "Data")
