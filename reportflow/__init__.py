@@ -3,5 +3,3 @@
 ``functions`` holds column expressions, ``operators`` transformations of DataFrames and ``sources``
 readers and writers. ``plans`` and ``streaming`` combine them into batch and incremental jobs.
 """
-
-__version__ = "0.1.0"

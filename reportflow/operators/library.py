@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.latest import latest_row, latest_version
+from reportflow.operators.joins import lookup_join
+from reportflow.operators.latest import latest_row
 from reportflow.statement import Settings
 
 FILE = ("folder", "file_name")
@@ -15,8 +16,9 @@ def is_source(settings: Settings) -> Column:
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
-    """Each file's latest upload. It is chosen without looking at, sorting or aggregating any bytes."""
-    return latest_version(uploads, FILE, ["upload_id"])
+    """Each file's latest upload. The ids are found first, so no file content goes through an aggregate."""
+    latest = uploads.groupBy(*FILE).agg(F.max("upload_id").alias("upload_id")).select("upload_id")
+    return lookup_join(uploads, latest, ["upload_id"], "left_semi")
 
 
 def current_sources(uploads: DataFrame, settings: Settings, *columns: str | Column) -> DataFrame:

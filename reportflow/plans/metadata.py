@@ -25,12 +25,12 @@ __all__ = [
 
 
 def file_metadata_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all requests to the stored manifest of the library's files, and return its fields.
+    """Apply all requests to the stored ``manifest`` of the library's files, and return its fields.
 
     The latest request for a field sets it, also to null, and other fields stay. Requests for unknown
     files change nothing and are logged in the table ``manifest_failures``.
     """
-    manifest = Manifest(spark, output_folder(spark, output_dir))
+    manifest = Manifest(spark, f"{output_folder(spark, output_dir)}/manifest")
     manifest.load(read_table(spark, data_dir, "library_files"))
     manifest.apply(read_table(spark, data_dir, "metadata_updates"))
     return manifest.fields()

@@ -18,7 +18,7 @@ from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import read_workbooks, sheet_rows, summaries
-from reportflow.statement import DEFAULT_SETTINGS, SPECIAL_CHARACTERS, TITLE_ROW, Settings
+from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, SPECIAL_CHARACTERS, TITLE_ROW, Settings
 
 __all__ = ["scheduled_workbook_etl"]
 
@@ -36,7 +36,7 @@ def scheduled_workbook_etl(
     - ``quarantine``: the sources that are no workbook or lack the data sheet. The run goes on without them.
     - ``statement_log``: each statement's original and cleaned header, ``width_status``, rows and code.
     - the target folder: one three-sheet workbook per statement, under its source's name.
-    - ``manifest``: the code field of each published file.
+    - ``target_manifest``: the code field of each published file.
     - ``run_log``: one row per source, ``published`` or ``rejected``.
 
     Every step replaces its output by name, so a run that stopped is simply started again. If a workbook
@@ -58,9 +58,13 @@ def scheduled_workbook_etl(
     log.info("Publishing to %s/%s.", folder, settings.target_folder)
     receipts = publish_statements(statements, rows, f"{folder}/{settings.target_folder}")
     published = statements.join(written(receipts), "file_name", "left_semi")
-    Manifest(spark, folder).tag(published, settings.target_folder, settings.code_field, F.col("metadata_code"))
+    manifest = Manifest(spark, f"{folder}/target_manifest")
+    manifest.tag(published, settings.target_folder, settings.code_field, F.col("metadata_code"))
     require_written(receipts)
-    return store(_run_log(statements, quarantined), f"{folder}/run_log")
+
+    run_log = store(_run_log(statements, quarantined), f"{folder}/run_log")
+    _log_outcome(run_log)
+    return run_log
 
 
 def _describe(files: DataFrame, rows: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -74,3 +78,10 @@ def _run_log(statements: DataFrame, quarantined: DataFrame) -> DataFrame:
     return statements.select("file_name", F.lit("published").alias("status"), *facts).unionByName(
         quarantined.select("file_name", F.lit("rejected").alias("status")), allowMissingColumns=True
     )
+
+
+def _log_outcome(run_log: DataFrame) -> None:
+    is_published, has_wrong_width = F.col("status") == "published", F.col("column_count") != len(EXPECTED_COLUMNS)
+    counts = run_log.agg(F.count_if(is_published), F.count_if(has_wrong_width), F.count_if(~is_published)).first()
+    level = logging.WARNING if any(counts[1:]) else logging.INFO
+    log.log(level, "Published %d statements, %d of them with too few or too many columns; rejected %d.", *counts)

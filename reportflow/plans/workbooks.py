@@ -3,22 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.functions.cells import no_cells
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.library import FILE, current_sources
 from reportflow.operators.statements import HEAD_ROWS, accepted, conform, head_row, header_log, rejected
-from reportflow.operators.windows import Next, Previous, over_groups
+from reportflow.operators.versions import cell_changes
 from reportflow.sources.files import list_folder, require_written, write_files, written
 from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
-from reportflow.sources.workbook_reader import (
-    inspect_workbooks,
-    load_workbooks,
-    read_workbooks,
-    sheet_rows,
-    summaries,
-)
+from reportflow.sources.workbook_reader import inspect_workbooks, load_workbooks, read_workbooks, sheet_rows, summaries
 from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, Settings
 
 __all__ = [
@@ -124,32 +117,12 @@ def workbook_version_changes(
     """The cells of the data sheet that changed from each readable upload of a file to the next.
 
     Cells are compared by position, so an inserted line changes those below it. Files that were uploaded
-    only once are never decoded, and only rows that differ are taken apart into cells.
+    only once are never decoded.
     """
     uploads = _uploads(spark, data_dir, *FILE)
     revised = uploads.groupBy(*FILE).count().where(F.col("count") > 1).select(*FILE)
     decoded = materialize(read_workbooks(lookup_join(uploads, revised, FILE, "left_semi"), settings.data_sheet))
-
-    upload_id = F.col("upload_id")
-    versions = accepted(summaries(decoded)).select(*FILE, upload_id)
-    neighbours = over_groups(versions, FILE, ["upload_id"], before=Previous(upload_id), after=Next(upload_id))
-    rows = lookup_join(sheet_rows(decoded).select(upload_id, "row_idx", "cells"), neighbours.drop(*FILE), ["upload_id"])
-
-    def side(later: str, earlier: str, name: str) -> DataFrame:
-        pair = F.col(later).alias("upload_id"), F.col(earlier).alias("previous_upload_id")
-        return rows.select(*pair, "row_idx", F.col("cells").alias(name)).dropna()
-
-    position = ["upload_id", "previous_upload_id", "row_idx"]
-    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
-    return (
-        side("after", "upload_id", "old_value")
-        .join(side("upload_id", "before", "new_value"), position, "full")
-        .where(differs)
-        .withColumns({name: F.coalesce(name, no_cells()) for name in ("old_value", "new_value")})
-        .select(*position, F.posexplode(F.arrays_zip("old_value", "new_value")).alias("col_idx", "cell"))
-        .select("upload_id", "row_idx", F.col("col_idx").cast("long"), "previous_upload_id", "cell.*")
-        .where(differs)
-    )
+    return cell_changes(accepted(summaries(decoded)), sheet_rows(decoded))
 
 
 def _uploads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

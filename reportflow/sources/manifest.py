@@ -15,16 +15,16 @@ REQUEST_ORDER = ("sent_at", "update_id")
 
 
 class Manifest:
-    """The table ``manifest``, with a row per file and field, and the log ``manifest_failures`` beside it.
+    """A table at ``path`` with a row per file and field, and beside it the log ``<path>_failures``.
 
     A field that came with the upload has no ``update_id``. A file without fields has one row without
     a ``field_name``, which records that it exists.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str):
         request = SCHEMAS["metadata_updates"]
-        self.table = KeyedTable(spark, f"{folder}/manifest", f"{request}, uploaded boolean", FIELD, REQUEST_ORDER)
-        self.failures = KeyedTable(spark, f"{folder}/manifest_failures", request, ["update_id"])
+        self.table = KeyedTable(spark, path, f"{request}, uploaded boolean", FIELD, REQUEST_ORDER)
+        self.failures = KeyedTable(spark, f"{path}_failures", request, ["update_id"])
 
     def load(self, uploads: DataFrame) -> None:
         """Start afresh from the ``meta_fields`` of each file's latest upload."""

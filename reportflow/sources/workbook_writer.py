@@ -22,6 +22,10 @@ from reportflow.sources.xlsx import MAX_ROWS, write_sheets
 
 _TOO_LONG = f"a sheet would have more than {MAX_ROWS:,} rows"
 
+# A block's sheet, first row and rendered header; and a rendered row with its file name and block number.
+_Place = tuple[str, int, str]
+_Line = tuple[str, int, str]
+
 
 @dataclass(frozen=True)
 class Block:
@@ -91,32 +95,39 @@ def _write_lines(
     layout = [(block.sheet, block.start_row, _render_header(block)) for block in blocks]
 
     def workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[PendingFile]:
-        rows = (row for batch in batches for row in zip(*(c.to_numpy(False) for c in batch.columns), strict=True))
-        for name, own_rows in groupby(rows, itemgetter(0)):
-            yield name, partial(write_sheets, sheets=_sheets(layout, own_rows), widths=widths)
+        for name, own_lines in groupby(_unbatch(batches), itemgetter(0)):
+            yield name, partial(write_sheets, sheets=_sheets(layout, own_lines), widths=widths)
 
     order = [name for name in lines.columns if name != "xml"]
     in_order = lines.repartition("file_name").sortWithinPartitions(*order).select("file_name", "block", "xml")
     return write_each(in_order, folder, workbooks)
 
 
-def _sheets(layout: list[tuple], rows: Iterator[tuple]) -> Iterator[tuple[str, Iterator[str]]]:
-    for sheet, lines in groupby(_numbered(layout, rows), itemgetter(0)):
-        yield sheet, map(itemgetter(1), lines)
-
-
-def _numbered(layout: list[tuple], rows: Iterator[tuple]) -> Iterator[tuple[str, str]]:
-    """One workbook's sorted rows as (sheet, XML), numbered and with the headers in between."""
-    pending, last_rows = next(rows, None), {}
-    for block, (sheet, number, header) in enumerate(layout):
-        if number < last_rows.get(sheet, 0):
-            raise FileContentError(f"two blocks overlap in row {number} of {sheet}")
-        number += bool(header)
-        yield sheet, header.replace(ROW_NUMBER, str(number))
-        while pending and pending[1] == block and number <= MAX_ROWS:
-            number += 1
-            yield sheet, pending[2].replace(ROW_NUMBER, str(number))
-            pending = next(rows, None)
-        if number > MAX_ROWS:
+def _unbatch(batches: Iterator[pa.RecordBatch]) -> Iterator[_Line]:
+    for batch in batches:
+        yield from zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns], strict=True)
+
+
+def _sheets(layout: list[_Place], lines: Iterator[_Line]) -> Iterator[tuple[str, Iterator[str]]]:
+    """One workbook's sorted lines as each sheet's name and finished rows."""
+    for sheet, rows in groupby(_number_rows(layout, lines), itemgetter(0)):
+        yield sheet, map(itemgetter(1), rows)
+
+
+def _number_rows(layout: list[_Place], lines: Iterator[_Line]) -> Iterator[tuple[str, str]]:
+    exhausted = (None, None, None)
+    _, block, xml = next(lines, exhausted)
+    rows_used: dict[str, int] = {}
+    for current, (sheet, row, header) in enumerate(layout):
+        if row < rows_used.get(sheet, 0):
+            raise FileContentError(f"two blocks overlap in row {row} of {sheet}")
+        row += bool(header)
+        # This also opens the sheet of a block that has neither a header nor rows.
+        yield sheet, header.replace(ROW_NUMBER, str(row))
+        while block == current and row <= MAX_ROWS:
+            row += 1
+            yield sheet, xml.replace(ROW_NUMBER, str(row))
+            _, block, xml = next(lines, exhausted)
+        if row > MAX_ROWS:
             raise FileContentError(_TOO_LONG)
-        last_rows[sheet] = number
+        rows_used[sheet] = row

@@ -21,6 +21,7 @@ def stream_cancellation_rate(spark: SparkSession, data_dir: str, output_dir: str
     ``daily_cancellations_trips`` remembers the trips counted so far. A batch adds its new trips to it
     and recounts the days that it spans, reading no others. Unlike ``dropDuplicates`` on the stream,
     this collapses copies before the shuffle and lets a client with very many trips be spread out.
+    A trip's parties are judged by the user table as it is when the trip arrives.
     """
     job = IncrementalJob(spark, output_dir, "daily_cancellations")
     counted = GrowingTable(spark, f"{job.table}_trips", _COUNTED_TRIPS)
@@ -56,7 +57,10 @@ def stream_daily_products(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_customers_without_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the table ``customers_without_orders`` current: it starts with all, and an order removes its own."""
+    """Keep the table ``customers_without_orders`` current as orders arrive.
+
+    The first run fills it with all customers. Every order then deletes the rows with its customer's id.
+    """
     job = IncrementalJob(spark, output_dir, "customers_without_orders")
     customers = KeyedTable(spark, job.table, SCHEMAS["shop_customers"], ["customer_id"])
     if not customers.exists():

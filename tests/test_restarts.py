@@ -1,6 +1,7 @@
 """Jobs that stop halfway and run again lose no row and double none."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from reportflow.cli import JOBS
@@ -9,6 +10,7 @@ from reportflow.plans.files import stage_source_files
 from reportflow.plans.files_sql import STAGE_SOURCE_FILES
 from reportflow.plans.metadata_sql import FILE_METADATA_UPDATE
 from reportflow.plans.prices import PriceStore
+from reportflow.sources.files import write_files
 from reportflow.sources.manifest import Manifest
 from reportflow.sources.stored import StoredTable
 from reportflow.sources.tables import read_table
@@ -92,6 +94,19 @@ def test_batch_load_resumes_after_a_crash(spark, awkward_dir, tmp_path, crash_af
     assert_rows(JOBS[name](spark, awkward_dir, tmp_path), JOBS[name](spark, awkward_dir).collect())
 
 
+def test_a_task_that_dies_while_writing_files_is_repeated_cleanly(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+
+    files = spark.range(40, numPartitions=2).selectExpr("string(id) AS file_name", "binary(string(id)) AS file_bytes")
+    receipts = write_files(files.mapInArrow(die_on_first_attempt, files.schema), tmp_path)
+    assert_rows(receipts, [(str(n), None) for n in range(40)])
+    assert {path.name: path.read_text() for path in tmp_path.glob("[0-9]*")} == {str(n): str(n) for n in range(40)}
+
+
 def test_invalid_prices_are_quarantined_once(spark, awkward_dir, tmp_path):
     prices = PriceStore(spark, tmp_path)
     for _ in range(2):
@@ -101,7 +116,7 @@ def test_invalid_prices_are_quarantined_once(spark, awkward_dir, tmp_path):
 
 
 def test_requests_may_be_applied_in_parts_and_again(spark, awkward_dir, tmp_path):
-    manifest, requests = Manifest(spark, tmp_path), read_table(spark, awkward_dir, "metadata_updates")
+    manifest, requests = Manifest(spark, tmp_path / "fields"), read_table(spark, awkward_dir, "metadata_updates")
     manifest.load(read_table(spark, awkward_dir, "library_files"))
     for part in (requests.where("update_id > 80"), requests, requests.where("update_id < 40")):
         manifest.apply(part)
@@ -124,9 +139,9 @@ def test_scheduled_job_fails_on_an_unwritable_file_and_recovers(spark, awkward_d
     obstacle.mkdir(parents=True)
     with pytest.raises(OSError, match=obstacle.name):
         scheduled.scheduled_workbook_etl(spark, awkward_dir, tmp_path)
-    assert Manifest(spark, tmp_path).fields().count() == len(names) - 1
+    assert Manifest(spark, tmp_path / "target_manifest").fields().count() == len(names) - 1
 
     obstacle.rmdir()
     assert_rows(scheduled.scheduled_workbook_etl(spark, awkward_dir, tmp_path), expected)
-    assert_rows(Manifest(spark, tmp_path).fields().select("file_name"), zip(names))
+    assert_rows(Manifest(spark, tmp_path / "target_manifest").fields().select("file_name"), zip(names))
     assert len(list(obstacle.parent.iterdir())) == len(names)

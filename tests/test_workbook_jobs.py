@@ -199,7 +199,7 @@ def test_scheduled_job(spark, data_dir, tmp_path):
         tags.append((TARGET, name, "MetaDataCode", code))
         assert handmade.read((tmp_path / TARGET / stored_name(name)).read_bytes()) == published(by_index)
     assert_rows(result, expected)
-    assert_rows(Manifest(spark, tmp_path).fields().drop("outcome"), tags)
+    assert_rows(Manifest(spark, tmp_path / "target_manifest").fields().drop("outcome"), tags)
     assert_rows(stored(spark, tmp_path / "quarantine", "file_name"), [(name,) for name in rejected])
     assert len(list((tmp_path / TARGET).glob("*"))) == len(tags)
 
