@@ -1,6 +1,6 @@
 """The trip, product and customer reports, kept current as rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.operators.trips import cancellation_counts, eligible_trips, is_cancelled, with_cancellation_rate
@@ -19,7 +19,7 @@ def stream_cancellation_rate(spark: SparkSession, data_dir: str, output_dir: str
     """Keep the table ``daily_cancellations`` current as trips arrive, late or for a second time.
 
     ``daily_cancellations_trips`` remembers the trips counted so far. A batch adds its new trips to it
-    and recounts the days that it spans, reading no others. Unlike ``dropDuplicates`` on the stream,
+    and recounts only the days that it touches. Unlike ``dropDuplicates`` on the stream,
     this collapses copies before the shuffle and lets a client with very many trips be spread out.
     A trip's parties are judged by the user table as it is when the trip arrives.
     """
@@ -29,10 +29,10 @@ def stream_cancellation_rate(spark: SparkSession, data_dir: str, output_dir: str
     users = read_table(spark, data_dir, "trip_users")
 
     def add(batch: DataFrame) -> None:
-        in_span = F.col("day").between(*batch.agg(F.min("day"), F.max("day")).first())
+        is_touched = _is_among_days_of(batch)
         trips = eligible_trips(batch, users, "day", "cancelled").select(*counted.schema.names)
-        counted.append(trips.join(counted.read().where(in_span), "trip_id", "left_anti"))
-        counts = counted.read().where(in_span).groupBy("day").agg(*cancellation_counts(F.col("cancelled")))
+        counted.append(trips.join(counted.read().where(is_touched), "trip_id", "left_anti"))
+        counts = counted.read().where(is_touched).groupBy("day").agg(*cancellation_counts(F.col("cancelled")))
         report.upsert(with_cancellation_rate(counts))
 
     arrivals = job.arrivals(data_dir, "trips").select(
@@ -68,3 +68,9 @@ def stream_customers_without_orders(
     buyers = job.arrivals(data_dir, "shop_orders").select("customer_id").dropna()
     job.for_each_batch(buyers, customers.delete)
     return customers.read()
+
+
+def _is_among_days_of(batch: DataFrame) -> Column:
+    """A filter on ``day`` that reaches the scan. Its size is bounded by the calendar, whatever the batch's."""
+    days = [f"DATE '{row.day}'" for row in batch.select("day").distinct().select(F.col("day").cast("string")).collect()]
+    return F.expr(f"day IN ({', '.join(days)})") if days else F.lit(False)

@@ -41,7 +41,8 @@ def _trips(pick):
     statuses = [None, "", "completed", "completed", "cancelled_by_driver", "auto_cancelled", "Cancelled"]
     days = [None, date(2013, 9, 24), date(2013, 9, 30), *[date(2013, 10, d) for d in (1, 3, 4)], date(2013, 11, 1)]
     trips = [(n, pick(ids), pick(ids), pick([None, 1, 1, 2]), pick(statuses), pick(days)) for n in range(900)]
-    return {"trip_users": users, "trips": _with_copies([*trips, (900, 1, 1, 3, None, date(2013, 10, 2))])}
+    trips += [(900, 1, 1, 3, None, date(2013, 10, 2)), (901, 1, 1, 1, "", date.min), (902, 1, 1, 1, "", date.max)]
+    return {"trip_users": users, "trips": _with_copies(trips)}
 
 
 def _shop(pick):
