@@ -1,5 +1,6 @@
 """Business reports, spreadsheet loads and return analytics on PySpark.
 
 ``functions`` holds column expressions, ``operators`` transformations of DataFrames and ``sources``
-readers and writers. ``plans`` and ``streaming`` combine them into batch and incremental jobs.
+readers and writers. ``plans`` and ``streaming`` combine them into batch and incremental jobs. Each of
+these uses only those before it, and ``runtime`` for what it needs from the cluster.
 """

@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +32,7 @@ from reportflow.plans import (
     trips,
     workbooks,
 )
-from reportflow.session import build_session
+from reportflow.runtime.session import build_session
 from reportflow.sources.stored import store
 from reportflow.streaming import library, reports, returns
 
@@ -84,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
         if _stores_output(job):
             command.add_argument("--snapshot", action="store_true", help="also store the result as plain Parquet")
         for option, default in _defaults(job).items():
-            _add_option(command, option, default)
+            _add_option(command, option, get_type_hints(job)[option], default)
     return parser
 
 
@@ -96,17 +97,16 @@ def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
     return inspect.getfullargspec(job).kwonlydefaults or {}
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
     if dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
-            _add_option(command, field, value)
+            _add_option(command, field, type(value), value)
         return
-    is_list = isinstance(default, tuple)
-    kind = type(default[0] if is_list else default)
+    kind = next(iter(get_args(hint)), hint)
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
-        nargs="+" if is_list else None,
+        nargs="+" if get_origin(hint) is Sequence else None,
         default=default,
         help="default: %(default)s",
     )

@@ -1,4 +1,4 @@
-"""Rates, returns and distinct-count sketches."""
+"""Rates, returns and distinct counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ def simple_return(price: Column, base: Column) -> Column:
     return F.try_divide(price, base) - 1
 
 
+def distinct_days_in_month(day: Column) -> Column:
+    """Aggregate the dates of one month to their exact number. A bit per day saves a second shuffle."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+    return F.bit_count(F.bit_or(bit)).cast("long")
+
+
 def distinct_sketch(value: Column) -> Column:
     """Aggregate the non-null values into a mergeable HyperLogLog sketch.
 

@@ -27,9 +27,7 @@ def return_spreads(monthly: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     )
 
 
-def with_benchmark_as_of(
-    rows: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK, **dates: str
-) -> DataFrame:
+def with_benchmark_as_of(rows: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK, **dates: str) -> DataFrame:
     """For each ``name=date_column``, add the benchmark's last close on or before that date.
 
     Each new column is a struct of ``trade_date``, ``price`` and ``day_number``, which counts the
@@ -61,9 +59,7 @@ def fit_market_model(prices: DataFrame, benchmark: str = BENCHMARK, min_observat
     days = prices.where(F.col("symbol") != benchmark).join(F.broadcast(market), "trade_date", "left")
     shared = F.when(F.col("market").isNotNull(), F.struct("price", "market"))
     earlier = symbol_history().rowsBetween(Window.unboundedPreceding, -1)
-    observations = days.withColumns(
-        {"now": shared, "before": F.last(shared, ignorenulls=True).over(earlier)}
-    ).select(
+    observations = days.withColumns({"now": shared, "before": F.last(shared, ignorenulls=True).over(earlier)}).select(
         "symbol",
         simple_return(F.col("now.market"), F.col("before.market")).alias("x"),
         simple_return(F.col("now.price"), F.col("before.price")).alias("y"),

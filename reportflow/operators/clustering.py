@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.functions.literals import array_of
-from reportflow.sources.scratch import materialize
+from reportflow.runtime.scratch import materialize
 
 # The groups count as settled once at most this share of the rows lies nearer to another group's mean.
 UNSETTLED_SHARE = 0.02

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.sizing import check_broadcast, shuffle_partitions
-from reportflow.sources.scratch import materialize_and_measure
+from reportflow.runtime.scratch import materialize_and_measure
+from reportflow.runtime.sizing import check_broadcast, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces much smaller than a shuffle partition, since they land in tasks at random.

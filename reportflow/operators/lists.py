@@ -34,9 +34,7 @@ def day_to_day_changes(rows: DataFrame, day: str, value: str, separator: str = S
     # A value is entered under its own day and under the next; one without its counterpart is a change.
     entries = F.array(
         F.struct(F.col(day), F.col("previous_date"), F.lit(True).alias("is_present")),
-        F.struct(
-            F.col("next_date").alias(day), F.col(day).alias("previous_date"), F.lit(False).alias("is_present")
-        ),
+        F.struct(F.col("next_date").alias(day), F.col(day).alias("previous_date"), F.lit(False).alias("is_present")),
     )
     compared = (
         seen.distinct()

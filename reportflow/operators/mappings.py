@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.codes import is_unfilled, normalize_code
 from reportflow.operators.joins import lookup_join
-from reportflow.sources.scratch import materialize_and_measure
+from reportflow.runtime.scratch import materialize_and_measure
 
 # Successor lookups per stored pass. Each pass multiplies the length of the walks by one more than this.
 _LOOKUPS_PER_PASS = 3

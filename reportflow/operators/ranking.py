@@ -21,9 +21,7 @@ def dense_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: str = "ra
     return lookup_join(rows, ranked, [*keys, value], nulls_match=True)
 
 
-def top_k_with_ties(
-    rows: DataFrame, keys: Sequence[str], value: str, k: int, rank: str = "rank"
-) -> DataFrame:
+def top_k_with_ties(rows: DataFrame, keys: Sequence[str], value: str, k: int, rank: str = "rank") -> DataFrame:
     """The rows that hold one of their group's ``k`` highest distinct values, with that value's rank.
 
     Each task passes on only its own best ``k`` values of a group before they are ranked.

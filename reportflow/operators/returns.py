@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reportflow.functions.arithmetic import simple_return
+from reportflow.functions.arithmetic import distinct_days_in_month, simple_return
 
 # The length of a month in the daily reports.
 TRADING_DAYS_PER_MONTH = 21
@@ -85,7 +85,7 @@ def monthly_returns(fetches: DataFrame) -> DataFrame:
         .agg(
             edge(-day).alias("first"),
             edge(day).alias("last"),
-            F.bit_or(F.expr("shiftleft(1L, day(trade_date))")).alias("days"),
+            distinct_days_in_month(F.col("trade_date")).alias("trading_days"),
         )
     )
     return months.select(
@@ -95,7 +95,7 @@ def monthly_returns(fetches: DataFrame) -> DataFrame:
         F.col("last.trade_date").alias("end_date"),
         F.col("first.price").alias("start_price"),
         F.col("last.price").alias("end_price"),
-        F.bit_count("days").cast("long").alias("trading_days"),
+        "trading_days",
         simple_return(F.col("last.price"), F.col("first.price")).alias("monthly_return"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import lookup_join
-from reportflow.sources.scratch import materialize, materialize_and_measure
+from reportflow.runtime.scratch import materialize, materialize_and_measure
 
 FACTORS = ("driver_id", "client_id", "city_id")
 FOLDS = 5

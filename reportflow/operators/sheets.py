@@ -68,9 +68,7 @@ def cut_footer(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     return with_layout(rows, header_row=header_row).where(survives_footer_cut()).drop("blank_row")
 
 
-def named_cells(
-    rows: DataFrame, names: Sequence[str], *aggregates: Column, header_row: int = HEADER_ROW
-) -> DataFrame:
+def named_cells(rows: DataFrame, names: Sequence[str], *aggregates: Column, header_row: int = HEADER_ROW) -> DataFrame:
     """``with_layout``, plus ``values``: each row's cells under ``names``, wherever its sheet has them.
 
     The leftmost column of a name counts, and a missing one gives null. Names are searched once per

@@ -50,9 +50,7 @@ def join_parties(
     return trips
 
 
-def with_unbanned_parties(
-    trips: DataFrame, users: DataFrame, *, sample_from: DataFrame | None = None
-) -> DataFrame:
+def with_unbanned_parties(trips: DataFrame, users: DataFrame, *, sample_from: DataFrame | None = None) -> DataFrame:
     """The rows whose client and driver each have a user row in that role that is not banned."""
     return join_parties(
         trips,

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import join_on
-from reportflow.operators.sizing import is_small, shuffle_partitions
-from reportflow.sources.scratch import materialize
+from reportflow.runtime.scratch import materialize
+from reportflow.runtime.sizing import is_small, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,7 @@ def over_groups(
         return rows.withColumns({name: m.result(group, F.lit(None)) for name, m in measures.items()})
 
     # The ranges come from a sample. Storing the rows fixes their blocks for both readers and any retry.
-    blocked = materialize(
-        rows.repartitionByRange(*keys, *ordering).withColumn("_block", F.spark_partition_id())
-    )
+    blocked = materialize(rows.repartitionByRange(*keys, *ordering).withColumn("_block", F.spark_partition_id()))
     carried = {f"_carry_{name}": measure for name, measure in measures.items()}
     blocks = Window.partitionBy(*keys).orderBy("_block")
     carries = (

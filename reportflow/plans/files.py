@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reportflow.operators.batches import consecutive_batches
 from reportflow.operators.latest import latest_version
 from reportflow.operators.library import FILE, current_sources, fetch_files, fingerprint
-from reportflow.sources.scratch import output_folder
+from reportflow.runtime.scratch import output_folder
 from reportflow.sources.stored import KeyedTable, StoredTable
 from reportflow.sources.tables import read_table
 from reportflow.statement import DEFAULT_SETTINGS, Settings
@@ -46,12 +46,18 @@ def fetch_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_store_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: int | None = None, batches: int = 3
 ) -> DataFrame:
-    """Put the uploads into the file store in order, and return the size and digest of each stored file."""
+    """Put the uploads into the file store in order, and return the size and digest of each stored file.
+
+    A regular run passes ``since`` to read only the uploads from that id on; an overlap does no harm.
+    """
     files = file_store(spark, output_folder(spark, output_dir))
-    for uploads in consecutive_batches(read_table(spark, data_dir, "library_files"), "upload_id", batches):
-        files.upsert(uploads)
+    uploads = read_table(spark, data_dir, "library_files")
+    if since is not None:
+        uploads = uploads.where(F.col("upload_id") >= since)
+    for batch in consecutive_batches(uploads, "upload_id", batches):
+        files.upsert(batch)
     return fingerprint(files.read())
 
 

@@ -9,8 +9,8 @@ from reportflow.operators.library import FILE, current_sources
 from reportflow.operators.mappings import look_up
 from reportflow.operators.statements import accepted, head_row
 from reportflow.operators.windows import Next, Previous, RunningSum, over_groups
+from reportflow.runtime.scratch import output_folder
 from reportflow.sources.manifest import FIELD, REQUEST_ORDER, Manifest
-from reportflow.sources.scratch import output_folder
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import inspect_workbooks
 from reportflow.statement import DEFAULT_SETTINGS, TITLE_ROW, Settings, item_number
@@ -71,9 +71,7 @@ def metadata_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~value.eqNullSafe(F.col("before")))
         .drop("before")
     )
-    versions = over_groups(
-        changes, FIELD, REQUEST_ORDER, version=RunningSum(F.lit(1)), valid_to=Next(F.col("sent_at"))
-    )
+    versions = over_groups(changes, FIELD, REQUEST_ORDER, version=RunningSum(F.lit(1)), valid_to=Next(F.col("sent_at")))
     valid_from = F.col("sent_at").alias("valid_from")
     return versions.select(*FIELD, "version", "update_id", "field_value", valid_from, "valid_to")
 

@@ -1,5 +1,7 @@
 """Loading fetched prices, and checking them before they reach the return reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,14 +9,8 @@ from reportflow.functions.arithmetic import simple_return
 from reportflow.operators.batches import consecutive_batches
 from reportflow.operators.benchmark import BENCHMARK, with_benchmark_as_of
 from reportflow.operators.outliers import flag_outliers
-from reportflow.operators.returns import (
-    closing_prices,
-    daily_returns,
-    is_valid_price,
-    latest_fetches,
-    symbol_history,
-)
-from reportflow.sources.scratch import output_folder
+from reportflow.operators.returns import closing_prices, daily_returns, is_valid_price, latest_fetches, symbol_history
+from reportflow.runtime.scratch import output_folder
 from reportflow.sources.stored import KeyedTable
 from reportflow.sources.tables import SCHEMAS, read_table
 
@@ -36,14 +32,18 @@ class PriceStore:
 
 
 def daily_price_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the fetched prices into the stored price table, in order of fetching, and return that table.
 
-    Missing, infinite and non-positive prices go to quarantine and never replace a stored one.
+    Missing, infinite and non-positive prices go to quarantine and never replace a stored one. A daily
+    run passes ``since`` to read only what was fetched from that day on; an overlap does no harm.
     """
     price_store = PriceStore(spark, output_folder(spark, output_dir))
-    for fetch in consecutive_batches(read_table(spark, data_dir, "daily_prices"), "fetched_at", batches):
+    fetches = read_table(spark, data_dir, "daily_prices")
+    if since is not None:
+        fetches = fetches.where(F.col("fetched_at") >= since)
+    for fetch in consecutive_batches(fetches, "fetched_at", batches):
         price_store.refresh(fetch)
     return price_store.prices.read()
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.functions.arithmetic import distinct_sketch
+from reportflow.functions.arithmetic import distinct_days_in_month, distinct_sketch
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.lists import day_to_day_changes, distinct_list
 from reportflow.operators.ranking import top_k_with_ties
-from reportflow.operators.sizing import reusable
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.tables import read_table
 
 __all__ = [
@@ -42,12 +42,10 @@ def daily_assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_top_products(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Each month's best sellers by units, ties included, with their share of the month's units."""
-    # One bit per day of the month counts distinct days without a second shuffle.
-    days_sold = F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(sell_date))"))).cast("long")
     per_product = reusable(
         _sales(spark, data_dir)
         .groupBy(F.trunc("sell_date", "month").alias("month_start"), "product")
-        .agg(F.count("*").alias("units"), days_sold.alias("days_sold"))
+        .agg(F.count("*").alias("units"), distinct_days_in_month(F.col("sell_date")).alias("days_sold"))
     )
     best = top_k_with_ties(per_product, ["month_start"], "units", top, "units_rank")
     month_totals = per_product.groupBy("month_start").agg(F.sum("units").alias("month_units"))

@@ -11,10 +11,10 @@ from reportflow.operators.benchmark import BENCHMARK, return_spreads
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.returns import closing_prices, monthly_returns
 from reportflow.operators.sheets import from_row
-from reportflow.operators.sizing import reusable
 from reportflow.operators.statements import conform
+from reportflow.runtime.scratch import materialize, output_folder
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.files import require_written, unwritten, written
-from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import load_workbooks, sheet_rows

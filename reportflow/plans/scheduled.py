@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from reportflow.functions.headers import clean_header
 from reportflow.operators.library import current_sources
 from reportflow.operators.mappings import look_up
-from reportflow.operators.sizing import reusable
 from reportflow.operators.statements import HEAD_ROWS, conform, head_row, header_log, rejected
 from reportflow.plans.files import stage
 from reportflow.plans.publishing import publish_statements, with_row_count
+from reportflow.runtime.scratch import materialize, output_folder
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.files import require_written, written
 from reportflow.sources.manifest import Manifest
-from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import read_workbooks, sheet_rows, summaries

@@ -21,8 +21,8 @@ from reportflow.operators.sheets import (
     row_window,
     survives_footer_cut,
 )
-from reportflow.operators.sizing import reusable
-from reportflow.sources.scratch import output_folder
+from reportflow.runtime.scratch import output_folder
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.statement import AMOUNT_COLUMN, DATE_COLUMN, HEADER_ROW, QUANTITY_COLUMN, SPECIAL_CHARACTERS
@@ -45,9 +45,7 @@ TYPED_COLUMNS = {
 }
 
 
-def sheet_row_window(
-    spark: SparkSession, data_dir: str, *, skip_rows: int = 1, keep_rows: int = 10
-) -> DataFrame:
+def sheet_row_window(spark: SparkSession, data_dir: str, *, skip_rows: int = 1, keep_rows: int = 10) -> DataFrame:
     """A block from every sheet: skip leading rows, label the columns from the next, and keep a few rows."""
     return row_window(read_table(spark, data_dir, "sheet_rows"), skip_rows, keep_rows)
 

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.arithmetic import rounded_ratio, simple_return
 from reportflow.operators.benchmark import BENCHMARK, fit_market_model, return_spreads, with_benchmark_as_of
-from reportflow.operators.returns import (
-    TRADING_DAYS_PER_MONTH,
-    closing_prices,
-    monthly_returns,
-    symbol_history,
-)
-from reportflow.sources.scratch import output_folder
+from reportflow.operators.returns import TRADING_DAYS_PER_MONTH, closing_prices, monthly_returns, symbol_history
+from reportflow.runtime.scratch import output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 

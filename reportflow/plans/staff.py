@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reportflow.operators.joins import full_lookup_join
 from reportflow.operators.ranking import dense_rank, top_k_with_ties
-from reportflow.operators.sizing import reusable
 from reportflow.operators.windows import RunningSum, Total, over_groups
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.tables import read_table
 
 __all__ = ["department_pay_summary", "department_salary_ranks", "department_top_salaries"]

@@ -23,8 +23,8 @@ from reportflow.operators.returns import (
     symbol_history,
     trading_day_returns,
 )
-from reportflow.operators.sizing import reusable
-from reportflow.sources.scratch import output_folder
+from reportflow.runtime.scratch import output_folder
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 
@@ -83,9 +83,7 @@ def rolling_returns_report(
     return store(report, f"{output_folder(spark, output_dir)}/rolling_returns_report")
 
 
-def rolling_return_summary(
-    spark: SparkSession, data_dir: str, *, months: Sequence[int] = (3, 12, 36)
-) -> DataFrame:
+def rolling_return_summary(spark: SparkSession, data_dir: str, *, months: Sequence[int] = (3, 12, 36)) -> DataFrame:
     """Per symbol and horizon, the best, worst and mean rolling return and the share of gains.
 
     Each extreme comes with the month in which it ended, the earliest on a tie.

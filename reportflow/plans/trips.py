@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reportflow.functions.arithmetic import approx_distinct, rounded_ratio
 from reportflow.operators.joins import repeat_rows
 from reportflow.operators.ranking import top_k_with_ties
-from reportflow.operators.sizing import reusable
 from reportflow.operators.trips import (
     cancellation_counts,
     eligible_trips,
@@ -17,6 +16,7 @@ from reportflow.operators.trips import (
     join_parties,
     with_cancellation_rate,
 )
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.tables import read_table
 
 __all__ = [
@@ -144,9 +144,7 @@ def rolling_cancellation_rate(spark: SparkSession, data_dir: str, *, days: int =
     return with_cancellation_rate(daily.withColumns(moving))
 
 
-def top_cancelling_drivers(
-    spark: SparkSession, data_dir: str, *, top: int = 3, min_trips: int = 10
-) -> DataFrame:
+def top_cancelling_drivers(spark: SparkSession, data_dir: str, *, top: int = 3, min_trips: int = 10) -> DataFrame:
     """In each city, the drivers with the highest distinct rates of cancelling trips themselves.
 
     Drivers with fewer than ``min_trips`` rated trips in the city are left out, as their rates are noise.

@@ -7,8 +7,8 @@ from reportflow.operators.joins import lookup_join
 from reportflow.operators.library import FILE, current_sources
 from reportflow.operators.statements import HEAD_ROWS, accepted, conform, head_row, header_log, rejected
 from reportflow.operators.versions import cell_changes
+from reportflow.runtime.scratch import materialize, output_folder
 from reportflow.sources.files import list_folder, require_written, write_files, written
-from reportflow.sources.scratch import materialize, output_folder
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import inspect_workbooks, load_workbooks, read_workbooks, sheet_rows, summaries
@@ -111,9 +111,7 @@ def ingest_files(names: DataFrame, source_dir: str, folder: str, sheet: str) ->
     return store(rows, f"{folder}/statement_rows")
 
 
-def workbook_version_changes(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def workbook_version_changes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The cells of the data sheet that changed from each readable upload of a file to the next.
 
     Cells are compared by position, so an inserted line changes those below it. Files that were uploaded

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from reportflow.sources.location import Location, literal_path
+from reportflow.runtime.location import Location, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from reportflow.sources.scratch import materialize, materialize_and_measure
+from reportflow.runtime.scratch import materialize, materialize_and_measure
 
 # Spark compares its threshold with compressed files; their rows take about this many times more.
 _ROW_BYTES_PER_FILE_BYTE = 8

@@ -18,9 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.operators.sizing import is_small
-from reportflow.sources.location import Location
-from reportflow.sources.scratch import materialize
+from reportflow.runtime.location import Location
+from reportflow.runtime.scratch import materialize
+from reportflow.runtime.sizing import is_small
 
 _PARTIAL_PREFIX = ".partial-"
 _MAX_NAME_BYTES = 255

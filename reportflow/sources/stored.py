@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from reportflow.operators.joins import lookup_join
 from reportflow.operators.latest import latest_row
-from reportflow.sources.location import Location, literal_path
+from reportflow.runtime.location import Location, literal_path
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|changes)")
 

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportflow.sources.location import Location, literal_path
+from reportflow.runtime.location import Location, literal_path
 
 SCHEMAS = {
     "departments": "department_id bigint, department_name string",
     "employees": "employee_id bigint, employee_name string, salary bigint, department_id bigint",
-    "trips": (
-        "trip_id bigint, client_id bigint, driver_id bigint, city_id bigint, status string, request_at date"
-    ),
+    "trips": ("trip_id bigint, client_id bigint, driver_id bigint, city_id bigint, status string, request_at date"),
     "trip_users": "users_id bigint, banned string, user_role string",
     "shop_customers": "customer_id bigint, customer_name string",
     "shop_orders": "order_id bigint, customer_id bigint",
@@ -20,16 +18,12 @@ SCHEMAS = {
         "meta_fields map<string,string>, file_bytes binary"
     ),
     "sheet_rows": "file_name string, sheet_name string, row_idx bigint, cells array<string>",
-    "code_mappings": (
-        "row_idx bigint, item_code string, item_name string, metadata_code string, replaced_by string"
-    ),
+    "code_mappings": ("row_idx bigint, item_code string, item_name string, metadata_code string, replaced_by string"),
     "metadata_updates": (
         "update_id bigint, folder string, file_name string, field_name string, field_value string, "
         "sent_at timestamp_ntz"
     ),
-    "events": (
-        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
-    ),
+    "events": ("event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"),
 }
 
 

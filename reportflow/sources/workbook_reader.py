@@ -14,9 +14,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from reportflow.operators.frames import sheet_as_frame
-from reportflow.operators.sizing import is_small
+from reportflow.runtime.scratch import materialize
+from reportflow.runtime.sizing import is_small
 from reportflow.sources.files import read_files
-from reportflow.sources.scratch import materialize
 from reportflow.sources.xlsx import MAX_ROWS, read_sheets
 
 _CELLS = pa.list_(pa.string())

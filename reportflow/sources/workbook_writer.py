@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from reportflow.functions.literals import array_of
-from reportflow.functions.sheet_xml import ROW_NUMBER, row_xml
 from reportflow.operators.joins import lookup_join
-from reportflow.operators.sizing import is_small
+from reportflow.runtime.scratch import materialize
+from reportflow.runtime.sizing import is_small
 from reportflow.sources.files import FileContentError, PendingFile, write_each
-from reportflow.sources.scratch import materialize
+from reportflow.sources.sheet_xml import ROW_NUMBER, row_xml
 from reportflow.sources.xlsx import MAX_ROWS, write_sheets
 
 _TOO_LONG = f"a sheet would have more than {MAX_ROWS:,} rows"
@@ -89,9 +89,7 @@ def _too_long(block: Block) -> DataFrame:
     return block.rows.groupBy("file_name").count().where(F.col("count") > room).select("file_name")
 
 
-def _write_lines(
-    lines: DataFrame, blocks: Sequence[Block], folder: str, widths: tuple[int, float] | None
-) -> DataFrame:
+def _write_lines(lines: DataFrame, blocks: Sequence[Block], folder: str, widths: tuple[int, float] | None) -> DataFrame:
     layout = [(block.sheet, block.start_row, _render_header(block)) for block in blocks]
 
     def workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[PendingFile]:

@@ -7,8 +7,8 @@ from reportflow.functions.headers import width_status
 from reportflow.operators.latest import latest_row, latest_version
 from reportflow.operators.library import current_sources, is_source
 from reportflow.operators.statements import HEAD_ROWS, conform, head_row, rejected
+from reportflow.runtime.scratch import materialize
 from reportflow.sources.manifest import FIELD, REQUEST_ORDER
-from reportflow.sources.scratch import materialize
 from reportflow.sources.stored import KeyedTable
 from reportflow.sources.workbook_reader import inspect_workbooks, read_workbooks, sheet_rows, summaries
 from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, HEADER_ROW, Settings

@@ -54,9 +54,7 @@ def stream_daily_products(spark: SparkSession, data_dir: str, output_dir: str |
     return report.read()
 
 
-def stream_customers_without_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_customers_without_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``customers_without_orders`` current as orders arrive.
 
     The first run fills it with all customers. Every order then deletes the rows with its customer's id.

@@ -6,10 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reportflow.operators.sizing import is_small, shuffle_partitions
-from reportflow.session import temporary_settings
-from reportflow.sources.location import Location, literal_path
-from reportflow.sources.scratch import output_folder
+from reportflow.runtime.location import Location, literal_path
+from reportflow.runtime.scratch import output_folder
+from reportflow.runtime.session import temporary_settings
+from reportflow.runtime.sizing import is_small, shuffle_partitions
 from reportflow.sources.stored import StoredTable
 from reportflow.sources.tables import SCHEMAS, read_table, table_path
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from reportflow.session import build_session, temporary_settings
+from reportflow.runtime.session import build_session, temporary_settings
 from reportflow.sources.tables import SCHEMAS
 from tests import awkward
 from tests.support import write_tables

@@ -36,3 +36,14 @@ def test_a_snapshot_makes_a_streamed_table_readable_by_any_tool(spark, awkward_d
     main(["stream_daily_products", "--input", awkward_dir, "--output", str(tmp_path), "--snapshot"])
     folder = StoredTable(spark, tmp_path / "stream_daily_products_snapshot").current_folder()
     assert_rows(spark.read.parquet(folder), JOBS["daily_distinct_products"](spark, awkward_dir).collect())
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "since"),
+    [("daily_price_refresh", "fetched_at", "2023-06-01"), ("file_store_upsert", "upload_id", "150")],
+)
+def test_a_load_can_be_limited_to_recent_rows(spark, awkward_dir, tmp_path, job, column, since):
+    main([job, "--input", awkward_dir, "--output", str(tmp_path), "--since", since, "--batches", "1", "--snapshot"])
+    recent = JOBS[job](spark, awkward_dir, batches=1).where(f"{column} >= '{since}'").collect()
+    assert recent
+    assert_rows(StoredTable(spark, tmp_path / f"{job}_snapshot").read(), recent)

@@ -14,7 +14,7 @@ from reportflow.operators.latest import latest_row, latest_version
 from reportflow.operators.lists import distinct_list
 from reportflow.operators.ranking import dense_rank, top_k_with_ties
 from reportflow.operators.windows import Next, Previous, RunningSum, Total, over_groups
-from reportflow.session import temporary_settings
+from reportflow.runtime.session import temporary_settings
 from tests.support import assert_rows, frame
 
 few_examples = settings(

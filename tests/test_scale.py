@@ -11,9 +11,9 @@ from reportflow.operators.joins import lookup_join, not_in
 from reportflow.operators.ranking import dense_rank, top_k_with_ties
 from reportflow.operators.returns import monthly_returns
 from reportflow.operators.sheets import cut_footer
-from reportflow.operators.sizing import check_broadcast
 from reportflow.operators.windows import RunningSum, over_groups
-from reportflow.session import temporary_settings
+from reportflow.runtime.session import temporary_settings
+from reportflow.runtime.sizing import check_broadcast
 from reportflow.sources.tables import read_table
 
 ROWS = 90_000

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reportflow.operators.latest import latest_version
-from reportflow.sources.scratch import materialize, shared_folder
+from reportflow.runtime.scratch import materialize, shared_folder
 from reportflow.sources.stored import KeyedTable, StoredTable, store
 from tests.support import assert_rows, frame
 
