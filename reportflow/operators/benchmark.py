@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.arithmetic import simple_return
 from reportflow.operators.returns import symbol_history
+from reportflow.runtime.scratch import materialize_and_measure
 
 BENCHMARK = "^BENCH"
 
@@ -32,14 +33,17 @@ def with_benchmark_as_of(rows: DataFrame, prices: DataFrame, benchmark: str = BE
 
     Each new column is a struct of ``trade_date``, ``price`` and ``day_number``, which counts the
     benchmark's trading days from 1. It is null before the first of them. Every close is repeated for
-    the calendar days until the next, which turns the as-of join into an equi-join.
+    the calendar days until the next, which turns the as-of join into an equi-join. That calendar is
+    stored, so the prices are searched for the benchmark only once.
     """
     closes = prices.where(F.col("symbol") == benchmark)
     close = F.struct("trade_date", "price", F.row_number().over(symbol_history()).alias("day_number"))
     valid_through = F.coalesce(F.date_sub(F.lead("trade_date").over(symbol_history()), 1), "trade_date")
     spans = closes.select(close.alias("close"), F.sequence("trade_date", valid_through).alias("days"))
-    calendar = spans.select(F.explode("days").alias("_day"), "close")
-    last_day = closes.agg(F.max("trade_date")).scalar()
+    calendar, extent = materialize_and_measure(
+        spans.select(F.explode("days").alias("_day"), "close"), last_day=F.max(F.unix_date("_day"))
+    )
+    last_day = F.date_from_unix_date(F.lit(extent["last_day"]))
     for name, date in dates.items():
         rows = (
             rows.withColumn("_day", F.when(F.col(date) > last_day, last_day).otherwise(F.col(date)))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.arithmetic import simple_return
-from reportflow.operators.joins import lookup_join
-from reportflow.operators.returns import TRADING_DAYS_PER_MONTH, is_valid_price, latest_fetches, monthly_returns
+from reportflow.operators.returns import TRADING_DAYS_PER_MONTH, latest_fetches, monthly_returns
 from reportflow.sources.stored import KeyedTable
 from reportflow.streaming.runner import IncrementalJob
 
 __all__ = ["stream_monthly_returns", "stream_trailing_returns"]
 
 TRAILING_MONTHS = (1, 3, 12)
+_CLOSES_KEPT = max(TRAILING_MONTHS) * TRADING_DAYS_PER_MONTH + 1
 
 
 def stream_monthly_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,28 +35,34 @@ def stream_trailing_returns(spark: SparkSession, data_dir: str, output_dir: str
     days are only ever added, so an older close can never matter again, and no batch rereads the history.
     """
     job = IncrementalJob(spark, output_dir, "trailing_returns")
-    fetches = job.arrivals(data_dir, "daily_prices").where(is_valid_price())
-    report = KeyedTable(spark, job.table, _trailing_returns(fetches).schema, ["symbol"])
+    fetches = job.arrivals(data_dir, "daily_prices")
+    report = KeyedTable(spark, job.table, _trailing_returns(_recent_closes(fetches)).schema, ["symbol"])
 
     def advance(batch: DataFrame) -> None:
-        touched = lookup_join(report.read(), batch.select("symbol").distinct(), ["symbol"], "left_semi")
-        report.upsert(_trailing_returns(batch.unionByName(touched.select("symbol", F.inline("recent")))))
+        stored = report.read().select("symbol", F.col("recent").alias("stored"))
+        report.upsert(_trailing_returns(_merge_closes(_recent_closes(batch).join(stored, "symbol", "left"))))
 
     job.for_each_batch(fetches, advance)
     return report.read().drop("recent")
 
 
-def _trailing_returns(fetches: DataFrame) -> DataFrame:
-    newest_first = F.sort_array(F.collect_list(F.struct("trade_date", "price", "fetched_at")), asc=False)
-    recent = F.slice(newest_first, 1, max(TRAILING_MONTHS) * TRADING_DAYS_PER_MONTH + 1)
+def _recent_closes(fetches: DataFrame) -> DataFrame:
+    """Per symbol, its ``recent`` closes, newest first. It has at most one per calendar day to choose from."""
+    closes = F.sort_array(F.collect_list(F.struct("trade_date", "fetched_at", "price")), asc=False)
+    return latest_fetches(fetches).groupBy("symbol").agg(F.slice(closes, 1, _CLOSES_KEPT).alias("recent"))
+
+
+def _merge_closes(symbols: DataFrame) -> DataFrame:
+    """Fold the ``stored`` closes into the ``recent`` ones. Of two for one day, the one that counts sorts first."""
+    both = F.sort_array(F.concat("recent", F.coalesce("stored", F.array())), asc=False)
+    counting = F.filter("both", lambda close, i: ~close["trade_date"].eqNullSafe(F.get("both", i - 1)["trade_date"]))
+    return symbols.withColumn("both", both).select("symbol", F.slice(counting, 1, _CLOSES_KEPT).alias("recent"))
+
+
+def _trailing_returns(symbols: DataFrame) -> DataFrame:
     last = F.get("recent", 0)
     returns = [
         simple_return(last["price"], F.get("recent", n * TRADING_DAYS_PER_MONTH)["price"]).alias(f"return_{n}m")
         for n in TRAILING_MONTHS
     ]
-    return (
-        latest_fetches(fetches)
-        .groupBy("symbol")
-        .agg(recent.alias("recent"))
-        .select("symbol", last["trade_date"].alias("as_of"), last["price"].alias("price"), *returns, "recent")
-    )
+    return symbols.select("symbol", last["trade_date"].alias("as_of"), last["price"].alias("price"), *returns, "recent")

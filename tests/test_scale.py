@@ -19,7 +19,7 @@ from reportflow.sources.tables import read_table
 ROWS = 90_000
 # The jobs that decode workbooks or screen outliers, which Spark's own functions cannot do.
 NEED_PYTHON = {"metadata_code_audit", "price_outlier_screen", "workbook_sheet_rows", "workbook_titles"}
-# The jobs that run Spark jobs of their own before they return a plan.
+# The jobs whose work is a loop rather than one plan.
 ITERATIVE = {"cancellation_risk_model", "resolve_replaced_codes", "symbol_return_clusters"}
 PURE_QUERIES = [
     name
