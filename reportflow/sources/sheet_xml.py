@@ -4,15 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DateType,
-    NumericType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from reportflow.functions.cells import SERIAL_EPOCH
 from reportflow.sources.xlsx import DATE_STYLE, TIMESTAMP_STYLE
@@ -76,7 +68,7 @@ def _column_letters(position: Column) -> Column:
 
 
 def _text_xml(text: Column) -> Column:
-    """A ``<t>`` element that reads back as exactly ``text``. Most text needs no care, which one test shows."""
+    """A ``<t>`` element that reads back as exactly ``text``. Plain text, which is most, skips the escaping."""
 
     def hex_escaped(piece: Column) -> Column:
         escaped = F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))

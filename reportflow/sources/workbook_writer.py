@@ -8,7 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -96,14 +96,25 @@ def _write_lines(lines: DataFrame, blocks: Sequence[Block], folder: str, widths:
         for name, own_lines in groupby(_unbatch(batches), itemgetter(0)):
             yield name, partial(write_sheets, sheets=_sheets(layout, own_lines), widths=widths)
 
-    order = [name for name in lines.columns if name != "xml"]
-    in_order = lines.repartition("file_name").sortWithinPartitions(*order).select("file_name", "block", "xml")
+    order = [name for name in lines.columns if name not in ("file_name", "xml")]
+    is_last = F.lead("block").over(Window.partitionBy("file_name").orderBy(*order)).isNull()
+    in_order = (
+        lines.withColumn("is_last", is_last)
+        .sortWithinPartitions("file_name", *order)
+        .select("file_name", "block", "xml", "is_last")
+    )
     return write_each(in_order, folder, workbooks)
 
 
 def _unbatch(batches: Iterator[pa.RecordBatch]) -> Iterator[_Line]:
+    """The lines one by one. To Python, the input of a dying task simply ends, which must not finish a file."""
+    is_complete = True
     for batch in batches:
-        yield from zip(*[column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns], strict=True)
+        *line, is_last = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+        yield from zip(*line, strict=True)
+        is_complete = is_last[-1]
+    if not is_complete:
+        raise ConnectionError("the rows stopped arriving before the last one")
 
 
 def _sheets(layout: list[_Place], lines: Iterator[_Line]) -> Iterator[tuple[str, Iterator[str]]]:

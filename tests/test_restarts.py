@@ -1,8 +1,11 @@
 """Jobs that stop halfway and run again lose no row and double none."""
 
+import time
+
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from reportflow.cli import JOBS
 from reportflow.plans import scheduled
@@ -10,7 +13,8 @@ from reportflow.plans.files import stage_source_files
 from reportflow.plans.files_sql import STAGE_SOURCE_FILES
 from reportflow.plans.metadata_sql import FILE_METADATA_UPDATE
 from reportflow.plans.prices import PriceStore
-from reportflow.sources.files import write_files
+from reportflow.sources import workbook_writer
+from reportflow.sources.files import write_each, write_files
 from reportflow.sources.manifest import Manifest
 from reportflow.sources.stored import StoredTable
 from reportflow.sources.tables import read_table
@@ -107,6 +111,21 @@ def test_a_task_that_dies_while_writing_files_is_repeated_cleanly(spark, tmp_pat
     assert {path.name: path.read_text() for path in tmp_path.glob("[0-9]*")} == {str(n): str(n) for n in range(40)}
 
 
+def test_a_workbook_whose_rows_stop_arriving_is_not_published(spark, tmp_path, monkeypatch):
+    def write_from_dying_task(lines, *arguments):
+        cut_off = F.when(F.monotonically_increasing_id() % 2**33 > 25_000, F.raise_error("executor lost"))
+        return write_each(lines.withColumn("xml", cut_off.otherwise(F.col("xml"))), *arguments)
+
+    monkeypatch.setattr(workbook_writer, "write_each", write_from_dying_task)
+    (tmp_path / "a").write_bytes(b"earlier")
+    rows = spark.range(40_000).withColumn("file_name", F.lit("a"))
+    with pytest.raises(PySparkException, match="executor lost"):
+        workbook_writer.write_workbooks([workbook_writer.Block(rows, "S", ["id"], order_by=["id"])], tmp_path)
+    # The Python worker outlives its task for a moment.
+    time.sleep(3)
+    assert (tmp_path / "a").read_bytes() == b"earlier"
+
+
 def test_invalid_prices_are_quarantined_once(spark, awkward_dir, tmp_path):
     prices = PriceStore(spark, tmp_path)
     for _ in range(2):
