@@ -6,6 +6,7 @@ files, a bad one never fails the job; it is described in its summary.
 """
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from reportflow.sources.xlsx import MAX_ROWS, read_sheets
 _CELLS = pa.list_(pa.string())
 _SUMMARY = {"status": pa.string(), "detail": pa.string(), "sheet_names": _CELLS, "head": pa.list_(_CELLS)}
 _ROW = {"sheet_name": pa.string(), "row_idx": pa.int64(), "cells": _CELLS}
-_DECODED = pa.schema({**_SUMMARY, **_ROW})
+_RECORD = pa.struct({**_SUMMARY, **_ROW})
 _BATCH_ROWS = 4096
 
 
@@ -83,47 +84,55 @@ def _spread(files: DataFrame) -> DataFrame:
 
 
 def _decode(files: DataFrame, sheet: str | None, head_rows: int, *, with_rows: bool) -> DataFrame:
-    def records(content: bytes | None) -> Iterator[dict]:
-        if not content:
-            yield {"status": "no_bytes", "detail": "The file has no content."}
-            return
-        try:
-            sheets = read_sheets(content, sheet, MAX_ROWS if with_rows else head_rows)
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damaged archives and XML fail in too many ways to list, and all of them mean the same here.
-            yield {"status": "unreadable", "detail": f"Not a complete .xlsx workbook: {error!r}"}
-            return
-        summary = {"status": "ok", "sheet_names": list(sheets), "head": sheets.get(sheet, [])[:head_rows]}
-        if sheet is not None and sheet not in sheets:
-            summary.update(status="no_data_sheet", detail=f"The workbook has no sheet named {sheet!r}.")
-        yield summary
-        if with_rows:
-            for name, rows in sheets.items():
-                for row_idx, cells in enumerate(rows):
-                    yield {"sheet_name": name, "row_idx": row_idx, "cells": cells}
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, pending = [], []
             for origin, content in enumerate(batch["file_bytes"]):
-                for record in records(content.as_py()):
-                    origins.append(origin)
-                    pending.append(record)
-                    if len(pending) == _BATCH_ROWS:
+                for piece in _decode_or_describe(content.as_py(), sheet, head_rows, with_rows):
+                    origins += [origin] * len(piece)
+                    pending.append(piece)
+                    if len(origins) >= _BATCH_ROWS:
                         yield _beside(batch, origins, pending)
                         origins, pending = [], []
             if pending:
                 yield _beside(batch, origins, pending)
 
-    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_DECODED)])
+    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(pa.schema(_RECORD))])
     return files.mapInArrow(decode, schema)
 
 
-def _beside(files: pa.RecordBatch, origins: list[int], records: list[dict]) -> pa.RecordBatch:
-    """The records, each beside the other columns of the file that it came from."""
+def _decode_or_describe(content: bytes | None, sheet: str | None, head_rows: int, with_rows: bool) -> list[pa.Array]:
+    if not content:
+        return [pa.array([{"status": "no_bytes", "detail": "The file has no content."}], _RECORD)]
+    try:
+        return _decode_file(content, sheet, head_rows, with_rows)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged archives and XML fail in too many ways to list, and all of them mean the same here.
+        return [pa.array([{"status": "unreadable", "detail": f"Not a complete .xlsx workbook: {error!r}"}], _RECORD)]
+
+
+def _decode_file(content: bytes, sheet: str | None, head_rows: int, with_rows: bool) -> list[pa.Array]:
+    """A file's summary and rows. A damaged file gives no rows at all, so they wait, compactly, for its end."""
+    sheets = read_sheets(content, sheet, MAX_ROWS if with_rows else head_rows)
+    head, pieces = [], []
+    for name, rows in sheets.items():
+        if name == sheet:
+            head = list(islice(rows, head_rows))
+            rows = chain(head, rows)
+        records = ({"sheet_name": name, "row_idx": row_idx, "cells": cells} for row_idx, cells in enumerate(rows))
+        while with_rows and (some := list(islice(records, _BATCH_ROWS))):
+            pieces.append(pa.array(some, _RECORD))
+    summary = {"status": "ok", "sheet_names": list(sheets), "head": head}
+    if sheet is not None and sheet not in sheets:
+        summary.update(status="no_data_sheet", detail=f"The workbook has no sheet named {sheet!r}.")
+    return [pa.array([summary], _RECORD), *pieces]
+
+
+def _beside(files: pa.RecordBatch, origins: list[int], pieces: list[pa.Array]) -> pa.RecordBatch:
+    """The decoded records, each beside the other columns of the file that it came from."""
     kept = files.drop_columns("file_bytes")
-    decoded = pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_DECODED)))
+    decoded = pa.RecordBatch.from_struct_array(pa.concat_arrays(pieces))
     columns = [column.take(origins) for column in kept.columns]
     return pa.RecordBatch.from_arrays(columns + decoded.columns, kept.schema.names + decoded.schema.names)

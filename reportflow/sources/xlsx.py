@@ -51,32 +51,32 @@ class _ColumnPositions(dict):
 _COLUMNS = _ColumnPositions()
 
 
-def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_ROWS) -> dict[str, list[Cells]]:
-    """The rows of each sheet in tab order, through the last one with a value. Raises on a damaged file.
+def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_ROWS) -> dict[str, Iterable[Cells]]:
+    """The rows of each sheet in tab order, through the last one with a value, parsed as they are taken.
 
-    Sheets other than ``only``, and rows from ``row_limit`` on, are checked for damage but not returned.
+    Raises on a damaged file, now or while rows are taken. Sheets other than ``only``, and rows from
+    ``row_limit`` on, are checked for broken XML but not returned.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book_part = dict(_relationships(archive, "").values())["officeDocument"]
-        book = ElementTree.fromstring(archive.read(book_part))
-        if not book.tag.endswith("workbook"):
-            raise ValueError("the archive holds another kind of document")
-        ns = book.tag.removesuffix("workbook")
-        related = _relationships(archive, book_part)
-        strings = []
-        if strings_part := dict(related.values()).get("sharedStrings"):
-            strings = [_rich_text(item, ns + "t", ns + "r") for item in _children(archive, strings_part, "*")]
-
-        sheets = {}
-        for tab in book.iterfind(f"{ns}sheets/{ns}sheet"):
-            name = tab.attrib["name"]
-            ((_, part),) = [related[value] for key, value in tab.items() if key.endswith("}id")]
-            limit = row_limit if only in (None, name) else 0
-            if limit < MAX_ROWS:
-                _check_xml(archive, part)
-            rows = _children(archive, part, f"*/{ns}sheetData")
-            sheets[name] = _rows(rows, ns, strings, limit) if limit else []
-        return sheets
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book_part = dict(_relationships(archive, "").values())["officeDocument"]
+    book = ElementTree.fromstring(archive.read(book_part))
+    if not book.tag.endswith("workbook"):
+        raise ValueError("the archive holds another kind of document")
+    ns = book.tag.removesuffix("workbook")
+    related = _relationships(archive, book_part)
+    strings = []
+    if strings_part := dict(related.values()).get("sharedStrings"):
+        strings = [_rich_text(item, ns + "t", ns + "r") for item in _children(archive, strings_part, "*")]
+
+    sheets = {}
+    for tab in book.iterfind(f"{ns}sheets/{ns}sheet"):
+        name = tab.attrib["name"]
+        ((_, part),) = [related[value] for key, value in tab.items() if key.endswith("}id")]
+        limit = row_limit if only in (None, name) else 0
+        if limit < MAX_ROWS:
+            _check_xml(archive, part)
+        sheets[name] = _rows(_children(archive, part, f"*/{ns}sheetData"), ns, strings, limit) if limit else []
+    return sheets
 
 
 def write_sheets(
@@ -149,13 +149,13 @@ def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Elem
                 return
 
 
-def _rows(elements: Iterable[ElementTree.Element], ns: str, strings: list[str], limit: int) -> list[Cells]:
-    rows, number = {}, 0
+def _rows(elements: Iterable[ElementTree.Element], ns: str, strings: list[str], limit: int) -> Iterator[Cells]:
+    number = returned = 0
     cell_tag, value_tag, inline_tag, text_tag, run_tag = (ns + tag for tag in ("c", "v", "is", "t", "r"))
     for row in elements:
         number = int(row.get("r", number + 1))
-        if not 1 <= number <= MAX_ROWS:
-            raise ValueError(f"row {number} lies outside a worksheet")
+        if not returned < number <= MAX_ROWS:
+            raise ValueError(f"row {number} is out of order or lies outside a worksheet")
         if number > limit:
             break
         values, column = {}, -1
@@ -169,8 +169,10 @@ def _rows(elements: Iterable[ElementTree.Element], ns: str, strings: list[str],
             if value:
                 values[column] = value
         if values:
-            rows[number] = list(map(values.get, range(max(values) + 1)))
-    return [rows.get(number, []) for number in range(1, max(rows, default=0) + 1)]
+            for _ in range(returned + 1, number):
+                yield []
+            yield list(map(values.get, range(max(values) + 1)))
+            returned = number
 
 
 def _other_value(kind: str, stored: str) -> str | None:

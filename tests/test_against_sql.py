@@ -11,6 +11,7 @@ from reportflow.plans.staff_sql import DEPARTMENT_TOP_SALARIES
 from reportflow.sources.tables import register_views
 from tests.support import assert_matches_sql
 
+# A job's statement is the constant of its name, in capitals, in a *_sql module.
 STATEMENTS = {
     name.lower(): sql
     for module in pkgutil.walk_packages(reportflow.__path__, "reportflow.")
@@ -19,6 +20,28 @@ STATEMENTS = {
     if name.lower() in JOBS
 }
 
+# The jobs that estimate, learn, emit JSON or decode workbooks. Other test modules cover them.
+WITHOUT_SQL = {
+    "approx_cancelling_clients",
+    "approx_column_profile",
+    "approx_distinct_products",
+    "approx_return_percentiles",
+    "cancellation_risk_model",
+    "ingest_folder",
+    "metadata_code_audit",
+    "metadata_patch_bodies",
+    "scheduled_workbook_etl",
+    "stream_header_alerts",
+    "stream_workbook_ingest",
+    "symbol_return_clusters",
+    "workbook_header_log",
+    "workbook_ingest",
+    "workbook_sheet_rows",
+    "workbook_titles",
+    "workbook_validation",
+    "workbook_version_changes",
+}
+
 # The jobs whose plan depends on a size check.
 SIZE_DEPENDENT = [
     "customers_not_in_orders",
@@ -43,6 +66,10 @@ SIZE_DEPENDENT = [
 ]
 
 
+def test_no_job_loses_its_statement_unnoticed():
+    assert set(JOBS) - set(STATEMENTS) == WITHOUT_SQL
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])

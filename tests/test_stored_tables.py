@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reportflow.operators.latest import latest_version
 from reportflow.runtime.scratch import materialize, shared_folder
-from reportflow.sources.stored import KeyedTable, StoredTable, store
+from reportflow.sources.stored import GrowingTable, KeyedTable, StoredTable, store
 from tests.support import assert_rows, frame
 
 SCHEMA = "key string, version int, value string"
@@ -51,6 +51,14 @@ def test_a_table_that_was_never_written(spark, tmp_path):
         StoredTable(spark, tmp_path / "t").read()
 
 
+def test_appended_rows_all_stay_through_compaction(spark, tmp_path):
+    table = GrowingTable(spark, tmp_path, "id bigint")
+    table.append(spark.range(2))
+    table.compact()
+    table.append(spark.range(1))
+    assert_rows(table.read(), [(0,), (0,), (1,)])
+
+
 def test_the_highest_version_wins_whatever_the_order(spark, tmp_path, either_plan):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], ["version"])
     table.replace(frame(spark, [("a", 5, "kept"), ("b", 1, "old"), ("c", 1, "alone"), (None, 1, "old")], SCHEMA))

@@ -23,6 +23,10 @@ from tests.support import assert_rows, frame
 FILES = "file_name string, file_bytes binary"
 
 
+def read_whole(content):
+    return {name: list(rows) for name, rows in xlsx.read_sheets(content).items()}
+
+
 def test_every_kind_of_cell_reads_as_its_stored_text():
     shared = (
         "<si><t>NA</t></si>"
@@ -37,7 +41,7 @@ def test_every_kind_of_cell_reads_as_its_stored_text():
         '<c r="E5" t="inlineStr"/><c r="F5"><f>A1</f></c></row>'
         '<row r="9"><c r="A9" s="0"/><c r="B9" t="e"><v>#REF!</v></c></row>'
     )
-    assert xlsx.read_sheets(handmade.workbook_of_xml({"Spare": "", "Data": rows}, shared)) == {
+    assert read_whole(handmade.workbook_of_xml({"Spare": "", "Data": rows}, shared)) == {
         "Spare": [],
         "Data": [
             [],
@@ -73,7 +77,16 @@ def test_damaged_files_are_described_and_do_not_stop_the_others(spark):
 @pytest.mark.parametrize("row", ['<row r="1048577"/>', '<row r="0"/>', '<row><c r="XFE1"><v>1</v></c></row>'])
 def test_cells_outside_a_worksheet_are_refused(row):
     with pytest.raises(ValueError, match="outside a worksheet"):
-        xlsx.read_sheets(handmade.workbook_of_xml({"Data": row}))
+        read_whole(handmade.workbook_of_xml({"Data": row}))
+
+
+def test_a_file_that_breaks_after_many_rows_gives_none_of_them(spark):
+    # The second file is damaged on purpose, and made up for the test.
+    rows = "<row><c><v>1</v></c></row>" * 9000
+    contents = {"long": rows, "broken": rows + '<row><c t="s"><v>99</v></c></row>'}
+    source = frame(spark, [(name, handmade.workbook_of_xml({"Data": xml})) for name, xml in contents.items()], FILES)
+    decoded = sheet_rows(read_workbooks(source, "Data", head_rows=2))
+    assert_rows(decoded.select("file_name", "row_idx"), [("long", row_idx) for row_idx in range(9000)])
 
 
 def test_blocks_keep_their_sheets_offsets_and_types(spark, tmp_path, either_plan):
@@ -122,7 +135,7 @@ def test_a_sheet_is_filled_to_its_last_row_but_never_cut(spark, tmp_path, either
     receipts = write_workbooks([Block(rows, "S", ["n"], xlsx.MAX_ROWS - 3, order_by=["n"])], tmp_path)
     assert_rows(receipts, [("fits", None), ("too long", "a sheet would have more than 1,048,576 rows")])
     assert [path.name for path in tmp_path.iterdir()] == ["fits"]
-    assert len(xlsx.read_sheets((tmp_path / "fits").read_bytes())["S"]) == xlsx.MAX_ROWS
+    assert len(read_whole((tmp_path / "fits").read_bytes())["S"]) == xlsx.MAX_ROWS
     with pytest.raises(OSError, match="too long"):
         require_written(receipts)
 
