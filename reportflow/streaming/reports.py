@@ -19,8 +19,9 @@ def stream_cancellation_rate(spark: SparkSession, data_dir: str, output_dir: str
     """Keep the table ``daily_cancellations`` current as trips arrive, late or for a second time.
 
     ``daily_cancellations_trips`` remembers the trips counted so far. A batch adds its new trips to it
-    and recounts only the days that it touches. Unlike ``dropDuplicates`` on the stream,
-    this collapses copies before the shuffle and lets a client with very many trips be spread out.
+    and recounts only the days that it touches. Unlike ``dropDuplicates`` on the stream, this collapses
+    copies before the shuffle and lets a client with very many trips be spread out.
+
     A trip's parties are judged by the user table as it is when the trip arrives.
     """
     job = IncrementalJob(spark, output_dir, "daily_cancellations")
@@ -55,11 +56,11 @@ def stream_daily_products(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_customers_without_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the table ``customers_without_orders`` current as orders arrive.
+    """Keep the table ``customers_yet_to_order`` current as orders arrive.
 
     The first run fills it with all customers. Every order then deletes the rows with its customer's id.
     """
-    job = IncrementalJob(spark, output_dir, "customers_without_orders")
+    job = IncrementalJob(spark, output_dir, "customers_yet_to_order")
     customers = KeyedTable(spark, job.table, SCHEMAS["shop_customers"], ["customer_id"])
     if not customers.exists():
         customers.replace(read_table(spark, data_dir, "shop_customers"))
