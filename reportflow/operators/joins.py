@@ -101,10 +101,11 @@ def _hot_keys(keys: DataFrame) -> DataFrame:
     """Each ``_key`` too frequent for one piece, with its number of ``_pieces``.
 
     Such a key holds over ``1 / slots`` of the sample, so there are fewer than ``slots`` of them at any
-    volume. They are stored, because both sides of the join must see the same ones.
+    volume. The counts are stored, because both sides of the join must see the same ones.
     """
     slots = _PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
-    counts = keys.sample(_SAMPLE_FRACTION, seed=0).rollup("_key").count()
-    frequent, highest = materialize_and_measure(counts.orderBy(F.desc("count")).limit(slots), total=F.max("count"))
-    pieces = F.ceil(F.col("count") * slots / F.lit(highest["total"]))
-    return frequent.select("_key", pieces.alias("_pieces")).where("_key IS NOT NULL AND _pieces > 1")
+    sample = keys.sample(_SAMPLE_FRACTION, seed=0)
+    counts, sampled = materialize_and_measure(sample.groupBy("_key").count(), total=F.sum("count"))
+    piece_rows = max((sampled["total"] or 0) / slots, 1)
+    hot = counts.where(F.col("count") > int(piece_rows))
+    return hot.select("_key", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
