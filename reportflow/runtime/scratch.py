@@ -3,10 +3,12 @@
 import re
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reportflow.runtime.location import Location, literal_path
+from reportflow.runtime.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,6 +50,14 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark frees a step's shuffle files once its result is stored.
+
+    A job of many steps then needs the disk of its largest step, rather than that of all steps together.
+    """
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_roots:

@@ -57,7 +57,7 @@ def list_folder(spark: SparkSession, folder: str, name_contains: str = "") -> Da
     uri = Location(spark, folder).uri()
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = pa.table({"file_name": pa.array(_Folder.at(uri).file_names(), pa.string())})
+        listed = pa.table({"file_name": pa.array(Folder.at(uri).file_names(), pa.string())})
         yield from listed.to_batches(_BATCH_FILES)
 
     listing = spark.range(0, 1, numPartitions=1).mapInArrow(names, "file_name string")
@@ -70,7 +70,7 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
     uri = Location(spark, folder).uri()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = _Folder.at(uri)
+        source = Folder.at(uri)
         for batch in batches:
             contents, size = [], 0
             for end, name in enumerate(batch["file_name"].to_pylist(), 1):
@@ -110,7 +110,7 @@ def write_each(
     uri = Location(rows.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Folder.at(uri)
+        target = Folder.at(uri)
         target.file_system.create_dir(target.path)
         receipts = ({"file_name": name, "error": target.write(name, fill)} for name, fill in files_of(batches))
         while some := list(islice(receipts, _BATCH_FILES)):
@@ -137,21 +137,26 @@ def require_written(receipts: DataFrame) -> None:
 
 
 @dataclass(frozen=True)
-class _Folder:
+class Folder:
+    """A folder as a task reaches it."""
+
     file_system: fs.FileSystem
     path: str
 
     @classmethod
-    def at(cls, uri: str) -> "_Folder":
+    def at(cls, uri: str) -> "Folder":
         return cls(*fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri)))
 
     def file_names(self) -> list[str]:
         entries = self.file_system.get_file_info(fs.FileSelector(self.path))
         return [e.base_name for e in entries if e.is_file and not e.base_name.startswith(_PARTIAL_PREFIX)]
 
+    def open(self, name: str) -> pa.NativeFile:
+        return self.file_system.open_input_file(f"{self.path}/{stored_name(name)}")
+
     def read(self, name: str) -> bytes | None:
         try:
-            with self.file_system.open_input_file(f"{self.path}/{stored_name(name)}") as stream:
+            with self.open(name) as stream:
                 return stream.read()
         except FileNotFoundError:
             return None
