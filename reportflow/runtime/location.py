@@ -1,6 +1,8 @@
 """Questions about paths, answered by the file system that Spark itself uses for them."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,14 @@ class Location:
             raise FileExistsError(self.uri())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    @contextmanager
+    def as_passing_folder(self) -> Iterator[None]:
+        """Make this folder, which must be new, and remove it again at the end of the block."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._file_system.mkdirs(self._path)
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._path, True)

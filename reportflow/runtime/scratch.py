@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +15,7 @@ from reportflow.runtime.session import temporary_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[str, str] = {}
+_passing_root: ContextVar[str | None] = ContextVar("passing_root", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +36,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once, as a Parquet table that lasts until the application or its ``passing_scratch`` ends.
 
     The result has no lineage, so losing an executor repeats neither the work nor its side effects.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    path = f"{_passing_root.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
@@ -50,6 +53,18 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """What is materialized within this block is removed at its end, and cannot be read afterwards."""
+    root = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    with Location(spark, root).as_passing_folder():
+        token = _passing_root.set(root)
+        try:
+            yield
+        finally:
+            _passing_root.reset(token)
+
+
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, Spark frees a step's shuffle files once its result is stored.
 

@@ -15,11 +15,15 @@ _ROW_BYTES_PER_FILE_BYTE = 8
 _WORD_BYTES = 8
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within Spark's threshold for a broadcast. Runs no job."""
-    threshold = _broadcast_threshold(rows.sparkSession)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all inputs of ``rows`` as Spark knows it; huge if it does not. Runs no job."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= threshold
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs of ``rows`` together are within Spark's threshold for a broadcast."""
+    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -31,16 +35,17 @@ def check_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Return ``rows``, and whether they are few enough to send to every executor.
 
     Rows that come from large inputs are stored and measured on the way, since an aggregate of a huge
-    table may be tiny or huge itself. The stored copy is returned, so nothing is computed twice.
+    table may be tiny or huge itself. The stored copy is returned, so nothing is computed twice. Rows with
+    texts or lists are measured even if their inputs are small, since those compress without limit.
     """
     limit = _broadcast_threshold(rows.sparkSession) * _ROW_BYTES_PER_FILE_BYTE
     if limit < 0:
         return rows, False
-    if is_small(rows):
-        return rows, True
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_WORD_BYTES))
-    stored, measured = materialize_and_measure(rows, size=F.sum(row_bytes))
-    return stored, (measured["size"] or 0) <= limit
+    size = F.sum(sum((_field_bytes(field) for field in rows.schema), F.lit(_WORD_BYTES)))
+    if not is_small(rows):
+        stored, measured = materialize_and_measure(rows, size=size)
+        return stored, (measured["size"] or 0) <= limit
+    return rows, not any(map(_varies_in_size, rows.schema)) or (rows.agg(size).collect()[0][0] or 0) <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,8 +57,12 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _varies_in_size(field: StructField) -> bool:
+    return isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+
+
 def _field_bytes(field: StructField) -> Column:
-    if not isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+    if not _varies_in_size(field):
         return F.lit(_WORD_BYTES)
     length = F.octet_length(F.col(field.name).cast("string")).cast("long")
     return F.coalesce(length, F.lit(0)) + _WORD_BYTES
