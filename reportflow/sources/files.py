@@ -169,7 +169,8 @@ class Folder:
                 fill(stream)
             self.file_system.move(partial, f"{self.path}/{stored_name(name)}")
         except (OSError, FileContentError) as error:
+            return str(error)
+        finally:
             if self.file_system.get_file_info(partial).is_file:
                 self.file_system.delete_file(partial)
-            return str(error)
         return None

@@ -2,11 +2,12 @@
 
 Cells are read as the text that the file stores: numbers and date serials as they stand, booleans as
 ``true`` or ``false`` and formulas as their cached result. Empty and error cells are null. Among many
-files, a bad one never fails the job; it is described in its summary.
+files, a bad one never fails the job; it is described in its summary. Every row of every sheet is checked,
+whichever are asked for, so all readers agree on whether a file is readable.
 """
 
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,18 @@ from pyspark.sql.types import StructType
 
 from reportflow.operators.frames import sheet_as_frame
 from reportflow.runtime.scratch import materialize
-from reportflow.runtime.sizing import is_small
+from reportflow.runtime.sizing import input_bytes
 from reportflow.sources.files import read_files
-from reportflow.sources.xlsx import MAX_ROWS, read_sheets
+from reportflow.sources.xlsx import read_sheets
 
 _CELLS = pa.list_(pa.string())
 _SUMMARY = {"status": pa.string(), "detail": pa.string(), "sheet_names": _CELLS, "head": pa.list_(_CELLS)}
 _ROW = {"sheet_name": pa.string(), "row_idx": pa.int64(), "cells": _CELLS}
 _RECORD = pa.struct({**_SUMMARY, **_ROW})
 _BATCH_ROWS = 4096
+_TASK_BYTES = 64 << 20
+_MAX_TASKS = 200_000
+_UNKNOWN_BYTES = 1 << 62
 
 
 def inspect_workbooks(files: DataFrame, sheet: str, head_rows: int = 0) -> DataFrame:
@@ -33,7 +37,7 @@ def inspect_workbooks(files: DataFrame, sheet: str, head_rows: int = 0) -> DataF
     - ``status``: ``no_bytes``, ``unreadable``, ``no_data_sheet`` if it lacks ``sheet``, or ``ok``.
     - ``detail``: what is wrong; null if nothing is.
     - ``sheet_names``: all sheets in tab order; null if the file is no workbook.
-    - ``head``: up to ``head_rows`` leading rows of ``sheet``. Later rows are not decoded.
+    - ``head``: up to ``head_rows`` leading rows of ``sheet``.
     """
     return summaries(_decode(_spread(files), sheet, head_rows, with_rows=False))
 
@@ -77,10 +81,10 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so a small input or batch is dealt to all cores."""
-    if files.isStreaming or is_small(files):
-        return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return files
+    """Decoding costs far more per byte than a shuffle, so files are dealt out by size, whatever their row groups."""
+    size = 0 if files.isStreaming else input_bytes(files)
+    by_size = min(size // _TASK_BYTES, _MAX_TASKS) if size < _UNKNOWN_BYTES else 0
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, by_size))
 
 
 def _decode(files: DataFrame, sheet: str | None, head_rows: int, *, with_rows: bool) -> DataFrame:
@@ -88,7 +92,7 @@ def _decode(files: DataFrame, sheet: str | None, head_rows: int, *, with_rows: b
         for batch in batches:
             origins, pending = [], []
             for origin, content in enumerate(batch["file_bytes"]):
-                for piece in _decode_or_describe(content.as_py(), sheet, head_rows, with_rows):
+                for piece in _decode_file(content.as_py(), sheet, head_rows, with_rows):
                     origins += [origin] * len(piece)
                     pending.append(piece)
                     if len(origins) >= _BATCH_ROWS:
@@ -101,33 +105,47 @@ def _decode(files: DataFrame, sheet: str | None, head_rows: int, *, with_rows: b
     return files.mapInArrow(decode, schema)
 
 
-def _decode_or_describe(content: bytes | None, sheet: str | None, head_rows: int, with_rows: bool) -> list[pa.Array]:
+def _decode_file(content: bytes | None, sheet: str | None, head_rows: int, with_rows: bool) -> Iterator[pa.Array]:
+    """A file's summary and rows, a batch at a time.
+
+    A damaged file gives no rows at all, so it is checked to its end first. That pass keeps one batch of rows,
+    which is all that most files have. A longer file is then decoded again rather than held in memory.
+    """
+    summary, first_rows = _check_file(content, sheet, head_rows, _BATCH_ROWS if with_rows else 0)
+    yield pa.array([summary, *first_rows], _RECORD)
+    if len(first_rows) == _BATCH_ROWS:
+        wanted = {name: rows for name, rows in read_sheets(content).items() if sheet in (None, name)}
+        remaining = islice(_records(wanted), _BATCH_ROWS, None)
+        while some := list(islice(remaining, _BATCH_ROWS)):
+            yield pa.array(some, _RECORD)
+
+
+def _check_file(content: bytes | None, sheet: str | None, head_rows: int, keep_rows: int) -> tuple[dict, list[dict]]:
     if not content:
-        return [pa.array([{"status": "no_bytes", "detail": "The file has no content."}], _RECORD)]
+        return {"status": "no_bytes", "detail": "The file has no content."}, []
+    head, kept = [], []
     try:
-        return _decode_file(content, sheet, head_rows, with_rows)
+        sheets = read_sheets(content)
+        for record in _records(sheets):
+            if record["sheet_name"] == sheet and len(head) < head_rows:
+                head.append(record["cells"])
+            if sheet in (None, record["sheet_name"]) and len(kept) < keep_rows:
+                kept.append(record)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged archives and XML fail in too many ways to list, and all of them mean the same here.
-        return [pa.array([{"status": "unreadable", "detail": f"Not a complete .xlsx workbook: {error!r}"}], _RECORD)]
-
-
-def _decode_file(content: bytes, sheet: str | None, head_rows: int, with_rows: bool) -> list[pa.Array]:
-    """A file's summary and rows. A damaged file gives no rows at all, so they wait, compactly, for its end."""
-    sheets = read_sheets(content, sheet, MAX_ROWS if with_rows else head_rows)
-    head, pieces = [], []
-    for name, rows in sheets.items():
-        if name == sheet:
-            head = list(islice(rows, head_rows))
-            rows = chain(head, rows)
-        records = ({"sheet_name": name, "row_idx": row_idx, "cells": cells} for row_idx, cells in enumerate(rows))
-        while with_rows and (some := list(islice(records, _BATCH_ROWS))):
-            pieces.append(pa.array(some, _RECORD))
+        return {"status": "unreadable", "detail": f"Not a complete .xlsx workbook: {error!r}"}, []
     summary = {"status": "ok", "sheet_names": list(sheets), "head": head}
     if sheet is not None and sheet not in sheets:
         summary.update(status="no_data_sheet", detail=f"The workbook has no sheet named {sheet!r}.")
-    return [pa.array([summary], _RECORD), *pieces]
+    return summary, kept
+
+
+def _records(sheets: dict[str, Iterator[list]]) -> Iterator[dict]:
+    for name, rows in sheets.items():
+        for row_idx, cells in enumerate(rows):
+            yield {"sheet_name": name, "row_idx": row_idx, "cells": cells}
 
 
 def _beside(files: pa.RecordBatch, origins: list[int], pieces: list[pa.Array]) -> pa.RecordBatch:

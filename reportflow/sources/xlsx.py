@@ -6,9 +6,9 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import BinaryIO
 from xml.etree import ElementTree
-from xml.parsers import expat
 from xml.sax.saxutils import quoteattr
 
 # The size of a worksheet, fixed by the file format.
@@ -34,6 +34,7 @@ _STYLES = (
 
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _CHUNK_BYTES = 4096
+_LOOK_AHEAD_CHARS = 16 << 20
 
 Cells = list[str | None]
 
@@ -51,11 +52,10 @@ class _ColumnPositions(dict):
 _COLUMNS = _ColumnPositions()
 
 
-def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_ROWS) -> dict[str, Iterable[Cells]]:
+def read_sheets(content: bytes) -> dict[str, Iterator[Cells]]:
     """The rows of each sheet in tab order, through the last one with a value, parsed as they are taken.
 
-    Raises on a damaged file, now or while rows are taken. Sheets other than ``only``, and rows from
-    ``row_limit`` on, are checked for broken XML but not returned.
+    Raises on a damaged file, now or while rows are taken.
     """
     archive = zipfile.ZipFile(io.BytesIO(content))
     book_part = dict(_relationships(archive, "").values())["officeDocument"]
@@ -72,10 +72,7 @@ def read_sheets(content: bytes, only: str | None = None, row_limit: int = MAX_RO
     for tab in book.iterfind(f"{ns}sheets/{ns}sheet"):
         name = tab.attrib["name"]
         ((_, part),) = [related[value] for key, value in tab.items() if key.endswith("}id")]
-        limit = row_limit if only in (None, name) else 0
-        if limit < MAX_ROWS:
-            _check_xml(archive, part)
-        sheets[name] = _rows(_children(archive, part, f"*/{ns}sheetData"), ns, strings, limit) if limit else []
+        sheets[name] = _rows(_children(archive, part, f"*/{ns}sheetData"), ns, strings)
     return sheets
 
 
@@ -92,9 +89,13 @@ def write_sheets(
         for number, (name, rows) in enumerate(sheets, 1):
             tabs.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>')
             parts.append(("worksheet", f"worksheets/sheet{number}.xml"))
-            with io.TextIOWrapper(archive.open(f"xl/{parts[-1][1]}", "w"), "utf-8", newline="") as part:
+            # An entry over 2 GiB must be declared as ZIP64 beforehand. Older programs reject that, so
+            # sheets that are seen to be short do without.
+            opening, may_be_huge = _opening_rows(rows := iter(rows))
+            entry = archive.open(f"xl/{parts[-1][1]}", "w", force_zip64=may_be_huge)
+            with io.TextIOWrapper(entry, "utf-8", newline="") as part:
                 part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{columns}<sheetData>')
-                part.writelines(rows)
+                part.writelines(chain(opening, rows))
                 part.write("</sheetData></worksheet>")
         parts.append(("styles", "styles.xml"))
         book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}"><sheets>{"".join(tabs)}</sheets></workbook>'
@@ -121,12 +122,15 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
     }
 
 
-def _check_xml(archive: zipfile.ZipFile, part: str) -> None:
-    parser = expat.ParserCreate()
-    with archive.open(part) as stream:
-        while chunk := stream.read(1 << 20):
-            parser.Parse(chunk)
-    parser.Parse(b"", True)
+def _opening_rows(rows: Iterator[str]) -> tuple[list[str], bool]:
+    """The first rows of a sheet, and whether more may follow."""
+    taken, room = [], min(_LOOK_AHEAD_CHARS, zipfile.ZIP64_LIMIT // 8)
+    for row in rows:
+        taken.append(row)
+        room -= len(row)
+        if room < 0:
+            break
+    return taken, room < 0
 
 
 def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
@@ -149,15 +153,13 @@ def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Elem
                 return
 
 
-def _rows(elements: Iterable[ElementTree.Element], ns: str, strings: list[str], limit: int) -> Iterator[Cells]:
+def _rows(elements: Iterable[ElementTree.Element], ns: str, strings: list[str]) -> Iterator[Cells]:
     number = returned = 0
     cell_tag, value_tag, inline_tag, text_tag, run_tag = (ns + tag for tag in ("c", "v", "is", "t", "r"))
     for row in elements:
         number = int(row.get("r", number + 1))
         if not returned < number <= MAX_ROWS:
             raise ValueError(f"row {number} is out of order or lies outside a worksheet")
-        if number > limit:
-            break
         values, column = {}, -1
         for cell in row.findall(cell_tag):
             address, kind = cell.get("r"), cell.get("t")
