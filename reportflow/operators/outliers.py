@@ -1,10 +1,16 @@
 """Iterative screening of daily returns for jumps that are more likely errors than market moves."""
 
+import sys
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The screening travels with its tasks, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def flag_outliers(returns: DataFrame, deviations: float = 5.0) -> DataFrame:
     """The ``daily_return`` rows that lie over ``deviations`` standard deviations from their symbol's mean.
@@ -17,16 +23,31 @@ def flag_outliers(returns: DataFrame, deviations: float = 5.0) -> DataFrame:
     """
 
     def screen(history: pa.Table) -> pa.Table:
-        values = history["daily_return"].to_numpy()
-        caught_in = np.zeros(len(values), dtype=np.int64)
-        while len(remaining := values[caught_in == 0]) > 1 and remaining.min() < remaining.max():
-            is_far = np.abs(values - remaining.mean()) > deviations * remaining.std(ddof=1)
-            caught = is_far & (caught_in == 0)
-            if not caught.any():
-                break
-            caught_in[caught] = caught_in.max() + 1
+        caught_in = _screen(history["daily_return"].to_numpy(), deviations)
         return history.append_column("flagged_round", pa.array(caught_in)).filter(caught_in > 0)
 
     known = returns.where(F.col("daily_return").isNotNull()).select("symbol", "trade_date", "daily_return")
     flagged = "symbol string, trade_date date, daily_return double, flagged_round bigint"
     return known.groupBy("symbol").applyInArrow(screen, flagged)
+
+
+def count_outliers(returns: Column, deviations: float = 5.0) -> Column:
+    """How many of an array of one symbol's daily returns ``flag_outliers`` would flag."""
+
+    def count(histories: pa.Array) -> pa.Array:
+        counts = [np.count_nonzero(_screen(history.values.to_numpy(), deviations)) for history in histories]
+        return pa.array(counts, pa.int64())
+
+    return F.arrow_udf(count, "long")(returns)
+
+
+def _screen(values: np.ndarray, deviations: float) -> np.ndarray:
+    """The pass that catches each value, or 0."""
+    caught_in = np.zeros(len(values), dtype=np.int64)
+    while len(remaining := values[caught_in == 0]) > 1 and remaining.min() < remaining.max():
+        is_far = np.abs(values - remaining.mean()) > deviations * remaining.std(ddof=1)
+        caught = is_far & (caught_in == 0)
+        if not caught.any():
+            break
+        caught_in[caught] = caught_in.max() + 1
+    return caught_in

@@ -11,6 +11,7 @@ from reportflow.operators.clustering import cluster_profiles
 from reportflow.operators.returns import is_valid_price, monthly_returns
 from reportflow.operators.risk import CancellationModel
 from reportflow.operators.trips import distinct_trips, is_cancelled
+from reportflow.runtime.sizing import reusable
 from reportflow.sources.tables import read_table
 
 __all__ = ["cancellation_risk_model", "symbol_return_clusters"]
@@ -40,11 +41,12 @@ def symbol_return_clusters(
     A symbol's profile has an entry for every month in the data, which is 0 where it has no price.
     """
     fetches = read_table(spark, data_dir, "daily_prices").where(is_valid_price() & (F.col("symbol") != benchmark))
-    months = sorted(row[0] for row in fetches.select(F.trunc("trade_date", "month")).distinct().collect())
+    monthly = reusable(monthly_returns(fetches).select("symbol", "month_start", "monthly_return"))
+    months = sorted(row[0] for row in monthly.select("month_start").distinct().collect())
     limited = F.greatest(F.least("monthly_return", F.lit(RETURN_LIMIT)), F.lit(-RETURN_LIMIT))
     by_month = F.map_from_entries(F.collect_list(F.struct("month_start", limited))).alias("by_month")
     profile = F.transform(
         array_of(months, "date"), lambda month: F.coalesce(F.try_element_at("by_month", month), F.lit(0.0))
     )
-    profiles = monthly_returns(fetches).groupBy("symbol").agg(by_month).select("symbol", profile.alias("profile"))
+    profiles = monthly.groupBy("symbol").agg(by_month).select("symbol", profile.alias("profile"))
     return cluster_profiles(profiles, groups)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from reportflow.functions.arithmetic import simple_return
 from reportflow.operators.batches import consecutive_batches
 from reportflow.operators.benchmark import BENCHMARK, with_benchmark_as_of
+from reportflow.operators.joins import lookup_join
 from reportflow.operators.outliers import flag_outliers
 from reportflow.operators.returns import closing_prices, daily_returns, is_valid_price, latest_fetches, symbol_history
+from reportflow.operators.windows import Previous, over_groups
 from reportflow.runtime.scratch import output_folder
+from reportflow.sources.partitioned import PartitionedTable
 from reportflow.sources.stored import KeyedTable
 from reportflow.sources.tables import SCHEMAS, read_table
 
@@ -21,14 +24,15 @@ class PriceStore:
     """The table ``prices``, with one closing price per symbol and day, and ``price_quarantine`` beside it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema, day, fetch = SCHEMAS["daily_prices"], ["symbol", "trade_date"], ["fetched_at", "price"]
-        self.prices = KeyedTable(spark, f"{folder}/prices", schema, day, version=fetch)
-        self.quarantine = KeyedTable(spark, f"{folder}/price_quarantine", schema, day + fetch)
+        schema, fetch = SCHEMAS["daily_prices"], ["symbol", "trade_date", "fetched_at", "price"]
+        self.prices = PartitionedTable(spark, f"{folder}/prices", schema, F.trunc("trade_date", "month"))
+        self.quarantine = KeyedTable(spark, f"{folder}/price_quarantine", schema, fetch)
 
     def refresh(self, fetch: DataFrame) -> None:
-        """Merge one fetch. It may correct days of any age, and applying it again changes nothing."""
+        """Merge one fetch into the months that it touches, however old. Applying it again changes nothing."""
         self.quarantine.upsert(fetch.where(~is_valid_price()).distinct())
-        self.prices.upsert(latest_fetches(fetch))
+        stored = self.prices.read(self.prices.partitions_of(fetch.where(is_valid_price())))
+        self.prices.replace(latest_fetches(stored.unionByName(fetch)))
 
 
 def daily_price_refresh(
@@ -83,23 +87,24 @@ def price_quality_audit(spark: SparkSession, data_dir: str, *, benchmark: str =
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing prices that a later fetch changed: from what, to what and how many days later.
 
-    These are the rows in which today's reports differ from those that were sent out at the time.
+    These are the rows in which today's reports differ from those that were sent out at the time. The days
+    run from the first fetch to the one with which the current price took effect, not to its confirmations.
     """
-    # Of several prices in the first fetch, the highest is the one that counted.
-    original = -F.min(F.struct("fetched_at", (-F.col("price")).alias("negated")))["negated"]
-    current = F.max(F.struct("fetched_at", "price"))["price"]
-    return (
-        read_table(spark, data_dir, "daily_prices")
-        .where(is_valid_price())
-        .groupBy("symbol", "trade_date")
-        .agg(
-            original.alias("original_price"),
-            current.alias("price"),
-            simple_return(current, original).alias("relative_change"),
-            F.datediff(F.max("fetched_at"), F.min("fetched_at")).cast("long").alias("days_later"),
-        )
-        .where(F.col("price") != F.col("original_price"))
+    day, price = ["symbol", "trade_date"], F.col("price")
+    fetches = read_table(spark, data_dir, "daily_prices").where(is_valid_price())
+    revised = fetches.groupBy(*day).agg((F.min(price) < F.max(price)).alias("differs")).where("differs")
+    # Of several prices in one fetch, the highest is the one that counted.
+    counted = lookup_join(fetches, revised, day, "left_semi").groupBy(*day, "fetched_at").max("price")
+    history = over_groups(counted.toDF(*day, "fetched_at", "price"), day, ["fetched_at"], before=Previous(price))
+    original, current = F.min_by(price, "fetched_at"), F.max_by(price, "fetched_at")
+    took_effect = F.max(F.when(price != F.col("before"), F.col("fetched_at")))
+    corrections = history.groupBy(*day).agg(
+        original.alias("original_price"),
+        current.alias("price"),
+        simple_return(current, original).alias("relative_change"),
+        F.datediff(took_effect, F.min("fetched_at")).cast("long").alias("days_later"),
     )
+    return corrections.where(price != F.col("original_price"))
 
 
 def price_outlier_screen(spark: SparkSession, data_dir: str, *, deviations: float = 5.0) -> DataFrame:

@@ -1,6 +1,6 @@
 """The price load and its checks in DuckDB SQL."""
 
-from reportflow.plans.stocks_sql import CLOSING_PRICES
+from reportflow.plans.stocks_sql import CLOSING_PRICES, SUSPECT_RETURNS
 
 DAILY_PRICE_REFRESH = f"WITH {CLOSING_PRICES} SELECT symbol, trade_date, price, fetched_at FROM closes"
 
@@ -34,12 +34,17 @@ FROM fetches LEFT JOIN spans USING (symbol) LEFT JOIN absences USING (symbol)
 """
 
 PRICE_CORRECTIONS = """
-WITH days AS (
-    SELECT symbol, trade_date, first(price ORDER BY fetched_at, price DESC) AS original_price,
-           first(price ORDER BY fetched_at DESC, price DESC) AS final_price,
-           max(fetched_at)::DATE - min(fetched_at)::DATE AS days_later
+WITH fetches AS (
+    SELECT symbol, trade_date, fetched_at, max(price) AS counted,
+           lag(max(price)) OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at) AS earlier
     FROM daily_prices WHERE isfinite(price) AND price > 0
-    GROUP BY symbol, trade_date
+    GROUP BY symbol, trade_date, fetched_at
+),
+days AS (
+    SELECT symbol, trade_date, arg_min(counted, fetched_at) AS original_price,
+           arg_max(counted, fetched_at) AS final_price,
+           (max(fetched_at) FILTER (counted <> earlier))::DATE - min(fetched_at)::DATE AS days_later
+    FROM fetches GROUP BY symbol, trade_date
 )
 SELECT symbol, trade_date, original_price, final_price AS price,
        final_price / original_price - 1 AS relative_change, days_later
@@ -47,23 +52,4 @@ FROM days
 WHERE final_price <> original_price
 """
 
-PRICE_OUTLIER_SCREEN = f"""
-WITH RECURSIVE {CLOSING_PRICES},
-screened AS (
-    SELECT symbol, trade_date,
-           price / lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS daily_return,
-           0::BIGINT AS flagged_round, false AS is_flagged
-    FROM closes QUALIFY daily_return IS NOT NULL
-    UNION ALL
-    SELECT symbol, trade_date, daily_return, flagged_round + 1, abs(daily_return - centre) > 5 * deviation
-    FROM screened JOIN (
-        SELECT symbol, avg(daily_return) FILTER (NOT is_flagged) AS centre,
-               stddev_samp(daily_return) FILTER (NOT is_flagged) AS deviation
-        FROM screened GROUP BY symbol
-        HAVING bool_or(is_flagged OR flagged_round = 0)
-           AND count(DISTINCT daily_return) FILTER (NOT is_flagged) > 1
-    ) USING (symbol)
-    WHERE NOT is_flagged
-)
-SELECT symbol, trade_date, daily_return, flagged_round FROM screened WHERE is_flagged
-"""
+PRICE_OUTLIER_SCREEN = SUSPECT_RETURNS

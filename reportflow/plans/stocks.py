@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.arithmetic import simple_return
 from reportflow.operators.benchmark import BENCHMARK
+from reportflow.operators.outliers import count_outliers
 from reportflow.operators.ranking import top_k_with_ties
 from reportflow.operators.returns import (
     TRADING_DAYS_PER_MONTH,
@@ -23,6 +24,7 @@ from reportflow.operators.returns import (
     symbol_history,
     trading_day_returns,
 )
+from reportflow.plans.prices import PriceStore
 from reportflow.runtime.scratch import output_folder
 from reportflow.runtime.sizing import reusable
 from reportflow.sources.stored import store
@@ -50,12 +52,15 @@ def daily_stock_report(
     output_dir: str | None = None,
     *,
     months: Sequence[int] = (1, 3, 6, 12),
+    prices_dir: str | None = None,
 ) -> DataFrame:
     """Every closing price with its trailing returns over months of 21 of the symbol's own trading days.
 
-    The report is stored as the table ``daily_stock_report``, which each run replaces.
+    The report is stored as the table ``daily_stock_report``, which each run replaces. With ``prices_dir``,
+    the output folder of ``daily_price_refresh``, it reads the prices stored there instead of the raw fetches.
     """
-    report = trading_day_returns(_prices(spark, data_dir), months)
+    prices = PriceStore(spark, prices_dir).prices.read().drop("fetched_at") if prices_dir else _prices(spark, data_dir)
+    report = trading_day_returns(prices, months)
     return store(report, f"{output_folder(spark, output_dir)}/daily_stock_report")
 
 
@@ -189,6 +194,9 @@ def stock_formula_report(spark: SparkSession, data_dir: str) -> DataFrame:
     volatility of the last 52 weeks' daily returns scaled to a year, the total and the compound annual
     return, and the deepest fall from a peak. An average needs its full number of days, and the annual
     return a year of history; otherwise they are null.
+
+    No price is left out. ``suspect_days`` counts the jumps that ``price_outlier_screen`` flags; unless it is 0,
+    the range, the volatility and the fall may come from a wrong price.
     """
     whole_history = symbol_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = running_performance(daily_returns(_prices(spark, data_dir))).withColumns(
@@ -220,6 +228,7 @@ def stock_formula_report(spark: SparkSession, data_dir: str) -> DataFrame:
         latest("cumulative_return").alias("total_return"),
         F.when(years >= 1, F.pow(latest("cumulative_return") + 1, 1 / years) - 1).alias("annual_return"),
         F.min("drawdown").alias("max_drawdown"),
+        count_outliers(F.collect_list("daily_return")).alias("suspect_days"),
     )
 
 

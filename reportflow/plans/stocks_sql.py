@@ -108,6 +108,27 @@ ranked AS (
 SELECT * FROM ranked WHERE return_rank <= 3
 """
 
+SUSPECT_RETURNS = f"""
+WITH RECURSIVE {CLOSING_PRICES},
+screened AS (
+    SELECT symbol, trade_date,
+           price / lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS daily_return,
+           0::BIGINT AS flagged_round, false AS is_flagged
+    FROM closes QUALIFY daily_return IS NOT NULL
+    UNION ALL
+    SELECT symbol, trade_date, daily_return, flagged_round + 1, abs(daily_return - centre) > 5 * deviation
+    FROM screened JOIN (
+        SELECT symbol, avg(daily_return) FILTER (NOT is_flagged) AS centre,
+               stddev_samp(daily_return) FILTER (NOT is_flagged) AS deviation
+        FROM screened GROUP BY symbol
+        HAVING bool_or(is_flagged OR flagged_round = 0)
+           AND count(DISTINCT daily_return) FILTER (NOT is_flagged) > 1
+    ) USING (symbol)
+    WHERE NOT is_flagged
+)
+SELECT symbol, trade_date, daily_return, flagged_round FROM screened WHERE is_flagged
+"""
+
 STOCK_FORMULA_REPORT = f"""
 WITH {CLOSING_PRICES},
 days AS (
@@ -126,8 +147,8 @@ SELECT symbol, trade_date AS as_of, price, day_return,
        stddev_samp(day_return) OVER last_year * sqrt(252) AS volatility_52w,
        growth - 1 AS total_return,
        CASE WHEN age >= 1 THEN pow(growth, 1 / age) - 1 END AS annual_return,
-       min(drawdown) OVER history AS max_drawdown
-FROM days
+       min(drawdown) OVER history AS max_drawdown, coalesce(suspects, 0) AS suspect_days
+FROM days LEFT JOIN (SELECT symbol, count(*) AS suspects FROM ({SUSPECT_RETURNS}) GROUP BY symbol) USING (symbol)
 WINDOW history AS (PARTITION BY symbol ORDER BY trade_date),
        last_year AS (PARTITION BY symbol ORDER BY trade_date RANGE INTERVAL 363 DAYS PRECEDING)
 QUALIFY lead(trade_date) OVER history IS NULL

@@ -8,7 +8,7 @@ A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +29,40 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class StoredTable:
-    """A table that each write replaces as a whole. Without a ``schema``, that of its files applies."""
+class NumberedWrites:
+    """The folder of a table, with a subfolder per write. Without a ``schema``, that of its files applies."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def _folders(self) -> list[str]:
+        names = Location(self.spark, self.path).children()
+        return [f"{self.path}/{name}" for name in names if _FOLDER_NAME.fullmatch(name)]
+
+    def _complete_writes(self) -> Iterator[str]:
+        """The folders that Spark has marked complete, newest first."""
+        return (folder for folder in reversed(self._folders()) if Location(self.spark, f"{folder}/_SUCCESS").exists())
+
+    def _write(self, rows: DataFrame, kind: str, *partition_by: str, **options: str | int) -> None:
+        taken = [int(_FOLDER_NAME.match(folder.rpartition("/")[2])[1]) for folder in self._folders()]
+        folder = f"{self.path}/{max(taken, default=0) + 1:08d}-{kind}"
+        writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+    def _scan(self, *folders: str | None) -> DataFrame:
+        paths = [literal_path(folder) for folder in folders if folder]
+        if self.schema is not None:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        if not paths:
+            raise FileNotFoundError(f"No table has been written at {self.path}.")
+        return self.spark.read.parquet(*paths)
+
+
+class StoredTable(NumberedWrites):
+    """A table that each write replaces as a whole."""
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
         full, changes = self._current()
@@ -66,34 +92,15 @@ class StoredTable:
         full, _ = self._current()
         return [folder for folder in self._folders() if full and folder < full]
 
-    def _folders(self) -> list[str]:
-        names = Location(self.spark, self.path).children()
-        return [f"{self.path}/{name}" for name in names if _FOLDER_NAME.fullmatch(name)]
-
     def _current(self) -> tuple[str | None, list[str]]:
         """The last complete full write, and the complete writes of changes since, oldest first."""
         changes = []
-        for folder in reversed(self._folders()):
-            if Location(self.spark, f"{folder}/_SUCCESS").exists():
-                if folder.endswith("full"):
-                    return folder, changes
-                changes.insert(0, folder)
+        for folder in self._complete_writes():
+            if folder.endswith("full"):
+                return folder, changes
+            changes.insert(0, folder)
         return None, changes
 
-    def _write(self, rows: DataFrame, kind: str, **options: str | int) -> None:
-        taken = [int(_FOLDER_NAME.match(folder.rpartition("/")[2])[1]) for folder in self._folders()]
-        folder = f"{self.path}/{max(taken, default=0) + 1:08d}-{kind}"
-        writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
-
-    def _scan(self, *folders: str | None) -> DataFrame:
-        paths = [literal_path(folder) for folder in folders if folder]
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        if not paths:
-            raise FileNotFoundError(f"No table has been written at {self.path}.")
-        return self.spark.read.parquet(*paths)
-
 
 class GrowingTable(StoredTable):
     """A table that takes batches, at a cost that depends on the batch alone.
@@ -107,7 +114,12 @@ class GrowingTable(StoredTable):
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "changes")
-        if self._needs_compaction():
+        if self._needs_compaction(self.COMPACT_AFTER_BATCHES):
+            self.compact()
+
+    def settle(self) -> None:
+        """End a run: spare the readers the pending batches, if they are worth a rewrite."""
+        if self._needs_compaction(1):
             self.compact()
 
     def compact(self) -> None:
@@ -118,10 +130,10 @@ class GrowingTable(StoredTable):
         full, batches = self._current()
         return self._scan(full, *batches)
 
-    def _needs_compaction(self) -> bool:
+    def _needs_compaction(self, min_batches: int) -> bool:
         """Rewriting a large table pays off only once the batches are a fair share of it, or very many."""
         full, batches = self._current()
-        if len(batches) < self.COMPACT_AFTER_BATCHES:
+        if len(batches) < min_batches:
             return False
         if full is None or len(batches) >= self.MAX_PENDING_BATCHES:
             return True
@@ -161,20 +173,25 @@ class KeyedTable(GrowingTable):
         """Remove all stored rows with the keys of ``rows``, up to their ``version`` if there is one."""
         self.append(rows.select(*self.keys, *self.version).distinct().withColumn("_deleted", F.lit(True)))
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now. With ``only``, a frame of distinct keys, no other key is merged or returned."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else lookup_join(rows, only, self.keys, "left_semi", nulls_match=True)
+
         full, folders = self._current()
         if not folders:
-            return self._scan(full)
+            return wanted(self._scan(full)) if full else self._scan()
         reader = self.spark.read.schema(StructType(list(self.schema)).add("_deleted", "boolean"))
         batches = [
             reader.parquet(literal_path(folder)).withColumn("_batch", F.lit(number))
             for number, folder in enumerate(folders)
         ]
-        changes = reduce(DataFrame.unionByName, batches)
+        changes = wanted(reduce(DataFrame.unionByName, batches))
         if full is None:
             return self._merge(changes)
 
-        stored, changed_keys = self._scan(full), changes.select(*self.keys).distinct()
+        stored, changed_keys = wanted(self._scan(full)), changes.select(*self.keys).distinct()
         if self.version:
             rivals = lookup_join(stored, changed_keys, self.keys, "left_semi", nulls_match=True)
             changes = changes.unionByName(rivals, allowMissingColumns=True)
