@@ -1,10 +1,12 @@
 """A document library, held as one row per upload. A file's highest ``upload_id`` is its current state."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import lookup_join
-from reportflow.operators.latest import latest_row
+from reportflow.operators.joins import unique_join
+from reportflow.runtime.sizing import reusable
 from reportflow.statement import Settings
 
 FILE = ("folder", "file_name")
@@ -16,9 +18,9 @@ def is_source(settings: Settings) -> Column:
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
-    """Each file's latest upload. The ids are found first, so no file content goes through an aggregate."""
-    latest = uploads.groupBy(*FILE).agg(F.max("upload_id").alias("upload_id")).select("upload_id")
-    return lookup_join(uploads, latest, ["upload_id"], "left_semi")
+    """Each file's latest upload. Superseded ids are usually few, so removing them leaves the contents in place."""
+    superseded = uploads.select("upload_id").join(_latest_ids(uploads), "upload_id", "left_anti")
+    return unique_join(uploads, superseded, "upload_id", "left_anti").select(*uploads.columns)
 
 
 def current_sources(uploads: DataFrame, settings: Settings, *columns: str | Column) -> DataFrame:
@@ -27,11 +29,17 @@ def current_sources(uploads: DataFrame, settings: Settings, *columns: str | Colu
     return current_uploads(sources).drop("folder")
 
 
-def fetch_files(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each distinct file named in ``wanted``, whether it is ``found`` and its latest upload."""
-    latest = latest_row(uploads, FILE, ["upload_id"])
-    fetched = wanted.select(*FILE).distinct().join(latest, list(FILE), "left")
-    return fetched.select(*FILE, F.col("upload_id").isNotNull().alias("found"), *uploads.drop(*FILE).columns)
+def fetch_files(
+    uploads: DataFrame, wanted: DataFrame, summarise: Callable[[DataFrame], DataFrame] = lambda files: files
+) -> DataFrame:
+    """For each distinct file named in ``wanted``, whether it is ``found`` and its latest upload.
+
+    The uploads are chosen by their names and ids alone. ``summarise`` then sees only the chosen ones.
+    """
+    located = reusable(wanted.select(*FILE).distinct().join(_latest_ids(uploads), list(FILE), "left"))
+    found = summarise(unique_join(uploads, located.select("upload_id").dropna(), "upload_id", "left_semi"))
+    fetched = found.unionByName(located.where(F.col("upload_id").isNull()), allowMissingColumns=True)
+    return fetched.select(*FILE, F.col("upload_id").isNotNull().alias("found"), *found.drop(*FILE).columns)
 
 
 def fingerprint(files: DataFrame) -> DataFrame:
@@ -39,3 +47,7 @@ def fingerprint(files: DataFrame) -> DataFrame:
     content = F.col("file_bytes")
     measures = {"size_bytes": F.length(content).cast("long"), "sha256": F.sha2(content, 256)}
     return files.withColumns(measures).drop("file_bytes")
+
+
+def _latest_ids(uploads: DataFrame) -> DataFrame:
+    return uploads.groupBy(*FILE).agg(F.max("upload_id").alias("upload_id"))

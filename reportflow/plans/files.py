@@ -39,10 +39,10 @@ def stage(sources: DataFrame, folder: str) -> DataFrame:
 def fetch_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file that a metadata request names, whether it exists, and the size and digest of its bytes.
 
-    Digests are taken during the scan, so no file content is shuffled.
+    Only the wanted uploads are hashed.
     """
     uploads = read_table(spark, data_dir, "library_files").select(*FILE, "upload_id", "file_bytes")
-    return fetch_files(fingerprint(uploads), read_table(spark, data_dir, "metadata_updates"))
+    return fetch_files(uploads, read_table(spark, data_dir, "metadata_updates"), fingerprint)
 
 
 def file_store_upsert(

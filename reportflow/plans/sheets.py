@@ -146,25 +146,21 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column name in any sheet: how full it is, its longest value and about how many it has.
 
     Counts and lengths are exact. Distinct values are estimated, so that only a sketch per name is shuffled.
-    Sheets are sparse, so rows are counted per sheet and only the filled cells are aggregated one by one.
     """
     rows = read_table(spark, data_dir, "sheet_rows")
     sheets = reusable(layouts(rows, from_row(HEADER_ROW, first_occurrences(F.col("cells"))).alias("names")))
     data = lookup_join(rows.where(F.col("row_idx") > HEADER_ROW), sheets, SHEET).where(is_data_row())
-    sizes = (
-        sheets.join(data.groupBy(*SHEET).count(), list(SHEET), "left")
-        .select(F.explode(F.array_compact("names")).alias("header_name"), "count")
-        .groupBy("header_name")
-        .agg(F.count("*").alias("sheet_count"), F.sum("count").alias("row_count"))
-    )
+    names = sheets.select(F.explode(F.array_compact("names")).alias("header_name"))
     contents = (
         data.select(F.inline(F.arrays_zip("names", "cells")).alias("header_name", "value"))
-        .dropna()
+        .where(F.col("header_name").isNotNull())
         .groupBy("header_name")
         .agg(
-            F.count("*").alias("filled_count"),
+            F.count("*").alias("row_count"),
+            F.count("value").alias("filled_count"),
             F.max(F.length("value")).cast("long").alias("max_length"),
             approx_distinct(F.col("value")).alias("approx_values"),
         )
     )
-    return sizes.join(contents, "header_name", "left").fillna(0, ["row_count", "filled_count", "approx_values"])
+    sheet_counts = names.groupBy("header_name").agg(F.count("*").alias("sheet_count"))
+    return sheet_counts.join(contents, "header_name", "left").fillna(0, ["row_count", "filled_count", "approx_values"])
