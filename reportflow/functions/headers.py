@@ -48,7 +48,12 @@ def first_occurrences(header: Column) -> Column:
 
 def positions_of(header: Column, names: Sequence[str]) -> Column:
     """For each of ``names``, its leftmost position in the header, counted from 1; 0 if absent."""
-    return F.transform(array_of(names), lambda name: F.array_position(header, name).cast("int"))
+
+    def search(bound: Column) -> Column:
+        return F.transform(array_of(names), lambda name: F.array_position(bound, name).cast("int"))
+
+    # Bound to a lambda's argument, a computed header is worked out once rather than once per name.
+    return F.transform(F.array(header), search)[0]
 
 
 def width_status(column_count: Column, expected: int) -> Column:

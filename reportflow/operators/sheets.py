@@ -68,18 +68,30 @@ def cut_footer(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     return with_layout(rows, header_row=header_row).where(survives_footer_cut()).drop("blank_row")
 
 
-def named_cells(rows: DataFrame, names: Sequence[str], *aggregates: Column, header_row: int = HEADER_ROW) -> DataFrame:
+def named_cells(
+    rows: DataFrame,
+    names: Sequence[str],
+    *aggregates: Column,
+    header_row: int = HEADER_ROW,
+    patterns: Sequence[str] | None = None,
+) -> DataFrame:
     """``with_layout``, plus ``values``: each row's cells under ``names``, wherever its sheet has them.
 
-    The leftmost column of a name counts, and a missing one gives null. Names are searched once per
-    sheet; the rows only receive their positions.
+    With ``patterns``, the header is cleaned first. The leftmost column of a name counts, and a missing one
+    gives null. Names are searched once per sheet; the rows only receive their positions.
     """
-    positions = from_row(header_row, positions_of(F.col("cells"), names)).alias("_positions")
+    header = F.col("cells") if patterns is None else clean_header(F.col("cells"), patterns)
+    positions = from_row(header_row, positions_of(header, names)).alias("_positions")
     values = F.array(*[F.expr(f"get(cells, _positions[{i}] - 1)") for i in range(len(names))])
     placed = with_layout(rows, positions, *aggregates, header_row=header_row)
     return placed.withColumn("values", values).drop("_positions")
 
 
+def cells_as_columns(names: Sequence[str]) -> list[Column]:
+    """The ``cells`` under ``names`` as a column each, named in lower case with underscores for spaces."""
+    return [F.expr(f"cells[{i}]").alias(name.lower().replace(" ", "_")) for i, name in enumerate(names)]
+
+
 def data_rows(rows: DataFrame, header_row: int = HEADER_ROW, **columns: str) -> DataFrame:
     """The rows between the header and the first blank row, with a column for each ``alias=header_name``."""
     named = named_cells(rows, list(columns.values()), header_row=header_row).where(is_data_row())

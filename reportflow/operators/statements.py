@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from reportflow.functions.cells import no_cells
 from reportflow.functions.headers import width_status
 from reportflow.operators.sheets import from_row, named_cells, survives_footer_cut
-from reportflow.statement import EXPECTED_COLUMNS, HEADER_ROW, TITLE_ROW, item_number
+from reportflow.statement import STATEMENT, TITLE_ROW, Layout, item_number
 
-# The leading rows that describe a statement: its title and its header.
-HEAD_ROWS = HEADER_ROW + 1
 
-
-def conform(rows: DataFrame) -> DataFrame:
-    """Cut each sheet's footer, put its ``cells`` under the expected columns and add its ``item_number``."""
+def conform(rows: DataFrame, layout: Layout = STATEMENT) -> DataFrame:
+    """Cut each sheet's footer, put its ``cells`` under the layout's columns and add its ``item_number``."""
     item = from_row(TITLE_ROW, item_number(F.col("cells"))).alias("item_number")
-    kept = named_cells(rows, EXPECTED_COLUMNS, item).where(survives_footer_cut())
+    named = named_cells(rows, layout.columns, item, header_row=layout.header_row, patterns=layout.special_characters)
+    kept = named.where(survives_footer_cut())
     return kept.withColumn("cells", F.col("values")).drop("sheet_name", "values", "blank_row")
 
 
@@ -34,19 +32,19 @@ def rejected(summaries: DataFrame) -> DataFrame:
     return summaries.where(F.col("status") != "ok").drop("head")
 
 
-def header_log(summaries: DataFrame, *columns: Column) -> DataFrame:
+def header_log(summaries: DataFrame, layout: Layout, *columns: Column) -> DataFrame:
     """Per accepted workbook, its item number, original header, how its width compares, and ``columns``.
 
     ``count_text`` is the log's two-character column count, which reads ``10`` for 100 columns;
     ``column_count`` is the exact one.
     """
-    column_count = F.size(head_row(HEADER_ROW)).cast("long")
+    column_count = F.size(head_row(layout.header_row)).cast("long")
     return accepted(summaries).select(
         "file_name",
         F.substring(column_count.cast("string"), 1, 2).alias("count_text"),
         item_number(head_row(TITLE_ROW)).alias("item_number"),
-        head_row(HEADER_ROW).alias("header"),
+        head_row(layout.header_row).alias("header"),
         column_count.alias("column_count"),
-        width_status(column_count, len(EXPECTED_COLUMNS)).alias("width_status"),
+        width_status(column_count, layout.expected_width).alias("width_status"),
         *columns,
     )

@@ -21,12 +21,13 @@ from reportflow.sources.workbook_reader import load_workbooks, sheet_rows
 from reportflow.sources.workbook_writer import Block, write_workbooks
 from reportflow.statement import (
     DEFAULT_SETTINGS,
-    EXPECTED_COLUMNS,
     HEADER_ROW,
+    STATEMENT,
     TARGET_COLUMN_WIDTH,
     TARGET_SHEETS,
     TARGET_SIZED_COLUMNS,
     TITLE_ROW,
+    Layout,
     Settings,
 )
 
@@ -38,7 +39,7 @@ log = logging.getLogger(__name__)
 TABLE_ROW = 2
 
 
-def publish_statements(statements: DataFrame, rows: DataFrame, target: str) -> DataFrame:
+def publish_statements(statements: DataFrame, rows: DataFrame, target: str, layout: Layout = STATEMENT) -> DataFrame:
     """Write a three-sheet workbook per statement, and return the receipts.
 
     ``statements`` has one row per ``file_name``, with its ``title``, original ``header`` and
@@ -46,7 +47,7 @@ def publish_statements(statements: DataFrame, rows: DataFrame, target: str) -> D
     second the original header and the third the row count.
     """
     data, original, summary = TARGET_SHEETS
-    statements = statements.withColumn("expected", array_of(EXPECTED_COLUMNS))
+    statements = statements.withColumn("expected", array_of(layout.columns))
     blocks = [
         Block(statements, data, ["title"], header=False),
         Block(statements, data, ["expected"], TABLE_ROW, header=False),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportflow.functions.headers import clean_header
 from reportflow.operators.library import current_sources
 from reportflow.operators.mappings import look_up
-from reportflow.operators.statements import HEAD_ROWS, conform, head_row, header_log, rejected
+from reportflow.operators.statements import conform, head_row, header_log, rejected
 from reportflow.plans.files import stage
 from reportflow.plans.publishing import publish_statements, with_row_count
 from reportflow.runtime.scratch import materialize, output_folder
@@ -18,7 +18,7 @@ from reportflow.sources.manifest import Manifest
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import read_workbooks, sheet_rows, summaries
-from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, SPECIAL_CHARACTERS, TITLE_ROW, Settings
+from reportflow.statement import DEFAULT_SETTINGS, STATEMENT, TITLE_ROW, Layout, Settings
 
 __all__ = ["scheduled_workbook_etl"]
 
@@ -26,7 +26,12 @@ log = logging.getLogger(__name__)
 
 
 def scheduled_workbook_etl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    layout: Layout = STATEMENT,
 ) -> DataFrame:
     """Stage, read, clean, check, look up, publish and tag every source workbook, and return the run log.
 
@@ -48,28 +53,28 @@ def scheduled_workbook_etl(
     log.info("Staging the files of %s that have %r in their name.", settings.source_folder, settings.name_text)
     staged = stage(sources, folder)
     without_bytes = sources.where(F.col("file_bytes").isNull())
-    decoded = materialize(read_workbooks(staged.unionByName(without_bytes), settings.data_sheet, HEAD_ROWS))
+    decoded = materialize(read_workbooks(staged.unionByName(without_bytes), settings.data_sheet, layout.head_rows))
     quarantined = store(rejected(summaries(decoded)), f"{folder}/quarantine")
 
-    rows = reusable(conform(sheet_rows(decoded)))
-    described = _describe(summaries(decoded), rows, read_table(spark, data_dir, "code_mappings"))
+    rows = reusable(conform(sheet_rows(decoded), layout))
+    described = _describe(summaries(decoded), rows, read_table(spark, data_dir, "code_mappings"), layout)
     statements = store(described, f"{folder}/statement_log")
 
     log.info("Publishing to %s/%s.", folder, settings.target_folder)
-    receipts = publish_statements(statements, rows, f"{folder}/{settings.target_folder}")
+    receipts = publish_statements(statements, rows, f"{folder}/{settings.target_folder}", layout)
     published = statements.join(written(receipts), "file_name", "left_semi")
     manifest = Manifest(spark, f"{folder}/target_manifest")
     manifest.tag(published, settings.target_folder, settings.code_field, F.col("metadata_code"))
     require_written(receipts)
 
     run_log = store(_run_log(statements, quarantined), f"{folder}/run_log")
-    _log_outcome(run_log)
+    _log_outcome(run_log, layout)
     return run_log
 
 
-def _describe(files: DataFrame, rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    statements = header_log(files, F.get(head_row(TITLE_ROW), 0).alias("title"))
-    statements = statements.withColumn("clean_header", clean_header(F.col("header"), SPECIAL_CHARACTERS))
+def _describe(files: DataFrame, rows: DataFrame, mapping: DataFrame, layout: Layout) -> DataFrame:
+    statements = header_log(files, layout, F.get(head_row(TITLE_ROW), 0).alias("title"))
+    statements = statements.withColumn("clean_header", clean_header(F.col("header"), layout.special_characters))
     return with_row_count(look_up(statements, "item_number", mapping, "metadata_code"), rows)
 
 
@@ -80,8 +85,8 @@ def _run_log(statements: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def _log_outcome(run_log: DataFrame) -> None:
-    is_published, has_wrong_width = F.col("status") == "published", F.col("column_count") != len(EXPECTED_COLUMNS)
+def _log_outcome(run_log: DataFrame, layout: Layout) -> None:
+    is_published, has_wrong_width = F.col("status") == "published", F.col("column_count") != layout.expected_width
     counts = run_log.agg(F.count_if(is_published), F.count_if(has_wrong_width), F.count_if(~is_published)).first()
     level = logging.WARNING if any(counts[1:]) else logging.INFO
     log.log(level, "Published %d statements, %d of them with too few or too many columns; rejected %d.", *counts)

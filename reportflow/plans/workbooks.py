@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import lookup_join
+from reportflow.operators.joins import lookup_join, unique_join
 from reportflow.operators.library import FILE, current_sources
-from reportflow.operators.statements import HEAD_ROWS, accepted, conform, head_row, header_log, rejected
+from reportflow.operators.sheets import cells_as_columns
+from reportflow.operators.statements import accepted, conform, head_row, header_log, rejected
 from reportflow.operators.versions import cell_changes
 from reportflow.runtime.scratch import materialize, output_folder
 from reportflow.sources.files import list_folder, require_written, write_files, written
 from reportflow.sources.stored import store
 from reportflow.sources.tables import read_table
 from reportflow.sources.workbook_reader import inspect_workbooks, load_workbooks, read_workbooks, sheet_rows, summaries
-from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, Settings
+from reportflow.statement import COSTED_STATEMENT, DEFAULT_SETTINGS, STATEMENT, Layout, Settings
 
 __all__ = [
     "ingest_folder",
@@ -65,50 +66,64 @@ def workbook_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_header_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    layout: Layout = STATEMENT,
 ) -> DataFrame:
     """Every source workbook's column count, item number and original header, stored as ``header_log``."""
     sources = current_sources(read_table(spark, data_dir, "library_files"), settings)
-    log = header_log(inspect_workbooks(sources, settings.data_sheet, HEAD_ROWS))
+    log = header_log(inspect_workbooks(sources, settings.data_sheet, layout.head_rows), layout)
     return store(log, f"{output_folder(spark, output_dir)}/header_log")
 
 
 def workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    layout: Layout = STATEMENT,
 ) -> DataFrame:
-    """Download the current source files to the folder ``downloads``, and load them as ``ingest_files`` does.
+    """Download the current source files to the folder ``downloads``, and load them into one table.
 
-    Only this run's downloads are read, so a file that has left the library does not come back.
+    The table ``statement_rows`` has a column for each wanted one, and every sheet down to its totals row.
+    ``ingest_quarantine`` lists the files that are unreadable or lack the data sheet, and ``width_warnings``
+    those loaded with too few or too many columns. Only this run's downloads are read, so a file that has left
+    the library does not come back.
     """
     folder = output_folder(spark, output_dir)
     sources = current_sources(read_table(spark, data_dir, "library_files"), settings)
     downloads = f"{folder}/downloads"
     receipts = write_files(sources.withColumn("file_bytes", F.coalesce("file_bytes", F.lit(b""))), downloads)
     require_written(receipts)
-    return ingest_files(written(receipts), downloads, folder, settings.data_sheet)
+    rows, _ = _load_statements(written(receipts), downloads, folder, settings.data_sheet, layout)
+    wide = rows.select("file_name", "row_idx", "item_number", *cells_as_columns(layout.columns))
+    return store(wide, f"{folder}/statement_rows")
 
 
 def ingest_folder(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    layout: Layout = COSTED_STATEMENT,
 ) -> DataFrame:
-    """Load the workbooks that lie in a folder and have the wanted text in their name, as ``ingest_files`` does."""
-    names = list_folder(spark, source_dir, settings.name_text)
-    return ingest_files(names, source_dir, output_folder(spark, output_dir), settings.data_sheet)
-
+    """Load the workbooks that lie as real files in the source folder and have the wanted text in their name.
 
-def ingest_files(names: DataFrame, source_dir: str, folder: str, sheet: str) -> DataFrame:
-    """Load the named statements into one table with the expected columns, each cut after its totals row.
-
-    Three tables in ``folder`` are replaced: ``statement_rows``, which is returned; ``ingest_quarantine``,
-    the files that are unreadable or lack ``sheet``; and ``width_warnings``, the files that were loaded
-    although they have too few or too many columns.
+    The source folder lies under the input folder. The table ``folder_rows`` gets every sheet down to its
+    totals row, with its ``cells`` under the wanted columns. ``ingest_quarantine`` and ``width_warnings`` are
+    as for ``workbook_ingest``. Returns the ``loaded`` rows, and one row for each ``rejected`` file.
     """
-    decoded = materialize(load_workbooks(names, source_dir, sheet, HEAD_ROWS))
-    store(rejected(summaries(decoded)), f"{folder}/ingest_quarantine")
-    store(header_log(summaries(decoded)).where(F.col("width_status") != "ok"), f"{folder}/width_warnings")
-    columns = [f"cells[{i}] AS {name.lower()}" for i, name in enumerate(EXPECTED_COLUMNS)]
-    rows = conform(sheet_rows(decoded)).selectExpr("file_name", "row_idx", "item_number", *columns)
-    return store(rows, f"{folder}/statement_rows")
+    folder, source_dir = output_folder(spark, output_dir), f"{data_dir}/{settings.source_folder}"
+    names = list_folder(spark, source_dir, settings.name_text)
+    rows, quarantined = _load_statements(names, source_dir, folder, settings.data_sheet, layout)
+    loaded = rows.select("file_name", "row_idx", F.lit("loaded").alias("status"), "cells")
+    refused = quarantined.select("file_name", F.lit("rejected").alias("status"))
+    return store(loaded, f"{folder}/folder_rows").unionByName(refused, allowMissingColumns=True)
 
 
 def workbook_version_changes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -119,9 +134,20 @@ def workbook_version_changes(spark: SparkSession, data_dir: str, *, settings: Se
     """
     uploads = _uploads(spark, data_dir, *FILE)
     revised = uploads.groupBy(*FILE).count().where(F.col("count") > 1).select(*FILE)
-    decoded = materialize(read_workbooks(lookup_join(uploads, revised, FILE, "left_semi"), settings.data_sheet))
+    ids = lookup_join(uploads.drop("file_bytes"), revised, FILE, "left_semi").select("upload_id")
+    decoded = materialize(read_workbooks(unique_join(uploads, ids, "upload_id", "left_semi"), settings.data_sheet))
     return cell_changes(accepted(summaries(decoded)), sheet_rows(decoded))
 
 
+def _load_statements(
+    names: DataFrame, source_dir: str, folder: str, sheet: str, layout: Layout
+) -> tuple[DataFrame, DataFrame]:
+    """The conformed rows of the named files, and the rejected files. Stores the latter and the width warnings."""
+    decoded = materialize(load_workbooks(names, source_dir, sheet, layout.head_rows))
+    quarantined = store(rejected(summaries(decoded)), f"{folder}/ingest_quarantine")
+    store(header_log(summaries(decoded), layout).where(F.col("width_status") != "ok"), f"{folder}/width_warnings")
+    return conform(sheet_rows(decoded), layout), quarantined
+
+
 def _uploads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "library_files").select("upload_id", *columns, "file_bytes")

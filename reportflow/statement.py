@@ -1,5 +1,6 @@
 """What a statement workbook looks like, and where the scheduled jobs find and put such files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -38,7 +39,36 @@ class Settings:
     code_field: str = "MetaDataCode"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How one kind of sheet is read.
+
+    The rows above ``header_row`` are skipped. ``columns`` are looked for once the ``special_characters``,
+    which are regular expressions, have been cleaned out of the header. A header that is not ``expected_width``
+    columns wide is reported, but still read.
+    """
+
+    layout_name: str = "statement"
+    header_row: int = HEADER_ROW
+    expected_width: int = len(EXPECTED_COLUMNS)
+    columns: Sequence[str] = EXPECTED_COLUMNS
+    special_characters: Sequence[str] = SPECIAL_CHARACTERS
+
+    @property
+    def head_rows(self) -> int:
+        """The number of leading rows that describe a sheet: from its title through its header."""
+        return self.header_row + 1
+
+
 DEFAULT_SETTINGS = Settings()
+STATEMENT = Layout()
+# Some senders add a cost centre, some put review lines above the header, and some attach a sheet of notes.
+COSTED_STATEMENT = Layout(columns=(*EXPECTED_COLUMNS, "Cost Centre"))
+KNOWN_LAYOUTS = (
+    COSTED_STATEMENT,
+    Layout("reviewed", header_row=3, columns=COSTED_STATEMENT.columns),
+    Layout("notes", expected_width=2, columns=("Topic", "Review Note")),
+)
 
 
 def item_number(title_cells: Column) -> Column:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.functions.headers import width_status
+from reportflow.operators.joins import lookup_join
 from reportflow.operators.latest import latest_row, latest_version
-from reportflow.operators.library import current_sources, is_source
-from reportflow.operators.statements import HEAD_ROWS, conform, head_row, rejected
+from reportflow.operators.library import is_source
+from reportflow.operators.statements import conform, head_row, rejected
 from reportflow.runtime.scratch import materialize
 from reportflow.sources.manifest import FIELD, REQUEST_ORDER
 from reportflow.sources.stored import KeyedTable
 from reportflow.sources.workbook_reader import inspect_workbooks, read_workbooks, sheet_rows, summaries
-from reportflow.statement import DEFAULT_SETTINGS, EXPECTED_COLUMNS, HEADER_ROW, Settings
+from reportflow.statement import DEFAULT_SETTINGS, STATEMENT, Layout, Settings
 from reportflow.streaming.runner import IncrementalJob
 
 __all__ = ["stream_header_alerts", "stream_metadata_fields", "stream_workbook_ingest"]
@@ -21,40 +22,53 @@ _QUARANTINE = "upload_id bigint, file_name string, status string, detail string"
 
 
 def stream_workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    layout: Layout = STATEMENT,
 ) -> DataFrame:
     """Keep the table ``conformed_rows`` current as source workbooks arrive or are uploaded again.
 
     A file's highest upload replaces all its earlier rows, whichever came first. Each upload is stored
     with a marker row that has no ``row_idx``, so one that is unreadable replaces them too, with nothing.
-    Such uploads are listed in ``conformed_rows_quarantine``.
+    Every such upload is listed in ``conformed_rows_quarantine``, also if a later one has mended the file.
     """
     job = IncrementalJob(spark, output_dir, "conformed_rows")
     rows = KeyedTable(spark, job.table, _CONFORMED_ROWS, ["file_name"], ["upload_id"], pick=latest_version)
     quarantine = KeyedTable(spark, f"{job.table}_quarantine", _QUARANTINE, ["upload_id"])
 
     def load(uploads: DataFrame) -> None:
-        decoded = materialize(read_workbooks(current_sources(uploads, settings), settings.data_sheet))
+        decoded = materialize(read_workbooks(uploads, settings.data_sheet))
         quarantine.upsert(rejected(summaries(decoded)))
-        markers = summaries(decoded).select("file_name", "upload_id")
-        rows.upsert(conform(sheet_rows(decoded)).unionByName(markers, allowMissingColumns=True))
+        markers = summaries(decoded).groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
+        current = lookup_join(sheet_rows(decoded), markers.select("upload_id"), ["upload_id"], "left_semi")
+        rows.upsert(conform(current, layout).unionByName(markers, allowMissingColumns=True))
 
-    job.for_each_batch(job.arrivals(data_dir, "library_files").where(is_source(settings)), load)
+    sources = job.arrivals(data_dir, "library_files").where(is_source(settings))
+    job.for_each_batch(sources.select("file_name", "upload_id", "file_bytes"), load)
+    rows.settle()
     return rows.read().where(F.col("row_idx").isNotNull())
 
 
 def stream_header_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    layout: Layout = STATEMENT,
 ) -> DataFrame:
     """Append to ``header_alerts`` each arriving source that is unreadable or has the wrong number of columns."""
     job = IncrementalJob(spark, output_dir, "header_alerts")
     uploads = job.arrivals(data_dir, "library_files").where(is_source(settings))
     files = uploads.select("upload_id", "file_name", "file_bytes")
-    inspected = inspect_workbooks(files, settings.data_sheet, HEAD_ROWS)
+    inspected = inspect_workbooks(files, settings.data_sheet, layout.head_rows)
     status = F.col("status")
-    column_count = F.when(status == "ok", F.size(head_row(HEADER_ROW)).cast("long"))
+    column_count = F.when(status == "ok", F.size(head_row(layout.header_row)).cast("long"))
     alert = (
-        F.when(status == "ok", width_status(column_count, len(EXPECTED_COLUMNS)))
+        F.when(status == "ok", width_status(column_count, layout.expected_width))
         .when(status == "no_bytes", "unreadable")
         .otherwise(status)
     )
