@@ -1,46 +1,47 @@
 """The trip, product and customer reports, kept current as rows arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.operators.trips import cancellation_counts, eligible_trips, is_cancelled, with_cancellation_rate
 from reportflow.plans.products import products_per_day
-from reportflow.sources.stored import GrowingTable, KeyedTable
+from reportflow.runtime.scratch import materialize
+from reportflow.sources.partitioned import PartitionedTable
+from reportflow.sources.stored import KeyedTable, StoredTable
 from reportflow.sources.tables import SCHEMAS, read_table
 from reportflow.streaming.runner import IncrementalJob
 
 __all__ = ["stream_cancellation_rate", "stream_customers_without_orders", "stream_daily_products"]
 
-_COUNTED_TRIPS = "trip_id bigint, day date, cancelled boolean"
-_DAILY_RATES = "day date, rated_trips bigint, cancelled_trips bigint, cancellation_rate double"
+_DAILY_RATES = "day date, rated_trips bigint, cancelled_trips bigint, cancellation_rate double, batch bigint"
 
 
 def stream_cancellation_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_cancellations`` current as trips arrive, late or for a second time.
 
-    ``daily_cancellations_trips`` remembers the trips counted so far. A batch adds its new trips to it
-    and recounts only the days that it touches. Unlike ``dropDuplicates`` on the stream, this collapses
-    copies before the shuffle and lets a client with very many trips be spread out.
+    ``daily_cancellations_trips`` remembers, by day, the trips counted so far. A batch looks only at its own
+    days there, and adds the counts of its new trips to the report. Unlike ``dropDuplicates`` on the stream,
+    this collapses copies before the shuffle and lets a client with very many trips be spread out.
 
     A trip's parties are judged by the user table as it is when the trip arrives.
     """
     job = IncrementalJob(spark, output_dir, "daily_cancellations")
-    counted = GrowingTable(spark, f"{job.table}_trips", _COUNTED_TRIPS)
-    report = KeyedTable(spark, job.table, _DAILY_RATES, ["day"])
+    counted = PartitionedTable(spark, f"{job.table}_trips", "trip_id bigint, day date", F.col("day"))
+    report = StoredTable(spark, job.table, _DAILY_RATES)
     users = read_table(spark, data_dir, "trip_users")
 
-    def add(batch: DataFrame) -> None:
-        is_touched = _is_among_days_of(batch)
-        trips = eligible_trips(batch, users, "day", "cancelled").select(*counted.schema.names)
-        counted.append(trips.join(counted.read().where(is_touched), "trip_id", "left_anti"))
-        counts = counted.read().where(is_touched).groupBy("day").agg(*cancellation_counts(F.col("cancelled")))
-        report.upsert(with_cancellation_rate(counts))
+    def add(batch: DataFrame, number: int) -> None:
+        trips = eligible_trips(batch, users, "day", "cancelled").select("trip_id", "day", "cancelled")
+        new_trips = materialize(trips.join(counted.read(counted.partitions_of(batch)), "trip_id", "left_anti"))
+        # In this order a repeated batch adds nothing: either its trips are known, or its days bear its number.
+        report.replace(_add_counts(report.read(), new_trips, number))
+        counted.append(new_trips)
 
     arrivals = job.arrivals(data_dir, "trips").select(
         "trip_id", "client_id", "driver_id", F.col("request_at").alias("day"), is_cancelled().alias("cancelled")
     )
-    job.for_each_batch(arrivals.where(F.col("day").isNotNull()), add)
-    return report.read()
+    job.for_each_numbered_batch(arrivals.where(F.col("day").isNotNull()), add)
+    return report.read().drop("batch")
 
 
 def stream_daily_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +70,10 @@ def stream_customers_without_orders(spark: SparkSession, data_dir: str, output_d
     return customers.read()
 
 
-def _is_among_days_of(batch: DataFrame) -> Column:
-    """A filter on ``day`` that reaches the scan. Its size is bounded by the calendar, whatever the batch's."""
-    days = [f"DATE '{row.day}'" for row in batch.select("day").distinct().select(F.col("day").cast("string")).collect()]
-    return F.expr(f"day IN ({', '.join(days)})") if days else F.lit(False)
+def _add_counts(report: DataFrame, trips: DataFrame, batch: int) -> DataFrame:
+    """The report, a row per calendar day, with a batch's trips added to the days that have not had them yet."""
+    added = trips.groupBy("day").agg(*cancellation_counts(F.col("cancelled"))).withColumn("batch", F.lit(batch))
+    due = added.join(report.where(F.col("batch") == batch), "day", "left_anti")
+    totals = [F.sum(name).alias(name) for name in ("rated_trips", "cancelled_trips")]
+    both = report.drop("cancellation_rate").unionByName(due)
+    return with_cancellation_rate(both.groupBy("day").agg(*totals, F.max("batch").alias("batch")))

@@ -39,10 +39,11 @@ def stream_trailing_returns(spark: SparkSession, data_dir: str, output_dir: str
     report = KeyedTable(spark, job.table, _trailing_returns(_recent_closes(fetches)).schema, ["symbol"])
 
     def advance(batch: DataFrame) -> None:
-        stored = report.read().select("symbol", F.col("recent").alias("stored"))
+        stored = report.read(batch.select("symbol").distinct()).select("symbol", F.col("recent").alias("stored"))
         report.upsert(_trailing_returns(_merge_closes(_recent_closes(batch).join(stored, "symbol", "left"))))
 
     job.for_each_batch(fetches, advance)
+    report.settle()
     return report.read().drop("recent")
 
 

@@ -4,13 +4,14 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import MapType
 
 from reportflow.runtime.location import Location, literal_path
-from reportflow.runtime.scratch import output_folder
+from reportflow.runtime.scratch import materialize, output_folder, passing_scratch
 from reportflow.runtime.session import temporary_settings
 from reportflow.runtime.sizing import is_small, shuffle_partitions
-from reportflow.sources.stored import StoredTable
 from reportflow.sources.tables import SCHEMAS, read_table, table_path
 
 # A backlog is worked off in at least this many batches, so that a restart repeats only part of it.
@@ -46,14 +47,13 @@ class IncrementalJob:
         self._state = f"{folder}/streams/{name}"
         is_mounted = Location(spark, folder).uri().startswith("file:")
         self._checkpoint_settings = _MOUNTED_CHECKPOINTS if is_mounted else {}
-        self._state_settings = _STATE_ON_DISK
         self._partitions = shuffle_partitions(spark)
 
     def arrivals(self, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream with its declared schema.
 
-        A table that is a folder is watched in place: each new file in it is an arrival. A table that is
-        a single file is a finished history, which is replayed.
+        A table that is a folder is watched in place: each new file in it is an arrival. Of a table that is
+        a single file, the rows that no earlier run has seen arrive. Rows that were taken out are not taken back.
         """
         source, rows = table_path(data_dir, name), read_table(self.spark, data_dir, name)
         if Location(self.spark, source).is_file():
@@ -65,30 +65,42 @@ class IncrementalJob:
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
         """Hand ``apply`` each batch's new rows or, for an aggregate, the groups that the batch changed."""
-        self._catch_up(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))
+        self.for_each_numbered_batch(stream, lambda batch, _: apply(batch))
+
+    def for_each_numbered_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """``for_each_batch`` with the batch's number, which stays the same if a restart delivers it again."""
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            with passing_scratch(self.spark):
+                apply(batch, number)
+
+        self._catch_up(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy))
 
     def append(self, stream: DataFrame) -> DataFrame:
         """Append the stream's rows to the job's table exactly once, and return the whole table."""
         self._catch_up(stream.writeStream.format("parquet").option("path", self.table))
         return self.spark.read.schema(stream.schema).parquet(literal_path(self.table))
 
-    def _replay(self, history: DataFrame) -> tuple[str, DataFrame]:
-        """Cut a history, once, into files that can arrive in turn. Returns their folder and their rows."""
-        pieces = StoredTable(self.spark, f"{self._state}/replay", history.schema)
-        cores, is_short = self.spark.sparkContext.defaultParallelism, is_small(history)
-        if not pieces.exists():
-            files = BACKLOG_BATCHES * (1 if is_short else cores)
-            pieces.replace(history, maxRecordsPerFile=math.ceil(history.count() / files))
-        rows = pieces.read()
-        # A finished history cannot grow, so its state is sized to it. Each partition costs files per batch.
+    def _replay(self, table: DataFrame) -> tuple[str, DataFrame]:
+        """Add the rows that the replay folder lacks, as files that can arrive in turn. Returns it and its rows.
+
+        Comparing rows rather than file dates notices every change, and also completes an interrupted copy.
+        """
+        folder, cores = f"{self._state}/replay", self.spark.sparkContext.defaultParallelism
+        reader, is_first_run = self.spark.read.schema(table.schema), not Location(self.spark, folder).exists()
+        with passing_scratch(self.spark):
+            unseen = table if is_first_run else _not_among(table, reader.parquet(literal_path(folder)))
+            if (count := unseen.count()) or is_first_run:
+                files = BACKLOG_BATCHES * (1 if is_small(unseen) else cores)
+                unseen.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(folder, mode="append")
+        rows = reader.parquet(literal_path(folder))
+        # The state of what fits in one file needs few partitions, and each of them costs files per batch.
         self._partitions = min(self._partitions, max(len(rows.inputFiles()), cores))
-        if is_short:
-            self._state_settings = {}
-        return pieces.current_folder(), rows
+        return folder, rows
 
     def _catch_up(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self._state}/checkpoint").trigger(availableNow=True)
-        defaults = {**self._checkpoint_settings, **self._state_settings}
+        defaults = {**self._checkpoint_settings, **_STATE_ON_DISK}
         settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
         settings["spark.sql.shuffle.partitions"] = str(self._partitions)
         # A stream takes its own copy of the session's settings when it starts.
@@ -100,6 +112,14 @@ class IncrementalJob:
             query.stop()
 
 
+def _not_among(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``exceptAll``, also for tables with maps, which Spark compares only as lists of entries."""
+    maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
+    as_lists = {name: F.map_entries(name) for name in maps}
+    unseen = rows.withColumns(as_lists).exceptAll(seen.withColumns(as_lists))
+    return materialize(unseen.withColumns({name: F.map_from_entries(name) for name in maps}))
+
+
 def _files_per_batch(files: int) -> int:
     """An even share of the backlog, or less if the last of its batches would otherwise stay empty."""
     even_share, leaves_one = math.ceil(files / BACKLOG_BATCHES), (files - 1) // (BACKLOG_BATCHES - 1)
