@@ -1,11 +1,17 @@
-"""The marketing campaign report."""
+"""What marketing campaigns cost, whom they won and what they earned."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.operators.campaigns import attribute_purchases, funnel
+from reportflow.operators.joins import join_on, lookup_join
 from reportflow.sources.tables import read_table
 
-__all__ = ["marketing_campaign_report"]
+__all__ = ["campaign_attribution", "campaign_funnel", "channel_monthly_spend", "marketing_campaign_report"]
+
+_FUNNEL_STEPS = ["viewed", "clicked", "signed_up", "purchased"]
 
 # The report's column for the count of each kind of event.
 EVENT_COUNTS = {"view": "views", "click": "clicks", "signup": "signups", "purchase": "purchases", "error": "errors"}
@@ -16,15 +22,16 @@ def marketing_campaign_report(spark: SparkSession, data_dir: str, *, campaign_pa
 
     An event's campaign stands at ``campaign_path`` in its JSON properties; events without one form a row
     of their own. An event that was delivered twice counts once. Revenue is the exact sum of the purchases'
-    values in cents, and a rate is null where its base is 0.
+    values in cents, and a rate is null where its base is 0. The columns from ``viewed`` on are a funnel:
+    they count the users who took each step after the one before it, not events.
     """
+    events = read_table(spark, data_dir, "events").withColumn("campaign", F.get_json_object("props", campaign_path))
     is_purchase = F.col("event_type") == "purchase"
     counts = list(EVENT_COUNTS.values())
     # Summing per user first gives reach and buyers without a distinct count over a whole campaign.
     per_user = (
-        read_table(spark, data_dir, "events")
-        .distinct()
-        .groupBy(F.get_json_object("props", campaign_path).alias("campaign"), "user_id")
+        events.distinct()
+        .groupBy("campaign", "user_id")
         .agg(
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
@@ -41,12 +48,78 @@ def marketing_campaign_report(spark: SparkSession, data_dir: str, *, campaign_pa
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
     )
     revenue = F.col("revenue").cast("double")
-    return campaigns.withColumns(
+    campaigns = campaigns.withColumns(
         {
-            "click_through_rate": F.try_divide("clicks", "views"),
-            "signup_rate": F.try_divide("signups", "clicks"),
             "conversion_rate": F.try_divide("buyers", "users_reached"),
             "average_order_value": F.try_divide(revenue, "purchases"),
             "revenue_per_user": F.try_divide(revenue, "users_reached"),
         }
     )
+    steps = funnel(events.withColumnRenamed("ts", "at"))
+    return join_on(campaigns, steps, ["campaign"], "left", nulls_match=True).fillna(0, _FUNNEL_STEPS)
+
+
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed campaign: the users who viewed, clicked, signed up and purchased in turn, and the cost of each.
+
+    A user counts at a step only after having taken those before it. A cost is the campaign's whole spend over
+    the users of that step, and null without any.
+    """
+    events = read_table(spark, data_dir, "campaign_events").dropna(subset="campaign_id")
+    steps = funnel(events.withColumnsRenamed({"campaign_id": "campaign", "event_at": "at"}))
+    campaigns = read_table(spark, data_dir, "campaigns").drop("start_date", "end_date")
+    costs = {
+        "cents_per_signup": F.try_divide("spend_cents", "signed_up"),
+        "cents_per_buyer": F.try_divide("spend_cents", "purchased"),
+    }
+    listed = campaigns.join(steps.withColumnRenamed("campaign", "campaign_id"), "campaign_id", "left")
+    return listed.fillna(0, _FUNNEL_STEPS).withColumns(costs)
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str, *, look_back_hours: int = 720) -> DataFrame:
+    """Credit every purchase to the campaigns that its buyer clicked before: the first, the last, or all equally.
+
+    Both ends of the look-back count, and clicks at one instant are ordered by their id. A purchase without
+    such a click goes to a null campaign, so each model adds up to all purchases and all revenue. An event
+    that was delivered twice counts once.
+    """
+    return attribute_purchases(read_table(spark, data_dir, "campaign_events"), timedelta(hours=look_back_hours))
+
+
+def channel_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend against revenue per channel and month, with each campaign's cost spread evenly over its days.
+
+    A purchase counts once, for its own campaign's channel and the month in which it was made. Campaigns
+    without a sound period, and purchases without a time, stand in a null month.
+    """
+    campaigns, month = read_table(spark, data_dir, "campaigns"), ["channel", "month_start"]
+    sales = (
+        read_table(spark, data_dir, "campaign_events")
+        .where(F.col("event_type") == "purchase")
+        .select("event_id", "campaign_id", "event_at", F.col("revenue_cents").cast("decimal(38,0)"))
+        .distinct()
+        .groupBy("campaign_id", F.trunc(F.to_date("event_at"), "month").alias("month_start"))
+        .agg(F.count("*").alias("purchases"), F.sum("revenue_cents").alias("revenue_cents"))
+    )
+    earned = lookup_join(sales, campaigns.select("campaign_id", "channel"), ["campaign_id"], "inner")
+    figures = ["campaign_count", "spend_cents", "purchases", "revenue_cents"]
+    both = _spend_by_month(campaigns).unionByName(earned, allowMissingColumns=True)
+    totals = both.groupBy(*month).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures])
+    spend = F.col("spend_cents")
+    return totals.withColumn("return_on_spend", F.when(spend > 0, F.col("revenue_cents") / spend))
+
+
+def _spend_by_month(campaigns: DataFrame) -> DataFrame:
+    """Campaigns of one duration are summed before dividing, so that refunds cancel their spend exactly."""
+    start, end, month = F.col("start_date"), F.col("end_date"), F.col("month_start")
+    months = F.when(start <= end, F.sequence(F.trunc(start, "month"), end, F.expr("INTERVAL 1 MONTH")))
+    all_days = F.when(month.isNull(), 1).otherwise(F.datediff(end, start) + 1)
+    overlap = F.datediff(F.least(end, F.last_day(month)), F.greatest(start, month)) + 1
+    own_days = F.when(month.isNull(), 1).otherwise(overlap)
+    spend = F.sum(F.col("spend_cents").cast("decimal(19,0)") * own_days).cast("double") / F.col("days")
+    return (
+        campaigns.withColumn("month_start", F.explode_outer(months))
+        .withColumn("days", all_days)
+        .groupBy("channel", "month_start", "days")
+        .agg(F.count("*").alias("campaign_count"), spend.alias("spend_cents"))
+    )

@@ -23,6 +23,13 @@ SCHEMAS = {
         "update_id bigint, folder string, file_name string, field_name string, field_value string, "
         "sent_at timestamp_ntz"
     ),
+    "campaigns": (
+        "campaign_id bigint, campaign_name string, channel string, spend_cents bigint, start_date date, end_date date"
+    ),
+    "campaign_events": (
+        "event_id bigint, campaign_id bigint, user_id bigint, event_type string, event_at timestamp_ntz, "
+        "revenue_cents bigint"
+    ),
     "events": ("event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"),
 }
 

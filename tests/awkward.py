@@ -19,7 +19,7 @@ NUMBERS = [None, "", " ", "12", " -3 ", "+4", "12 pcs", "1.5", "0.25", "1.", "1.
 
 def tables() -> dict[str, list[tuple]]:
     pick = random.Random(11).choice
-    return {**_staff(pick), **_trips(pick), **_shop(pick), **_prices(), **_sheets(pick), **_library(pick)}
+    return _staff(pick) | _trips(pick) | _shop(pick) | _prices() | _sheets(pick) | _library(pick) | _campaigns(pick)
 
 
 def _with_copies(rows):
@@ -72,6 +72,7 @@ def _prices():
         "FLAT": range(0, 200, 2),
         "A/B & é": range(25),
         "ONCE": [500],
+        "YEAR END": range(1440, 1530),
     }
     rows = []
     for symbol, offsets in calendars.items():
@@ -125,6 +126,8 @@ def _sheets(pick):
         *[("twice.xlsx", "Data", 2 + n, ["1.25", "7", *[None] * n]) for n in range(3)],
         ("headless.xlsx", "Data", 4, ["stray"]),
         ("notes.xlsx", "Notes", 0, ["no data sheet"]),
+        *[("kinds.xlsx", "Notes", *row) for row in enumerate([[], ["Review#Note", "Topic", "Column1"], ["a", "b"]])],
+        *[("kinds.xlsx", "Tie", *row) for row in enumerate([[], ["Topic"], [], ["Cost_Centre"], ["c"], [], [], ["d"]])],
     ]
     entries = [
         ("7", "first", "M7", "08"),
@@ -161,3 +164,18 @@ def _library(pick):
         for n in range(160)
     ]
     return {"library_files": uploads[35:] + uploads[:35], "metadata_updates": _with_copies(requests)}
+
+
+def _campaigns(pick):
+    days = [None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29), date(2024, 4, 15)]
+    channels, amounts = [None, "email", "Email", "video"], [None, 0, -701, 1009, 50_021]
+    campaigns = [(n, pick(TEXTS), pick(channels), pick(amounts), pick(days), pick(days)) for n in range(40)]
+    start, look_back, tick = datetime(2024, 1, 1), timedelta(hours=720), timedelta(microseconds=1)
+    times = [None, start, start + tick, start + look_back, start + look_back + tick, datetime(2024, 6, 1)]
+    kinds = [None, "Click", *["view", "click", "signup", "purchase"] * 2]
+    events = [
+        (n, pick([None, 99, 0, 0, 1, 2, 3]), pick([None, 1, 1, 1, *range(9)]), pick(kinds), pick(times), pick(amounts))
+        for n in range(400)
+    ]
+    events += [(400 + n, 0, 1, "purchase", start, 2**62) for n in range(3)]
+    return {"campaigns": campaigns, "campaign_events": _with_copies(events)}
