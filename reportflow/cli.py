@@ -6,6 +6,7 @@ A job's options are the keyword arguments of its function, and its help is that
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -24,10 +25,12 @@ from reportflow.plans import (
     prices,
     products,
     publishing,
+    routing,
     scheduled,
     sheets,
     spreads,
     staff,
+    stock_refresh,
     stocks,
     trips,
     workbooks,
@@ -38,8 +41,8 @@ from reportflow.streaming import library, reports, returns
 
 _MODULES = (
     *(staff, trips, customers, products, marketing),
-    *(prices, stocks, spreads, models),
-    *(files, metadata, workbooks, sheets, headers, items, publishing, scheduled),
+    *(prices, stock_refresh, stocks, spreads, models),
+    *(files, metadata, workbooks, sheets, routing, headers, items, publishing, scheduled),
     *(reports, returns, library),
 )
 
@@ -100,18 +103,24 @@ def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
 def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
     if dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
-            _add_option(command, field, type(value), value)
+            _add_option(command, field, get_type_hints(type(default))[field], value)
         return
     kind = next(iter(get_args(hint)), hint)
     command.add_argument(
         f"--{name.replace('_', '-')}",
-        type=date.fromisoformat if kind is date else kind,
+        type=_value_parser(kind),
         nargs="+" if get_origin(hint) is Sequence else None,
         default=default,
         help="default: %(default)s",
     )
 
 
+def _value_parser(kind: type) -> Callable[[str], object]:
+    if dataclasses.is_dataclass(kind):
+        return lambda text: kind(**json.loads(text))
+    return date.fromisoformat if kind is date else kind
+
+
 def _option_value(arguments: argparse.Namespace, name: str, default: object) -> object:
     if dataclasses.is_dataclass(default):
         return type(default)(**{field: getattr(arguments, field) for field in dataclasses.asdict(default)})
