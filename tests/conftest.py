@@ -44,10 +44,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample", "awkward", "awkward-large", "empty"])
 def data_dir(request):
-    """Run a test on the sample tables, on small awkward ones and on tables without rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    """Run a test on the sample tables, on awkward ones under both kinds of plan, and on tables without rows."""
+    tables, _, plans = request.param.partition("-")
+    if plans:
+        request.getfixturevalue("large_plans")
+    return request.getfixturevalue(f"{tables}_dir")
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ import pkgutil
 
 import pytest
 
-import reportflow
+from reportflow import plans, streaming
 from reportflow.cli import JOBS
 from reportflow.plans.staff_sql import DEPARTMENT_TOP_SALARIES
 from reportflow.sources.tables import register_views
@@ -14,7 +14,8 @@ from tests.support import assert_matches_sql
 # A job's statement is the constant of its name, in capitals, in a *_sql module.
 STATEMENTS = {
     name.lower(): sql
-    for module in pkgutil.walk_packages(reportflow.__path__, "reportflow.")
+    for package in (plans, streaming)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     if module.name.endswith("_sql")
     for name, sql in vars(importlib.import_module(module.name)).items()
     if name.lower() in JOBS
@@ -42,29 +43,6 @@ WITHOUT_SQL = {
     "workbook_version_changes",
 }
 
-# The jobs whose plan depends on a size check.
-SIZE_DEPENDENT = [
-    "customers_not_in_orders",
-    "daily_cancellation_rate",
-    "department_pay_summary",
-    "department_salary_ranks",
-    "department_top_salaries",
-    "file_metadata_update",
-    "file_store_upsert",
-    "footer_total_check",
-    "item_code_lookup",
-    "metadata_field_history",
-    "monthly_top_performers",
-    "monthly_top_products",
-    "select_wanted_columns",
-    "stream_cancellation_rate",
-    "stream_customers_without_orders",
-    "top_cancelling_drivers",
-    "trip_exclusion_audit",
-    "trip_party_flags",
-    "typed_rows_load",
-]
-
 
 def test_no_job_loses_its_statement_unnoticed():
     assert set(JOBS) - set(STATEMENTS) == WITHOUT_SQL
@@ -75,11 +53,6 @@ def test_job_matches_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_matches_sql(spark, awkward_dir, large_plans, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
-
-
 def test_the_tables_can_be_queried_with_spark_sql(spark, awkward_dir):
     assert "employees" in register_views(spark, awkward_dir)
     assert_matches_sql(spark.sql(DEPARTMENT_TOP_SALARIES), awkward_dir, DEPARTMENT_TOP_SALARIES)

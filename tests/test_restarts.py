@@ -13,13 +13,17 @@ from reportflow.plans.files import stage_source_files
 from reportflow.plans.files_sql import STAGE_SOURCE_FILES
 from reportflow.plans.metadata_sql import FILE_METADATA_UPDATE
 from reportflow.plans.prices import PriceStore
+from reportflow.plans.stock_refresh import StockReport
+from reportflow.plans.stock_refresh_sql import SCHEDULED_STOCK_REPORT
+from reportflow.plans.stocks_sql import DAILY_STOCK_REPORT
 from reportflow.sources import workbook_writer
 from reportflow.sources.files import write_each, write_files
 from reportflow.sources.manifest import Manifest
-from reportflow.sources.stored import StoredTable
+from reportflow.sources.stored import KeyedTable, NumberedWrites
 from reportflow.sources.tables import read_table
 from reportflow.statement import Settings
-from tests import awkward
+from reportflow.streaming.results_sql import STREAM_CANCELLATION_RATE
+from tests import awkward, handmade
 from tests.support import assert_matches_sql, assert_rows, deliver, run_sql, write_tables
 
 STREAMED_TABLES = {
@@ -42,14 +46,14 @@ def crash_after_write(monkeypatch):
     """Stop a job once, just after its n-th write: stored, but not yet recorded as done."""
 
     def arm(count):
-        write, remaining = StoredTable._write, iter(range(count - 1, -1, -1))
+        write, remaining = NumberedWrites._write, iter(range(count - 1, -1, -1))
 
         def write_then_crash(*arguments, **options):
             write(*arguments, **options)
             if next(remaining, None) == 0:
                 raise Crash
 
-        monkeypatch.setattr(StoredTable, "_write", write_then_crash)
+        monkeypatch.setattr(NumberedWrites, "_write", write_then_crash)
 
     return arm
 
@@ -73,6 +77,51 @@ def test_stream_resumes_after_a_crash(spark, awkward_dir, tmp_path, crash_after_
     assert sorted(output.glob("*/0*")) == written
 
 
+@pytest.mark.parametrize(("name", "table"), [*STREAMED_TABLES.items(), ("stream_header_alerts", "library_files")])
+def test_stream_takes_the_rows_that_a_single_file_gained(spark, awkward_dir, tmp_path, name, table):
+    job, tables, output = JOBS[name], awkward.tables(), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", **(tables | {table: tables[table][: len(tables[table]) // 4]}))
+    job(spark, data_dir, output)
+    write_tables(tmp_path / "in", **{table: tables[table]})
+    assert_rows(job(spark, data_dir, output), job(spark, awkward_dir).collect())
+
+    written = sorted(output.rglob("*.parquet"))
+    job(spark, data_dir, output)
+    assert sorted(output.rglob("*.parquet")) == written
+
+
+@pytest.mark.parametrize("deliveries", [[[0, 1]], [[1], [0]]])
+def test_a_broken_upload_is_quarantined_even_if_mended_at_once(spark, tmp_path, deliveries):
+    # The first upload is damaged on purpose, and made up for the test.
+    contents = [b"broken", handmade.workbook(Data=[[], ["Column1"], ["x"]])]
+    for ids in deliveries:
+        deliver(tmp_path, "library_files", [(n, awkward.SOURCE, "Report", None, None, contents[n]) for n in ids])
+    assert_rows(JOBS["stream_workbook_ingest"](spark, tmp_path, tmp_path / "out").select("upload_id"), [(1,)])
+    quarantine = KeyedTable(spark, tmp_path / "out/conformed_rows_quarantine", "upload_id bigint", ["upload_id"])
+    assert_rows(quarantine.read(), [(0,)])
+
+
+def test_a_crash_after_the_ledger_counts_no_trip_twice(spark, awkward_dir, tmp_path, crash_after_write):
+    crash_after_write(4)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        JOBS["stream_cancellation_rate"](spark, awkward_dir, tmp_path)
+    resumed = JOBS["stream_cancellation_rate"](spark, awkward_dir, tmp_path)
+    assert_matches_sql(resumed, awkward_dir, STREAM_CANCELLATION_RATE)
+
+
+def test_the_stock_job_resumes_after_a_crash_at_any_write(spark, awkward_dir, tmp_path, crash_after_write):
+    # A run has five writes. The first crash falls into the second run, and each later one gets a step further.
+    for count in (7, 3, 4, 5):
+        crash_after_write(count)
+        with pytest.raises(Crash):
+            JOBS["scheduled_stock_report"](spark, awkward_dir, tmp_path)
+    for _ in range(2):
+        logged = JOBS["scheduled_stock_report"](spark, awkward_dir, tmp_path)
+        assert_matches_sql(logged, awkward_dir, SCHEDULED_STOCK_REPORT)
+    report = StockReport(spark, tmp_path).report.read()
+    assert_matches_sql(report.select(report.columns[:7]), awkward_dir, DAILY_STOCK_REPORT)
+
+
 def test_alerts_are_not_appended_twice(spark, awkward_dir, tmp_path):
     expected = JOBS["stream_header_alerts"](spark, awkward_dir, tmp_path).collect()
     commits = sorted(tmp_path.glob("streams/*/checkpoint/commits/[0-9]*"))

@@ -2,23 +2,33 @@
 
 import inspect
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from reportflow.cli import JOBS
 from reportflow.operators.joins import lookup_join, not_in
+from reportflow.operators.library import current_sources
 from reportflow.operators.ranking import dense_rank, top_k_with_ties
 from reportflow.operators.returns import monthly_returns
-from reportflow.operators.sheets import cut_footer
+from reportflow.operators.sheets import cut_footer, headers
 from reportflow.operators.windows import RunningSum, over_groups
 from reportflow.runtime.session import temporary_settings
-from reportflow.runtime.sizing import check_broadcast
+from reportflow.runtime.sizing import check_broadcast, is_small
 from reportflow.sources.tables import read_table
+from reportflow.statement import DEFAULT_SETTINGS
+from tests.support import write_tables
 
 ROWS = 90_000
 # The jobs that decode workbooks or screen outliers, which Spark's own functions cannot do.
-NEED_PYTHON = {"metadata_code_audit", "price_outlier_screen", "workbook_sheet_rows", "workbook_titles"}
+NEED_PYTHON = {
+    "metadata_code_audit",
+    "price_outlier_screen",
+    "stock_formula_report",
+    "workbook_sheet_rows",
+    "workbook_titles",
+}
 # The jobs whose work is a loop rather than one plan.
 ITERATIVE = {"cancellation_risk_model", "resolve_replaced_codes", "symbol_return_clusters"}
 PURE_QUERIES = [
@@ -116,3 +126,34 @@ def test_a_broadcast_is_decided_by_measured_size(spark):
         assert not check_broadcast(large_input)[1]
         long_texts = large_input.where("id < 100").selectExpr("id", "repeat('x', 10000) AS text")
         assert not check_broadcast(long_texts)[1]
+
+
+def test_headers_that_compress_well_are_not_broadcast(spark, tmp_path):
+    names = "transform(sequence(1, 30), n -> 'Column' || n) AS cells"
+    sheets = spark.range(600_000).selectExpr("string(id) AS file_name", "'Data' AS sheet_name", "1L AS row_idx", names)
+    sheets.write.parquet(str(tmp_path / "sheet_rows.parquet"))
+    found = headers(read_table(spark, tmp_path, "sheet_rows"))
+    assert is_small(found) and not check_broadcast(found)[1]
+
+
+def test_a_library_in_one_large_row_group_is_decoded_on_all_cores(spark, tmp_path):
+    # The contents are noise, made up for the test.
+    uploads = [(n, "f", str(n), None, None, Random(n).randbytes(13_000)) for n in range(1000)]
+    decoded = JOBS["workbook_sheet_rows"](spark, write_tables(tmp_path, library_files=uploads))
+    assert largest_task_share(decoded) < 1.1 / spark.sparkContext.defaultParallelism
+
+
+def test_file_contents_are_filtered_at_the_scan_and_never_salted(spark, sample_dir, large_plans):
+    sources = current_sources(read_table(spark, sample_dir, "library_files"), DEFAULT_SETTINGS)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        text = plan(sources.where("file_bytes IS NULL"))
+    assert "IsNull(file_bytes)" in text and "_salt" not in text
+
+
+def test_only_wanted_files_are_hashed(spark, sample_dir, either_plan):
+    text = plan(JOBS["fetch_files_by_name"](spark, sample_dir))
+    assert text.rindex("sha2(") < text.index("LeftSemi")
+
+
+def test_the_column_profile_joins_the_rows_once(spark, sample_dir, large_plans):
+    assert plan(JOBS["approx_column_profile"](spark, sample_dir)).count("SortMergeJoin [file_name") == 1

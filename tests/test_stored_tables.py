@@ -1,5 +1,6 @@
 """Stored tables under rewrites, late batches and writes that stop halfway."""
 
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reportflow.operators.latest import latest_version
-from reportflow.runtime.scratch import materialize, shared_folder
+from reportflow.plans.prices import PriceStore
+from reportflow.runtime.location import Location
+from reportflow.runtime.scratch import materialize, passing_scratch, shared_folder
+from reportflow.sources.partitioned import PartitionedTable
 from reportflow.sources.stored import GrowingTable, KeyedTable, StoredTable, store
-from tests.support import assert_rows, frame
+from reportflow.streaming.reports import stream_cancellation_rate
+from tests.support import assert_rows, deliver, frame, write_tables
 
 SCHEMA = "key string, version int, value string"
 
 
+def spoil_files(folder, pattern):
+    """Overwrite files with bytes made up for the test, so that any job which opens them fails."""
+    assert [path.write_bytes(b"spoilt") for path in folder.glob(pattern)]
+
+
 def test_a_table_can_be_replaced_from_its_own_rows_and_cleared(spark, tmp_path):
     first = store(spark.range(3), tmp_path)
     assert_rows(store(first.where("id > 1"), tmp_path), [(2,)])
@@ -98,6 +108,53 @@ def test_changes_are_folded_in_once_they_add_up(spark, tmp_path, monkeypatch):
     assert_rows(spark.read.parquet(table.current_folder()), [("a", 3, "x")])
 
 
+def test_a_read_can_be_limited_to_some_keys(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(frame(spark, [("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")], SCHEMA))
+    table.settle()
+    assert table.current_folder()
+    table.upsert(frame(spark, [("b", 2, "y"), ("c", 2, "y")], SCHEMA))
+    assert_rows(table.read(frame(spark, [("a",), ("b",)], "key string")), [("a", 1, "x"), ("b", 2, "y")])
+
+
+def test_partitions_are_replaced_and_appended_to_one_by_one(spark, tmp_path):
+    table = PartitionedTable(spark, tmp_path / "[t]", SCHEMA, F.col("version"))
+    table.append(frame(spark, [("a", 1, "kept"), ("b", 2, "replaced")], SCHEMA))
+    table.replace(frame(spark, [("c", 2, "new")], SCHEMA))
+    table.append(frame(spark, [("d", 2, "added")], SCHEMA))
+    table.replace(frame(spark, [], SCHEMA))
+    assert_rows(table.read(), [("a", 1, "kept"), ("c", 2, "new"), ("d", 2, "added")])
+    assert_rows(table.read({"1", "3"}), [("a", 1, "kept")])
+
+
+def test_a_day_of_prices_neither_reads_nor_rewrites_other_months(spark, tmp_path):
+    prices = PriceStore(spark, tmp_path)
+    history = [("A", date(2024, month, 1), 1.0, datetime(2024, 4, 1)) for month in (1, 2, 3)]
+    prices.refresh(frame(spark, history, "daily_prices"))
+    spoil_files(tmp_path, "prices/*/part=2024-0[13]-01/*.parquet")
+    prices.refresh(frame(spark, [("A", date(2024, 2, 2), 2.0, datetime(2024, 4, 2))], "daily_prices"))
+    assert [path.name for path in tmp_path.glob("prices/00000002-full/part=*")] == ["part=2024-02-01"]
+    assert_rows(prices.prices.read({"2024-02-01"}).select("price"), [(1.0,), (2.0,)])
+
+
+def test_a_day_of_trips_reads_no_other_day_of_the_ledger(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", trip_users=[(1, "No", "client"), (1, "No", "driver")])
+    trips = [(n, 1, 1, 1, "completed", date(2013, 10, day)) for n, day in enumerate([1, 2, 2])]
+    deliver(data_dir, "trips", trips[:2])
+    stream_cancellation_rate(spark, data_dir, tmp_path)
+    spoil_files(tmp_path, "daily_cancellations_trips/*/part=2013-10-01/*.parquet")
+    deliver(data_dir, "trips", trips[1:])
+    assert_rows(stream_cancellation_rate(spark, data_dir, tmp_path).select("rated_trips"), [(1,), (2,)])
+
+
+def test_passing_results_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with passing_scratch(spark):
+        passing = materialize(lasting).inputFiles()
+    assert passing and not any(Location(spark, path).exists() for path in passing)
+    assert lasting.count() == materialize(lasting).count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in path for path in materialize(spark.range(3)).inputFiles())

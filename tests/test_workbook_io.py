@@ -2,6 +2,7 @@
 
 import io
 import math
+import zipfile
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from reportflow.operators.mappings import look_up
 from reportflow.plans.workbooks import ingest_folder
 from reportflow.sources import xlsx
-from reportflow.sources.files import list_folder, read_files, require_written, stored_name, write_files, written
-from reportflow.sources.workbook_reader import inspect_workbooks, load_sheet, read_workbooks, sheet_rows
+from reportflow.sources.files import Folder, list_folder, read_files, require_written, stored_name, write_files, written
+from reportflow.sources.stored import StoredTable
+from reportflow.sources.workbook_reader import inspect_workbooks, load_sheet, read_workbooks, sheet_rows, summaries
 from reportflow.sources.workbook_writer import Block, write_workbooks
+from reportflow.statement import Settings
 from tests import handmade
 from tests.support import assert_rows, frame
 
@@ -57,7 +60,11 @@ def test_damaged_files_are_described_and_do_not_stop_the_others(spark):
     # These files are damaged on purpose, and made up for the test.
     sound = handmade.workbook(Data=[["a"]] * 900)
     first_row = '<row r="1"><c r="A1"><v>1</v></c></row>'
+    many_rows, bad_string = "<row><c><v>1</v></c></row>" * 50, '<row><c t="s"><v>99</v></c></row>'
     files = {
+        "late bad string": (handmade.workbook_of_xml({"Data": many_rows + bad_string}), "unreadable"),
+        "late stray row": (handmade.workbook_of_xml({"Data": many_rows + first_row}), "unreadable"),
+        "bad string elsewhere": (handmade.workbook_of_xml({"Data": first_row, "Notes": bad_string}), "unreadable"),
         "sound": (sound, "ok"),
         "null": (None, "no_bytes"),
         "empty": (b"", "no_bytes"),
@@ -71,6 +78,9 @@ def test_damaged_files_are_described_and_do_not_stop_the_others(spark):
     source = frame(spark, [(name, content) for name, (content, _) in files.items()], FILES)
     expected = [(name, status) for name, (_, status) in files.items()]
     assert_rows(inspect_workbooks(source, "Data", 1).select("file_name", "status"), expected)
+    assert_rows(summaries(read_workbooks(source, "Data")).select("file_name", "status"), expected)
+    of_any_sheet = [(name, status.replace("no_data_sheet", "ok")) for name, status in expected]
+    assert_rows(summaries(read_workbooks(source)).select("file_name", "status"), of_any_sheet)
     assert_rows(sheet_rows(read_workbooks(source, "Data")).groupBy("file_name").count(), [("sound", 900)])
 
 
@@ -89,6 +99,20 @@ def test_a_file_that_breaks_after_many_rows_gives_none_of_them(spark):
     assert_rows(decoded.select("file_name", "row_idx"), [("long", row_idx) for row_idx in range(9000)])
 
 
+def test_a_sheet_beyond_the_plain_zip_limit_is_written(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10_000)
+    stream, row = io.BytesIO(), "<row><c><v>1</v></c></row>"
+    xlsx.write_sheets(stream, [("Short", [row]), ("Long", [row] * 5000)])
+    assert read_whole(stream.getvalue()) == {"Short": [["1"]], "Long": [["1"]] * 5000}
+    assert zipfile.ZipFile(stream).getinfo("xl/worksheets/sheet1.xml").extract_version < zipfile.ZIP64_VERSION
+
+
+def test_any_failed_write_leaves_no_partial_file(tmp_path):
+    with pytest.raises(ZeroDivisionError):
+        Folder.at(tmp_path.as_uri()).write("a.xlsx", lambda stream: stream.write(b"half") / 0)
+    assert not list(tmp_path.iterdir())
+
+
 def test_blocks_keep_their_sheets_offsets_and_types(spark, tmp_path, either_plan):
     table = frame(
         spark,
@@ -193,12 +217,18 @@ def test_listing_is_literal_case_sensitive_and_flat(spark, tmp_path):
 
 def test_ingest_from_a_folder(spark, tmp_path):
     source = tmp_path / "source"
-    source.mkdir()
-    content = handmade.workbook(Data=[["1234567 x"], ["Column2", "Column1"], ["b", "a"], [], ["sum"], ["note"]])
-    for name in ["_Report.xlsx", "Forecast.xlsx"]:
-        (source / name).write_bytes(content)
-    loaded = ingest_folder(spark, source, tmp_path / "out").where("item_number = '1234567'")
-    assert_rows(loaded.select("row_idx", "column1", "column2"), [(2, "a", "b"), (3, None, None), (4, None, "sum")])
+    (source / "Archive").mkdir(parents=True)
+    lines = [["1234567 x"], ["Column2", "Column1", "Cost_#Centre"], ["b", "a", "c"], [], ["sum"], ["note"]]
+    for name in ["_Report [1] 5%.xlsx", "Forecast.xlsx", "Archive/Report.xlsx"]:
+        (source / name).write_bytes(handmade.workbook(Data=lines))
+    (source / "Empty Report").touch()
+    expected = [(2, "loaded", "a", "b", "c"), (3, "loaded", None, None, None), (4, "loaded", None, "sum", None)]
+    for _ in range(2):
+        loaded = ingest_folder(spark, tmp_path, tmp_path / "out", settings=Settings(source_folder="source"))
+        picked = loaded.selectExpr("row_idx", "status", "cells[0]", "cells[1]", "cells[30]")
+        assert_rows(picked, [*expected, (None, "rejected", None, None, None)])
+    warnings = StoredTable(spark, tmp_path / "out" / "width_warnings").read()
+    assert_rows(warnings.select("file_name", "column_count"), [("_Report [1] 5%.xlsx", 3)])
 
 
 def test_one_sheet_loads_with_named_columns_and_serves_as_a_mapping(spark, tmp_path):
