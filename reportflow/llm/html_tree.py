@@ -16,7 +16,7 @@ _LAYOUT_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section table td th tr".split()
 )
 # Elements whose content is no text of the page.
-_OPAQUE_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+_OPAQUE_TAGS = "audio|button|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
 _LINE_BREAKS = frozenset(["br", "hr"])
 # The open elements that a start tag ends, beside a paragraph.
 _IMPLIED_ENDS = {
@@ -29,7 +29,7 @@ _MAX_DEPTH = 100
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|({'|'.join(_OPAQUE_TAGS)})(?=[\s>/]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|({_OPAQUE_TAGS})(?=[\s>/]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.I | re.S,

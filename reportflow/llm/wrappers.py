@@ -20,6 +20,7 @@ _FURNITURE_NAMES = frozenset(
     "notice pager pagination popup promo recommended related replies reply share sharing side sidebar social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # More siblings than this with one label are a list, and share a slot.
 _LIST_SIBLINGS = 8
@@ -28,26 +29,34 @@ _MIN_PAGES_FOR_BLOCK = 5
 _CONSTANT_SHARE = 0.9
 _LINK_SHARE = 0.8
 _REGION_SHARE = 0.7
+_TITLED_REGION_SHARE = 0.4
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
     """The content of each page of one site, a line per block. The trees are pruned in place."""
+    for page in pages:
+        _prune(page, sum(len(node.text) for node in page.walk()), in_article=False)
+    return ["\n".join(text for _, text in sorted(blocks)) for blocks in _content_blocks(pages)]
+
+
+def _content_blocks(pages: Sequence[Node]) -> list[list[tuple[int, str]]]:
+    """The place and the text of each page's content blocks, by a wrapper induced from all the pages."""
     wrapper, witnesses = Slot(("body", ())), {}
     for number, page in enumerate(pages):
-        _prune(page, sum(len(node.text) for node in page.walk()), in_article=False)
         # Copies of a page would make its article look constant, so only the first one bears witness.
         witnesses.setdefault(tuple(node.text for node in page.walk() if node.text), number)
         slots = Slot.of([page], number)
         wrapper.absorb(slots, match_trees(wrapper, slots)[1])
     wrapper.judge(frozenset(witnesses.values()))
+    blocks = _blocks_by_page(_content_slots(wrapper))
 
-    chosen = _blocks_by_page(_content_slots(wrapper))
-    # A page that has nothing in the site's usual region keeps its varying text, wherever that stands.
-    elsewhere = _blocks_by_page(wrapper.leaves()) if len(chosen) < len(pages) else {}
-    return [
-        "\n".join(text for _, text in sorted(chosen.get(number) or elsewhere.get(number, ())))
-        for number in range(len(pages))
-    ]
+    # Pages whose varying text all lies elsewhere have another layout, and so get a wrapper of their own.
+    others = sorted(_blocks_by_page(wrapper.leaves()).keys() - blocks.keys()) if len(blocks) < len(pages) else []
+    if len(others) == len(pages):
+        blocks = _blocks_by_page(wrapper.leaves())
+    elif others:
+        blocks.update(zip(others, _content_blocks([pages[number] for number in others]), strict=True))
+    return [blocks[number] for number in range(len(pages))]
 
 
 class Slot:
@@ -163,7 +172,13 @@ def _content_slots(wrapper: Slot) -> Iterator[Slot]:
 
 
 def _dominant_child(region: Slot) -> Slot | None:
-    layout = (child for child in region.children if child.tag not in FLOW_TAGS)
+    """The child with most of the weight. Less will do for one that holds the title and is no mere section."""
+    labels = Counter(child.label for child in region.children)
+    layout = [child for child in region.children if child.tag not in FLOW_TAGS]
+    for child in layout:
+        title = sum(heading.weight for heading in child.outermost("h1"))
+        if title and labels[child.label] == 1 and child.weight - title > _TITLED_REGION_SHARE * region.weight:
+            return child
     return next((child for child in layout if child.weight > _REGION_SHARE * region.weight), None)
 
 
@@ -179,14 +194,16 @@ def _prune(node: Node, page_chars: int, *, in_article: bool) -> None:
     node.children = [child for child in node.children if not _is_furniture(child, page_chars, in_article)]
     for child in node.children:
         if child.children:
-            _prune(child, page_chars, in_article=in_article or child.tag == "article")
+            _prune(child, page_chars, in_article=in_article or child.tag in ("article", "main"))
 
 
 def _is_furniture(node: Node, page_chars: int, in_article: bool) -> bool:
-    is_page_header = not in_article and (node.tag == "header" or "header" in node.names)
+    is_header = node.tag == "header" or "header" in node.names
+    is_page_header = is_header and not in_article and _ARTICLE_NAMES.isdisjoint(node.names)
     if not is_page_header and node.tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(node.names):
         return False
     # Some sites wrap everything in a form, or in an element with a name like "has-sidebar".
     inside = list(node.walk())
     tags = {part.tag for part in inside}
-    return "main" not in tags and not ("h1" in tags and 2 * sum(len(part.text) for part in inside) > page_chars)
+    holds_most = 2 * sum(len(part.text) for part in inside) > page_chars
+    return not ("main" in tags or ("h1" in tags and (holds_most or "article" in tags)))

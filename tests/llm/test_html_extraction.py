@@ -27,6 +27,10 @@ LAYOUTS = {
         "<div>Welcome to the site, where all is said at length.</div><div><a href=/a>{noise}</a></div>"
         "<div><h1>{title}</h1><div>{body}<p>Thanks for reading.</p></div></div><div>Page {number}</div>"
     ),
+    "obscure": (
+        "<div class=qa><div class=zx><div class=post-header><h1>{title}</h1></div>{body}</div>"
+        "<div class=kw><div><p>{noise} {noise} {noise} {noise}</div><div><p>{noise} {noise} {noise}</div></div></div>"
+    ),
     "table": "<form><table><tr><td>Our motto<td><h1>{title}</h1>{body}<tr><td>Seen {number} times</table></form>",
 }
 
@@ -36,7 +40,8 @@ def site(layout, size):
     for number in range(size):
         blocks = [prose(10 * number + block, 30 if block else 4) for block in range(3 + number % 4)]
         body = "".join(f"<p>{block}</p>" for block in blocks[1:])
-        yield LAYOUTS[layout].format(title=blocks[0], body=body, noise=prose(-number, 9), number=number), "\n".join(blocks)
+        markup = LAYOUTS[layout].format(title=blocks[0], body=body, noise=prose(-number, 9), number=number)
+        yield markup, "\n".join(blocks)
 
 
 def extract(*markup):
@@ -75,6 +80,11 @@ def test_template_goes_and_articles_stay(layout):
     assert extract(*markup) == list(articles)
 
 
+def test_a_second_layout_on_a_host_gets_its_own_wrapper():
+    markup, articles = zip(*site("semantic", 24), *site("unmarked", 5), strict=True)
+    assert extract(*markup) == list(articles)
+
+
 def test_copies_and_common_lines_are_not_taken_for_template():
     articles = [f"{prose(n, 20)}\nA common line." if n % 3 else prose(n, 20) for n in [0] * 20 + list(range(9))]
     assert extract(*["<div><p>" + article.replace("\n", "<p>") for article in articles]) == articles
@@ -105,8 +115,8 @@ def test_hosts_of_all_sizes_and_odd_rows(spark):
         for number, (markup, article) in enumerate(site(layout, size))
     ]
     long = prose(0, 100_000)
-    cases += [(None, None, "<p>a", "a"), (1, "no host", None, ""), (2, "http://x/", "", ""), (3, "http://x/", long, long)]
-    cases += cases[:3]
+    cases += [(None, None, "<p>a", "a"), (1, "no host", None, ""), (2, "http://x/", "", "")]
+    cases += [(3, "http://x/", long, long), *cases[:3]]
     extracted = extract_main_text(with_clashing_columns(pages(spark, [case[:3] for case in cases])))
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
     assert extract_main_text(pages(spark, [])).isEmpty()
