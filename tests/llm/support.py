@@ -40,7 +40,8 @@ ODD_TEXTS = [
     prose(1, 60_000),
 ]
 # Null, negative, huge and repeated ids.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(2, 30)), (-5, prose(3, 30)), (2**62, prose(4, 30)), *[(40, prose(5, 30))] * 2]
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(2, 30)), (-5, prose(3, 30)), (2**62, prose(4, 30))]
+ODD_ROWS += [(40, prose(5, 30))] * 2
 
 # Names that the operators use for results or on the way, and one that needs quoting.
 CLASHING_NAMES = (

@@ -56,6 +56,9 @@ def test_the_automaton_reports_every_window_with_the_longest_match(items, words,
     def occurs(run, item):
         return any(item[at : at + len(run)] == run for at in range(len(item)))
 
+    def longest_match(stop):
+        return max(stop - at for at in range(stop) if any(occurs(words[at:stop], item) for item in items))
+
     automaton = SuffixAutomaton.of(items, window)
     found = {
         (position, matched, item)
@@ -63,7 +66,7 @@ def test_the_automaton_reports_every_window_with_the_longest_match(items, words,
         for item in automaton.windows[state][width]
     }
     expected = {
-        (stop - 1, max(stop - at for at in range(stop) if any(occurs(words[at:stop], other) for other in items)), number)
+        (stop - 1, longest_match(stop), number)
         for number, item in enumerate(items)
         for stop in range(min(window, len(item)), len(words) + 1)
         if occurs(words[stop - min(window, len(item)) : stop], item)
@@ -105,7 +108,7 @@ def test_spans_are_cut_until_nothing_matches(spark):
 
 
 def test_odd_rows_and_odd_items(spark):
-    items = [(1, None), (2, " ?! "), (None, "one"), (3, "again again"), (3, "again again"), (4, prose(1, 60_000)[-200:])]
+    items = [(1, None), (2, " ?! "), (None, "one"), *[(3, "again again")] * 2, (4, prose(1, 60_000)[-200:])]
     found = find_contamination(with_clashing_columns(documents(spark, ODD_ROWS)), benchmark(spark, items))
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), overlaps(ODD_ROWS, items))
     assert found.where("n_hit = 0 AND NOT (kept AND clean_text <=> text AND earlier = 'extra')").isEmpty()

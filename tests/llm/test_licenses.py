@@ -34,7 +34,8 @@ def all_matches(text, templates, min_percent):
         for template in templates:
             wanted = words_of(template.text)
             tokens = set(pairwise(wanted))
-            places = [at for at in range(first, first + STRIDE) if template.verbatim and words[at : at + len(wanted)] == wanted]
+            starts = range(first, first + STRIDE) if template.verbatim else ()
+            places = [at for at in starts if words[at : at + len(wanted)] == wanted]
             if places or (not template.verbatim and 100 * len(block & tokens) >= min_percent * len(tokens)):
                 matches.append((first, template.label, len(block & tokens) / len(tokens), places))
     return sorted(matches)

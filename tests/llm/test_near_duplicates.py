@@ -118,7 +118,7 @@ def test_odd_rows_and_the_threshold_itself(spark):
 
 def test_dropping_keeps_one_row_of_each_group(spark):
     text = prose(0, 50)
-    rows = [(2, text), (2, text), (3, text.upper().replace("É", "é").replace("Ñ", "ñ")), (None, text), (4, None), (5, "")]
+    rows = [(2, text), (2, text), (3, text.encode().upper().decode()), (None, text), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

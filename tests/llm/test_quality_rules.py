@@ -62,9 +62,11 @@ def test_each_line_is_judged_by_the_first_rule_it_fails(spark):
 def test_failing_lines_go_and_a_large_loss_rejects(spark):
     good = "a b c d e f g h i j k l m no."
     assert len(good) == 29
-    rows = [(1, f"Home | News\n{prose(1, 40)}\n\n{prose(2, 40)}"), (2, f"{good}.\n{'x' * 20}"), (3, f"{good}\n{'x' * 20}")]
+    rows = [(1, f"Home | News\n{prose(1, 40)}\n\n{prose(2, 40)}")]
+    rows += [(2, f"{good}.\n{'x' * 20}"), (3, f"{good}\n{'x' * 20}")]
     expected = [(1, f"{prose(1, 40)}\n\n{prose(2, 40)}", 11, True), (2, f"{good}.", 20, True), (3, good, 20, False)]
-    assert_rows(apply_quality_rules(documents(spark, rows)).select("doc_id", "clean_text", "lost_chars", "kept"), expected)
+    judged = apply_quality_rules(documents(spark, rows))
+    assert_rows(judged.select("doc_id", "clean_text", "lost_chars", "kept"), expected)
 
 
 def test_no_rows(spark):

@@ -33,7 +33,8 @@ def salvaged(data, **limits):
 def test_damage_to_one_record_costs_no_other(compress, victim, where, how):
     units = [unit(number, compress=compress) for number in range(5)]
     whole, at = units[victim], int(where * len(units[victim]))
-    tails = {"flip": bytes([whole[at] ^ 0x55]) + whole[at + 1 :], "cut": b"", "insert": b"\x1f\x8b\x08WARC/1.0\r\n" + whole[at:]}
+    false_starts = b"\x1f\x8b\x08WARC/1.0\r\n"
+    tails = {"flip": bytes([whole[at] ^ 0x55]) + whole[at + 1 :], "cut": b"", "insert": false_starts + whole[at:]}
     units[victim] = whole[:at] + tails[how]
     blocks = [entry.block for entry in salvaged(b"".join(units)) if isinstance(entry, Record)]
     intact = [prose(number, 40).encode() for number in range(5)]
@@ -77,7 +78,8 @@ def test_a_member_that_inflates_too_far_is_a_gap():
 
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     rows = [(n, f"http://x/{n}", text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(20, None, "\r\n\r\nWARC/1.1\r\n"), (None, "http://x/\r\nWARC-Type: y", "z" * 2000), *[(21, "u", "z" * 2000)] * 2]
+    rows += [(20, None, "\r\n\r\nWARC/1.1\r\n"), (None, "http://x/\r\nWARC-Type: y", "z" * 2000)]
+    rows += [(21, "u", "z" * 2000)] * 2
     names = write_warc(with_clashing_columns(pages(spark, rows)).coalesce(1), str(tmp_path), archive_bytes=1000)
     entries = read_warc(names, str(tmp_path)).selectExpr("bigint(fields['page-id'])", "fields['warc-type']", "payload")
     assert_rows(entries, [(page_id, "response", (html or "").encode()) for page_id, _, html in rows])
