@@ -65,7 +65,7 @@ def test_a_funnel_counts_users_who_take_the_steps_in_order(spark, tmp_path):
 
 
 def test_a_purchase_is_shared_among_the_clicks_of_its_look_back(spark, tmp_path):
-    clicks = [(9, moment(1) - timedelta(microseconds=1)), (1, moment(1)), (2, moment(5)), (1, moment(9)), (3, moment(31))]
+    clicks = [(9, moment(1) - timedelta.resolution), (1, moment(1)), (2, moment(5)), (1, moment(9)), (3, moment(31))]
     events = [(n, campaign, 1, "click", at, None) for n, (campaign, at) in enumerate(clicks)]
     events += [(10, 5, 1, "purchase", moment(31), 1000), (11, 5, 2, "purchase", moment(31), -30)]
     expected = [("first", 1, 1.0, 1000.0), ("last", 3, 1.0, 1000.0)]
