@@ -8,7 +8,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
@@ -51,13 +51,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job. A job that stores nothing itself has its result stored as a table of the job's name."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reportflow").setLevel(logging.INFO)
 
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {name: _option_value(arguments, name, default) for name, default in _defaults(job).items()}
     spark = build_session(arguments.master)
     if _stores_output(job):
@@ -70,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reportflow", description="Run one report or load.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -3,9 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -54,13 +54,13 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
 
 
 @contextmanager
-def passing_scratch(spark: SparkSession) -> Iterator[None]:
-    """What is materialized within this block is removed at its end, and cannot be read afterwards."""
-    root = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+def passing_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """What is materialized within this block is removed at its end. Gives a ``materialize`` for what must stay."""
+    root, outside = f"{_scratch_root(spark)}/{uuid.uuid4().hex}", copy_context()
     with Location(spark, root).as_passing_folder():
         token = _passing_root.set(root)
         try:
-            yield
+            yield lambda rows: outside.run(materialize, rows)
         finally:
             _passing_root.reset(token)
 

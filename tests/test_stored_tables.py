@@ -149,10 +149,10 @@ def test_a_day_of_trips_reads_no_other_day_of_the_ledger(spark, tmp_path):
 
 def test_passing_results_are_removed_and_others_stay(spark):
     lasting = materialize(spark.range(3))
-    with passing_scratch(spark):
-        passing = materialize(lasting).inputFiles()
+    with passing_scratch(spark) as keep:
+        passing, kept = materialize(lasting).inputFiles(), keep(materialize(lasting))
     assert passing and not any(Location(spark, path).exists() for path in passing)
-    assert lasting.count() == materialize(lasting).count() == 3
+    assert kept.count() == lasting.count() == materialize(lasting).count() == 3
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
