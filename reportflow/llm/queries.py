@@ -20,6 +20,19 @@ from reportflow.operators.joins import lookup_join
 from reportflow.runtime.scratch import materialize, output_folder
 from reportflow.sources.stored import StoredTable
 
+__all__ = [
+    "benchmark_overlap",
+    "html_main_text",
+    "license_scan",
+    "near_duplicates",
+    "quality_rules",
+    "quality_scores",
+    "secret_scan",
+    "sequence_packing",
+    "url_verdicts",
+    "warc_round_trip",
+]
+
 # Verdict, host and path of the rules that the URL report applies.
 URL_RULES = (
     ("allow", "com", "/"),

@@ -4,9 +4,12 @@ import re
 from collections import Counter
 from random import Random
 
+from reportflow.cli import main
+from reportflow.llm.__main__ import REPORTS
 from reportflow.llm.queries import url_verdicts
 from reportflow.llm.queries_sql import URL_VERDICTS
 from reportflow.llm.url_filter import judge_urls, rule_table
+from reportflow.sources.stored import StoredTable
 from tests.llm.support import assert_matches_pages_sql, lower_ascii, pages, with_clashing_columns, write_corpus
 from tests.support import assert_rows
 
@@ -66,5 +69,6 @@ def test_report_on_odd_urls(spark, tmp_path):
     assert_matches_pages_sql(url_verdicts(spark, folder), folder, URL_VERDICTS)
 
 
-def test_report_on_the_sample(spark, sample_dir):
-    assert_matches_pages_sql(url_verdicts(spark, sample_dir), sample_dir, URL_VERDICTS)
+def test_report_on_the_sample_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--input", sample_dir, "--output", str(tmp_path)], REPORTS)
+    assert_matches_pages_sql(StoredTable(spark, tmp_path / "url_verdicts").read(), sample_dir, URL_VERDICTS)
