@@ -44,7 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces, with their token ``ids`` and their place. A null or empty text is just the end token."""
-    return pack_pieces(token_pieces(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
+    packed = pack_pieces(token_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
