@@ -11,7 +11,7 @@ from reportflow.llm.queries import quality_scores
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows, frame, records
 
-# Odd ids are prose, and even ids are deliberately spoilt.
+# Made up for the test: odd ids are prose, and even ids are spoilt on purpose.
 ROWS = [(n, prose(n, 40) if n % 2 else prose(n, 40).upper().replace(" ", "!! ")) for n in range(100, 220)]
 
 

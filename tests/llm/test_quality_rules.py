@@ -1,4 +1,4 @@
-"""Line rules, and the measures against a plain count."""
+"""Line rules, and the measures against a plain count. The junk lines are made up for the test."""
 
 from collections import Counter
 from random import Random
