@@ -4,7 +4,8 @@
 2. Bands of registers put the originals into buckets. Only neighbours in a bucket's order are paired.
 3. The pairs' similarity is estimated by likelihood, and each original's best pairs are verified.
 4. A bucket that these links leave in several groups may hide more links. Its members go through an exact
-   prefix-filtered join, which pairs only documents of different groups.
+   prefix-filtered join, which pairs only documents of different groups: first only the groups' leaders,
+   and then, where groups are still apart, their other members.
 
 No bucket is capped or expanded into all of its pairs. A link is lost only if its two documents share no
 band, which happens to 3 in 10 million pairs at a similarity of 0.75 and to far fewer above.
@@ -22,10 +23,12 @@ from reportflow.llm import setsketch
 from reportflow.llm.batches import WHITE_SPACE, split_words, text_slices, utf8
 from reportflow.llm.components import connected_components
 from reportflow.operators.joins import lookup_join
-from reportflow.runtime.scratch import materialize, materialize_and_measure, shuffles_released
+from reportflow.runtime.scratch import materialize, passing_scratch, shuffles_released
 
 # A pair that reaches the threshold shows this much evidence to the contrary less than once in 10**9 times.
 _MAX_EVIDENCE_AGAINST = 21.0
+_ENTRY = ("doc_id", "group", "size", "left")
+_GROUPS = ("group", "other_group")
 
 
 def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -43,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
         raise ValueError("The bands find similarities from 70 to 100 percent reliably, but no lower ones.")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), passing_scratch(docs.sparkSession) as keep:
         sketches = materialize(_sketches(docs, shingle_words))
         originals = materialize(
             sketches.where(linkable)
@@ -57,10 +60,9 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
             .select("fingerprint", F.coalesce("root", "doc_id").alias("root"))
         )
         rows = lookup_join(sketches.drop("registers"), grouped, ["fingerprint"])
-    component = F.coalesce(F.when(linkable, F.col("root")), "doc_id")
-    return rows.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+        component = F.coalesce(F.when(linkable, F.col("root")), "doc_id")
+        groups = keep(rows.select("doc_id", "n_shingles", component.alias("component_id")))
+    return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -81,20 +83,23 @@ def _link_originals(docs: DataFrame, originals: DataFrame, shingle_words: int, m
     wanted = materialize(members.select("doc_id").distinct())
     sets = materialize(_shingle_sets(docs.join(wanted, "doc_id", "left_semi").distinct(), shingle_words))
 
-    neighbours = _plausible(_pairs(members, "doc_id", "previous"), originals, min_percent)
-    roots = connected_components(_verified(_best_pairs(neighbours, min_percent), sets, min_percent))
-    roots = roots.withColumnRenamed("node", "doc_id")
+    neighbours = _plausible(_pairs(members, "previous"), originals, min_percent)
+    links = _verified(_best_pairs(neighbours, min_percent), sets, min_percent)
+    roots = connected_components(links.select("high", "low")).withColumnRenamed("node", "doc_id")
 
-    unsettled = materialize(_unsettled(members, roots))
-    remaining, found = materialize_and_measure(
-        _pairs_across_groups(sets.join(unsettled, "doc_id"), min_percent), pairs=F.count("*")
-    )
-    if not found["pairs"]:
-        return roots
-    links = _verified(_plausible(remaining, originals, min_percent), sets, min_percent)
-    merged = connected_components(_with_both(links, unsettled, "group").select("high_group", "low_group"))
-    moved = lookup_join(roots, merged.toDF("root", "new_root"), ["root"])
-    return moved.select("doc_id", F.coalesce("new_root", "root").alias("root")).union(merged)
+    prefixes = _prefixes(sets.join(materialize(_unsettled(members, roots)), "doc_id"), min_percent)
+    # Two large groups that belong together merge through their leaders, before all their members could meet.
+    for propose in (_pairs_of_leaders, _pairs_across_groups):
+        prefixes = materialize(prefixes)
+        links = _verified(propose(prefixes, min_percent), sets, min_percent)
+        merged = connected_components(links.select(*_GROUPS))
+        roots, prefixes = _regrouped(roots, "root", merged).union(merged), _regrouped(prefixes, "group", merged)
+    return roots
+
+
+def _regrouped(rows: DataFrame, group: str, merged: DataFrame) -> DataFrame:
+    moved = lookup_join(rows, merged.toDF(group, "merged_into"), [group])
+    return moved.withColumn(group, F.coalesce("merged_into", group)).select(*rows.columns)
 
 
 def _sets_of(batch: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,9 +161,10 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return in_order.mapInArrow(neighbours, "bucket long, doc_id long, previous long")
 
 
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ordered = rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return ordered.where("high > low").distinct()
+def _pairs(rows: DataFrame, partner: str, *carried: str) -> DataFrame:
+    """Each distinct pair of a ``doc_id`` and its ``partner``, as ``high`` and ``low``."""
+    ends = F.greatest("doc_id", partner).alias("high"), F.least("doc_id", partner).alias("low")
+    return rows.select(*ends, *carried).where("high > low").distinct()
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -197,7 +203,7 @@ def _best_pairs(pairs: DataFrame, min_percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("high_shingles", "low_shingles"))
     linked = _is_enough(shared, F.col("high_size"), F.col("low_size"), min_percent)
-    return _with_both(pairs, sets, "size", "shingles").where(linked).select("high", "low")
+    return _with_both(pairs, sets, "size", "shingles").where(linked).select(*pairs.columns)
 
 
 def _is_enough(shared: Column, size: Column, other_size: Column, min_percent: int) -> Column:
@@ -214,8 +220,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return grouped.join(materialize(mixed), "bucket", "left_semi").select("doc_id", "group").distinct()
 
 
-def _pairs_across_groups(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Candidates that include every link between documents of different groups.
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles on which a document may first meet a linked document of another group.
 
     Order all shingles from rare to frequent. Linked sets share so much that, from their first common
     shingle on, each has enough shingles ``left`` for the whole overlap. A passage that many documents quote
@@ -226,24 +232,43 @@ def _pairs_across_groups(sets: DataFrame, min_percent: int) -> DataFrame:
         F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("mixed")
     )
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle"))
-    size, left = F.col("size"), F.col("left")
-    probes = materialize(
+    return (
         shingles.join(materialize(counts.where("holders > 1")), "shingle")
         .withColumn("left", F.row_number().over(from_the_end))
-        .where(F.col("mixed") & _is_enough(left, size, left, min_percent))
-        .select("shingle", "doc_id", "group", "size", "left")
+        .where(F.col("mixed") & _is_enough(F.col("left"), F.col("size"), F.col("left"), min_percent))
+        .select("shingle", *_ENTRY)
     )
+
+
+def _pairs_of_leaders(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """Per shingle, the leader of each group with the leader of all: the holder with the most ``left``.
+
+    Among copies of copies, these are the ancestors of the others, and so the likeliest to be linked.
+    """
+    leader = F.max(F.struct(F.col("left") / F.col("size"), *_ENTRY)).alias("leader")
+    fields = ["shingle", *(f"leader.{name}" for name in _ENTRY)]
+    of_groups = prefixes.groupBy("shingle", "group").agg(leader).select(*fields)
+    of_all = materialize(_as_other(prefixes.groupBy("shingle").agg(leader).select(*fields)))
+    return _pairs(of_groups.join(of_all, "shingle").where(_may_link(min_percent)), "other_doc_id", *_GROUPS)
+
+
+def _pairs_across_groups(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """Candidates that include every link between documents of different groups."""
     # The smaller set of a pair needs a larger share in common, so its prefix is shorter.
-    index = probes.where(_is_enough(left, size, size, min_percent)).toDF(
-        "shingle", "other_id", "other_group", "other_size", "other_left"
-    )
-    can_link = (F.col("other_size") <= size) & _is_enough(
-        F.least(left, "other_left"), size, F.col("other_size"), min_percent
-    )
-    # Probes meet whole groups first, so that the members of one large group never meet each other.
-    groups = index.groupBy("shingle", "other_group").agg(
+    smaller = _as_other(prefixes.where(_is_enough(F.col("left"), F.col("size"), F.col("size"), min_percent)))
+    may_link = (F.col("other_size") <= F.col("size")) & _may_link(min_percent)
+    # Documents meet whole groups first, so that the members of one large group never meet each other.
+    groups = smaller.groupBy("shingle", "other_group").agg(
         F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
     )
-    reached = probes.join(groups, "shingle").where((F.col("group") != F.col("other_group")) & can_link)
-    met = reached.drop("other_size", "other_left").join(index, ["shingle", "other_group"]).where(can_link)
-    return _pairs(met, "doc_id", "other_id")
+    reached = prefixes.join(groups, "shingle").where(may_link).drop("other_size", "other_left")
+    return _pairs(reached.join(smaller, ["shingle", "other_group"]).where(may_link), "other_doc_id", *_GROUPS)
+
+
+def _as_other(prefixes: DataFrame) -> DataFrame:
+    return prefixes.withColumnsRenamed({name: f"other_{name}" for name in _ENTRY})
+
+
+def _may_link(min_percent: int) -> Column:
+    enough_left = _is_enough(F.least("left", "other_left"), F.col("size"), F.col("other_size"), min_percent)
+    return (F.col("group") != F.col("other_group")) & enough_left
