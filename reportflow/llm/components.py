@@ -4,13 +4,13 @@ Every step is an aggregation and a lookup, so a node with very many links is no
 The links never grow in number, and the steps grow with the logarithm of the longest chain.
 """
 
-from itertools import cycle
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportflow.operators.joins import lookup_join
-from reportflow.runtime.scratch import materialize_and_measure
+from reportflow.runtime.scratch import materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,23 +21,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges, measured = materialize_and_measure(ordered.where("high > low"), links=F.count("*"))
-    steps, calm_steps = cycle([_small_star, _large_star]), 0
-    while measured["links"] and calm_steps < 2:
-        least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        edges, step = materialize_and_measure(next(steps)(edges, least), moved=F.count_if("moved"))
-        calm_steps = 0 if step["moved"] else calm_steps + 1
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    is_forest = is_settled = not measured["links"]
+    while not is_settled:
+        # Once every node has one smaller neighbour at most, large stars keep it so.
+        if not is_forest:
+            edges, is_forest = _apply(_small_star, edges)
+        edges, is_flat = _apply(_large_star, edges)
+        is_settled = is_forest and is_flat
+    return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")).distinct())
+
+
+def _apply(step: Callable[[DataFrame, DataFrame], DataFrame], edges: DataFrame) -> tuple[DataFrame, bool]:
+    """The edges after a step, and whether it left them all as they were."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    stepped, measured = materialize_and_measure(step(edges, least), moved=F.count_if("moved"))
+    return stepped, not measured["moved"]
 
 
 def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Each node hands its smaller neighbours over to the least of them."""
     moved = F.col("low") != F.col("least")
-    handed = lookup_join(edges, least, ["high"]).select(
+    return lookup_join(edges, least, ["high"]).select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         moved.alias("moved"),
     )
-    return handed.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
