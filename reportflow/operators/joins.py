@@ -55,10 +55,12 @@ def lookup_join(
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
-def unique_join(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
-    """Join on a key that is unique on both sides, and so cannot be hot. ``others`` is broadcast if it fits."""
+def unique_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool = False
+) -> DataFrame:
+    """Join on keys that are unique on both sides, and so cannot be hot. ``others`` is broadcast if it fits."""
     others, fits = check_broadcast(others)
-    return rows.join(F.broadcast(others) if fits else others, key, how)
+    return join_on(rows, F.broadcast(others) if fits else others, keys, how, nulls_match=nulls_match)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.operators.joins import lookup_join
+from reportflow.operators.joins import lookup_join, unique_join
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -21,8 +21,17 @@ def latest_row(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
 def latest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows of each key's highest ``version``.
 
-    The winners are found from the key and version columns alone, which suits versions made of many
-    rows as well as heavy rows such as file contents.
+    The winners are found from the key and version columns alone, which suits versions made of many rows.
     """
     winners = latest_row(rows.select(*keys, *version), keys, version)
     return lookup_join(rows, winners, [*keys, *version], "left_semi", nulls_match=True)
+
+
+def without_superseded(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``latest_row`` for heavy rows, such as file contents, of which each version comes once.
+
+    The superseded versions are usually few, so taking them out leaves the contents where they are.
+    """
+    versions = rows.select(*keys, *version)
+    superseded = versions.subtract(latest_row(versions, keys, version))
+    return unique_join(rows, superseded, versions.columns, "left_anti", nulls_match=True)

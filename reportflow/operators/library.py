@@ -20,7 +20,7 @@ def is_source(settings: Settings) -> Column:
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """Each file's latest upload. Superseded ids are usually few, so removing them leaves the contents in place."""
     superseded = uploads.select("upload_id").join(_latest_ids(uploads), "upload_id", "left_anti")
-    return unique_join(uploads, superseded, "upload_id", "left_anti").select(*uploads.columns)
+    return unique_join(uploads, superseded, ["upload_id"], "left_anti")
 
 
 def current_sources(uploads: DataFrame, settings: Settings, *columns: str | Column) -> DataFrame:
@@ -37,7 +37,7 @@ def fetch_files(
     The uploads are chosen by their names and ids alone. ``summarise`` then sees only the chosen ones.
     """
     located = reusable(wanted.select(*FILE).distinct().join(_latest_ids(uploads), list(FILE), "left"))
-    found = summarise(unique_join(uploads, located.select("upload_id").dropna(), "upload_id", "left_semi"))
+    found = summarise(unique_join(uploads, located.select("upload_id").dropna(), ["upload_id"], "left_semi"))
     fetched = found.unionByName(located.where(F.col("upload_id").isNull()), allowMissingColumns=True)
     return fetched.select(*FILE, F.col("upload_id").isNotNull().alias("found"), *found.drop(*FILE).columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportflow.operators.batches import consecutive_batches
-from reportflow.operators.latest import latest_version
+from reportflow.operators.latest import without_superseded
 from reportflow.operators.library import FILE, current_sources, fetch_files, fingerprint
 from reportflow.runtime.scratch import output_folder
 from reportflow.sources.stored import KeyedTable, StoredTable
@@ -21,7 +21,7 @@ __all__ = ["fetch_files_by_name", "file_store_upsert", "stage_source_files"]
 def file_store(spark: SparkSession, folder: str) -> KeyedTable:
     """The table ``file_store``, in which a higher upload replaces a file entirely."""
     schema = "folder string, file_name string, upload_id bigint, modified_at timestamp_ntz, file_bytes binary"
-    return KeyedTable(spark, f"{folder}/file_store", schema, FILE, ["upload_id"], pick=latest_version)
+    return KeyedTable(spark, f"{folder}/file_store", schema, FILE, ["upload_id"], pick=without_superseded)
 
 
 def staging_area(spark: SparkSession, folder: str) -> StoredTable:

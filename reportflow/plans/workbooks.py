@@ -135,7 +135,7 @@ def workbook_version_changes(spark: SparkSession, data_dir: str, *, settings: Se
     uploads = _uploads(spark, data_dir, *FILE)
     revised = uploads.groupBy(*FILE).count().where(F.col("count") > 1).select(*FILE)
     ids = lookup_join(uploads.drop("file_bytes"), revised, FILE, "left_semi").select("upload_id")
-    decoded = materialize(read_workbooks(unique_join(uploads, ids, "upload_id", "left_semi"), settings.data_sheet))
+    decoded = materialize(read_workbooks(unique_join(uploads, ids, ["upload_id"], "left_semi"), settings.data_sheet))
     return cell_changes(accepted(summaries(decoded)), sheet_rows(decoded))
 
 

@@ -150,6 +150,10 @@ def test_file_contents_are_filtered_at_the_scan_and_never_salted(spark, sample_d
     assert "IsNull(file_bytes)" in text and "_salt" not in text
 
 
+def test_the_file_store_is_read_without_salting(spark, awkward_dir, large_plans):
+    assert "_salt" not in plan(JOBS["file_store_upsert"](spark, awkward_dir))
+
+
 def test_only_wanted_files_are_hashed(spark, sample_dir, either_plan):
     text = plan(JOBS["fetch_files_by_name"](spark, sample_dir))
     assert text.rindex("sha2(") < text.index("LeftSemi")
