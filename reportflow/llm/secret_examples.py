@@ -35,12 +35,14 @@ class _Inventor(Random):
     def findings(self, per_kind: int) -> Iterator[dict]:
         anywhere = _LIVE_PATHS + _SAMPLE_PATHS
         as_key, as_password, as_digest = map(self._assigned_to, (_KEY_NAMES, _PASSWORD_NAMES, _DIGEST_NAMES))
+        as_either = self._assigned_to(_KEY_NAMES + _PASSWORD_NAMES)
         # What the value is, what stands around it, where the file lies, and whether that makes a secret.
         kinds = [
             (self._provider_token, as_key, anywhere, True),
             (self._provider_token, self._bare, anywhere, True),
             (self._random_key, as_key, anywhere, True),
             (self._hex, as_key, anywhere, True),
+            (self._short_hex, as_either, anywhere, True),
             (self._uuid, as_key, anywhere, True),
             (self._random_key, self._mentioned, anywhere, True),
             (self._password, as_password, _LIVE_PATHS, True),
@@ -55,7 +57,7 @@ class _Inventor(Random):
             (self._placeholder, self._bare, anywhere, False),
             (self._identifier, as_key, anywhere, False),
             (self._identifier, self._bare, anywhere, False),
-            (self._word, self._assigned_to(_KEY_NAMES + _PASSWORD_NAMES), anywhere, False),
+            (self._word, as_either, anywhere, False),
         ]
         for value, surround, paths, is_secret in kinds * per_kind:
             before, after = surround()
@@ -96,6 +98,10 @@ class _Inventor(Random):
         digits = self._characters("0123456789abcdef", self.choice([24, 32, 40, 64]))
         return digits.upper() if self.random() < 0.2 else digits
 
+    def _short_hex(self) -> str:
+        """A short generated secret. By chance, some of those are made of few different digits."""
+        return self._characters("".join(self.sample("0123456789abcdef", self.randint(7, 16))), self.randint(10, 24))
+
     def _uuid(self) -> str:
         return str(uuid.UUID(int=self.getrandbits(128), version=4))
 
