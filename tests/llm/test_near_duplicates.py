@@ -107,6 +107,22 @@ def test_the_exact_join_finds_whatever_the_neighbours_miss(spark, monkeypatch):
     assert_rows(near_duplicate_groups(documents(spark, rows)), groups_by_all_pairs(rows))
 
 
+def test_hot_groups_cost_a_few_comparisons_per_document(spark, monkeypatch):
+    verified, compared = near_duplicates._verified, []
+
+    def count_and_verify(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified", count_and_verify)
+    copied, edited, quoted = prose(1, 80), prose(2, 120), prose(3, 60)
+    kinds = [(copied, f"{edited} edit{n}", f"{quoted} {prose(10 + n, 25)}") for n in range(2000)]
+    rows = list(enumerate(text for texts in kinds for text in texts))
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n if n % 3 == 2 else n % 3) for n, _ in rows])
+    assert sum(compared) <= len(rows)
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words = prose(9, 104).split()
     rows = [*ODD_ROWS, (50, None), (51, "ONE"), (52, "again " * 5), (53, prose(2, 30)), (54, "one one")]
