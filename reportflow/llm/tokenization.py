@@ -1,7 +1,8 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,8 +18,9 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_MEGABYTES = 6
 _CACHE_BYTES = 64 << 20
-_WORDS_PER_CALL = 1024
-_DIVIDER = "\x01"
+_WORDS_PER_LIST = 16_384
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_ENDINGS = ("", *".,;:!?")
 _PROBE = "It's a  test,\tof\n\nwhite\r\nspace 12 3 . ! \v\f end"
 
 
@@ -77,14 +79,18 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._word_by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-        self._divider = self._ids(_DIVIDER)
+        self._model = tokenizer.model
+        self._ending_ids = {ending: self._ids(ending) for ending in _ENDINGS}
+        self._spelling = self._letter_spelling()
+        letters = "".join(map(chr, self._spelling))
+        self._plain_word = re.compile(f"([{letters}]+)([{''.join(_ENDINGS)}]?)" if letters else "(?!)")
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the bounds between the texts."""
         if not self._word_by_word:
-            return self._encode_each(texts)
+            return _encode_each(texts, self._ids)
         words = split_words(texts, WHITE_SPACE, lower=False)
         per_word = self._look_up(words.vocabulary).take(words.codes)
         return per_word.values.to_numpy().astype(ID_TYPE, copy=False), per_word.offsets.to_numpy()[words.bounds]
@@ -102,24 +108,40 @@ class _Encoder:
         places[places < 0] = len(self._known_words) + np.arange(len(new))
 
         lists = [self._known_ids]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            ids, bounds = self._encode_words(new[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
+        for start in range(0, len(new), _WORDS_PER_LIST):
+            some = new[start : start + _WORDS_PER_LIST].to_numpy(zero_copy_only=False)
+            ids, bounds = _encode_each(some, self._word_ids)
             lists.append(pa.LargeListArray.from_arrays(bounds, ids))
         self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), pa.concat_arrays(lists)
         return self._known_ids.take(places)
 
-    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words in one call, with a divider after each, unless a word looks like the divider."""
-        joined = f" {_DIVIDER} ".encode().join([*words, b""])
-        ids = np.array(self._ids(joined.decode(errors="replace")), ID_TYPE)
-        dividers = np.flatnonzero(np.isin(ids, self._divider))
-        if len(dividers) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, dividers), np.r_[0, dividers - np.arange(len(words))]
-
-    def _encode_each(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text.decode(errors="replace")) for text in texts]
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(list(map(len, encoded)))
+    def _word_ids(self, word: str) -> list[int]:
+        """Normalising and splitting cost more than the model itself, and a word of plain letters needs neither."""
+        if plain := self._plain_word.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._ending_ids[plain[2]]
+        return self._ids(word)
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """How the model gets to see each letter; empty unless a run of letters always reaches it in one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if splitter is None or any(set(token) <= {*_LATIN_LETTERS, *_ENDINGS} for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        spelling = {ord(letter): pieces(letter)[0] for letter in _LATIN_LETTERS if len(pieces(letter)) == 1}
+        run = "".join(map(chr, [*spelling, *reversed(spelling)]))
+        holds = all(pieces(run + ending) == [run.translate(spelling), *pieces(ending)] for ending in _ENDINGS)
+        return spelling if holds else {}
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_each(texts: Iterable[bytes], encode: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = [encode(text.decode(errors="replace")) for text in texts]
+    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(list(map(len, encoded)))

@@ -87,6 +87,13 @@ def test_encoding_word_by_word_gives_the_same_ids(tokenizer, encoder, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_pair_of_plain_letters_gives_the_same_ids(tokenizer, encoder):
+    letters = tokenization._LATIN_LETTERS
+    text = " ".join(first + second + "." * (ord(second) % 2) for first in letters for second in letters)
+    assert len(encoder._spelling) > 200
+    assert encoder.encode([text.encode()])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_word_cache_changes_no_id(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokenization, "_CACHE_BYTES", 2000)
     for text in [prose(seed % 3, 200) for seed in range(9)]:
