@@ -28,11 +28,12 @@ class PriceStore:
         self.prices = PartitionedTable(spark, f"{folder}/prices", schema, F.trunc("trade_date", "month"))
         self.quarantine = KeyedTable(spark, f"{folder}/price_quarantine", schema, fetch)
 
-    def refresh(self, fetch: DataFrame) -> None:
-        """Merge one fetch into the months that it touches, however old. Applying it again changes nothing."""
+    def refresh(self, fetch: DataFrame) -> set[str]:
+        """Merge one fetch into the months that it touches, and return them. Applying it again changes nothing."""
         self.quarantine.upsert(fetch.where(~is_valid_price()).distinct())
-        stored = self.prices.read(self.prices.partitions_of(fetch.where(is_valid_price())))
-        self.prices.replace(latest_fetches(stored.unionByName(fetch)))
+        months = self.prices.partitions_of(fetch.where(is_valid_price()))
+        self.prices.replace(latest_fetches(self.prices.read(months).unionByName(fetch)))
+        return months
 
 
 def daily_price_refresh(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reportflow.functions.arithmetic import simple_return
 from reportflow.functions.literals import array_of
-from reportflow.operators.joins import lookup_join
 from reportflow.operators.returns import TRADING_DAYS_PER_MONTH, is_valid_price, symbol_history
 from reportflow.plans.prices import PriceStore
 from reportflow.runtime.scratch import materialize, output_folder, passing_scratch
@@ -45,9 +44,9 @@ class StockReport:
         The log is written before the report. A repeated run thus either finds the same changes and replaces
         its own entries, or finds none and leaves them alone.
         """
-        self.store.refresh(fetches)
-        revised = materialize(self._revised_rows(fetches))
-        stored = self.report.read(self.report.partitions_of(revised))
+        if not (months := self.store.refresh(fetches)):
+            return
+        revised, stored = self._revised_rows(fetches), self.report.read(since=min(months))
         inputs = F.struct("price", *_BASES)
         compared = revised.join(stored.select(*_DAY, inputs.alias("before")), _DAY, "left")
         change = F.when(F.col("before").isNull(), "new").when(F.col("before") != inputs, "restated")
@@ -64,7 +63,7 @@ class StockReport:
         for months, base, result in zip(REPORT_MONTHS, _BASES, _RETURNS, strict=True):
             figures[base] = F.lag(price, months * TRADING_DAYS_PER_MONTH).over(symbol_history())
             figures[result] = simple_return(price, figures[base])
-        rows = lookup_join(self.store.prices.read(), touched, ["symbol"], "inner").withColumns(figures)
+        rows = self.store.prices.read().join(touched, "symbol").withColumns(figures)
         return rows.where(F.col("trade_date") >= F.col("since")).select(*self.report.schema.names)
 
 

@@ -22,19 +22,21 @@ class PartitionedTable(NumberedWrites):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
         super().__init__(spark, path, schema)
-        self._partition = partition.cast("string").alias(_PART)
+        self._partition = partition.alias(_PART)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
-        return {row[_PART] for row in rows.select(self._partition).distinct().collect()}
+        values = rows.select(self._partition).distinct()
+        return {row[0] for row in values.select(values[_PART].cast("string")).collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all. No file of another partition is opened."""
+    def read(self, partitions: Collection[str] | None = None, *, since: str = "") -> DataFrame:
+        """The current rows of the given partitions, or of all ``since`` a date. No other file is opened."""
         folders, replaced = [], set()
         for write in self._complete_writes():
             names = Location(self.spark, write).children()
             held = {name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")} - replaced
-            folders += [f"{write}/{_PART}={part}" for part in sorted(held) if partitions is None or part in partitions]
+            wanted = held if partitions is None else held.intersection(partitions)
+            folders += [f"{write}/{_PART}={part}" for part in sorted(wanted) if part >= since]
             if write.endswith("full"):
                 replaced |= held
         return self._scan(*folders)
