@@ -42,17 +42,19 @@ def lookup_join(
     common = facts.select(*keys).union(dimension.select(*keys)).schema
     key = F.struct(*[F.col(part.name).cast(part.dataType).alias(part.name) for part in common]).alias("_key")
     hot_keys = _hot_keys((facts if sample_from is None else sample_from).select(key))
+    whole_key, n_pieces, salt = (unused_name(name, facts, dimension) for name in ("_key", "_pieces", "_salt"))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
+    def salted(rows: DataFrame, piece: Column) -> DataFrame:
+        hot = F.broadcast(hot_keys.toDF(whole_key, n_pieces))
+        marked = rows.select("*", key.alias(whole_key)).join(hot, whole_key, "left")
+        return marked.withColumn(salt, piece).drop(whole_key, n_pieces)
 
     # The task's number parts even exact copies and, unlike a random number, is the same on a retry.
-    lot = F.xxhash64(F.spark_partition_id(), *[name for name, kind in facts.dtypes if "map<" not in kind])
-    pieces = F.coalesce("_pieces", F.lit(1))
+    lot = F.xxhash64(F.spark_partition_id(), *[_quoted(name) for name, kind in facts.dtypes if "map<" not in kind])
+    pieces = F.coalesce(n_pieces, F.lit(1))
     dealt = salted(facts, F.when(pieces > 1, F.pmod(lot, pieces)).otherwise(0))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+    return join_on(dealt, copied, [*keys, salt], how, nulls_match=nulls_match).drop(salt)
 
 
 def unique_join(
@@ -65,7 +67,7 @@ def unique_join(
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool) -> DataFrame:
     """Join on columns of the same name and keep the left side's, optionally with null equal to null."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(f"_right_{key}", left, right) for key in keys}
     condition = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in renamed.items()
@@ -105,6 +107,18 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(chunk)).drop("_remaining", "_copy")
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until no column of the ``frames`` has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _hot_keys(keys: DataFrame) -> DataFrame:
     """Each ``_key`` too frequent for one piece, with its number of ``_pieces``.
 
