@@ -31,6 +31,16 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
 
+def running_totals(values: Column) -> Column:
+    """Each integer of an array plus all before it. The reach doubles per step, as appending would copy the array."""
+
+    def doubled(sums: Column, reach: Column) -> Column:
+        farther = F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+        return F.when(reach < F.size(sums), farther).otherwise(sums)
+
+    return F.aggregate(array_of([1 << bit for bit in range(31)], "int"), values, doubled)
+
+
 def count_at_most(bounds: Sequence, value: Column, element_type: str) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, found by binary search."""
     steps = array_of([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "int")

@@ -8,7 +8,7 @@ expression per row and needs neither a shuffle nor Python.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.expressions import let, with_fields
+from reportflow.llm.expressions import let, running_totals, with_fields
 from reportflow.llm.forest import Forest, fit_forest
 
 MASK = "[SECRET]"
@@ -79,22 +79,21 @@ def scan_secrets(docs: DataFrame, forest: Forest, *, path: str | None = None, mi
         def masked(found: Column) -> Column:
             return F.concat(found["lead"], F.when(found["score"] >= min_score, MASK).otherwise(found["value"]))
 
-        def finish(walked: Column) -> Column:
-            redacted = F.concat(F.array_join(F.transform(scored, masked), ""), F.substr(text, walked["at"] + 1))
+        def summary(ends: Column) -> Column:
+            def located(found: Column, end: Column) -> Column:
+                length = F.length(found["value"])
+                return F.struct((end - length).alias("start"), length.alias("length"), found["score"].alias("score"))
+
+            secrets = F.filter(F.zip_with(scored, ends, located), lambda found: found["score"] >= min_score)
+            rest = F.substr(text, F.coalesce(F.array_max(ends), F.lit(0)) + 1)
             return F.struct(
                 F.size(scored).cast("long").alias("n_candidates"),
-                walked["secrets"].alias("secrets"),
-                redacted.alias("redacted_text"),
+                secrets.alias("secrets"),
+                F.concat(F.array_join(F.transform(scored, masked), ""), rest).alias("redacted_text"),
             )
 
-        def advance(walked: Column, found: Column) -> Column:
-            start, length = walked["at"] + F.length(found["lead"]), F.length(found["value"])
-            secret = F.struct(start.alias("start"), length.alias("length"), found["score"].alias("score"))
-            secrets = F.when(found["score"] >= min_score, F.array_append(walked["secrets"], secret))
-            return F.struct((start + length).alias("at"), secrets.otherwise(walked["secrets"]).alias("secrets"))
-
-        nothing = F.array().cast("array<struct<start int, length int, score double>>")
-        return F.aggregate(scored, F.struct(F.lit(0).alias("at"), nothing.alias("secrets")), advance, finish)
+        lengths = F.transform(scored, lambda found: F.length(found["lead"]) + F.length(found["value"]))
+        return let(running_totals(lengths), summary)
 
     vote = f"transform(secrets, c -> struct(c.lead, c.value, {forest.vote_sql('c.features')} AS score))"
     described = docs.withColumn("secrets", F.transform(_candidates(F.ifnull(text, F.lit(""))), describe))
