@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages, by streaming every document through a suffix automaton.
 
 The automaton goes to the documents, so the corpus is not shuffled. A benchmark too large for one broadcast
-is cut into shards of bounded size, and the corpus is streamed once per shard.
+is cut into shards of bounded size, and the corpus is streamed through each. The results are the same.
 """
 
 from collections import defaultdict
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reportflow.llm.batches import NON_ALPHANUMERIC, Words, plain_words, ranges, split_words, text_slices, utf8
 from reportflow.llm.expressions import with_fields
 from reportflow.llm.suffix_automaton import SuffixAutomaton
-from reportflow.operators.joins import lookup_join
+from reportflow.operators.joins import lookup_join, unused_name
 from reportflow.runtime.scratch import materialize
 
 _RESULT_SCHEMA = (
@@ -43,30 +43,49 @@ def find_contamination(
     words long or covers a whole item. The results are ``n_words``, ``n_hit``, the ``longest_match`` among the
     hits, the sorted ``item_ids`` as text, the hit ``spans`` as first word and the one past the last, and
     ``clean_text``, in which a line break stands for each span. A document is ``kept`` unless more than
-    ``max_hit_percent`` of its words are hit. If a removal brings words together that match anew in the last
-    or only shard, they are removed too.
+    ``max_hit_percent`` of its words are hit. If a removal brings words together that match anew, they are
+    removed too, so ``clean_text`` matches nothing.
 
     Texts are scanned whole, each row by itself, so repeats get the same result and no rows give no rows.
     A null text has no words, stays null and is kept. Items without words match nothing, items that share an
     id count as one, and a null id counts as empty. Other columns pass through, null or not, except that those
     named like a result are replaced.
     """
-    # Longer than any column's name, so that they clash with none.
-    earlier, digest = (name + "_" * max(map(len, docs.columns)) for name in ("earlier", "digest"))
-    *first_shards, last_shard = _shards(items, window, shard_words)
-    rows = docs.withColumn(earlier, F.lit(None).cast(_RESULT_SCHEMA))
-    for shard in first_shards:
-        scanned = rows.select(F.sha2("text", 256).alias(digest), _scanner(shard)("text", earlier).alias(earlier))
-        without_text = F.col(earlier).withField("clean_text", F.lit(None).cast("string"))
-        hits = scanned.where(F.col(earlier)["n_hit"] > 0).withColumn(earlier, without_text).distinct()
-        rows = lookup_join(docs.withColumn(digest, F.sha2("text", 256)), materialize(hits), [digest])
-
-    scanned = rows.withColumn(earlier, _scanner(last_shard)("text", earlier))
+    shards, found = list(_shards(items, window, shard_words)), unused_name("found", docs)
+    scanned = _scan(docs, shards, found)
+    if len(shards) > 1:
+        scanned = _cut_until_clean(scanned, shards, found)
     results = {
         "clean_text": F.coalesce("clean_text", "text"),
         "kept": 100 * F.col("n_hit") <= max_hit_percent * F.col("n_words"),
     }
-    return with_fields(scanned, F.col(earlier)).drop(earlier, digest).withColumns(results)
+    return with_fields(scanned, F.col(found)).drop(found).withColumns(results)
+
+
+def _scan(docs: DataFrame, shards: list[Broadcast], found: str) -> DataFrame:
+    """Add each text's hits in all shards as the column ``found``. Only the hits are stored between the passes."""
+    digest = unused_name("digest", docs)
+    *first_passes, last_pass = (_scanner(shard, is_only=len(shards) == 1)("text", found) for shard in shards)
+    rows = docs.withColumn(found, F.lit(None).cast(_RESULT_SCHEMA))
+    for result in first_passes:
+        scanned = rows.select(F.sha2("text", 256).alias(digest), result.alias(found))
+        without_text = F.col(found).withField("clean_text", F.lit(None).cast("string"))
+        hits = scanned.where(F.col(found)["n_hit"] > 0).withColumn(found, without_text).distinct()
+        rows = lookup_join(docs.withColumn(digest, F.sha2("text", 256)), materialize(hits), [digest])
+    return rows.withColumn(found, last_pass).drop(digest)
+
+
+def _cut_until_clean(scanned: DataFrame, shards: list[Broadcast], found: str) -> DataFrame:
+    """Scan the texts that were cut again, since the words that now meet may match in any shard."""
+    cut_text = F.col(found)["clean_text"]
+    done = scanned.where(cut_text.isNull())
+    cut = materialize(scanned.where(cut_text.isNotNull()).select(F.struct("*").alias("row"), cut_text.alias("text")))
+    while not cut.isEmpty():
+        again = materialize(_scan(cut, shards, "again"))
+        settled = F.col("row").withField(f"{found}.clean_text", F.col("text")).alias("row")
+        done = done.union(again.where("again.n_hit = 0").select(settled).select("row.*"))
+        cut = again.where("again.n_hit > 0").select("row", F.col("again.clean_text").alias("text"))
+    return done
 
 
 def _shards(items: DataFrame, window: int, shard_words: int) -> Iterator[Broadcast]:
@@ -137,31 +156,36 @@ class _Shard:
             found[text].item_ids.update(self._item_ids[item] for item in self._automaton.windows[state][width])
         return found
 
-    def remove(self, text: bytes, spans: list[list[int]]) -> str:
-        """``text`` without the given spans of words, and without any that their removal brings about."""
+    def remove(self, text: bytes, spans: list[list[int]], *, until_clean: bool) -> str:
+        """``text`` without the given spans of words, and if asked without any that their removal brings about."""
         words = split_words([text], NON_ALPHANUMERIC, lower=True)
         while spans:
             cuts = [0, *(edge for span in spans for edge in words.byte_range(0, *span)), len(text)]
             text = b"\n".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2], strict=True))
+            if not until_clean:
+                break
             words = split_words([text], NON_ALPHANUMERIC, lower=True)
             spans = self.hits(words)[0].merged_spans()
         return text.decode(errors="replace")
 
 
-def _scanner(shared: Broadcast):
-    """A function of a text and its result in earlier shards. A text without hits has no ``clean_text``."""
+def _scanner(shared: Broadcast, *, is_only: bool):
+    """A function of a text and its result in earlier shards. A text without hits has no ``clean_text``.
+
+    The only shard knows every item, and so can finish the cleaning by itself.
+    """
 
     def scan(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shard = _Shard(*shared.value)
         for text, earlier in columns:
             slices = text_slices([pa.record_batch({"text": text, "earlier": earlier})])
-            yield pa.array([result for batch in slices for result in _results(shard, batch)], _RESULT_TYPE)
+            yield pa.array([result for batch in slices for result in _results(shard, batch, is_only)], _RESULT_TYPE)
 
     # Spark would otherwise copy the call into every filter on its result.
     return F.arrow_udf(scan, _RESULT_SCHEMA).asNondeterministic()
 
 
-def _results(shard: _Shard, batch: pa.RecordBatch) -> Iterator[tuple]:
+def _results(shard: _Shard, batch: pa.RecordBatch, until_clean: bool) -> Iterator[tuple]:
     texts = utf8(batch["text"])
     words = split_words(texts, NON_ALPHANUMERIC, lower=True)
     found = shard.hits(words)
@@ -173,5 +197,5 @@ def _results(shard: _Shard, batch: pa.RecordBatch) -> Iterator[tuple]:
             hits.longest_match = max(hits.longest_match, earlier["longest_match"])
         spans = hits.merged_spans()
         n_hit = sum(stop - first for first, stop in spans)
-        clean_text = shard.remove(texts[row], spans) if spans else None
+        clean_text = shard.remove(texts[row], spans, until_clean=until_clean) if spans else None
         yield n_words, n_hit, hits.longest_match, sorted(hits.item_ids), spans, clean_text

@@ -107,6 +107,16 @@ def test_spans_are_cut_until_nothing_matches(spark):
     assert_rows(found.select("clean_text", "spans", "longest_match", "kept"), expected)
 
 
+@pytest.mark.parametrize("shard_words", [4, 10_000])
+def test_nested_passages_are_cut_alike_in_any_shards(spark, either_plan, shard_words):
+    items = [(1, "red green"), (2, "one two"), (3, "up down")]
+    rows = [(1, "Keep red one up down two green this"), (2, "Keep up red green down this"), (3, "red two"), (4, None)]
+    docs = with_clashing_columns(documents(spark, rows * 2))
+    found = find_contamination(docs, benchmark(spark, items), shard_words=shard_words)
+    expected = [(1, 2, "Keep \n this"), (2, 2, "Keep \n this"), (3, 0, "red two"), (4, 0, None)]
+    assert_rows(found.select("doc_id", "n_hit", "clean_text", "`a.b`"), [(*row, "extra") for row in expected] * 2)
+
+
 def test_odd_rows_and_odd_items(spark):
     items = [(1, None), (2, " ?! "), (None, "one"), *[(3, "again again")] * 2, (4, prose(1, 60_000)[-200:])]
     found = find_contamination(with_clashing_columns(documents(spark, ODD_ROWS)), benchmark(spark, items))
