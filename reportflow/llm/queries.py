@@ -15,8 +15,7 @@ from reportflow.llm.secret_scan import fit_secret_forest, scan_secrets
 from reportflow.llm.tables import read_corpus, read_texts
 from reportflow.llm.tokenization import default_tokenizer, token_pieces
 from reportflow.llm.url_filter import judge_urls, rule_table
-from reportflow.llm.warc import PAGE_ID_FIELD, quarantined, read_warc, write_warc
-from reportflow.operators.joins import lookup_join
+from reportflow.llm.warc import quarantined, read_warc, resolve_revisits, with_page_fields, write_warc
 from reportflow.runtime.scratch import materialize, output_folder
 from reportflow.sources.stored import StoredTable
 
@@ -139,26 +138,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     archives = write_warc(read_texts(spark, data_dir, "pages"), f"{output}/warc")
     StoredTable(spark, f"{output}/warc_manifest").replace(archives)
 
-    fields = F.col("fields")
-    described = read_warc(archives, f"{output}/warc").withColumns(
-        {
-            "page_id": fields[PAGE_ID_FIELD].cast("long"),
-            "record_type": fields["warc-type"],
-            "response_id": F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]),
-            "payload_bytes": F.length("payload").cast("long"),
-            "payload_digest": F.sha1("payload"),
-        }
-    )
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    described = with_page_fields(read_warc(archives, f"{output}/warc")).withColumns(digests)
     entries = materialize(described.drop("fields", "payload"))
     StoredTable(spark, f"{output}/warc_quarantine").replace(quarantined(entries))
-
-    payload = ["payload_bytes", "payload_digest"]
-    responses = entries.where("record_type = 'response'")
-    revisits = entries.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
-    revisited = responses.join(revisits.select("response_id").distinct(), "response_id", "left_semi")
-    targets = revisited.select("response_id", *payload, F.col("page_id").alias("refers_to")).distinct()
-    resolved = lookup_join(revisits, targets, ["response_id"]).drop("response_id")
-    return responses.select("page_id", *payload, "record_type").unionByName(resolved, allowMissingColumns=True)
+    return resolve_revisits(entries, list(digests))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Arrow can reach from them.
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -116,6 +116,32 @@ def quarantined(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("damage").isNotNull()).select("file_name", "offset", "length", "damage")
 
 
+def with_page_fields(entries: DataFrame) -> DataFrame:
+    """Add to the rows of ``read_warc`` their ``page_id``, ``record_type`` and the ``response_id`` with the payload."""
+    fields = F.col("fields")
+    return entries.withColumns(
+        {
+            "page_id": fields[PAGE_ID_FIELD].try_cast("long"),
+            "record_type": fields["warc-type"],
+            "response_id": F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]),
+        }
+    )
+
+
+def resolve_revisits(records: DataFrame, payload: Sequence[str] = ("payload",)) -> DataFrame:
+    """Per response or revisit of ``with_page_fields``: ``page_id``, ``payload``, ``record_type`` and ``refers_to``.
+
+    A revisit gets the ``payload`` columns of its response, and that page's id as ``refers_to``. They are null
+    if the response was lost. ``records`` is read several times, so store it first.
+    """
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
+    revisited = responses.join(revisits.select("response_id").distinct(), "response_id", "left_semi")
+    targets = revisited.select("response_id", *payload, F.col("page_id").alias("refers_to")).distinct()
+    resolved = lookup_join(revisits, targets, ["response_id"]).drop("response_id")
+    return responses.select("page_id", *payload, "record_type").unionByName(resolved, allowMissingColumns=True)
+
+
 def _page_record(page: dict, date: str) -> bytes:
     def record_id(of: dict) -> str:
         name = f"{date} {of['page_id']} {page['identity'].hex()} {of['url']}"

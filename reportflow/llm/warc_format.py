@@ -2,7 +2,8 @@
 
 An archive is a row of units: gzip members or plain records. A unit counts only if it passes every check.
 After one that fails, reading resumes at the next gzip header or version line that starts a valid unit, and
-the bytes in between are reported as one gap.
+the bytes in between are reported as one gap. A member may hold many records, as when a whole archive was
+compressed at once; its content is then salvaged in the same way.
 """
 
 import base64
@@ -10,14 +11,14 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP_FORMAT = 31
+from reportflow.llm.gzip_member import GZIP_FORMAT, GZIP_MAGIC, GzipMember
+
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_UNIT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_UNIT_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _UNIT_START_BYTES = len(b"WARC/1.1\r\n")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("sha1", "sha256", "md5")
@@ -49,7 +50,11 @@ class Gap(NamedTuple):
 
 
 class _DamageError(Exception):
-    """A unit fails a check."""
+    """A unit fails a check. The bytes before ``resume`` have given their records, and are not searched again."""
+
+    def __init__(self, reason: str, resume: int = 0):
+        super().__init__(reason)
+        self.resume = resume
 
 
 def labelled_digest(data: bytes) -> str:
@@ -61,26 +66,33 @@ def encode_record(fields: Mapping[str, str | None], block: bytes, *, compress: b
     complete = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": str(len(block))}
     lines = ["WARC/1.1", *(f"{name}: {_escaped(value)}" for name, value in complete.items() if value is not None)]
     record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
-    return zlib.compress(record, 1, _GZIP_FORMAT) if compress else record
+    return zlib.compress(record, 1, GZIP_FORMAT) if compress else record
 
 
-def salvage(archive: BinaryIO, max_unit_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, max_record_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable archive, which together account for all of its bytes.
 
-    Only one unit is in memory at a time. One that claims more than ``max_unit_bytes`` is reported as a gap.
+    Records and gaps within one gzip member all have that member's extent. A member that breaks off is a gap,
+    but the records before the break still count if their block digest proves them right; they have no extent.
+
+    Only one record is in memory at a time. One of more than ``max_record_bytes`` is reported as a gap.
     """
-    size, offset, open_gap = archive.seek(0, 2), 0, None
+    return _walk(archive, archive.seek(0, io.SEEK_END), max_record_bytes, _read_unit)
+
+
+def _walk(stream: BinaryIO, size: int, max_record_bytes: int, read: Callable) -> Iterator[Record | Gap]:
+    offset, open_gap = 0, None
     while offset < size:
         try:
-            records = _read_unit(archive, offset, size, max_unit_bytes)
+            for entry in read(stream, offset, size, max_record_bytes):
+                if open_gap:
+                    yield open_gap._replace(length=offset - open_gap.offset)
+                    open_gap = None
+                yield entry
+            offset += entry.length
         except _DamageError as damage:
             open_gap = open_gap or Gap(offset, 0, str(damage))
-            offset = _next_unit_start(archive, offset + 1, size)
-            continue
-        if open_gap:
-            yield open_gap._replace(length=offset - open_gap.offset)
-        yield from records
-        offset, open_gap = offset + records[0].length, None
+            offset = _next_unit_start(stream, max(offset + 1, damage.resume), size)
     if open_gap:
         yield open_gap._replace(length=size - open_gap.offset)
 
@@ -98,38 +110,41 @@ def _next_unit_start(archive: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _read_unit(archive: BinaryIO, offset: int, size: int, max_unit_bytes: int) -> list[Record]:
-    archive.seek(offset)
-    is_member = archive.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+def _read_unit(archive: BinaryIO, offset: int, size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
     archive.seek(offset)
-    if not is_member:
-        fields, block = _parse_record(archive, min(size - offset, max_unit_bytes))
-        return [Record(offset, archive.tell() - offset, fields, block)]
-
-    content, length = _inflate(archive, max_unit_bytes)
-    member, records = io.BytesIO(content), []
-    while not records or member.tell() < len(content):
-        records.append(Record(offset, length, *_parse_record(member, len(content))))
-    return records
-
-
-def _inflate(archive: BinaryIO, room: int) -> tuple[bytes, int]:
-    """The content of the gzip member at the current position, and the member's own length."""
-    inflater, parts, consumed = zlib.decompressobj(_GZIP_FORMAT), [], 0
-    while not inflater.eof:
-        if not (chunk := archive.read(_READ_BYTES)):
-            raise _DamageError("truncated gzip member")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error:
-            raise _DamageError("corrupt gzip member") from None
-        consumed, room = consumed + len(chunk), room - len(parts[-1])
-        if room < 0:
-            raise _DamageError("oversized gzip member")
-    return b"".join(parts), consumed - len(inflater.unused_data)
+    if archive.read(len(GZIP_MAGIC)) == GZIP_MAGIC:
+        return _read_member(GzipMember(archive, offset), offset, max_record_bytes)
+    return _read_plain(archive, offset, size, max_record_bytes)
+
 
+def _read_plain(stream: BinaryIO, offset: int, size: int, max_record_bytes: int) -> Iterator[Record]:
+    stream.seek(offset)
+    fields, block = _parse_record(stream, size - offset, max_record_bytes)
+    yield Record(offset, stream.tell() - offset, fields, block)
 
-def _parse_record(stream: BinaryIO, room: int) -> tuple[dict[str, str], bytes]:
+
+def _read_member(member: GzipMember, offset: int, max_record_bytes: int) -> Iterator[Record | Gap]:
+    entries = _walk(member.content(), member.size, max_record_bytes, _read_plain)
+    if member.size and not member.damage:
+        yield from (entry._replace(offset=offset, length=member.length) for entry in entries)
+        return
+
+    recovered = 0
+    for entry in entries:
+        # A record that ends the content is the likeliest cause of a wrong checksum, if only by its header.
+        if isinstance(entry, Record) and _block_digest(entry.fields) and entry.offset + entry.length < member.size:
+            recovered = entry.offset + entry.length
+            yield entry._replace(offset=offset, length=0)
+    raise _DamageError(member.damage or "empty gzip member", member.offset_of(recovered))
+
+
+def _block_digest(fields: dict[str, str]) -> tuple[str, str] | None:
+    """The algorithm and the value of the stated digest, if it is one that can be checked."""
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    return (algorithm, stated.rstrip("=")) if algorithm in _DIGESTS else None
+
+
+def _parse_record(stream: BinaryIO, room: int, max_record_bytes: int) -> tuple[dict[str, str], bytes]:
     if not _VERSION_LINE.fullmatch(stream.read(_UNIT_START_BYTES)):
         raise _DamageError("no version line")
     fields = _parse_fields(stream)
@@ -137,13 +152,15 @@ def _parse_record(stream: BinaryIO, room: int) -> tuple[dict[str, str], bytes]:
         raise _DamageError("missing mandatory field")
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > room:
         raise _DamageError("impossible content length")
+    if int(fields["content-length"]) > max_record_bytes:
+        raise _DamageError("oversized record")
     block = stream.read(int(fields["content-length"]))
     if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise _DamageError("wrong content length")
-    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in _DIGESTS:
+    if digest := _block_digest(fields):
+        algorithm, stated = digest
         actual = hashlib.new(algorithm, block).digest()
-        if stated.rstrip("=") not in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")):
+        if stated not in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")):
             raise _DamageError("block digest mismatch")
     return fields, block
 

@@ -2,14 +2,16 @@
 
 import gzip
 import io
+import zlib
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reportflow.llm import gzip_member
 from reportflow.llm.queries import warc_round_trip
 from reportflow.llm.queries_sql import WARC_ROUND_TRIP
-from reportflow.llm.warc import quarantined, read_warc, write_warc
+from reportflow.llm.warc import quarantined, read_warc, resolve_revisits, with_page_fields, write_warc
 from reportflow.llm.warc_format import Gap, Record, encode_record, salvage
 from reportflow.sources.stored import StoredTable
 from tests.llm.support import ODD_TEXTS, assert_matches_pages_sql, pages, prose, with_clashing_columns, write_corpus
@@ -46,6 +48,7 @@ def test_damage_to_one_record_costs_no_other(compress, victim, where, how):
     [
         (unit(1)[:-8] + bytes(8), "corrupt gzip member"),
         (gzip.compress(b"no record"), "no version line"),
+        (gzip.compress(b""), "empty gzip member"),
         (unit(1, b"abc", compress=False).replace(b"abc", b"abd"), "block digest mismatch"),
         (unit(1, b"abc", compress=False).replace(b"Length: 3", b"Length: 9"), "wrong content length"),
         (unit(1, b"abc", compress=False).replace(b"Length: 3", b"Length: 99999999999"), "impossible content length"),
@@ -71,9 +74,44 @@ def test_archives_of_other_writers_and_archives_within_records():
     assert entries[0].fields["note"] == "one two"
 
 
-def test_a_member_that_inflates_too_far_is_a_gap():
-    gap, record = salvaged(unit(1, bytes(1 << 20)) + unit(2), max_unit_bytes=10_000)
-    assert gap.reason == "oversized gzip member" and isinstance(record, Record)
+def test_a_record_that_inflates_too_far_is_a_gap():
+    gap, record = salvaged(unit(1, bytes(1 << 20)) + unit(2), max_record_bytes=10_000)
+    assert gap.reason == "oversized record" and isinstance(record, Record)
+
+
+def numbers(entries):
+    """Each record's number, and each gap's reason."""
+    return [one.reason if isinstance(one, Gap) else int(one.fields["warc-record-id"][10:-1]) for one in entries]
+
+
+@pytest.fixture(params=[20_000, 1 << 24])
+def many_records(request, monkeypatch):
+    """Plain records for one member, which is held in memory either in stretches or whole."""
+    monkeypatch.setattr(gzip_member, "_STRETCH_BYTES", request.param)
+    return [unit(number, compress=False) for number in range(600)]
+
+
+def test_an_archive_compressed_at_once_loses_only_its_damaged_record(many_records):
+    many_records[300] = many_records[300][:-30]
+    entries = salvaged(gzip.compress(b"".join(many_records)) + unit(600), max_record_bytes=1000)
+    assert numbers(entries) == [*range(300), "wrong content length", *range(301, 601)]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_member_that_breaks_off_gives_each_earlier_record_once(many_records, level):
+    cut = gzip.compress(b"".join(many_records), level)[:80_000]
+    complete = zlib.decompressobj(31).decompress(cut).count(b"\r\n\r\n") // 2
+    assert 100 < complete < 600
+    assert numbers(salvaged(cut)) == [*range(complete), "truncated gzip member"]
+    *earlier, _, later = numbers(salvaged(cut + unit(600)))
+    assert later == 600 and len(earlier) > 100 and earlier == list(range(len(earlier)))
+
+
+def test_revisits_get_their_payload_back_unless_the_response_is_lost(spark, tmp_path):
+    rows = [(n, None, "ab"[n % 2] * 1000) for n in range(4)]
+    records = with_page_fields(read_warc(write_warc(pages(spark, rows), str(tmp_path)), str(tmp_path)))
+    expected = [(0, b"a" * 1000, "revisit", 2), (1, None, "revisit", None), (2, b"a" * 1000, "response", None)]
+    assert_rows(resolve_revisits(records.where("page_id != 3")), expected)
 
 
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
