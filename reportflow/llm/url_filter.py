@@ -20,6 +20,9 @@ from reportflow.runtime.sizing import shuffle_partitions
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_USER_OR_PORT = r"(?s)\A.*@|\.?(?::[0-9]*+)?\z"
+# A percent sign that does not encode a letter, a digit or one of -._~
+_NEEDED_ESCAPE = r"(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|5[0-9af]|7[0-9ae])"
 _SAMPLES_PER_RANGE = 50
 
 
@@ -39,13 +42,16 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", canonical: bool = False) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``): ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     A row of ``rules`` (``verdict``, ``host``, ``path``) fits its host and all subdomains, if the URL's path
     starts with its own. The longest rule wins; on a tie the one with the longer host, and then ``block``.
     If none fits, ``rule`` is null and the verdict is ``default``.
 
+    With ``canonical``, another spelling of a URL does not escape its rule: the host loses its user, its port
+    and a final dot, and the path its needless percent escapes, its dot segments and its repeated slashes.
+
     A null URL, or one without ``://``, has an empty host and path. A rule's null path is empty; a rule
     without a host or a known verdict is ignored. Every row has its own result, also if its id is null or
     repeated. URLs count whole, other columns are ignored, and no pages give no rows.
@@ -54,6 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
         raise ValueError(f"The default verdict must be one of {VERDICTS}.")
     url, ranges = F.col("url"), shuffle_partitions(pages.sparkSession)
     urls = pages.select(F.col("page_id").cast("long"), url_host(url).alias("host"), url_path(url).alias("path"))
+    if canonical:
+        urls = urls.withColumns({"host": F.regexp_replace("host", _USER_OR_PORT, ""), "path": _canonical_path()})
     urls = urls.withColumn("key", _host_key("."))
     # The hash lets a range end amid the URLs of one large host.
     position = F.concat("key", F.lit(" "), F.hex(F.xxhash64("page_id", "path")))
@@ -80,6 +88,18 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _canonical_path() -> Column:
+    def follow(walked: Column, segment: Column) -> Column:
+        parent = F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(walked, F.concat(F.lit("/"), segment)))
+
+    decoded = F.url_decode(F.regexp_replace(F.regexp_replace("path", _NEEDED_ESCAPE, "%25"), r"\+", "%2B"))
+    segments = F.filter(F.split(decoded, "/"), lambda segment: ~segment.isin("", "."))
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "")
+    is_folder = (F.col("host") != "") & decoded.rlike(r"(?:\A|/\.{0,2})\z")
+    return F.concat(resolved, F.when(is_folder, "/").otherwise(""))
+
+
 def _host_key(end: str) -> Column:
     return F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit(end))
 

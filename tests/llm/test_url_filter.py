@@ -72,3 +72,20 @@ def test_report_on_odd_urls(spark, tmp_path):
 def test_report_on_the_sample_from_the_command_line(spark, sample_dir, tmp_path):
     main(["url_verdicts", "--input", sample_dir, "--output", str(tmp_path)], REPORTS)
     assert_matches_pages_sql(StoredTable(spark, tmp_path / "url_verdicts").read(), sample_dir, URL_VERDICTS)
+
+
+def test_no_spelling_of_a_url_escapes_its_rule(spark):
+    cases = [
+        ("http://guest@Example.COM.:8080/en/a", "example.com", "/en/a", "block"),
+        ("http://example.com//%65%6E/./b/", "example.com", "/en/b/", "block"),
+        ("http://example.com/../de/%2e%2E/en/x/..", "example.com", "/en/", "block"),
+        ("http://example.com/en/../é+a%2Fb%zz%", "example.com", "/é+a%2Fb%zz%", "allow"),
+        ("http://example.com@other.org/en/", "other.org", "/en/", "allow"),
+        ("http://spam.net?page=1", "spam.net", "/", "block"),
+        ("http://[::1]:80", "[::1]", "/", "allow"),
+        (None, "", "", "allow"),
+    ]
+    crawl = pages(spark, [(n, case[0], None) for n, case in enumerate(cases)])
+    rules = rule_table(spark, [("block", "example.com", "/en/"), ("block", "spam.net", "/")])
+    judged = judge_urls(crawl, rules, canonical=True)
+    assert_rows(judged.drop("rule"), [(n, *case[1:]) for n, case in enumerate(cases)])
