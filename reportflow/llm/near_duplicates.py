@@ -23,7 +23,7 @@ from reportflow.llm import setsketch
 from reportflow.llm.batches import WHITE_SPACE, split_words, text_slices, utf8
 from reportflow.llm.components import connected_components
 from reportflow.operators.joins import lookup_join
-from reportflow.runtime.scratch import materialize, passing_scratch, shuffles_released
+from reportflow.runtime.scratch import materialize, materialize_and_measure, passing_scratch, shuffles_released
 
 # A pair that reaches the threshold shows this much evidence to the contrary less than once in 10**9 times.
 _MAX_EVIDENCE_AGAINST = 21.0
@@ -71,10 +71,16 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent
     Of rows that share an id, the one with the greatest text stays. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, min_percent=min_percent)
-    kept = docs.join(materialize(groups.where("kept").select("doc_id")), "doc_id", "left_semi")
+    ids = groups.dropna(subset="doc_id").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    # The ids that lose a row are the few. While they fit a broadcast, no text is shuffled.
+    losing, measured = materialize_and_measure(ids.where("NOT kept OR rows > 1"), repeated=F.count_if("kept"))
+    untouched = lookup_join(docs, losing.select("doc_id"), ["doc_id"], "left_anti")
+    if not measured["repeated"]:
+        return untouched
+    repeated = lookup_join(docs, losing.where("kept").select("doc_id"), ["doc_id"], "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    once = kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
-    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+    once = repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
+    return untouched.union(once)
 
 
 def _link_originals(docs: DataFrame, originals: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:

@@ -11,7 +11,16 @@ from reportflow.llm import near_duplicates, queries, setsketch
 from reportflow.llm.batches import bounds_of
 from reportflow.llm.components import connected_components
 from reportflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ODD_ROWS, SPACED_WORD, documents, lower_ascii, prose, texts_of, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    SPACED_WORD,
+    documents,
+    lower_ascii,
+    physical_plan,
+    prose,
+    texts_of,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, frame
 
 
@@ -132,7 +141,7 @@ def test_odd_rows_and_the_threshold_itself(spark):
     assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, rows))), expected)
 
 
-def test_dropping_keeps_one_row_of_each_group(spark):
+def test_dropping_keeps_one_row_of_each_group(spark, either_plan):
     text = prose(0, 50)
     rows = [(2, text), (2, text), (3, text.encode().upper().decode()), (None, text), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
@@ -141,6 +150,12 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert_rows(kept.select("doc_id", "text"), [(2, text), (None, text), (4, None), (5, "")])
 
 
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n // 2, 30)) for n in range(6)]))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_rows(kept.select("doc_id"), [(0,), (2,), (4,)])
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
