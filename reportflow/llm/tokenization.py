@@ -16,8 +16,7 @@ from reportflow.llm.batches import WHITE_SPACE, bounds_of, ranges, split_words,
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_MEGABYTES = 6
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 16 << 20
 _WORDS_PER_LIST = 16_384
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _ENDINGS = ("", *".,;:!?")
@@ -49,9 +48,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, max_length: int = 2048
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = _Encoder(Tokenizer.from_str(state["definition"]))
-        for batch in text_slices(batches, _SLICE_MEGABYTES):
+        for batch in text_slices(batches):
             ids, bounds = state["encoder"].encode(utf8(batch["text"]))
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+            # Each slice copies the known words, and Arrow would hold on to the memory of the old copies.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
