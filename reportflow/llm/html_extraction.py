@@ -1,26 +1,51 @@
-"""The main text of web pages, told from the site's template by comparing pages of the same host.
+"""The main text of web pages, told from the site's template by comparing all pages of the same host.
 
-Pages are shuffled once, by host. A large host is dealt over many lanes, and each lane is worked through in
-cohorts of a few dozen pages that get a wrapper of their own. Every page thus takes part in an alignment, and
-neither a task's load nor its memory depends on the size of a host.
+Each page is reduced to an outline: the shape of its tree and a hash of each block. Copies collapse, a host's
+distinct shapes are aligned into one wrapper, and Spark counts the blocks per slot of that wrapper. The pages
+are then read again, and lose the blocks that are no content. No task gathers the pages or blocks of a host.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from functools import reduce
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reportflow.llm.batches import text_slices, utf8
 from reportflow.llm.html_tree import parse_html
 from reportflow.llm.url_filter import url_host
-from reportflow.llm.wrappers import main_texts
-from reportflow.runtime.scratch import materialize_and_measure
+from reportflow.llm.wrappers import (
+    CONSTANT_SHARE,
+    HEADINGS,
+    LINK_SHARE,
+    MIN_PAGES_FOR_BLOCK,
+    MIN_PAGES_FOR_SLOT,
+    Slot,
+    choose_content,
+    main_texts,
+    merge_shapes,
+    prune,
+)
+from reportflow.operators.joins import lookup_join, unique_join
+from reportflow.runtime.scratch import materialize, materialize_and_measure, shuffles_released
 from reportflow.runtime.sizing import shuffle_partitions
 
-_LANES_PER_PARTITION = 16
-_COHORT_BYTES = 8 << 20
+_BLOCK = "leaf int, opens_leaf boolean, block long, chars long, link_chars long, places array<int>"
+_OUTLINE = f"page binary, site string, outline binary, wording binary, shape string, blocks array<struct<{_BLOCK}>>"
+_ALIGNED = pa.schema(
+    {
+        "site": pa.string(),
+        "tree": pa.string(),
+        "merged": pa.string(),
+        "moves": pa.list_(pa.int32()),
+        "shape": pa.string(),
+    }
+)
+_REGIONS = pa.schema({"site": pa.string(), "slot": pa.int32(), "is_content": pa.bool_(), "main": pa.int32()})
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
@@ -29,53 +54,186 @@ def extract_main_text(pages: DataFrame, *, cohort_pages: int = 32) -> DataFrame:
 
     The text has one line per block, in page order, with character references decoded and white space shrunk.
     Pages are parsed whole. Null or empty HTML gives an empty text. A page without a host, or alone on its
-    host, is judged by its markup only, and copies of a page count once in an alignment. Every row has its own
-    result, also if its id is null or repeated. Other columns are ignored, and no rows give no rows.
+    host, is judged by its markup only, and copies of a page count once. Every row has its own result, also if
+    its id is null or repeated. Other columns are ignored, and no rows give no rows.
+
+    Template is judged on all pages of a host. ``cohort_pages`` is about how many shapes are aligned at a time.
     """
+    host = url_host(F.col("url"))
+    digest = F.unhex(F.sha2(F.concat_ws("/", host, "html"), 256))
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", F.col("html").alias("text"), url_host(F.col("url")).alias("host")
-    )
-    site = F.xxhash64("host").alias("site")
-    sizes, measured = materialize_and_measure(rows.groupBy(site).count(), pages=F.sum("count"))
-    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(pages.sparkSession)
-    lane_pages = max(-(-(measured["pages"] or 0) // all_lanes), cohort_pages)
-    # A host with several lanes has a fixed share of all pages, so there are fewer such hosts than lanes.
-    large = sizes.select("site", F.floor(F.col("count") / lane_pages).alias("lanes")).where("lanes > 1")
-
-    lot = F.xxhash64("page_id", "url")
-    dealt = (
-        rows.select("*", site)
-        .join(F.broadcast(large), "site", "left")
-        .select(*rows.columns, F.pmod(lot, F.ifnull("lanes", F.lit(1))).alias("lane"))
-        .repartition(shuffle_partitions(pages.sparkSession), "host", "lane")
-        .sortWithinPartitions("host", "lane", lot)
+        F.col("page_id").cast("long"), "url", F.col("html").alias("text"), host.alias("site"), digest.alias("page")
     )
+    outline_schema = to_arrow_schema(StructType.fromDDL(_OUTLINE))
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_pylist([_outline(*page) for page in _each_page(batch)], outline_schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (host, _), lane in groupby(_each_page(batches), lambda page: (page["host"], page["lane"])):
-            for cohort in _cohorts(lane, cohort_pages):
-                trees = [parse_html(page["html"].decode(errors="replace")) for page in cohort]
-                texts = main_texts(trees) if host else [main_texts([tree])[0] for tree in trees]
-                results = [page | {"text": text} for page, text in zip(cohort, texts, strict=True)]
-                yield pa.RecordBatch.from_pylist(results, _RESULT)
-
-    return dealt.mapInArrow(extract, "page_id long, url string, text string")
-
-
-def _each_page(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in text_slices(batches):
-        for page, html in zip(batch.drop_columns("text").to_pylist(), utf8(batch["text"]), strict=True):
-            yield page | {"html": html}
-
-
-def _cohorts(pages: Iterator[dict], cohort_pages: int) -> Iterator[list[dict]]:
-    """Cut a lane into cohorts. As many pages again are held back, so that the last cohort is never tiny."""
-    held, size = [], 0
-    for page in pages:
-        held.append(page)
-        size += len(page["html"])
-        if len(held) >= 2 * cohort_pages or (size >= 2 * _COHORT_BYTES and len(held) > 1):
-            yield held[: len(held) // 2]
-            held = held[len(held) // 2 :]
-            size = sum(len(waiting["html"]) for waiting in held)
-    yield held
+        for batch in text_slices(batches):
+            results = [page | {"text": _article(page, html)} for page, html in _each_page(batch)]
+            yield pa.RecordBatch.from_pylist(results, _RESULT)
+
+    with shuffles_released(pages.sparkSession):
+        outlines = materialize(rows.where("site != ''").select("page", "site", "text").mapInArrow(outline, _OUTLINE))
+        cuts = _cuts(materialize(outlines.drop("page").distinct()), max(cohort_pages, 2))
+        page_cuts = lookup_join(outlines.select("page", "outline").distinct(), cuts, ["outline"], "inner")
+        marked = lookup_join(rows, materialize(page_cuts.drop("outline")), ["page"], sample_from=outlines)
+    return marked.drop("page").mapInArrow(extract, "page_id long, url string, text string")
+
+
+def _each_page(batch: pa.RecordBatch) -> Iterator[tuple[dict, str]]:
+    for page, html in zip(batch.drop_columns("text").to_pylist(), utf8(batch["text"]), strict=True):
+        yield page, html.decode(errors="replace")
+
+
+def _outline(page: dict, html: str) -> dict:
+    """A page's shape, and the distinct blocks of each leaf. Copies share a ``wording``, even in other markup."""
+    slots, blocks = Slot.of([prune(parse_html(html))], 0), {}
+    for number, (leaf, parent) in enumerate(slots.text_slots()):
+        for rank, (_, node) in enumerate(leaf.blocks):
+            digest = int.from_bytes(xxhash.xxh3_64_digest(node.text.encode()), signed=True)
+            fields = {"leaf": number, "opens_leaf": rank == 0, "block": digest, "chars": len(node.text)}
+            block = blocks.setdefault((number, digest), fields | {"link_chars": 0, "places": []})
+            block["link_chars"] += 0 if parent in HEADINGS else node.link_chars
+            block["places"].append(node.place)
+    wording = sorted((place, block["block"]) for block in blocks.values() for place in block["places"])
+    outline = {"site": page["site"], "shape": slots.shape(), "blocks": list(blocks.values())}
+    return page | outline | {"outline": _digest(outline), "wording": _digest((page["site"], wording))}
+
+
+def _digest(value: object) -> bytes:
+    return xxhash.xxh3_128_digest(repr(value).encode())
+
+
+def _article(page: dict, html: str) -> str:
+    if not page["site"]:
+        return main_texts([parse_html(html)])[0]
+    cut = set(page["cut"] or ())
+    blocks = sorted((node.place, node.text) for node in prune(parse_html(html)).walk() if node.text)
+    return "\n".join(text for place, text in blocks if place not in cut)
+
+
+def _cuts(outlines: DataFrame, cohort: int) -> DataFrame:
+    """Per ``outline`` that loses any blocks, their places as ``cut``."""
+    is_content, settled = F.col("stays") & F.ifnull("is_content", F.lit(False)), []
+    while True:
+        wrappers, slots = _align(outlines, cohort)
+        blocks = materialize(_judged(_placed_blocks(outlines, slots)))
+        verdicts = (
+            lookup_join(blocks, materialize(_regions(wrappers, blocks)), ["site", "slot"])
+            .groupBy("outline")
+            .agg(
+                F.flatten(F.collect_list(F.when(~is_content, F.col("places")))).alias("cut"),
+                (F.bool_or("stays") & ~F.bool_or(is_content)).alias("is_other"),
+                F.min(F.when(F.col("stays"), F.col("main"))).alias("main"),
+            )
+        )
+        verdicts, measured = materialize_and_measure(verdicts, others=F.count_if("is_other"))
+        settled.append(verdicts.where("NOT is_other AND size(cut) > 0").select("outline", "cut"))
+        if not measured["others"]:
+            return reduce(DataFrame.union, settled)
+        # Pages whose varying text all lies elsewhere have another layout, and so get a wrapper of their own.
+        # Content never spans two main elements, so the layouts that these tell apart need not wait their turn.
+        others = unique_join(outlines, verdicts.where("is_other").select("outline", "main"), ["outline"], "inner")
+        outlines = materialize(others.withColumn("site", F.format_string("%s/%s", "site", "main")).drop("main"))
+
+
+def _align(outlines: DataFrame, cohort: int) -> tuple[DataFrame, DataFrame]:
+    """The ``shape`` of each site's wrapper, and per site and ``layout`` the ``slots`` that its leaves have there.
+
+    Shapes are merged in cohorts, and so are the cohorts' wrappers, until a slot means the same on the whole site.
+    """
+
+    def merge(group: pa.Table) -> pa.Table:
+        members = group.sort_by("tree").to_pylist()
+        shape, moves = merge_shapes([member["shape"] for member in members])
+        merged = {"merged": members[0]["tree"], "shape": None}
+        rows = [member | merged | {"moves": moved} for member, moved in zip(members, moves, strict=True)]
+        rows[0]["shape"] = shape
+        return pa.Table.from_pylist(rows, _ALIGNED)
+
+    trees, slots = outlines.select("site", "shape").distinct().withColumn("tree", F.sha2("shape", 256)), None
+    while True:
+        sizes = trees.groupBy("site").agg(F.ceil(F.count("*") / cohort).alias("cohorts")).where("cohorts > 1")
+        large = materialize(sizes)
+        aligned = materialize(
+            lookup_join(trees, large, ["site"])
+            .withColumn("cohort", F.pmod(F.xxhash64("tree"), F.ifnull("cohorts", F.lit(1))))
+            .repartition(shuffle_partitions(outlines.sparkSession), "site", "cohort")
+            .groupBy("site", "cohort")
+            .applyInArrow(merge, "site string, tree string, merged string, moves array<int>, shape string")
+        )
+        if slots is None:
+            slots = aligned.selectExpr("site", "tree AS layout", "merged AS tree", "moves AS slots")
+        else:
+            moved = lookup_join(slots, aligned.drop("shape"), ["site", "tree"])
+            slots = moved.selectExpr("site", "layout", "merged AS tree", "transform(slots, s -> moves[s]) AS slots")
+            slots = materialize(slots)
+        trees = aligned.where("shape IS NOT NULL").select("site", "shape", "tree")
+        if large.isEmpty():
+            return trees.drop("tree"), slots.drop("tree")
+
+
+def _placed_blocks(outlines: DataFrame, slots: DataFrame) -> DataFrame:
+    """A row per block with its ``slot``, or one without a slot for a page that has no text."""
+    # Copies of a page would make its article look constant, so only one of them bears witness.
+    copies = outlines.groupBy("wording").agg(F.min("outline").alias("first"), F.count("*").alias("copies"))
+    marked = lookup_join(outlines, materialize(copies.where("copies > 1")), ["wording"])
+    placed = lookup_join(marked.withColumn("layout", F.sha2("shape", 256)).drop("shape"), slots, ["site", "layout"])
+    witness = (F.ifnull("first", "outline") == F.col("outline")).alias("witness")
+    blocks = placed.select("site", "outline", "slots", witness, F.inline_outer("blocks"))
+    return blocks.withColumn("slot", F.get("slots", "leaf")).drop("slots", "leaf")
+
+
+def _judged(blocks: DataFrame) -> DataFrame:
+    """Whether each block ``stays``, and its ``weight``: the rules of ``Slot.judge``, on a whole site's counts."""
+    counts = materialize(
+        blocks.groupBy("site", "slot", "block").agg(
+            F.count_if("witness").alias("pages_with"),
+            F.count_if(F.col("witness") & F.col("opens_leaf")).alias("pages_opened"),
+            F.sum(F.col("chars") * F.size("places")).alias("chars"),
+            F.sum("link_chars").alias("link_chars"),
+        )
+    )
+    pages, pages_with = F.col("pages"), F.ifnull("pages_with", F.lit(0))
+    slots = materialize(
+        counts.groupBy("site", "slot").agg(
+            F.sum("pages_opened").alias("pages"),
+            F.min(F.when(pages_with > 0, pages_with)).alias("rarest"),
+            (F.sum("link_chars") >= LINK_SHARE * F.sum("chars")).alias("is_links"),
+        )
+    )
+    half = F.greatest(F.lit(1), F.floor(pages / 2))
+    common = lookup_join(counts.where(pages_with > 1), slots, ["site", "slot"]).where(pages_with > half)
+    common = materialize(common.select("site", "slot", "block", "pages_with"))
+    counted = lookup_join(blocks, slots, ["site", "slot"])
+    counted = lookup_join(counted, common, ["site", "slot", "block"], sample_from=blocks)
+
+    is_constant = (pages >= MIN_PAGES_FOR_SLOT) & (F.col("rarest") > half)
+    is_everywhere = pages_with >= F.greatest(F.lit(MIN_PAGES_FOR_BLOCK), CONSTANT_SHARE * pages)
+    stays = F.col("slot").isNotNull() & ~(is_constant | F.col("is_links") | is_everywhere)
+    weight = F.when(stays & F.col("witness") & (pages_with <= half), F.col("chars")).otherwise(0)
+    return counted.select("site", "outline", "slot", "places", stays.alias("stays"), weight.alias("weight"))
+
+
+def _regions(wrappers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per slot in which blocks stay: whether it ``is_content``, and the number of the ``main`` element around it."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows = [
+                {"site": site["site"], "slot": slot, "is_content": is_content, "main": main}
+                for site in batch.to_pylist()
+                for slot, is_content, main in choose_content(site["text"], dict(site["weights"]), site["has_blanks"])
+            ]
+            yield pa.RecordBatch.from_pylist(rows, _REGIONS)
+
+    weights = blocks.where("stays").groupBy("site", "slot").agg(F.sum("weight").alias("weight"))
+    weights = weights.groupBy("site").agg(F.expr("map_from_entries(collect_list(struct(slot, weight))) AS weights"))
+    blanks = blocks.groupBy("site", "outline").agg((~F.bool_or("stays")).alias("is_blank"))
+    blanks = blanks.groupBy("site").agg(F.bool_or("is_blank").alias("has_blanks"))
+    sites = wrappers.withColumnRenamed("shape", "text").join(weights, "site").join(blanks, "site")
+    dealt = sites.repartition(shuffle_partitions(blocks.sparkSession), "site")
+    return dealt.mapInArrow(choose, "site string, slot int, is_content boolean, main int")

@@ -94,7 +94,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
-    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

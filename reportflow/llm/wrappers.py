@@ -1,4 +1,4 @@
-"""Inducing a site's wrapper from some of its pages, and reading each page's content off it.
+"""Inducing a site's wrapper from its pages, and reading each page's content off it.
 
 The pages' trees are aligned, one after the other, with a growing tree of slots by simple tree matching
 (Yang, 1991). A slot whose text hardly varies between pages is template. The varying slots in the region that
@@ -6,6 +6,7 @@ holds most of the varying text are content. Adverts and menus vary too, so what
 be page furniture is left out before the alignment.
 """
 
+import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -21,13 +22,13 @@ _FURNITURE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # More siblings than this with one label are a list, and share a slot.
 _LIST_SIBLINGS = 8
-_MIN_PAGES_FOR_SLOT = 3
-_MIN_PAGES_FOR_BLOCK = 5
-_CONSTANT_SHARE = 0.9
-_LINK_SHARE = 0.8
+MIN_PAGES_FOR_SLOT = 3
+MIN_PAGES_FOR_BLOCK = 5
+CONSTANT_SHARE = 0.9
+LINK_SHARE = 0.8
 _REGION_SHARE = 0.7
 _TITLED_REGION_SHARE = 0.4
 
@@ -35,10 +36,46 @@ _TITLED_REGION_SHARE = 0.4
 def main_texts(pages: Sequence[Node]) -> list[str]:
     """The content of each page of one site, a line per block. The trees are pruned in place."""
     for page in pages:
-        _prune(page, sum(len(node.text) for node in page.walk()), in_article=False)
+        prune(page)
     return ["\n".join(text for _, text in sorted(blocks)) for blocks in _content_blocks(pages)]
 
 
+def prune(page: Node) -> Node:
+    """Remove, in place, what the markup of a page declares to be furniture, and return the page."""
+    _prune(page, sum(len(node.text) for node in page.walk()), in_article=False)
+    return page
+
+
+def merge_shapes(shapes: Sequence[str]) -> tuple[str, list[list[int]]]:
+    """The shape of the wrapper that aligns ``shapes``, and for each of them the numbers of its text slots there."""
+    wrapper, moves = Slot(("body", ())), []
+    for number, tree in enumerate(map(Slot.of_shape, shapes)):
+        leaves = [leaf for leaf, _ in tree.text_slots()]
+        for place, leaf in enumerate(leaves):
+            leaf.blocks = [(number, Node(TEXT, place=place))]
+        moves.append([0] * len(leaves))
+        wrapper.absorb(tree, match_trees(wrapper, tree)[1])
+    for slot, (leaf, _) in enumerate(wrapper.text_slots()):
+        for number, block in leaf.blocks:
+            moves[number][block.place] = slot
+    return wrapper.shape(), moves
+
+
+def choose_content(shape: str, weights: dict[int, int], has_blanks: bool) -> Iterator[tuple[int, bool, int | None]]:
+    """For each text slot in ``weights``: its number, whether it is content, and which main element holds it.
+
+    If the region has no text, all text is content, unless leaving out the blank pages may yet show a better one.
+    """
+    wrapper = Slot.of_shape(shape)
+    leaves = [leaf for leaf, _ in wrapper.text_slots()]
+    for slot, weight in weights.items():
+        leaves[slot].weight, leaves[slot].blocks = weight, [(0, Node(TEXT))]
+    wrapper.add_up_weights()
+    content = set(_content_slots(wrapper)) or set(() if has_blanks else leaves)
+    mains = {leaf: number for number, main in enumerate(wrapper.outermost("main")) for leaf in main.leaves()}
+    return ((slot, leaves[slot] in content, mains.get(leaves[slot])) for slot in weights)
+
+
 def _content_blocks(pages: Sequence[Node]) -> list[list[tuple[int, str]]]:
     """The place and the text of each page's content blocks, by a wrapper induced from all the pages."""
     wrapper, witnesses = Slot(("body", ())), {}
@@ -89,6 +126,32 @@ class Slot:
         slot.children = [cls.of(group, page) for group in groups.values()]
         return slot
 
+    @classmethod
+    def of_shape(cls, shape: str) -> "Slot":
+        """The empty slots that a ``shape`` describes."""
+
+        def build(tag: str, names: list[str], children: list) -> Slot:
+            slot = cls((tag, tuple(names)))
+            slot.children = [build(*child) for child in children]
+            return slot
+
+        return build(*json.loads(shape))
+
+    def shape(self) -> str:
+        """The tree of labels as JSON, without any text."""
+        return json.dumps(self, default=lambda slot: [*slot.label, slot.children], separators=(",", ":"))
+
+    def text_slots(self, parent: str = "") -> Iterator[tuple["Slot", str]]:
+        """The slots for text, filled or not, in order and each with the tag of its parent."""
+        if self.tag == TEXT:
+            yield self, parent
+        for child in self.children:
+            yield from child.text_slots(self.tag)
+
+    def add_up_weights(self) -> int:
+        self.weight += sum(child.add_up_weights() for child in self.children)
+        return self.weight
+
     def absorb(self, other: "Slot", alignment: list) -> None:
         """Take over the blocks of an aligned tree, and its unmatched slots in their places."""
         self.blocks += other.blocks
@@ -109,12 +172,12 @@ class Slot:
         seen = {(page, block.text) for page, block in self.blocks if page in witnesses}
         pages_with, pages = Counter(text for _, text in seen), len({page for page, _ in seen})
         varying = sum(len(text) for _, text in seen if pages_with[text] <= max(1, pages // 2))
-        is_constant = pages >= _MIN_PAGES_FOR_SLOT and varying == 0
-        links = sum(block.link_chars - _LINK_SHARE * len(block.text) for _, block in self.blocks)
-        if is_constant or (links >= 0 and parent not in _HEADINGS):
+        is_constant = pages >= MIN_PAGES_FOR_SLOT and varying == 0
+        links = sum(block.link_chars - LINK_SHARE * len(block.text) for _, block in self.blocks)
+        if is_constant or (links >= 0 and parent not in HEADINGS):
             self.blocks = []
             return
-        everywhere = max(_MIN_PAGES_FOR_BLOCK, _CONSTANT_SHARE * pages)
+        everywhere = max(MIN_PAGES_FOR_BLOCK, CONSTANT_SHARE * pages)
         self.blocks = [entry for entry in self.blocks if pages_with[entry[1].text] < everywhere]
         self.weight = varying
 
@@ -165,7 +228,7 @@ def _content_slots(wrapper: Slot) -> Iterator[Slot]:
     else:
         regions = []
         while inner := _dominant_child(region):
-            regions += [child for child in region.children if child.tag in _HEADINGS]
+            regions += [child for child in region.children if child.tag in HEADINGS]
             region = inner
         regions.append(region)
     return (leaf for slot in regions for leaf in slot.leaves())

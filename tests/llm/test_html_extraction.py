@@ -122,6 +122,34 @@ def test_hosts_of_all_sizes_and_odd_rows(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
+def assert_articles(spark, hosts, **options):
+    cases = [(n, f"https://{host}.example/{n}", *case) for host in hosts for n, case in enumerate(hosts[host])]
+    extracted = extract_main_text(pages(spark, [case[:3] for case in cases]), **options)
+    assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
+
+
+def test_template_is_judged_on_all_pages_of_a_host(spark):
+    few = list(site("unmarked", 8))
+    hosts = {"rare-layout": [*site("semantic", 380), *site("unmarked", 20)], "copies": few + few[:1] * 600}
+    assert_articles(spark, hosts)
+
+
+def test_many_shapes_are_judged_as_if_aligned_at_once(spark, either_plan):
+    def name(number):
+        return "x" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    unmarked, semantic = ([markup for markup, _ in site(layout, 40)] for layout in ("unmarked", "semantic"))
+    lead = "<div><ul><li>Closed on Sundays</ul></div>"
+    hosts = {
+        "shifted": [f"{lead * (n % 9 == 0)}{page}<div class={name(n)}></div>" for n, page in enumerate(unmarked)],
+        "mains": [page.replace("<main>", f"<main id={name(n)}>") for n, page in enumerate(semantic)],
+        "shell": ["<main></main>", *unmarked],
+        "restyled": [*unmarked[:6], *[f"{unmarked[0]}<div class={name(n)}></div>" for n in range(60)]],
+    }
+    expected = {host: list(zip(markup, extract(*markup), strict=True)) for host, markup in hosts.items()}
+    assert_articles(spark, expected, cohort_pages=8)
+
+
 def test_one_large_host_is_spread_over_the_tasks(spark):
     crawl = spark.range(8000).selectExpr("id AS page_id", "concat('http://big/', id) AS url", "string(id) AS html")
     loads = extract_main_text(crawl).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
