@@ -1,24 +1,37 @@
 """Finding and removing benchmark passages, by streaming every document through a suffix automaton.
 
-The automaton goes to the documents, so the corpus is not shuffled. A benchmark too large for one broadcast
-is cut into shards of bounded size, and the corpus is streamed through each. The results are the same.
+The automaton goes to the documents, so the corpus is not shuffled. The benchmark is cut into shards of
+bounded size, whose automata are built in tasks and stored in the shared folder. The corpus is streamed
+through each, and the results do not depend on the shards.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportflow.llm.batches import NON_ALPHANUMERIC, Words, plain_words, ranges, split_words, text_slices, utf8
+from reportflow.functions.literals import array_of
+from reportflow.llm.batches import (
+    NON_ALPHANUMERIC,
+    Words,
+    bounds_of,
+    plain_words,
+    ranges,
+    split_words,
+    text_slices,
+    utf8,
+)
 from reportflow.llm.expressions import with_fields
 from reportflow.llm.suffix_automaton import SuffixAutomaton
 from reportflow.operators.joins import lookup_join, unused_name
-from reportflow.runtime.scratch import materialize
+from reportflow.runtime.location import Location
+from reportflow.runtime.scratch import materialize, scratch_path
+from reportflow.sources.files import Folder, require_written, write_files
 
 _RESULT_SCHEMA = (
     "struct<n_words long, n_hit long, longest_match long, item_ids array<string>, spans array<array<long>>, "
@@ -33,6 +46,9 @@ _RESULT_TYPE = pa.struct(
     }
 )
 
+# The address of a stored shard's folder, and the name of its file.
+_ShardFile = tuple[str, str]
+
 
 def find_contamination(
     docs: DataFrame, items: DataFrame, *, window: int = 10, max_hit_percent: int = 50, shard_words: int = 500_000
@@ -51,7 +67,7 @@ def find_contamination(
     id count as one, and a null id counts as empty. Other columns pass through, null or not, except that those
     named like a result are replaced.
     """
-    shards, found = list(_shards(items, window, shard_words)), unused_name("found", docs)
+    shards, found = _shards(items, window, shard_words), unused_name("found", docs)
     scanned = _scan(docs, shards, found)
     if len(shards) > 1:
         scanned = _cut_until_clean(scanned, shards, found)
@@ -62,7 +78,7 @@ def find_contamination(
     return with_fields(scanned, F.col(found)).drop(found).withColumns(results)
 
 
-def _scan(docs: DataFrame, shards: list[Broadcast], found: str) -> DataFrame:
+def _scan(docs: DataFrame, shards: list[_ShardFile], found: str) -> DataFrame:
     """Add each text's hits in all shards as the column ``found``. Only the hits are stored between the passes."""
     digest = unused_name("digest", docs)
     *first_passes, last_pass = (_scanner(shard, is_only=len(shards) == 1)("text", found) for shard in shards)
@@ -75,7 +91,7 @@ def _scan(docs: DataFrame, shards: list[Broadcast], found: str) -> DataFrame:
     return rows.withColumn(found, last_pass).drop(digest)
 
 
-def _cut_until_clean(scanned: DataFrame, shards: list[Broadcast], found: str) -> DataFrame:
+def _cut_until_clean(scanned: DataFrame, shards: list[_ShardFile], found: str) -> DataFrame:
     """Scan the texts that were cut again, since the words that now meet may match in any shard."""
     cut_text = F.col(found)["clean_text"]
     done = scanned.where(cut_text.isNull())
@@ -88,26 +104,49 @@ def _cut_until_clean(scanned: DataFrame, shards: list[Broadcast], found: str) ->
     return done
 
 
-def _shards(items: DataFrame, window: int, shard_words: int) -> Iterator[Broadcast]:
-    """One broadcast automaton per ``shard_words`` words of items, and at least one. Only one is built at a time."""
+def _shards(items: DataFrame, window: int, shard_words: int) -> list[_ShardFile]:
+    """One stored automaton per ``shard_words`` words of items, and at least one. A task builds one at a time."""
 
-    def broadcast(shard: list[tuple[str, list[bytes]]]) -> Broadcast:
-        known: dict[bytes, int] = {}
-        numbered = [[known.setdefault(word, len(known)) for word in words] for _, words in shard]
+    def build(shard: pa.Table) -> pa.Table:
+        listed, known = shard.drop_null(), {}
+        texts = listed["text"].to_pylist()
+        numbered = [[known.setdefault(word, len(known)) for word in plain_words(text)] for text in texts]
         shortest = min([window, *map(len, numbered)])
-        parts = ([item_id for item_id, _ in shard], known, shortest, tuple(SuffixAutomaton.of(numbered, window)))
-        return items.sparkSession.sparkContext.broadcast(parts)
+        parts = (listed["item_id"].to_pylist(), known, shortest, tuple(SuffixAutomaton.of(numbered, window)))
+        return pa.table({"file_name": [f"shard-{shard['shard'][0]}"], "file_bytes": [pickle.dumps(parts)]})
+
+    spark = items.sparkSession
+    assigned, n_shards = _assign_shards(items, shard_words)
+    # A row without an item, so that an empty benchmark has its shard too.
+    padded = assigned.unionByName(spark.range(0, 1, numPartitions=1).toDF("shard"), allowMissingColumns=True)
+    groups = padded.repartition(n_shards, "shard").groupBy("shard")
+    folder = scratch_path(spark)
+    receipts = write_files(groups.applyInArrow(build, "file_name string, file_bytes binary"), folder)
+    require_written(receipts)
+    uri = Location(spark, folder).uri()
+    return sorted((uri, receipt.file_name) for receipt in receipts.collect())
+
+
+def _assign_shards(items: DataFrame, shard_words: int) -> tuple[DataFrame, int]:
+    """The items that have words, each with its ``shard``, and how many shards there are at most.
+
+    The words of all items are numbered through, and an item goes whole to the shard of its first word.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in text_slices(batches):
+            bounds = seen + bounds_of([len(plain_words(text)) for text in utf8(batch["text"])])
+            seen = bounds[-1]
+            yield batch.append_column("start", pa.array(bounds[:-1])).append_column("stop", pa.array(bounds[1:]))
 
-    shard, size = [], 0
-    listed = items.select(F.ifnull(F.col("item_id").cast("string"), F.lit("")), F.col("text").cast("binary"))
-    for item_id, text in listed.dropna().toLocalIterator():
-        if words := plain_words(bytes(text)):
-            if shard and size + len(words) > shard_words:
-                yield broadcast(shard)
-                shard, size = [], 0
-            shard.append((item_id, words))
-            size += len(words)
-    yield broadcast(shard)
+    listed = items.selectExpr("ifnull(string(item_id), '') AS item_id", "binary(text) AS text")
+    counted = listed.mapInArrow(count, "item_id string, text binary, start long, stop long")
+    counted = materialize(counted.withColumn("task", F.spark_partition_id()).where("stop > start"))
+    totals = dict(counted.groupBy("task").max("stop").collect())
+    offsets = bounds_of([totals.get(task, 0) for task in range(max(totals, default=0) + 1)]).tolist()
+    shard = F.floor((array_of(offsets, "bigint")[F.col("task")] + F.col("start")) / shard_words)
+    return counted.select("item_id", "text", shard.alias("shard")), max(-(-offsets[-1] // shard_words), 1)
 
 
 @dataclass
@@ -169,14 +208,16 @@ class _Shard:
         return text.decode(errors="replace")
 
 
-def _scanner(shared: Broadcast, *, is_only: bool):
+def _scanner(stored: _ShardFile, *, is_only: bool):
     """A function of a text and its result in earlier shards. A text without hits has no ``clean_text``.
 
     The only shard knows every item, and so can finish the cleaning by itself.
     """
 
     def scan(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shard = _Shard(*shared.value)
+        uri, name = stored
+        with Folder.at(uri).open(name) as stream:
+            shard = _Shard(*pickle.loads(stream.read()))
         for text, earlier in columns:
             slices = text_slices([pa.record_batch({"text": text, "earlier": earlier})])
             yield pa.array([result for batch in slices for result in _results(shard, batch, is_only)], _RESULT_TYPE)

@@ -35,13 +35,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for files that last until the application or its ``passing_scratch`` ends."""
+    return f"{_passing_root.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that lasts until the application or its ``passing_scratch`` ends.
 
     The result has no lineage, so losing an executor repeats neither the work nor its side effects.
     """
     spark = rows.sparkSession
-    path = f"{_passing_root.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 

@@ -88,6 +88,17 @@ def test_hits_do_not_depend_on_the_shards(spark, shard_words):
     assert found.columns[:2] == ["doc_id", "text"] and len(found.columns) == 9
 
 
+def test_automata_are_built_and_loaded_by_tasks(spark, monkeypatch):
+    items = [(n, prose(n, 12)) for n in range(9)]
+    rows = [(n, f"{prose(-n - 1, 30)} {text}") for n, text in items]
+    docs, listed = documents(spark, rows), benchmark(spark, items).repartition(4)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(listed), "toLocalIterator", None)
+        patch.setattr(type(spark.sparkContext), "broadcast", None)
+        found = find_contamination(docs, listed, shard_words=60)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), overlaps(rows, items))
+
+
 def test_spans_are_cut_until_nothing_matches(spark):
     passage, own = prose(1, 14), prose(2, 40)
     halves = passage.split()[:7], passage.split()[7:]
