@@ -29,17 +29,26 @@ PROVIDER_PREFIXES = (
 
 _SECRET_NAME = "password|passwd|pwd|secret|token|key"
 _HARMLESS_NAME = r"commit|sha-?\d*|md5|checksum|digest|etag|hash|integrity|revision|uuid|guid|id|public.?key"
-_ASSIGNED = rf"""(?i:{_SECRET_NAME})["']?[ \t]{{0,3}}[=:] ?["']?"""
+_SIGN = r"""["']?[ \t]*+[=:][ \t]*+["']?"""
+_ASSIGNED = rf"(?i:{_SECRET_NAME}){_SIGN}"
 _URL_USER = r"://[^\s:/@]{1,40}:"
 _SHAPES = (
     r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,24}PRIVATE KEY-----",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
     r"A[KS]IA[A-Z0-9]{16}\b",
     rf"(?<=:)(?<={_URL_USER})[^\s/@]{{4,}}+(?=@)",
-    rf"""(?<=[=:"']|[=:] )(?<={_ASSIGNED})[^\s"'`,;]{{6,}}+""",
-    r"(?<![_+/-])(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]++={0,2}",
 )
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{'|'.join(_SHAPES)})"
+_ASSIGNED_VALUE = r"""[^\s"'`,;]{6,}+"""
+# A sign after a secret's name is no padding: it leads to the value.
+_LONG_TOKEN = (
+    r"(?<![_+/-])(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]++"
+    rf"(?:(?<!(?i:{_SECRET_NAME}))={{1,2}})?"
+)
+# The match of an assigned value begins right after the name, so that any run of blanks is matched forwards.
+_CANDIDATE = (
+    rf"(?<![A-Za-z0-9])(?:{'|'.join([*_SHAPES, _LONG_TOKEN])})"
+    rf"|(?<=[A-Za-z])(?={_SIGN})(?<=(?i:{_SECRET_NAME})){_SIGN}(?:{'|'.join([*_SHAPES, _ASSIGNED_VALUE])})"
+)
 _CONTEXT_CHARS = 56
 
 
@@ -107,19 +116,25 @@ def _path(column: str | None) -> Column:
 def _candidates(text: Column) -> Column:
     """Each candidate with its surroundings, and as ``lead`` all the text since the candidate before it."""
 
-    def surrounded(values: Column, between: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, place: F.struct(
-                between[place].alias("lead"),
-                F.right(between[place], F.lit(_CONTEXT_CHARS)).alias("before"),
-                value.alias("value"),
-                F.left(between[place + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+    def surrounded(match: Column, ahead: Column, behind: Column) -> Column:
+        def parts(sign: Column) -> Column:
+            # Blanks shrink, so that they cannot push the name out of sight.
+            before = F.concat(F.right(ahead, F.lit(_CONTEXT_CHARS)), F.regexp_replace(sign, r"[ \t]+", " "))
+            return F.struct(
+                F.concat(ahead, sign).alias("lead"),
+                F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
+                F.substr(match, F.length(sign) + 1).alias("value"),
+                F.left(behind, F.lit(_CONTEXT_CHARS)).alias("after"),
+            )
+
+        # A match after a colon is all value, even a URL's password that begins like a sign.
+        return let(F.when(ahead.endswith(":"), "").otherwise(F.regexp_extract(match, rf"\A{_SIGN}", 0)), parts)
 
-    def located(values: Column) -> Column:
-        return let(F.when(F.size(values) > 0, F.split(text, _CANDIDATE)), lambda between: surrounded(values, between))
+    def located(matches: Column) -> Column:
+        return let(
+            F.when(F.size(matches) > 0, F.split(text, _CANDIDATE)),
+            lambda between: F.transform(matches, lambda match, at: surrounded(match, between[at], between[at + 1])),
+        )
 
     return let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), located)
 
