@@ -4,6 +4,7 @@ Inline markup, scripts, styles and comments leave no trace. Missing and stray en
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,8 +24,6 @@ _IMPLIED_ENDS = {
     "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Deeper elements still end a block of text, but get no node of their own.
-_MAX_DEPTH = 100
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -74,6 +73,7 @@ def parse_html(html: str) -> Node:
 class _Builder:
     def __init__(self):
         self._open = [Node("body")]
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars, self._blocks = False, 0, 0
 
@@ -100,17 +100,20 @@ class _Builder:
 
     def _start(self, node: Node) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(node.tag, ()):
-            self._open.pop()
-        if len(self._open) < _MAX_DEPTH:
-            self._open[-1].children.append(node)
-            self._open.append(node)
+            self._pop()
+        self._open[-1].children.append(node)
+        self._open.append(node)
+        self._open_tags[node.tag] += 1
 
     def _close(self, tag: str) -> None:
         self._in_link = False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
-                return
+        if self._open_tags[tag]:
+            while self._open[-1].tag != tag:
+                self._pop()
+            self._pop()
+
+    def _pop(self) -> None:
+        self._open_tags[self._open.pop().tag] -= 1
 
     def _end_block(self) -> None:
         if self._pieces:

@@ -25,6 +25,8 @@ _ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # More siblings than this with one label are a list, and share a slot.
 _LIST_SIBLINGS = 8
+# The alignment is recursive, so below this depth nested elements of one tag fold into the outermost.
+_FOLD_DEPTH = 100
 MIN_PAGES_FOR_SLOT = 3
 MIN_PAGES_FOR_BLOCK = 5
 CONSTANT_SHARE = 0.9
@@ -42,7 +44,19 @@ def main_texts(pages: Sequence[Node]) -> list[str]:
 
 def prune(page: Node) -> Node:
     """Remove, in place, what the markup of a page declares to be furniture, and return the page."""
-    _prune(page, sum(len(node.text) for node in page.walk()), in_article=False)
+    contents, pending = _contents(page), [(page, 0, False)]
+    deep = []
+    while pending:
+        node, depth, in_article = pending.pop()
+        in_article = in_article or node.tag in ("article", "main")
+        node.children = [
+            child for child in node.children if not _is_furniture(child, contents[child], contents[page][0], in_article)
+        ]
+        pending += [(child, depth + 1, in_article) for child in node.children if child.children]
+        if depth == _FOLD_DEPTH:
+            deep.append(node)
+    for node in deep:
+        _fold(node)
     return page
 
 
@@ -253,20 +267,37 @@ def _blocks_by_page(leaves: Iterator[Slot]) -> dict[int, list[tuple[int, str]]]:
     return by_page
 
 
-def _prune(node: Node, page_chars: int, *, in_article: bool) -> None:
-    node.children = [child for child in node.children if not _is_furniture(child, page_chars, in_article)]
-    for child in node.children:
-        if child.children:
-            _prune(child, page_chars, in_article=in_article or child.tag in ("article", "main"))
-
-
-def _is_furniture(node: Node, page_chars: int, in_article: bool) -> bool:
+def _contents(page: Node) -> dict[Node, tuple[int, set[str]]]:
+    """Per node, the length of the text and the tags in it, its own included."""
+    contents = {}
+    for node in reversed(list(page.walk())):
+        chars, tags = len(node.text), {node.tag}
+        for child in node.children:
+            chars += contents[child][0]
+            tags |= contents[child][1]
+        contents[node] = chars, tags
+    return contents
+
+
+def _fold(top: Node) -> None:
+    """Below ``top``, replace each element that lies within another of its tag by its children."""
+    pending = [(child, top, frozenset()) for child in reversed(top.children)]
+    top.children = []
+    while pending:
+        node, parent, around = pending.pop()
+        children, node.children = node.children, []
+        if node.tag not in around:
+            parent.children.append(node)
+            parent, around = node, around | {node.tag}
+        pending += [(child, parent, around) for child in reversed(children)]
+
+
+def _is_furniture(node: Node, content: tuple[int, set[str]], page_chars: int, in_article: bool) -> bool:
     is_header = node.tag == "header" or "header" in node.names
     is_page_header = is_header and not in_article and _ARTICLE_NAMES.isdisjoint(node.names)
     if not is_page_header and node.tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(node.names):
         return False
     # Some sites wrap everything in a form, or in an element with a name like "has-sidebar".
-    inside = list(node.walk())
-    tags = {part.tag for part in inside}
-    holds_most = 2 * sum(len(part.text) for part in inside) > page_chars
+    chars, tags = content
+    holds_most = 2 * chars > page_chars
     return not ("main" in tags or ("h1" in tags and (holds_most or "article" in tags)))

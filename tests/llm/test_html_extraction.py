@@ -108,6 +108,14 @@ def test_a_lone_page_is_judged_by_its_markup(markup, text):
     assert extract(markup) == [text]
 
 
+@pytest.mark.parametrize("depth", [99, 150, 5000])
+def test_furniture_goes_at_any_depth(depth):
+    down, up = "<div>" * depth, "</div>" * depth
+    assert extract(f"{down}<nav>menu</nav><p>one<div class=ad>buy</div><p>two<footer>end") == ["one\ntwo"]
+    assert extract(f"<div class=comments>{down}first{up}second</div><p>text") == ["text"]
+    assert extract(f"{down}by<article><h1><a href=x>Title</a></h1><p>text</article>") == ["Title\ntext"]
+
+
 def test_hosts_of_all_sizes_and_odd_rows(spark):
     cases = [
         (number, f"https://{layout}.example/{number}", markup, article)
