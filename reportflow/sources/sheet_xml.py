@@ -16,6 +16,8 @@ ROW_NUMBER = "\x01"
 _NEEDS_ESCAPE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]|_(?=x[0-9A-Fa-f]{4})"
 _PLAIN_TEXT = r"\A(?! )[^&<>_\x00-\x1F\x{FFFE}\x{FFFF}]*+(?<! )\z"
 _SECONDS_PER_DAY = 86_400
+# About what a row or a cell takes without any text.
+_MARKUP_BYTES = 48
 
 
 def row_xml(values: Sequence[tuple[Column, DataType]]) -> Column:
@@ -31,6 +33,17 @@ def row_xml(values: Sequence[tuple[Column, DataType]]) -> Column:
     return F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *cells, F.lit("</row>"))
 
 
+def row_bytes(values: Sequence[tuple[Column, DataType]]) -> Column:
+    """About the size of ``row_xml``, without the cost of rendering it."""
+    size = F.lit(_MARKUP_BYTES).cast("long")
+    for value, kind in values:
+        cells = F.array_size(value).cast("long") if isinstance(kind, ArrayType) else F.lit(1)
+        is_short = isinstance(kind, (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType))
+        text = 0 if is_short else F.octet_length(value.cast("string"))
+        size = size + F.coalesce(cells * _MARKUP_BYTES + text, F.lit(0))
+    return size
+
+
 def _cells_xml(values: Column, kind: DataType, start: Column) -> Column:
     return F.transform(values, lambda value, offset: _cell_xml(value, kind, start + offset))
 

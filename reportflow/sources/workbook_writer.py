@@ -8,19 +8,20 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from reportflow.functions.literals import array_of
 from reportflow.operators.joins import lookup_join
-from reportflow.runtime.scratch import materialize
+from reportflow.runtime.scratch import materialize_and_measure
 from reportflow.runtime.sizing import is_small
 from reportflow.sources.files import FileContentError, PendingFile, write_each
-from reportflow.sources.sheet_xml import ROW_NUMBER, row_xml
+from reportflow.sources.sheet_xml import ROW_NUMBER, row_bytes, row_xml
 from reportflow.sources.xlsx import MAX_ROWS, write_sheets
 
 _TOO_LONG = f"a sheet would have more than {MAX_ROWS:,} rows"
+_TASK_BYTES = 64 << 20
 
 # A block's sheet, first row and rendered header; and a rendered row with its file name and block number.
 _Place = tuple[str, int, str]
@@ -55,7 +56,7 @@ def write_workbooks(blocks: Sequence[Block], folder: str, widths: tuple[int, flo
     is reported rather than cut short.
 
     Rows are rendered where they lie. One shuffle then sorts them by file, and each task streams its
-    files out row by row, so no workbook is ever held in memory.
+    files out row by row, so no workbook is ever held in memory. More rows make more tasks, not larger ones.
     """
     tabs = [block.sheet for block in blocks]
     blocks = sorted(blocks, key=lambda block: (tabs.index(block.sheet), block.start_row))
@@ -66,15 +67,21 @@ def write_workbooks(blocks: Sequence[Block], folder: str, widths: tuple[int, flo
     if is_small(lines):
         return _write_lines(lines, blocks, folder, widths)
     # A file that cannot fit is refused by its count, before all its rows would be sent to one task.
-    refused = materialize(reduce(DataFrame.union, map(_too_long, blocks)).distinct())
-    receipts = _write_lines(lookup_join(lines, refused, ["file_name"], "left_anti"), blocks, folder, widths)
+    refused, size = _measure(blocks)
+    fitting = lookup_join(lines, refused, ["file_name"], "left_anti")
+    # Spark would size the tasks by the compressed shuffle, which is a small fraction of the XML that they sort.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // _TASK_BYTES))
+    receipts = _write_lines(fitting.repartition(tasks, "file_name"), blocks, folder, widths)
     return receipts.unionByName(refused.withColumn("error", F.lit(_TOO_LONG)))
 
 
+def _values(block: Block) -> list[tuple[Column, DataType]]:
+    return [(F.col(f"`{name.replace('`', '``')}`"), block.rows.schema[name].dataType) for name in block.columns]
+
+
 def _render(block: Block, number: int) -> DataFrame:
-    values = [(F.col(f"`{name.replace('`', '``')}`"), block.rows.schema[name].dataType) for name in block.columns]
     order = [F.col(name).alias(f"order_{number}_{i}") for i, name in enumerate(block.order_by)]
-    return block.rows.select("file_name", F.lit(number).alias("block"), row_xml(values).alias("xml"), *order)
+    return block.rows.select("file_name", F.lit(number).alias("block"), row_xml(_values(block)).alias("xml"), *order)
 
 
 def _render_header(block: Block) -> str:
@@ -84,9 +91,18 @@ def _render_header(block: Block) -> str:
     return block.rows.sparkSession.sql("VALUES (0)").select(names).first()[0]
 
 
-def _too_long(block: Block) -> DataFrame:
+def _measure(blocks: Sequence[Block]) -> tuple[DataFrame, int]:
+    """The ``file_name`` of the workbooks that are too long, and about how many bytes the others' lines take."""
+    parts = reduce(DataFrame.union, map(_sizes, blocks))
+    files = parts.groupBy("file_name").agg(F.max("too_long").alias("too_long"), F.sum("size").alias("size"))
+    files, measured = materialize_and_measure(files, size=F.sum(F.when(~F.col("too_long"), F.col("size"))))
+    return files.where("too_long").select("file_name"), measured["size"] or 0
+
+
+def _sizes(block: Block) -> DataFrame:
     room = MAX_ROWS - block.start_row - block.header
-    return block.rows.groupBy("file_name").count().where(F.col("count") > room).select("file_name")
+    size = F.sum(row_bytes(_values(block)) + F.octet_length("file_name"))
+    return block.rows.groupBy("file_name").agg((F.count("*") > room).alias("too_long"), size.alias("size"))
 
 
 def _write_lines(lines: DataFrame, blocks: Sequence[Block], folder: str, widths: tuple[int, float] | None) -> DataFrame:
@@ -97,6 +113,9 @@ def _write_lines(lines: DataFrame, blocks: Sequence[Block], folder: str, widths:
             yield name, partial(write_sheets, sheets=_sheets(layout, own_lines), widths=widths)
 
     order = [name for name in lines.columns if name not in ("file_name", "xml")]
+    if len(blocks) == 1 and blocks[0].order_by:
+        # Spark drops a constant from a sort's keys but not from a window's, and would then sort the lines twice.
+        order.remove("block")
     is_last = F.lead("block").over(Window.partitionBy("file_name").orderBy(*order)).isNull()
     in_order = (
         lines.withColumn("is_last", is_last)

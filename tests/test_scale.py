@@ -16,7 +16,10 @@ from reportflow.operators.sheets import cut_footer, headers
 from reportflow.operators.windows import RunningSum, over_groups
 from reportflow.runtime.session import temporary_settings
 from reportflow.runtime.sizing import check_broadcast, is_small
+from reportflow.sources import workbook_writer
+from reportflow.sources.files import write_each, written
 from reportflow.sources.tables import read_table
+from reportflow.sources.workbook_writer import Block, write_workbooks
 from reportflow.statement import DEFAULT_SETTINGS
 from tests.support import write_tables
 
@@ -161,3 +164,34 @@ def test_only_wanted_files_are_hashed(spark, sample_dir, either_plan):
 
 def test_the_column_profile_joins_the_rows_once(spark, sample_dir, large_plans):
     assert plan(JOBS["approx_column_profile"](spark, sample_dir)).count("SortMergeJoin [file_name") == 1
+
+
+@pytest.fixture
+def sorted_lines(monkeypatch, large_plans):
+    """The rendered rows of each call of the workbook writer, as its writing tasks get them."""
+    calls = []
+
+    def recorded(rows, *arguments):
+        calls.append(rows)
+        return write_each(rows, *arguments)
+
+    monkeypatch.setattr(workbook_writer, "write_each", recorded)
+    return calls
+
+
+@pytest.mark.parametrize(("value", "rows"), [("id", 100), ("repeat('x', 2000)", 4), ("array_repeat('x', 40)", 4)])
+def test_more_workbooks_make_more_tasks_rather_than_larger_ones(
+    spark, tmp_path, monkeypatch, sorted_lines, value, rows
+):
+    task_bytes, files = 100_000, 50 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(workbook_writer, "_TASK_BYTES", task_bytes, raising=False)
+    table = spark.range(files * rows).selectExpr(f"string(id % {files}) AS file_name", f"{value} AS value")
+    assert written(write_workbooks([Block(table, "S", ["value"])], tmp_path)).count() == files
+    tasks = sorted_lines[0].groupBy(F.spark_partition_id()).agg(F.sum(F.length("xml")), F.max("is_last")).collect()
+    assert max(task[1] for task in tasks) < 2.5 * task_bytes
+
+
+def test_the_lines_of_a_single_table_are_sorted_once(spark, tmp_path, sorted_lines):
+    table = spark.range(10).selectExpr("string(id % 2) AS file_name", "id")
+    write_workbooks([Block(table, "S", ["id"], order_by=["id"])], tmp_path)
+    assert plan(sorted_lines[0]).partition("Exchange")[0].count("Sort [") == 1
