@@ -9,6 +9,7 @@ pass through, texts of any length count whole, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportflow.llm.batches import small_batches
 from reportflow.llm.decontamination import find_contamination
 from reportflow.llm.near_duplicates import drop_near_duplicates
 from reportflow.llm.packing import pack_pieces
@@ -32,8 +33,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out benchmark passages, and drop documents that are mostly such. Null, empty and repeated texts stay."""
-    found = find_contamination(docs.select(*DOCUMENT_COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
-    return _with_text(found.where("kept"), "clean_text")
+    with small_batches(spark):
+        found = find_contamination(docs.select(*DOCUMENT_COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
+        return materialize(_with_text(found.where("kept"), "clean_text"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces, with their token ``ids`` and their place. A null or empty text is just the end token."""
-    packed = pack_pieces(token_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
+    with small_batches(spark):
+        packed = pack_pieces(token_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
@@ -55,6 +58,7 @@ STAGES = [
     ("secret_scan", redact_secrets),
     ("packing", pack),
 ]
+_STORED_BY_THEMSELVES = {decontaminate}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_texts(spark, sf_dir, "documents")
     with shuffles_released(spark):
         for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+            result = stage(spark, docs, sf_dir)
+            docs = result if stage in _STORED_BY_THEMSELVES else materialize(result)
     return docs
 
 

@@ -1,18 +1,33 @@
 """Working through texts in Arrow batches of bounded size, and splitting a batch into words at once."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from reportflow.runtime.session import temporary_settings
 
 # The bytes that end a word: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _ROWS_PER_MEGABYTE = 512
+# A little less than a slice, since Spark ends a batch only after the row that crosses its limit.
+_BATCH_BYTES = 2_000_000
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """What runs within this block reaches Python a slice at a time.
+
+    A batch is buffered several times outside the executor's heap, by the JVM and by the worker, and both keep
+    that memory after the task. Spark's usual 10,000 rows are tens of megabytes if they hold documents.
+    """
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], megabytes: int = 2) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from reportflow.llm.suffix_automaton import SuffixAutomaton
 from reportflow.operators.joins import lookup_join, unused_name
 from reportflow.runtime.location import Location
 from reportflow.runtime.scratch import materialize, scratch_path
-from reportflow.sources.files import Folder, require_written, write_files
+from reportflow.sources.files import Folder, PendingFile, require_written, write_each
 
 _RESULT_SCHEMA = (
     "struct<n_words long, n_hit long, longest_match long, item_ids array<string>, spans array<array<long>>, "
@@ -105,23 +106,31 @@ def _cut_until_clean(scanned: DataFrame, shards: list[_ShardFile], found: str) -
 
 
 def _shards(items: DataFrame, window: int, shard_words: int) -> list[_ShardFile]:
-    """One stored automaton per ``shard_words`` words of items, and at least one. A task builds one at a time."""
+    """One stored automaton per ``shard_words`` words of items, and at least one. A task builds one at a time.
 
-    def build(shard: pa.Table) -> pa.Table:
-        listed, known = shard.drop_null(), {}
-        texts = listed["text"].to_pylist()
-        numbered = [[known.setdefault(word, len(known)) for word in plain_words(text)] for text in texts]
+    Building and writing are one Python step. A second step would start a second worker for the task, which the
+    executor would keep, and in later jobs fill like its others.
+    """
+
+    def build(listed: list[dict]) -> tuple:
+        known: dict[bytes, int] = {}
+        numbered = [[known.setdefault(word, len(known)) for word in plain_words(item["text"])] for item in listed]
         shortest = min([window, *map(len, numbered)])
-        parts = (listed["item_id"].to_pylist(), known, shortest, tuple(SuffixAutomaton.of(numbered, window)))
-        return pa.table({"file_name": [f"shard-{shard['shard'][0]}"], "file_bytes": [pickle.dumps(parts)]})
+        return [item["item_id"] for item in listed], known, shortest, tuple(SuffixAutomaton.of(numbered, window))
+
+    def automata(batches: Iterator[pa.RecordBatch]) -> Iterator[PendingFile]:
+        for batch in batches:
+            for shard, listed in zip(*batch.columns, strict=True):
+                yield f"shard-{shard}", partial(pickle.dump, build(listed.as_py()))
 
     spark = items.sparkSession
     assigned, n_shards = _assign_shards(items, shard_words)
     # A row without an item, so that an empty benchmark has its shard too.
     padded = assigned.unionByName(spark.range(0, 1, numPartitions=1).toDF("shard"), allowMissingColumns=True)
-    groups = padded.repartition(n_shards, "shard").groupBy("shard")
+    item = F.when(F.col("text").isNotNull(), F.struct("item_id", "text"))
+    gathered = padded.repartition(n_shards, "shard").groupBy("shard").agg(F.collect_list(item).alias("items"))
     folder = scratch_path(spark)
-    receipts = write_files(groups.applyInArrow(build, "file_name string, file_bytes binary"), folder)
+    receipts = write_each(gathered, folder, automata)
     require_written(receipts)
     uri = Location(spark, folder).uri()
     return sorted((uri, receipt.file_name) for receipt in receipts.collect())

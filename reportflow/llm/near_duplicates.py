@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportflow.llm import setsketch
-from reportflow.llm.batches import WHITE_SPACE, split_words, text_slices, utf8
+from reportflow.llm.batches import WHITE_SPACE, small_batches, split_words, text_slices, utf8
 from reportflow.llm.components import connected_components
 from reportflow.operators.joins import lookup_join
 from reportflow.runtime.scratch import materialize, materialize_and_measure, passing_scratch, shuffles_released
@@ -44,9 +44,9 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
     """
     if not 70 <= min_percent <= 100:
         raise ValueError("The bands find similarities from 70 to 100 percent reliably, but no lower ones.")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    with shuffles_released(docs.sparkSession), passing_scratch(docs.sparkSession) as keep:
+    with shuffles_released(spark), small_batches(spark), passing_scratch(spark) as keep:
         sketches = materialize(_sketches(docs, shingle_words))
         originals = materialize(
             sketches.where(linkable)

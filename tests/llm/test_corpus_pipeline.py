@@ -1,14 +1,21 @@
 """The stages one by one and together. The credential is made up for the test."""
 
+import re
+
 import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
+from reportflow.llm import decontamination, near_duplicates, tokenization
+from reportflow.llm.batches import text_slices
 from reportflow.llm.tables import SCHEMAS
 from reportflow.llm.tokenization import default_tokenizer
+from reportflow.runtime.scratch import materialize
+from reportflow.sources import files
 from tests.llm.support import ODD_ROWS, prose, with_clashing_columns, write_corpus
 from tests.llm.test_packing import pieces_of
 from tests.support import assert_rows, frame
+from tests.test_scale import plan
 
 ALL_IDS = [doc_id for doc_id, _ in ODD_ROWS]
 SURVIVORS = {
@@ -56,3 +63,36 @@ def test_a_changed_text_is_counted_anew(spark):
 
 def test_no_rows(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "module"),
+    [("near_duplicates", near_duplicates), ("decontamination", decontamination), ("packing", tokenization)],
+)
+def test_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch, name, module):
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted_slices(batches):
+        for batch in batches:
+            (small if batch.nbytes <= 2 << 20 else large).add(len(batch))
+            yield from text_slices([batch])
+
+    monkeypatch.setattr(module, "text_slices", counted_slices)
+    columns = "id AS doc_id", "repeat('word ', 2000) AS text", "'en' AS lang", "'crawl' AS source", "10000L AS n_chars"
+    docs = spark.range(600, numPartitions=1).selectExpr(*columns)
+    dict(STAGES)[name](spark, docs, write_corpus(tmp_path)).count()
+    assert (small.value >= 600, large.value) == (True, 0)
+
+
+def test_storing_the_benchmark_takes_one_python_worker_per_task(spark, tmp_path, monkeypatch):
+    python_steps = []
+
+    def recorded(rows):
+        python_steps.append(len(re.findall("InArrow|InPandas|EvalPython", plan(rows))))
+        return materialize(rows)
+
+    monkeypatch.setattr(files, "materialize", recorded)
+    docs = frame(spark, [(n, prose(n, 20), "en", "crawl", 0) for n in (1, 2)], SCHEMAS["documents"])
+    kept = dict(STAGES)["decontamination"](spark, docs, write_corpus(tmp_path, benchmark=[(1, prose(1, 20))]))
+    assert_rows(kept.select("doc_id"), [(2,)])
+    assert python_steps == [1]
